@@ -1,0 +1,52 @@
+"""A Bloom filter that is a table, so that it can be far larger than one machine's memory.
+
+All bits of a key lie in one 64-bit word. Building the filter is then an aggregation by word, and
+probing it is a single join.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from haulbook.functions.lines import row_hash
+from haulbook.operators.joins import Lookup
+
+# About 21 bits per key, for one false alarm in 600 unknown keys.
+KEYS_PER_WORD = 3
+BITS_PER_KEY = 7
+
+
+class BloomTable:
+    """The keys that occur in some rows. Nulls in a key equal each other."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        self._key = list(key)
+        self._words = rows.count() // KEYS_PER_WORD + 1
+        words = self._addressed(rows).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+        self._filter = Lookup(words, ["_word"])
+
+    def probe(self, rows: DataFrame, answer: str) -> DataFrame:
+        """Add a column that is true for every known key and for few others."""
+        words = self._filter.join(self._addressed(rows), "left")
+        all_set = F.col("_bits").bitwiseAND(F.col("_mask")).eqNullSafe(F.col("_mask"))
+        return words.select(*rows.columns, all_set.alias(answer))
+
+    def _addressed(self, rows: DataFrame) -> DataFrame:
+        spots = F.xxhash64("_hash")
+        bits = [
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(spots, index))
+            for index in range(BITS_PER_KEY)
+        ]
+        return rows.withColumn("_hash", row_hash(self._key)).withColumns(
+            {"_word": F.pmod("_hash", F.lit(self._words)), "_mask": reduce(_bit_or, bits)}
+        )
+
+
+def _six_bits(number: Column, index: int) -> Column:
+    return F.shiftrightunsigned(number, 6 * index).bitwiseAND(63).cast("int")
+
+
+def _bit_or(left: Column, right: Column) -> Column:
+    return left.bitwiseOR(right)
