@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.invariants import enforce_invariants
 from haulbook.operators.totals import summarize
-from haulbook.settings import DEFAULTS, Settings, SettingsError
+from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.line_archive import restore_files
 from haulbook.sources.slices import read_slices, write_slices
@@ -59,8 +59,7 @@ def run_job(
         end_date=end_date,
         country=country,
     )
-    if not (run.input_path and run.output_path):
-        raise SettingsError("a run needs an input path and an output path")
+    run.require_paths()
     return publish(summarize(read_csv_files(spark, run.input_path), run), run.output_path)
 
 

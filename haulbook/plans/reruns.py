@@ -13,21 +13,12 @@ from haulbook.operators.totals import summarize
 from haulbook.plans.job import publish
 from haulbook.plans.stored import lay_out_stored_totals
 from haulbook.schema import LINE_COLUMNS, SLICE, UNIT_TOTALS_SCHEMA
-from haulbook.settings import DEFAULTS, Settings, SettingsError
+from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.slices import read_slices
 from haulbook.sources.tables import read_deliveries, read_table
 from haulbook.sources.workspace import new_folder
 
 
-def require_independent_slices(settings: Settings) -> None:
-    """Refuse settings under which a slice cannot be recomputed on its own."""
-    if not settings.slices_are_independent:
-        raise SettingsError(
-            "to refresh single slices, the country must be a required column "
-            "and the duplicate key must include country and process_date"
-        )
-
-
 def refresh_slices(
     all_lines: DataFrame, new_lines: DataFrame, target: str, settings: Settings = DEFAULTS
 ) -> int:
@@ -37,7 +28,7 @@ def refresh_slices(
     touched slices are recomputed from `all_lines`, which must include the new ones. Their days are
     pushed into the scan as a list, which the dates of the run keep short.
     """
-    require_independent_slices(settings)
+    settings.require_independent_slices()
     arrivals = new_lines.where(in_scope(settings) & is_valid(settings))
     touched = Lookup(arrivals.select(*SLICE).distinct(), SLICE)
     if not touched.row_count:

@@ -78,6 +78,7 @@ def estimate_heavy_pairs(lines: DataFrame) -> DataFrame:
             F.count("*").alias("all_rows"),
             F.call_function("approx_top_k_accumulate", pair, tracked).alias("sketch"),
         )
+        .groupBy(F.lit("all"))
         .agg(
             *sums("all_rows"),
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),

@@ -97,12 +97,6 @@ class Settings:
         """The delivery types that enter the totals."""
         return self.routine_types + self.bonus_types
 
-    @property
-    def slices_are_independent(self) -> bool:
-        """Whether every line has a slice, and a slice's totals follow from its own lines."""
-        compared = self.duplicate_key if self.drop_duplicates and self.duplicate_key else SLICE
-        return "country" in self.required_columns and set(SLICE) <= set(compared)
-
     @property
     def fingerprint(self) -> str:
         """A short digest that changes with every setting but the paths."""
@@ -113,6 +107,20 @@ class Settings:
         given = {name: value for name, value in arguments.items() if value not in (None, "")}
         return replace(self, **given)
 
+    def require_paths(self) -> None:
+        """Raise SettingsError unless both paths are set."""
+        if not (self.input_path and self.output_path):
+            raise SettingsError("a run needs an input path and an output path")
+
+    def require_independent_slices(self) -> None:
+        """Raise SettingsError unless a slice's totals follow from that slice's lines alone."""
+        compared = self.duplicate_key if self.drop_duplicates and self.duplicate_key else SLICE
+        if "country" not in self.required_columns or not set(SLICE) <= set(compared):
+            raise SettingsError(
+                "to refresh single slices, the country must be a required column "
+                "and the duplicate key must include country and process_date"
+            )
+
 
 DEFAULTS = Settings()
 

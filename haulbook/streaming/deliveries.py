@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulbook.operators.columns import with_parsed_date
 from haulbook.operators.rules import in_scope, is_valid
 from haulbook.operators.totals import unique_valid_lines
-from haulbook.plans.reruns import refresh_slices, require_independent_slices
+from haulbook.plans.reruns import refresh_slices
 from haulbook.schema import BUSINESS_KEY, LINE_COLUMNS, LINE_SCHEMA
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.slices import read_slices
@@ -54,7 +54,7 @@ def keep_totals_current(
     table by day. Each micro-batch adds its own, then recomputes, checks and replaces the slices
     that it touched. A broken invariant stops the stream before the target changes.
     """
-    require_independent_slices(settings)
+    settings.require_independent_slices()
     spark = feed.sparkSession
     target = target or f"{folder}/totals"
     history = DailyBatchTable(spark, f"{folder}/lines", LINE_SCHEMA, F.col("process_date"))
