@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+# The tests run thousands of tiny queries, which end before the optimizing compiler pays off.
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:ParallelGCThreads=2 -XX:+UseTransparentHugePages"
+)
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--tables", default="sf0.001", help="folder in TEST_DATA_DIR to test against")
@@ -20,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
         .config("spark.sql.ui.retainedExecutions", "10")
