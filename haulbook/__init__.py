@@ -4,17 +4,16 @@ from haulbook.operators.invariants import InvariantError
 from haulbook.operators.totals import clean, summarize
 from haulbook.plans.job import publish, run_job
 from haulbook.settings import Settings, SettingsError, load_settings
-from haulbook.sources.slices import read_slice, read_slices
+from haulbook.sources.slices import SliceTable
 
 __all__ = [
     "InvariantError",
     "Settings",
     "SettingsError",
+    "SliceTable",
     "clean",
     "load_settings",
     "publish",
-    "read_slice",
-    "read_slices",
     "run_job",
     "summarize",
 ]

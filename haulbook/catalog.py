@@ -12,21 +12,33 @@ Job = Callable[[SparkSession, str], DataFrame]
 AREAS = ("plans", "quality", "reports", "models", "streaming")
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def jobs() -> dict[str, Job]:
     """All ready-made jobs by name."""
     found = {}
     for area in AREAS:
         package = import_module(f"haulbook.{area}")
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                takes_folder = list(signature.parameters) == ["spark", "data_dir"]
-                gives_rows = signature.return_annotation is DataFrame
-                if function.__module__ == entry.name and takes_folder and gives_rows:
-                    found[name] = function
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            found |= {name: function for name, function in functions if _is_job(function)}
     return found
 
 
+def purpose(job: Job) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def takes_settings(job: Job) -> bool:
+    """Whether a job accepts `settings`. The others use none, or work through a fixed scenario."""
+    return "settings" in inspect.signature(job).parameters
+
+
 def equivalent_sql(job: Job) -> str | None:
     """The same result stated in DuckDB SQL over the input tables, for jobs that have just one.
 
@@ -37,5 +49,10 @@ def equivalent_sql(job: Job) -> str | None:
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
+    return with_shared_sql(statement.read_text(encoding="utf-8"))
+
+
+def with_shared_sql(statement: str) -> str:
+    """Complete a statement that uses the named queries in `shared.sql`."""
     shared = (resources.files("haulbook") / "shared.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{statement})"

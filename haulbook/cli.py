@@ -1,20 +1,21 @@
 """The command line: run the batch job, keep a stream going, or start any ready-made job."""
 
 import argparse
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from haulbook.catalog import jobs
+from haulbook.catalog import jobs, purpose, takes_settings
 from haulbook.operators.invariants import InvariantError
 from haulbook.plans.job import run_job
 from haulbook.plans.periods import publish_in_periods
-from haulbook.settings import Settings, SettingsError, load_settings
+from haulbook.settings import DEFAULTS, Settings, SettingsError, load_settings
 from haulbook.sources.csv_files import read_csv_files
-from haulbook.sources.slices import read_slices
+from haulbook.sources.line_archive import archive_files
+from haulbook.sources.slices import target_of
+from haulbook.sources.tables import table_path
 from haulbook.streaming.deliveries import keep_totals_current, pass_on_once
 from haulbook.streaming.feed import read_feed
 from haulbook.streaming.ingest import ingest_files, read_landing_files
@@ -42,35 +43,37 @@ def _spark() -> SparkSession:
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
-    settings = load_settings(*arguments.settings).override(
-        input_path=arguments.input,
-        output_path=arguments.output,
-        start_date=arguments.start_date,
-        end_date=arguments.end_date,
-        country=arguments.country,
+    return load_settings(*arguments.settings).override(
+        start_date=arguments.start_date, end_date=arguments.end_date, country=arguments.country
     )
+
+
+def _settings_with_paths(arguments: argparse.Namespace) -> Settings:
+    paths = {"input_path": arguments.input, "output_path": arguments.output}
+    settings = _settings(arguments).override(**paths)
     settings.require_paths()
     return settings
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Publish the totals of delivery CSV files."""
-    settings = _settings(arguments)
+    settings = _settings_with_paths(arguments)
     run_job(_spark(), settings=settings)
     if arguments.show:
-        read_slices(_spark(), settings.output_path).show()
+        target_of(_spark(), settings).read_run(settings).show()
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
     """Publish a long range period by period; repeat the command to resume it."""
-    settings = _settings(arguments)
+    settings = _settings_with_paths(arguments)
     lines = read_csv_files(_spark(), settings.input_path)
-    publish_in_periods(lines, settings.output_path, arguments.run_id, settings, arguments.days)
+    target = target_of(_spark(), settings)
+    publish_in_periods(lines, target, arguments.run_id, settings, arguments.days)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Process the files that land in a folder; repeat the command to resume it."""
-    settings = _settings(arguments)
+    settings = _settings_with_paths(arguments)
     read, build = _STREAMS[arguments.name]
     job = build(read(_spark(), settings.input_path), settings.output_path, settings)
     if arguments.every:
@@ -80,9 +83,22 @@ def _stream(arguments: argparse.Namespace) -> None:
         job.result().show()
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    """Turn delivery CSV files into the tables that the ready-made jobs read."""
+    source, data_dir = arguments.input, arguments.data_dir
+    read_csv_files(_spark(), source).write.parquet(table_path(data_dir, "deliveries"))
+    archive_files(_spark(), source).write.parquet(table_path(data_dir, "delivery_csv"))
+
+
 def _job(arguments: argparse.Namespace) -> None:
-    """Run a ready-made job over a folder of Parquet tables."""
-    result = jobs()[arguments.name](_spark(), arguments.data_dir)
+    """Run a ready-made job. Reports on the whole history ignore the dates and the country."""
+    job, settings = jobs()[arguments.name], _settings(arguments)
+    if takes_settings(job):
+        result = job(_spark(), arguments.data_dir, settings)
+    elif settings == DEFAULTS:
+        result = job(_spark(), arguments.data_dir)
+    else:
+        raise SettingsError(f"{arguments.name} takes no settings")
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -92,45 +108,49 @@ def _job(arguments: argparse.Namespace) -> None:
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in sorted(jobs().items()):
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:30}{purpose(job)}")
 
 
 def _parser() -> argparse.ArgumentParser:
-    run_options = argparse.ArgumentParser(add_help=False)
-    option = run_options.add_argument
-    option("--settings", action="append", default=[], metavar="TOML", help="later files win")
-    option("--input", help="file or folder to read")
-    option("--output", help="folder to write to")
-    option("--start-date", help="first day, as yyyy-MM-dd or yyyyMMdd")
-    option("--end-date", help="last day, likewise")
-    option("--country", help="the only country to process")
+    scope = argparse.ArgumentParser(add_help=False)
+    scope.add_argument("--settings", action="append", default=[], help="TOML file; later ones win")
+    scope.add_argument("--start-date", help="first day, as yyyy-MM-dd or yyyyMMdd")
+    scope.add_argument("--end-date", help="last day, likewise")
+    scope.add_argument("--country", help="the only country to process")
+    paths = argparse.ArgumentParser(add_help=False)
+    paths.add_argument("--input", help="file or folder to read")
+    paths.add_argument("--output", help="folder to write to")
 
     parser = argparse.ArgumentParser(prog="haulbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, purpose = action.__name__.lstrip("_"), action.__doc__
-        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+    def command(name: str, action: Callable, *parents: object) -> argparse.ArgumentParser:
+        summary = action.__doc__
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.set_defaults(action=action)
         return added
 
-    run = command(_run, run_options)
-    run.add_argument("--show", action="store_true", help="print some rows of the target afterwards")
+    run = command("run", _run, scope, paths)
+    run.add_argument("--show", action="store_true", help="print some of the published rows")
 
-    backfill = command(_backfill, run_options)
+    backfill = command("backfill", _backfill, scope, paths)
     backfill.add_argument("--run-id", required=True, help="name under which progress is recorded")
     backfill.add_argument("--days", type=int, help="length of a period (default: calendar months)")
 
-    stream = command(_stream, run_options)
+    stream = command("stream", _stream, scope, paths)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help='such as "1 minute" (default: catch up, then stop)')
 
-    job = command(_job)
+    load = command("load", _load)
+    load.add_argument("--input", required=True, help="CSV file or folder")
+    load.add_argument("--data-dir", required=True, help="folder for the new tables")
+
+    job = command("job", _job, scope)
     job.add_argument("name", choices=sorted(jobs()), metavar="NAME")
     job.add_argument("--data-dir", required=True, help="folder that holds the tables")
     job.add_argument("--output", help="new folder for the result (default: print some rows)")
 
-    command(_list)
+    command("list", _list)
     return parser
 
 

@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.text import as_column, matches
 
+# The calendar as a pattern. A failed cast throws an exception inside the JVM, which is far
+# slower than a failed match, and one impossible day may be on a large share of the lines.
+_DAY_OF_ANY_YEAR = (
+    "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"
+    "|(?:0[13-9]|1[0-2])(?:29|30)"
+    "|(?:0[13578]|1[02])31"
+)
+_FOURS = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9][0-9]{_FOURS}|{_FOURS}00"
+DAY_PATTERN = f"(?!0000)[0-9]{{4}}(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})0229"
+
 
 def to_day(text: Column | str = "process_date") -> Column:
     """The date named by text that passed `is_day`.
@@ -18,8 +29,8 @@ def to_day(text: Column | str = "process_date") -> Column:
 
 
 def is_day(text: Column | str = "process_date") -> Column:
-    """Whether text is exactly eight ASCII digits that name a calendar day. False for null."""
-    return matches(text, "(?!0000)[0-9]{8}") & to_day(text).isNotNull()
+    """Whether text is exactly eight ASCII digits that name a calendar day."""
+    return matches(text, DAY_PATTERN)
 
 
 def parse_day(text: Column | str = "process_date") -> Column:

@@ -100,6 +100,6 @@ def rank_unusual_loads(
     return with_place(unusual, ["country"], [F.desc("anomaly_score"), *LOAD[1:]])
 
 
-def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Vehicle loads with an unusual mix, bonus share or price, the most unusual first."""
-    return rank_unusual_loads(read_deliveries(spark, data_dir))
+    return rank_unusual_loads(read_deliveries(spark, data_dir), settings)

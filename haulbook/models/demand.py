@@ -126,11 +126,13 @@ def forecast_month(lines: DataFrame, month: date, settings: Settings = DEFAULTS)
     return examples.where(ahead).select(*_SERIES, "last_month_units", "actual_units", forecast)
 
 
-def route_demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's daily need for a material in 2025, with recent deliveries weighted more."""
-    return smooth_demand(read_deliveries(spark, data_dir))
+def route_demand_smoothing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each route's daily need for a material, with recent deliveries weighted more."""
+    return smooth_demand(read_deliveries(spark, data_dir), settings)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The routine units of January 2026 per country and material, forecast from earlier months."""
-    return forecast_month(read_deliveries(spark, data_dir), date(2026, 1, 1))
+    return forecast_month(read_deliveries(spark, data_dir), date(2026, 1, 1), settings)

@@ -63,6 +63,8 @@ def score_bonus_chances(lines: DataFrame, cutoff: date, settings: Settings = DEF
     return later.select(*_DELIVERY, "has_bonus", chance.alias("bonus_probability"))
 
 
-def bonus_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_propensity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The chance of a bonus for each routine delivery from October 2025 on."""
-    return score_bonus_chances(read_deliveries(spark, data_dir), date(2025, 10, 1))
+    return score_bonus_chances(read_deliveries(spark, data_dir), date(2025, 10, 1), settings)

@@ -84,7 +84,9 @@ def fit_elasticities(
     )
     slope = (F.col("xy") - F.col("x") * F.col("y")) / (F.col("xx") - F.col("x") ** 2)
     intercept = F.col("y") - slope * (F.col("x") + F.log(median))
-    return means.select(*group, "row_count", slope.alias("elasticity"), intercept.alias("intercept"))
+    return means.select(
+        *group, "row_count", slope.alias("elasticity"), intercept.alias("intercept")
+    )
 
 
 def propose_units(lines: DataFrame, cutoff: date, settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,7 +104,9 @@ def propose_units(lines: DataFrame, cutoff: date, settings: Settings = DEFAULTS)
     known = present("unit") & (F.col("process_date") < cutoff)
     in_cases, count = F.col("unit") == case_unit, F.col("count")
 
-    past = materialize(used.where(known).groupBy("material_id", "unit", "bonus", "quantity").count())
+    past = materialize(
+        used.where(known).groupBy("material_id", "unit", "bonus", "quantity").count()
+    )
     total, cases = past.agg(F.sum(count), sum_if(in_cases, count)).first()
     case_share = ((cases or 0) + 1) / ((total or 0) + 2)
     kinds = past.groupBy("unit", "bonus").agg(
@@ -132,16 +136,18 @@ def propose_units(lines: DataFrame, cutoff: date, settings: Settings = DEFAULTS)
     return described(used.where(~known), 0, 0).select(*LINE_COLUMNS, predicted)
 
 
-def quantity_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantity_limits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Plausible quantity ranges per material and unit."""
-    return plausible_quantities(read_deliveries(spark, data_dir))
+    return plausible_quantities(read_deliveries(spark, data_dir), settings)
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How the ordered quantity responds to price, for each country, material and unit."""
-    return fit_elasticities(read_deliveries(spark, data_dir))
+    return fit_elasticities(read_deliveries(spark, data_dir), settings)
 
 
-def unit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A proposed unit for lines without one, and for lines from October 2025 on as a check."""
-    return propose_units(read_deliveries(spark, data_dir), date(2025, 10, 1))
+    return propose_units(read_deliveries(spark, data_dir), date(2025, 10, 1), settings)

@@ -91,6 +91,8 @@ def recommend_materials(
     )
 
 
-def material_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_recommendations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Five new materials for each route as of October 2025, and whether it took them later."""
-    return recommend_materials(read_deliveries(spark, data_dir), date(2025, 10, 1))
+    return recommend_materials(read_deliveries(spark, data_dir), date(2025, 10, 1), settings)

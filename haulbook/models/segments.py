@@ -85,6 +85,6 @@ def segment_routes(
     return assigned.select(*described, "segment", distance)
 
 
-def route_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Five segments of routes that receive a similar mix of product families."""
-    return segment_routes(read_deliveries(spark, data_dir))
+    return segment_routes(read_deliveries(spark, data_dir), settings)

@@ -22,7 +22,7 @@ from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.tables import read_deliveries
 from haulbook.sources.workspace import materialize
 
-# A day's units count up to this many times the material's median, so that typing errors do not rule.
+# A day's units count up to this many times the material's median, so that typos do not dominate.
 LARGEST_DAY = 20
 
 _PAIR = ("route_id", "material_id")
@@ -60,23 +60,32 @@ def _visits(lines: DataFrame, settings: Settings, horizon: int) -> DataFrame:
     )
 
 
-def _pair_evidence(visits: DataFrame) -> DataFrame:
-    """Per route and material, the sums from which the relative effect is signal / information."""
-    overall = visits.agg(*(F.avg(name).alias(name) for name in ("bonus", "later"))).first()
-    features = ["units", "relative_size", "earlier", "recent"]
-    described = visits
+def _with_habits(visits: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the mean `bonus` and `later` units of the other visits of the route and of the material.
+
+    Returns the visits and the names of the four new columns.
+    """
+    outcomes = ("bonus", "later")
+    overall = visits.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in outcomes)).first()
+    described, habits = visits, []
     for key in _PAIR:
-        totals = visits.groupBy(key).agg(
-            F.count("*").alias("seen"), *(F.sum(n).alias(f"all_{n}") for n in overall.asDict())
+        tallies = visits.groupBy(key).agg(
+            F.count("*").alias("seen"), *(F.sum(name).alias(f"all_{name}") for name in outcomes)
         )
-        others = {
-            f"{key}_{name}": shrunk_mean(F.col(f"all_{name}") - F.col(name), F.col("seen") - 1, mean)
-            for name, mean in ((name, mean or 0.0) for name, mean in overall.asDict().items())
-        }
-        described = join_lookup(described, totals, [key]).withColumns(others)
-        described = described.drop(*totals.drop(key).columns)
-        features += others
+        described = join_lookup(described, tallies, [key])
+        for name in outcomes:
+            others = F.col(f"all_{name}") - F.col(name)
+            habit = shrunk_mean(others, F.col("seen") - 1, overall[name])
+            described = described.withColumn(f"{key}_{name}", habit)
+            habits.append(f"{key}_{name}")
+        described = described.select(*visits.columns, *habits)
+    return described, habits
+
 
+def _pair_evidence(visits: DataFrame) -> DataFrame:
+    """Per route and material, the sums from which the relative effect is signal / information."""
+    described, habits = _with_habits(visits)
+    features = ["units", "relative_size", "earlier", "recent", *habits]
     expected = F.greatest(fit_linear(described, features, "later"), F.lit(1.0))
     bonus_surprise = F.col("bonus") - fit_linear(described, features, "bonus")
     signal = bonus_surprise * (F.col("later") - expected)
@@ -122,7 +131,8 @@ def estimate_uplift(
     pairs = materialize(_pair_evidence(materialize(_visits(lines, settings, horizon_days))))
     signal, information, noise = pairs.agg(*sums(*_EVIDENCE)).first()
     if information and noise:
-        effect, variance, dispersion = signal / information, noise / information**2, noise / information
+        effect, dispersion = signal / information, noise / information
+        variance = dispersion / information
     else:
         effect, variance, dispersion = 0.0, None, 1.0
 
@@ -151,6 +161,12 @@ def estimate_uplift(
     )
 
 
-def bonus_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routine demand that bonuses caused in 2024 and 2025, to decide where to give them."""
-    return estimate_uplift(read_deliveries(spark, data_dir), Settings(start_date=date(2024, 1, 1)))
+def bonus_uplift_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The routine demand that bonuses cause, to decide where to give them.
+
+    The effect is small beside the noise, so the year before the run is learned from as well.
+    """
+    with_year_before = settings.override(start_date=date(settings.start_date.year - 1, 1, 1))
+    return estimate_uplift(read_deliveries(spark, data_dir), with_year_before)

@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.kernels import clip_histogram, sigma_range
+from haulbook.limits import ROW_VALUES
 from haulbook.operators.joins import Lookup
 
-TASK_VALUES = 50_000
 
-
-def clipped_ranges(
-    histogram: DataFrame, group: Sequence[str], sigmas: int = 3, task_values: int = TASK_VALUES
-) -> DataFrame:
+def clipped_ranges(histogram: DataFrame, group: Sequence[str], sigmas: int = 3) -> DataFrame:
     """Per group: the `low` and `high` ends of what survives, and the `cuts` that removed anything.
 
     `histogram` has one row per group and `value`, with its `count`. It is read several times.
@@ -30,7 +27,7 @@ def clipped_ranges(
         F.max("value").alias("high"),
         F.lit(0).alias("cuts"),
     )
-    wide = Lookup(extents.where(F.col("values") > task_values).drop("values"), group)
+    wide = Lookup(extents.where(F.col("values") > ROW_VALUES.of(histogram)).drop("values"), group)
     if not wide.row_count:
         return _clip_in_tasks(histogram, group, sigmas)
     narrow = _clip_in_tasks(wide.join(histogram, "anti"), group, sigmas)

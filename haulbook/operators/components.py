@@ -11,41 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.kernels import label_components
+from haulbook.limits import TASK_ROWS
 from haulbook.operators.joins import Lookup, join_lookup
-from haulbook.sources.workspace import materialize
+from haulbook.sources.workspace import Measured, measure
 
-# A graph that has shrunk to this many edges, 16 MB, is finished by one task.
-TASK_EDGES = 1_000_000
 
-
-def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label the graph whose edges are the two integer columns of `links`.
 
     Returns `node` and `component`, which is one of the component's nodes. Nodes that are linked
-    only to themselves are left out.
+    only to themselves are left out. Contraction ends once the edges that are left have been
+    counted and fit one task, which saves the many passes over an almost empty graph.
     """
-    edges = _distinct_edges(links.toDF("node", "other"))
+    edges, edge_count, _ = _distinct_edges(links.toDF("node", "other"))
     passes = []
-    while edges.count() > task_edges:
+    while edge_count > TASK_ROWS.of(links):
         leaders = Lookup(_choose_leaders(edges, seed=len(passes)), ["node"])
-        for _ in ("one end", "the other end"):
-            edges = leaders.join(edges).select("other", "leader").toDF("node", "other")
-        edges = _distinct_edges(edges)
+        one_end_moved = leaders.join(edges).select("other", "leader").toDF("node", "other")
+        both_moved = leaders.join(one_end_moved).select("other", "leader").toDF("node", "other")
+        edges, edge_count, _ = _distinct_edges(both_moved)
         passes.append(leaders.rows)
 
-    labels = _label_in_one_task(edges)
+    labels = _label_remainder(edges)
     for leaders in reversed(passes):
         labelled = join_lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
+def _distinct_edges(edges: DataFrame) -> Measured:
     ordered = edges.where(F.col("node") != F.col("other")).select(
         F.least("node", "other").cast("bigint").alias("node"),
         F.greatest("node", "other").cast("bigint").alias("other"),
     )
-    return materialize(ordered.distinct())
+    return measure(ordered.distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -57,7 +56,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
+def _label_remainder(edges: DataFrame) -> DataFrame:
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if frames := list(batches):
             graph = pd.concat(frames)

@@ -5,7 +5,7 @@ A comparison with null breaks no invariant. The report counts such rows as undec
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.lines import any_of, present
@@ -21,7 +21,7 @@ class Invariant(NamedTuple):
 
 
 class InvariantError(Exception):
-    """Totals must not be published. `violations` holds the rows that break each invariant."""
+    """Totals must not be published. `violations` counts the rows that break each invariant."""
 
     def __init__(self, failing_rows: int, violations: dict[str, int]) -> None:
         super().__init__(failing_rows, violations)
@@ -72,15 +72,10 @@ def invariant_report(totals: DataFrame) -> DataFrame:
     return rules.withColumn("passed", F.col("violations") == 0)
 
 
-def error_for(counts: Row) -> InvariantError:
-    """The error that describes a failing row of `count_violations`."""
-    violations = {rule.rule: rule.violations for rule in counts.rules if rule.violations}
-    return InvariantError(counts.failing_rows, violations)
-
-
 def enforce_invariants(totals: DataFrame) -> int:
     """Return the number of rows, or raise InvariantError naming every broken invariant."""
     [counts] = count_violations(totals).collect()
     if counts.failing_rows:
-        raise error_for(counts)
+        violations = {rule.rule: rule.violations for rule in counts.rules if rule.violations}
+        raise InvariantError(counts.failing_rows, violations)
     return counts.row_count

@@ -7,15 +7,14 @@ counted where they arise, so only partial counts are shuffled.
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.limits import ROW_VALUES, SHUFFLE_TASKS
 from haulbook.operators.joins import Lookup
-from haulbook.sources.workspace import materialize
-
-BLOCK_ITEMS = 256
+from haulbook.sources.workspace import materialize, measure
 
 
 class Baskets:
@@ -25,15 +24,13 @@ class Baskets:
         count: The number of baskets.
     """
 
-    def __init__(
-        self, rows: DataFrame, basket: Sequence[str], item: str, block_items: int = BLOCK_ITEMS
-    ) -> None:
+    def __init__(self, rows: DataFrame, basket: Sequence[str], item: str) -> None:
         self._basket = list(basket)
         self._items = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
-        sizes = materialize(self._items.groupBy(*basket).agg(F.count("*").alias("size")))
+        sizes, self.count, _ = measure(self._items.groupBy(*basket).agg(F.count("*").alias("size")))
+        block_items = isqrt(ROW_VALUES.of(rows))
         wide = sizes.where(F.col("size") > block_items)
         self._wide = wide.withColumn("blocks", F.ceil(F.col("size") / block_items))
-        self.count = sizes.count()
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """Pairs `item_a` < `item_b` in at least `min_baskets`, with their own and joint counts.
@@ -96,17 +93,17 @@ class Baskets:
         return items.groupBy(*self._basket, *parts).agg(ascending)
 
     def _pairs_by_block(self, items: DataFrame) -> DataFrame:
+        """Pair the items within each block, and each block with the later ones of its basket."""
         placed = Lookup(self._wide, self._basket).join(items, "left").fillna({"blocks": 1})
         placed = placed.withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
         blocks = materialize(self._gather(placed, "blocks", "block"))
 
         partner = [*self._basket, "block"]
-        later_blocks = F.sequence(F.col("block") + 1, F.col("blocks") - 1)
-        tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        later_block = F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1))
         tiles = (
             blocks.where(F.col("block") + 1 < F.col("blocks"))
-            .select(*self._basket, F.explode(later_blocks).alias("block"), F.col("rest").alias("own"))
-            .repartition(tasks, *partner)
+            .select(*self._basket, later_block.alias("block"), F.col("rest").alias("own"))
+            .repartition(SHUFFLE_TASKS.of(items), *partner)
             .join(blocks.where(F.col("block") > 0), partner)
         )
         across = tiles.withColumn("x", F.explode("own")).withColumn("y", F.explode("rest"))

@@ -2,15 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.sources.folders import Folder
-from haulbook.sources.workspace import materialize, new_folder, store
-
-# A lookup is broadcast only if it was measured to be within both limits.
-BROADCAST_ROWS = 2_000_000
-BROADCAST_BYTES = 32 * 1024 * 1024
+from haulbook.limits import BROADCAST_BYTES, SHUFFLE_TASKS
+from haulbook.sources.workspace import materialize, measure
 
 # No key outside the most frequent HOT_KEYS can hold more than about 1 / HOT_KEYS of the rows.
 HOT_KEYS = 2_000
@@ -28,16 +24,9 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        spark = rows.sparkSession
-        folder = new_folder(spark, "lookup")
-        written = Observation()
         self.key = list(key)
-        self.rows = store(rows.observe(written, F.count("*").alias("rows")), folder)
-        self.row_count = written.get["rows"]
-        self.is_small = (
-            self.row_count <= BROADCAST_ROWS
-            and Folder(spark, folder).size_in_bytes() <= BROADCAST_BYTES
-        )
+        self.rows, self.row_count, byte_count = measure(rows)
+        self.is_small = byte_count <= BROADCAST_BYTES.of(rows)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the lookup. `how` is inner, left, semi or anti.
@@ -53,19 +42,23 @@ class Lookup:
         """The sample only decides which keys are spread; every row is joined either way.
 
         The salt is the number of the input partition. That separates even identical rows, and a
-        task that is run again sends its rows to the same place as before.
+        task that is run again sends its rows to the same place as before. Hot keys are listed by
+        their hash, so the list has a fixed size however long the keys are.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = min(partitions, MAX_SALTS)
-        sampled = rows.select(*self.key).sample(fraction=HOT_KEY_SAMPLE, seed=0)
-        frequent = sampled.groupBy(*self.key).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot = F.broadcast(materialize(frequent.select(*self.key, F.lit(salts).alias("_salts"))))
-
-        ways = F.coalesce("_salts", F.lit(1))
-        spread = rows.join(hot, self.key, "left").withColumn("_salt", F.spark_partition_id() % ways)
-        copied = self.rows.join(hot, self.key, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-        )
+        salts = F.lit(min(SHUFFLE_TASKS.of(rows), MAX_SALTS)).alias("_salts")
+        types = self.rows.schema
+        key_hash = F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in self.key))
+        sampled = rows.select(key_hash.alias("_hash")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
+        frequent = sampled.groupBy("_hash").count().orderBy(F.desc("count")).limit(HOT_KEYS)
+        hot = F.broadcast(materialize(frequent.select("_hash", salts)))
+
+        def with_salts(side: DataFrame) -> DataFrame:
+            marked = side.withColumn("_hash", key_hash).join(hot, "_hash", "left")
+            return marked.drop("_hash").fillna({"_salts": 1})
+
+        ways = F.col("_salts")
+        spread = with_salts(rows).withColumn("_salt", F.spark_partition_id() % ways + 1)
+        copied = with_salts(self.rows).withColumn("_salt", F.explode(F.sequence(F.lit(1), ways)))
         joined = spread.drop("_salts").join(copied.drop("_salts"), [*self.key, "_salt"], how)
         return joined.drop("_salt")
 

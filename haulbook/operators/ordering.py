@@ -1,8 +1,8 @@
 """Running totals, ranks and exact percentiles for groups too large for one task.
 
-A window sends a whole group to one task, and a country can hold a third of the data. Here the
-ordered rows are cut into ranges of similar size instead. Each range is summed on its own, and only
-one subtotal per range meets the others.
+A window sends a whole group to one task, and a country can hold a third of the data. So groups are
+measured first. If one is too large, the ordered rows are cut into ranges of similar size. Each
+range is summed on its own, and only one subtotal per range meets the others.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,42 +11,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.text import as_column
-from haulbook.sources.workspace import materialize
+from haulbook.limits import TASK_ROWS
+from haulbook.sources.workspace import materialize, measure
+
+Order = Sequence[Column | str]
 
 
 def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column | str
+    rows: DataFrame, group: Sequence[str], order: Order, weight: Column | str
 ) -> DataFrame:
     """Add `weight_before`, the weight of a group's earlier rows, and `group_weight`, of all.
 
-    `order` must tell a group's rows apart, and the group columns must not be null. The ranges are
-    stored, because they come from a sample and have to be the same for both of their readers.
+    `order` must tell a group's rows apart, and the group columns must not be null.
     """
-    weight = as_column(weight)
+    limit = TASK_ROWS.of(rows)
+    stored, row_count, _ = measure(rows)
+    oversized = stored.groupBy(*group).count().where(F.col("count") > limit)
+    if row_count <= limit or oversized.isEmpty():
+        return _total_in_windows(stored, group, order, as_column(weight))
+    return _total_in_ranges(stored, group, order, as_column(weight))
+
+
+def _total_in_windows(
+    rows: DataFrame, group: Sequence[str], order: Order, weight: Column
+) -> DataFrame:
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "weight_before": F.sum(weight).over(so_far) - weight,
+            "group_weight": F.sum(weight).over(whole),
+        }
+    )
+
+
+def _total_in_ranges(
+    rows: DataFrame, group: Sequence[str], order: Order, weight: Column
+) -> DataFrame:
+    """The ranges are stored: they come from a sample, and must be the same for both readers."""
     ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranges)
     piece = [*group, "_range"]
-
-    pieces = Window.partitionBy(*group).orderBy("_range")
-    all_pieces = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranges.groupBy(*piece)
-        .agg(F.sum(weight).alias("subtotal"))
-        .select(
-            *piece,
-            (F.sum("subtotal").over(pieces) - F.col("subtotal")).alias("_offset"),
-            F.sum("subtotal").over(all_pieces).alias("group_weight"),
-        )
+    subtotals = ranges.groupBy(*piece).agg(F.sum(weight).alias("subtotal"))
+    offsets = _total_in_windows(subtotals, group, ["_range"], F.col("subtotal")).select(
+        *piece, F.col("weight_before").alias("_offset"), F.col("group_weight").alias("_whole")
     )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranges.join(offsets, piece)
-        .withColumn("weight_before", F.col("_offset") + F.sum(weight).over(so_far) - weight)
-        .select(*rows.columns, "weight_before", "group_weight")
+    return _total_in_windows(ranges.join(offsets, piece), piece, order, weight).select(
+        *rows.columns,
+        (F.col("_offset") + F.col("weight_before")).alias("weight_before"),
+        F.col("_whole").alias("group_weight"),
     )
 
 
-def with_place(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_place(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add `place`, which numbers each group's rows from 1."""
     numbered = with_running_total(rows, group, order, F.lit(1))
     return numbered.select(*rows.columns, (F.col("weight_before") + 1).alias("place"))

@@ -102,9 +102,9 @@ def _merged(stored: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def upsert_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_resends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the clean deliveries, merge the corrected lines into them, and return the table."""
-    table = CleanTable(spark, new_folder(spark, "clean-lines"))
+    table = CleanTable(spark, new_folder(spark, "clean-lines"), settings)
     table.create(read_deliveries(spark, data_dir))
     table.merge(read_table(spark, data_dir, "delivery_resends"))
     return table.read()

@@ -14,23 +14,23 @@ from haulbook.operators.totals import summarize
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.line_archive import restore_files
-from haulbook.sources.slices import read_slices, write_slices
+from haulbook.sources.slices import SliceTable, target_of
 from haulbook.sources.tables import read_table
 from haulbook.sources.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
 
-def check_and_write(totals: DataFrame, target: str) -> int:
+def check_and_write(totals: DataFrame, target: SliceTable) -> int:
     """Like `publish`, for totals that are already stored and therefore cheap to read twice."""
     row_count = enforce_invariants(totals)
     if row_count:
-        write_slices(totals, target, row_count)
-    log.info("published %d rows to %s", row_count, target)
+        target.write(totals, row_count)
+    log.info("published %d rows to %s", row_count, target.folder)
     return row_count
 
 
-def publish(totals: DataFrame, target: str) -> int:
+def publish(totals: DataFrame, target: SliceTable) -> int:
     """Replace the slices that `totals` has rows for, and return the number of rows written.
 
     If a row breaks a business invariant, InvariantError is raised and nothing is written.
@@ -60,7 +60,7 @@ def run_job(
         country=country,
     )
     run.require_paths()
-    return publish(summarize(read_csv_files(spark, run.input_path), run), run.output_path)
+    return publish(summarize(read_csv_files(spark, run.input_path), run), target_of(spark, run))
 
 
 def restore_depot_files(spark: SparkSession, data_dir: str) -> str:
@@ -75,15 +75,15 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_files(spark, restore_depot_files(spark, data_dir))
 
 
-def delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job on the depot files with the default settings and return what it published."""
-    target = new_folder(spark, "totals")
-    run_job(spark, restore_depot_files(spark, data_dir), target)
-    return read_slices(spark, target)
+def delivery_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the whole job on the depot files, into a new target, and return what it published."""
+    run = settings.override(output_path=new_folder(spark, "totals"))
+    run_job(spark, restore_depot_files(spark, data_dir), settings=run)
+    return target_of(spark, run).read()
 
 
 def delivery_job_one_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job with arguments that override the defaults: SV, first half of 2024."""
-    target = new_folder(spark, "totals")
-    run_job(spark, restore_depot_files(spark, data_dir), target, "2024-01-01", "20240630", "SV")
-    return read_slices(spark, target)
+    output = new_folder(spark, "totals")
+    run_job(spark, restore_depot_files(spark, data_dir), output, "2024-01-01", "20240630", "SV")
+    return SliceTable(spark, output).read()

@@ -6,6 +6,7 @@ periods and publishes the others in full, which replaces whatever a half-finishe
 """
 
 import logging
+import re
 from calendar import monthrange
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -21,9 +22,9 @@ from haulbook.plans.job import check_and_write
 from haulbook.schema import SLICE
 from haulbook.settings import DEFAULTS, Settings, SettingsError
 from haulbook.sources.folders import Folder
-from haulbook.sources.slices import read_slices
+from haulbook.sources.slices import SliceTable, new_target
 from haulbook.sources.tables import read_deliveries
-from haulbook.sources.workspace import materialize, new_folder
+from haulbook.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,7 @@ def _period_label(periods: Sequence[Period]) -> Column:
 
 def publish_in_periods(
     lines: DataFrame,
-    target: str,
+    target: SliceTable,
     run_id: str,
     settings: Settings = DEFAULTS,
     days: int | None = None,
@@ -71,7 +72,10 @@ def publish_in_periods(
     The input is scanned once: the totals are stored by period, and each period reads its own.
     `on_published` is called before a period is marked, so it hears of each at least once.
     """
-    finished = Folder(lines.sparkSession, f"{target}/_finished/{run_id}/{settings.fingerprint}")
+    if not re.fullmatch(r"[\w-]+", run_id):
+        raise SettingsError("a run id may use only letters, digits, hyphens and underscores")
+    progress = f"{target.folder}/_finished/{run_id}/{settings.fingerprint}"
+    finished = Folder(lines.sparkSession, progress)
     marks = finished.names()
     periods = split_into_periods(settings.start_date, settings.end_date, days)
     pending = [period for period in periods if period.label not in marks]
@@ -105,10 +109,10 @@ def describe_months(published: DataFrame) -> DataFrame:
 
 def backfill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill 2024 as twelve monthly runs into one target and report what each published."""
-    target = new_folder(spark, "totals")
+    target = new_target(spark)
     year = Settings(start_date=date(2024, 1, 1), end_date=date(2024, 12, 31))
     publish_in_periods(read_deliveries(spark, data_dir), target, "backfill-2024", year)
-    return describe_months(read_slices(spark, target))
+    return describe_months(target.read())
 
 
 def delivery_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def delivery_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The stop falls where it hurts most: one period is finished, the second is written but not
     marked, and the third is not begun.
     """
-    target = new_folder(spark, "totals")
+    target = new_target(spark)
     lines = read_deliveries(spark, data_dir)
     settings = Settings(start_date=date(2025, 5, 1), end_date=date(2025, 5, 15))
 
@@ -128,4 +132,4 @@ def delivery_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(InterruptedError):
         publish_in_periods(lines, target, "early-may", settings, days=5, on_published=interrupt)
     publish_in_periods(lines, target, "early-may", settings, days=5)
-    return read_slices(spark, target)
+    return target.read()

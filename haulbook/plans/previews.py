@@ -73,12 +73,16 @@ def preview_requests(
     return resolved.join(covered, "request_id", "left").select("request_id", "status", *measures)
 
 
-def partition_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day and country folders that a default run publishes, with control totals."""
-    return slice_manifest(summarize(read_deliveries(spark, data_dir)))
+def partition_manifest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The day and country folders that a run publishes, with control totals."""
+    return slice_manifest(summarize(read_deliveries(spark, data_dir), settings))
 
 
-def run_requests_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_requests_preview(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Resolve the queued run requests, refuse bad ones, and show what the others would publish."""
     requests = read_table(spark, data_dir, "run_requests")
-    return preview_requests(requests, read_deliveries(spark, data_dir))
+    return preview_requests(requests, read_deliveries(spark, data_dir), settings)

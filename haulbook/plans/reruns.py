@@ -5,22 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.lines import is_counted
-from haulbook.operators.columns import with_parsed_date
 from haulbook.operators.joins import Lookup
-from haulbook.operators.rules import in_country, in_scope, is_valid
+from haulbook.operators.rules import in_scope, is_valid
 from haulbook.operators.totals import summarize
 from haulbook.plans.job import publish
 from haulbook.plans.stored import lay_out_stored_totals
-from haulbook.schema import LINE_COLUMNS, SLICE, UNIT_TOTALS_SCHEMA
+from haulbook.schema import LINE_COLUMNS, SLICE
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.sources.slices import read_slices
+from haulbook.sources.slices import SliceTable, new_target
 from haulbook.sources.tables import read_deliveries, read_table
-from haulbook.sources.workspace import new_folder
 
 
 def refresh_slices(
-    all_lines: DataFrame, new_lines: DataFrame, target: str, settings: Settings = DEFAULTS
+    all_lines: DataFrame, new_lines: DataFrame, target: SliceTable, settings: Settings = DEFAULTS
 ) -> int:
     """Republish the slices that `new_lines` touch, and return the number of rows written.
 
@@ -38,64 +35,39 @@ def refresh_slices(
     return publish(summarize(affected, settings), target)
 
 
-def find_stale_slices(
-    published: DataFrame, lines: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Published slices within a run's scope that the run would not replace, having no rows."""
-    publishable = lines.where(in_scope(settings) & is_counted(settings) & is_valid(settings))
-    replaced = with_parsed_date(publishable.select(*SLICE).distinct())
-    in_dates = F.col("process_date").between(settings.start_date, settings.end_date)
-    return (
-        published.where(in_dates & in_country(settings))
-        .groupBy(*SLICE)
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.zeroifnull(F.sum("total_units")).alias("stored_units"),
-        )
-        .join(replaced, list(SLICE), "anti")
-    )
-
-
 def country_runs_shared_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish January 2025 for GT, for EC and for GT again; no run disturbs or doubles another."""
-    target = new_folder(spark, "totals")
+    target = new_target(spark)
     lines = read_deliveries(spark, data_dir)
     january = Settings(end_date=date(2025, 1, 31))
     for country in ("GT", "EC", "GT"):
         publish(summarize(lines, january.override(country=country)), target)
-    return read_slices(spark, target)
+    return target.read()
 
 
 def rerun_one_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish March 2025, then rerun SV from its first corrected extract."""
-    target = new_folder(spark, "totals")
+    target = new_target(spark)
     march = Settings(start_date=date(2025, 3, 1), end_date=date(2025, 3, 31))
     extract = read_table(spark, data_dir, "delivery_resends").where(F.col("revision") == 1)
     publish(summarize(read_deliveries(spark, data_dir), march), target)
     publish(summarize(extract, march.override(country="SV")), target)
-    return read_slices(spark, target)
+    return target.read()
 
 
 def publish_over_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish February 2025 into a target that already holds an older loader's totals."""
     target = lay_out_stored_totals(spark, data_dir)
     february = Settings(start_date=date(2025, 2, 1), end_date=date(2025, 2, 28))
-    totals = summarize(read_deliveries(spark, data_dir), february)
-    publish(totals.select(*UNIT_TOTALS_SCHEMA.names), target)
-    return read_slices(spark, target, UNIT_TOTALS_SCHEMA)
+    publish(summarize(read_deliveries(spark, data_dir), february), target)
+    return target.read()
 
 
 def late_rows_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish 2025, then fold in the uploaded lines by republishing only the slices they touch."""
-    target = new_folder(spark, "totals")
+    target = new_target(spark)
     history = read_deliveries(spark, data_dir)
     late = read_table(spark, data_dir, "delivery_feed").select(*LINE_COLUMNS)
     publish(summarize(history), target)
     refresh_slices(history.unionByName(late), late, target)
-    return read_slices(spark, target)
-
-
-def stale_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored slices of 2025 that a rerun would leave behind, because their source rows are gone."""
-    stored = read_table(spark, data_dir, "stored_totals")
-    return find_stale_slices(stored, read_deliveries(spark, data_dir))
+    return target.read()

@@ -74,7 +74,7 @@ def apply_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(corrected, new_folder(spark, "history"))
 
 
-def resend_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def resend_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the corrected extracts would change each day's units per material."""
     resends = read_table(spark, data_dir, "delivery_resends")
-    return compare_with_resends(read_deliveries(spark, data_dir), resends)
+    return compare_with_resends(read_deliveries(spark, data_dir), resends, settings)

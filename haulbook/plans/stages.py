@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from haulbook.functions.lines import has_quantity, present
 from haulbook.operators.columns import dated_lines, with_base_quantity, with_calendar
 from haulbook.operators.totals import clean, counted_lines, summarize, sums, total_by_class
-from haulbook.schema import COUNTRY_MONTH
-from haulbook.settings import Settings
+from haulbook.schema import BUSINESS_KEY, COUNTRY_MONTH
+from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.tables import read_deliveries, read_table
 
 
@@ -33,39 +33,51 @@ def total_by_mapped_class(lines: DataFrame, factors: DataFrame, classes: DataFra
     )
 
 
-def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_deliveries(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Valid lines, one per business key, with parsed dates."""
-    return clean(read_deliveries(spark, data_dir))
+    return clean(read_deliveries(spark, data_dir), settings)
 
 
-def dedup_full_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_by_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Valid lines under a key without the vehicle, for loads reported again after a swap."""
+    key = [column for column in BUSINESS_KEY if column != "transport_id"]
+    return clean(read_deliveries(spark, data_dir), settings.override(duplicate_key=key))
+
+
+def dedup_full_row(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Valid lines with an empty duplicate key, which removes exact copies only."""
-    return clean(read_deliveries(spark, data_dir), Settings(duplicate_key=()))
+    return clean(read_deliveries(spark, data_dir), settings.override(duplicate_key=()))
 
 
-def dedup_off(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_off(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Valid lines with duplicate removal switched off."""
-    return clean(read_deliveries(spark, data_dir), Settings(drop_duplicates=False))
+    return clean(read_deliveries(spark, data_dir), settings.override(drop_duplicates=False))
 
 
-def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every raw line in the base unit, with its original quantity and unit beside it."""
-    return with_base_quantity(read_deliveries(spark, data_dir))
+    return with_base_quantity(read_deliveries(spark, data_dir), settings)
 
 
-def delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Routine and bonus totals of the whole history, without the limits of a run."""
-    return total_by_class(counted_lines(read_deliveries(spark, data_dir)))
+    return total_by_class(counted_lines(read_deliveries(spark, data_dir), settings), settings)
 
 
-def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routine and bonus totals of a default run."""
-    return summarize(read_deliveries(spark, data_dir))
+def delivery_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The routine and bonus totals of a run, from table to table."""
+    return summarize(read_deliveries(spark, data_dir), settings)
 
 
-def summary_dedup_off(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_dedup_off(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Totals for sources whose equal lines are separate deliveries, so that all of them count."""
-    return summarize(read_deliveries(spark, data_dir), Settings(drop_duplicates=False))
+    return summarize(read_deliveries(spark, data_dir), settings.override(drop_duplicates=False))
 
 
 def mapped_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:

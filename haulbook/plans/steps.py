@@ -13,18 +13,18 @@ from haulbook.operators.columns import (
 from haulbook.operators.rules import in_country, in_scope, line_rules
 from haulbook.operators.totals import summarize
 from haulbook.schema import SPANISH_NAMES
-from haulbook.settings import Settings
+from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.tables import read_deliveries, read_table
 
 
-def drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_nulls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw lines that have a value in every required column."""
-    return read_deliveries(spark, data_dir).where(line_rules()["missing_value"])
+    return read_deliveries(spark, data_dir).where(line_rules(settings)["missing_value"])
 
 
-def allowed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def allowed_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw lines whose unit can be converted."""
-    return read_deliveries(spark, data_dir).where(has_unit())
+    return read_deliveries(spark, data_dir).where(has_unit(settings))
 
 
 def positive_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +32,16 @@ def positive_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, data_dir).where(has_quantity())
 
 
-def material_format(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_format(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw lines whose material id is two capital letters and six digits."""
-    return read_deliveries(spark, data_dir).where(has_material())
+    return read_deliveries(spark, data_dir).where(has_material(settings))
 
 
-def classified_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def classified_types(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Raw lines of a routine or a bonus type."""
-    return read_deliveries(spark, data_dir).where(is_counted())
+    return read_deliveries(spark, data_dir).where(is_counted(settings))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +49,9 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, data_dir).withColumn("parsed_date", parse_day())
 
 
-def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines within the default dates. The empty country setting lets every country pass."""
-    return dated_lines(read_deliveries(spark, data_dir).where(in_scope()))
+def date_range(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Raw lines whose day is real and lies within the dates of the run, both ends included."""
+    return dated_lines(read_deliveries(spark, data_dir).where(in_scope(settings)))
 
 
 def country_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,13 @@ def country_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, data_dir).where(in_country(Settings(country="GT")))
 
 
+def country_filter_empty(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Raw lines under the country setting. While it is empty, as by default, all of them pass."""
+    return read_deliveries(spark, data_dir).where(in_country(settings))
+
+
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored totals with the year and month that the older loader did not write."""
     return with_calendar(read_table(spark, data_dir, "stored_totals"))
@@ -72,6 +81,6 @@ def day_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_totals").withColumn("day", format_day())
 
 
-def publish_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of a default run under the column names that Spanish-language consumers use."""
-    return with_names_from(summarize(read_deliveries(spark, data_dir)), SPANISH_NAMES)
+def publish_columns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The totals of a run under the column names that Spanish-language consumers use."""
+    return with_names_from(summarize(read_deliveries(spark, data_dir), settings), SPANISH_NAMES)

@@ -5,60 +5,51 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators.invariants import (
-    InvariantError,
-    count_violations,
-    error_for,
-    invariant_report,
-)
+from haulbook.operators.invariants import InvariantError, count_violations, invariant_report
 from haulbook.operators.joins import Lookup
 from haulbook.schema import UNIT_TOTALS_SCHEMA
-from haulbook.sources.slices import read_slice, read_slices, write_slices
+from haulbook.sources.slices import SliceTable, new_target
 from haulbook.sources.tables import read_table
-from haulbook.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 
-class RunsStopped(Exception):
-    """Some countries were not published.
+class RunsStopped(InvariantError):
+    """Some countries were not published. The counts are their sums; `outcome` has each one's."""
 
-    Attributes:
-        errors: Why, for each stopped country.
-        outcome: What `publish_by_country` would have returned.
-    """
-
-    def __init__(self, errors: dict[str, InvariantError], outcome: DataFrame) -> None:
-        super().__init__("; ".join(f"{name} stopped: {error}" for name, error in errors.items()))
-        self.errors = errors
+    def __init__(self, failing_rows: int, violations: dict[str, int], outcome: DataFrame) -> None:
+        super().__init__(failing_rows, violations)
         self.outcome = outcome
 
 
-def publish_by_country(totals: DataFrame, target: str) -> DataFrame:
+def publish_by_country(totals: DataFrame, target: SliceTable) -> DataFrame:
     """Treat each country's totals as a run that is published whole or not at all.
 
     All runs are checked in one pass, and all sound ones are written in one job. Returns each run's
-    `row_count`, `failing_rows` and `status`. If any was stopped, raises RunsStopped after the
-    others have been published.
+    `row_count`, `failing_rows`, counts per invariant (`rules`) and `status`. If any was stopped,
+    raises RunsStopped after the others have been published.
     """
     runs = Lookup(count_violations(totals, "country"), ["country"])
     sound = F.col("failing_rows") == 0
-    [sound_rows] = runs.rows.where(sound).agg(F.sum("row_count")).first()
+    [(sound_rows, failing_rows)] = runs.rows.agg(
+        F.sum(F.when(sound, F.col("row_count"))), F.sum("failing_rows")
+    ).collect()
     if sound_rows:
-        write_slices(runs.join(totals).where(sound).select(*totals.columns), target, sound_rows)
+        target.write(runs.join(totals).where(sound), sound_rows)
 
-    status = F.when(sound, "published").otherwise("stopped")
-    outcome = runs.rows.drop("rules").withColumn("status", status)
-    if stopped := runs.rows.where(~sound).collect():
-        raise RunsStopped({run.country: error_for(run) for run in stopped}, outcome)
+    outcome = runs.rows.withColumn("status", F.when(sound, "published").otherwise("stopped"))
+    if failing_rows:
+        broken = outcome.select(F.inline("rules")).where(F.col("violations") > 0)
+        violations = dict(sorted(broken.groupBy("rule").sum("violations").collect()))
+        raise RunsStopped(failing_rows, violations, outcome)
     return outcome
 
 
-def lay_out_stored_totals(spark: SparkSession, data_dir: str) -> str:
-    """Write the stored totals, unchecked, as the slices of a new target and return its location."""
-    target = new_folder(spark, "totals")
+def lay_out_stored_totals(spark: SparkSession, data_dir: str) -> SliceTable:
+    """Write the stored totals, unchecked, as the slices of a new target."""
+    target = new_target(spark, UNIT_TOTALS_SCHEMA)
     stored = read_table(spark, data_dir, "stored_totals")
-    write_slices(stored, target, stored.count())
+    target.write(stored, stored.count())
     return target
 
 
@@ -69,18 +60,21 @@ def gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each country's stored totals unless one breaks an invariant; count what arrived."""
-    target = new_folder(spark, "totals")
+    target = new_target(spark, UNIT_TOTALS_SCHEMA)
     try:
         outcome = publish_by_country(read_table(spark, data_dir, "stored_totals"), target)
     except RunsStopped as stopped:
-        log.warning("%s", stopped)
+        log.warning("some countries were not published: %s", stopped)
         outcome = stopped.outcome
-    published = read_slices(spark, target, UNIT_TOTALS_SCHEMA)
-    arrived = published.groupBy("country").agg(F.count("*").alias("rows_in_target"))
-    return outcome.join(arrived, "country", "left").fillna({"rows_in_target": 0})
+    arrived = target.read().groupBy("country").agg(F.count("*").alias("rows_in_target"))
+    return outcome.drop("rules").join(arrived, "country", "left").fillna({"rows_in_target": 0})
+
+
+def publish_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move an older loader's totals, as they are, into day and country folders; read them back."""
+    return lay_out_stored_totals(spark, data_dir).read()
 
 
 def read_one_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch GT on 2025-01-14 from the published folders without opening any other slice."""
-    target = lay_out_stored_totals(spark, data_dir)
-    return read_slice(spark, target, "20250114", "GT", UNIT_TOTALS_SCHEMA)
+    return lay_out_stored_totals(spark, data_dir).read_slice("20250114", "GT")

@@ -66,9 +66,9 @@ def find_unusual_volumes(
     )
 
 
-def missing_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of 2025 for which a country sent nothing, so that extracts can be requested."""
-    return find_gaps(read_deliveries(spark, data_dir))
+def missing_slices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stretches of days for which a country sent nothing, so that extracts can be requested."""
+    return find_gaps(read_deliveries(spark, data_dir), settings)
 
 
 def slice_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

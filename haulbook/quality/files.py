@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from haulbook.functions.text import csv_fields, is_blank
+from haulbook.functions.lines import present, sum_if
+from haulbook.functions.text import csv_fields, is_blank, parse_field, unquote
 from haulbook.operators.joins import Lookup, join_lookup
 from haulbook.quality.headers import header_names
-from haulbook.schema import LINE_COLUMNS
+from haulbook.schema import LINE_COLUMNS, LINE_SCHEMA
 from haulbook.sources.line_archive import content_lines, header_lines
 from haulbook.sources.tables import read_table
 from haulbook.sources.workspace import materialize
@@ -35,6 +37,37 @@ def audit_files(archive: DataFrame) -> DataFrame:
     return counts.withColumn("header", as_declared).withColumnRenamed("header", "header_ok")
 
 
+def find_unparsed_values(archive: DataFrame) -> DataFrame:
+    """Per file and numeric column, the values that were sent but that reading turns into null.
+
+    After loading, such a value looks like one that was never sent. A lost price is not even a
+    reason to reject its line. `example` is the first of the lost values in byte order.
+    """
+    numbers = []
+    for position, field in enumerate(LINE_SCHEMA):
+        if isinstance(field.dataType, NumericType):
+            content = unquote(F.get("fields", position))
+            lost = parse_field(content, field.dataType).isNull().alias("lost")
+            name = F.lit(field.name).alias("column_name")
+            numbers.append(F.struct(name, content.alias("content"), lost))
+    lost_value = F.when(F.col("lost"), F.col("content")).alias("lost_value")
+    return (
+        content_lines(archive)
+        .select("file_name", csv_fields("line_text").alias("fields"))
+        .select("file_name", F.inline(F.array(*numbers)))
+        .where(F.col("content") != "")
+        .groupBy("file_name", "column_name", lost_value)
+        .count()
+        .groupBy("file_name", "column_name")
+        .agg(
+            F.sum("count").alias("sent_values"),
+            sum_if(present("lost_value"), "count").alias("lost_values"),
+            F.min("lost_value").alias("example"),
+        )
+        .where(F.col("lost_values") > 0)
+    )
+
+
 def find_copies(archive: DataFrame) -> DataFrame:
     """Files that hold the same lines equally often, in any order and under any header.
 
@@ -65,6 +98,11 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, "delivery_csv"))
 
 
+def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers in the depot files that are silently lost because they cannot be parsed."""
+    return find_unparsed_values(read_table(spark, data_dir, "delivery_csv"))
+
+
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depot files that were sent again under another name."""
     return find_copies(read_table(spark, data_dir, "delivery_csv"))

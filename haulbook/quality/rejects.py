@@ -8,12 +8,14 @@ from haulbook.functions.text import ascii_upper
 from haulbook.operators.columns import with_parsed_date
 from haulbook.operators.rules import all_faults, first_fault, in_scope, is_valid, line_rules
 from haulbook.schema import BUSINESS_KEY, LINE_COLUMNS
-from haulbook.settings import DEFAULTS, Settings
+from haulbook.settings import DEFAULTS, Settings, SettingsError
 from haulbook.sources.tables import read_deliveries
 from haulbook.sources.workspace import new_folder, store
 
 _TEXT_COLUMNS = ("country", "process_date", "delivery_type", "material_id", "unit")
 _PADDING = " \t\r\n"
+# What decides the fate of a valid line once duplicates are gone.
+_DECISIVE_COLUMNS = ("country", "process_date", "delivery_type")
 
 
 def _is_classified(settings: Settings) -> Column:
@@ -49,24 +51,31 @@ def quarantine(
 
 
 def account_for_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per country, at which stage a run that deduplicates by business key loses its lines.
+    """Per country, at which stage a run loses its lines. Every line counts in exactly one stage.
 
-    Every line counts in exactly one stage. The key of a faulty line is blanked before grouping,
-    so faulty lines cross the shuffle as a handful of counts.
+    The key of a faulty line is blanked before grouping, so faulty lines cross the shuffle as a
+    handful of counts.
     """
+    if settings.drop_duplicates:
+        compared, kept = settings.duplicate_key or LINE_COLUMNS, F.lit(1)
+    else:
+        compared, kept = _DECISIVE_COLUMNS, F.col("count")
+    if not set(_DECISIVE_COLUMNS) <= set(compared):
+        raise SettingsError(f"the funnel needs a duplicate key that includes {_DECISIVE_COLUMNS}")
+
     valid = F.isnull("fault")
-    key = [F.when(valid, F.col(name)).alias(name) for name in BUSINESS_KEY if name != "country"]
+    key = [F.when(valid, F.col(name)).alias(name) for name in compared if name != "country"]
     judged = lines.withColumn("fault", first_fault(settings)).select("country", "fault", *key)
     groups = judged.groupBy(*judged.columns).count()
 
-    in_run = valid & in_scope(settings)
+    in_run, classified = in_scope(settings).eqNullSafe(True), _is_classified(settings)
     return groups.groupBy("country").agg(
         F.sum("count").alias("rows_in"),
         *(sum_if(F.col("fault") == fault, "count").alias(fault) for fault in line_rules(settings)),
-        sum_if(valid, F.col("count") - 1).alias("duplicate"),
-        F.count_if(valid & ~in_scope(settings)).alias("out_of_range"),
-        F.count_if(in_run & ~_is_classified(settings)).alias("unclassified_type"),
-        F.count_if(in_run & _is_classified(settings)).alias("counted"),
+        sum_if(valid, F.col("count") - kept).alias("duplicate"),
+        sum_if(valid & ~in_run, kept).alias("out_of_range"),
+        sum_if(valid & in_run & ~classified, kept).alias("unclassified_type"),
+        sum_if(valid & in_run & classified, kept).alias("counted"),
     )
 
 
@@ -98,27 +107,32 @@ def recover_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_parsed_date(mended.where(is_valid(settings)))
 
 
-def rule_violations_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_violations_raw(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How often each rule is broken in the raw deliveries, per country."""
-    return count_rule_violations(read_deliveries(spark, data_dir))
+    return count_rule_violations(read_deliveries(spark, data_dir), settings)
 
 
-def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejects(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store accepted and rejected deliveries apart, and return the rejected with their reasons."""
-    _, rejected = quarantine(read_deliveries(spark, data_dir), new_folder(spark, "screened"))
+    folder = new_folder(spark, "screened")
+    _, rejected = quarantine(read_deliveries(spark, data_dir), folder, settings)
     return rejected
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every delivery line: where a default run drops it, or that it is counted."""
-    return account_for_lines(read_deliveries(spark, data_dir))
+def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Account for every delivery line: where a run drops it, or that it is counted."""
+    return account_for_lines(read_deliveries(spark, data_dir), settings)
 
 
-def dedup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Duplicates for which the choice of the survivor changes the published totals."""
-    return find_conflicts(read_deliveries(spark, data_dir))
+    return find_conflicts(read_deliveries(spark, data_dir), settings)
 
 
-def repair_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rejected deliveries whose only faults were padding, letter case or hyphens in the date."""
-    return recover_lines(read_deliveries(spark, data_dir))
+    return recover_lines(read_deliveries(spark, data_dir), settings)

@@ -31,7 +31,7 @@ def _latest(value: Column, *timeline: str) -> Column:
 
 
 def compare_by_bonus(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per country and month, the deliveries and units with and without a bonus, and their shares."""
+    """Per country and month, the deliveries and units with and without a bonus, with shares."""
     deliveries = with_bonus_flag(total_by_class(counted_lines(lines, settings), settings))
     groups = (
         with_calendar(deliveries)
@@ -106,21 +106,23 @@ def find_unbacked_bonuses(
     )
 
 
-def bonus_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_participation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Deliveries with and without bonus units in each country and month."""
-    return compare_by_bonus(read_deliveries(spark, data_dir))
+    return compare_by_bonus(read_deliveries(spark, data_dir), settings)
 
 
-def bonus_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def bonus_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bonus goods valued at the routine price in force, since bonus lines often carry none."""
-    return value_bonuses(read_deliveries(spark, data_dir))
+    return value_bonuses(read_deliveries(spark, data_dir), settings)
 
 
-def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much larger routine deliveries of a material are when a bonus comes with them."""
-    return measure_lift(read_deliveries(spark, data_dir))
+    return measure_lift(read_deliveries(spark, data_dir), settings)
 
 
-def unbacked_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbacked_bonus(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bonus lines on routes that had no routine delivery of the material within a week."""
-    return find_unbacked_bonuses(read_deliveries(spark, data_dir))
+    return find_unbacked_bonuses(read_deliveries(spark, data_dir), settings)

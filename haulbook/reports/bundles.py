@@ -48,11 +48,13 @@ def find_sets(
     )
 
 
-def material_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pairs of materials that travel together, and how much more often than by chance."""
-    return find_pairs(read_deliveries(spark, data_dir))
+    return find_pairs(read_deliveries(spark, data_dir), settings)
 
 
-def frequent_material_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_material_sets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Larger sets of materials that are often loaded together: candidates for ready pallets."""
-    return find_sets(read_deliveries(spark, data_dir))
+    return find_sets(read_deliveries(spark, data_dir), settings)

@@ -123,14 +123,18 @@ def sample_by_month(lines: DataFrame, size: int = 20, seed: int = 0) -> DataFram
     )
 
 
-def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """About how many vehicles, materials and route-material pairs each country serves."""
-    return estimate_coverage(read_deliveries(spark, data_dir))
+    return estimate_coverage(read_deliveries(spark, data_dir), settings)
 
 
-def approx_unit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unit_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Typical and extreme line sizes of each material, in base units."""
-    return estimate_line_sizes(read_deliveries(spark, data_dir))
+    return estimate_line_sizes(read_deliveries(spark, data_dir), settings)
 
 
 def approx_heavy_route_materials(spark: SparkSession, data_dir: str) -> DataFrame:

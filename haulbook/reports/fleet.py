@@ -51,9 +51,11 @@ def pool_routes(lines: DataFrame) -> DataFrame:
     return join_lookup(routes, pools, ["component"]).drop("component", "vehicles")
 
 
-def transport_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def transport_load_percentiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many units a vehicle carries in a day, per country and month, for fleet sizing."""
-    return daily_load_percentiles(read_deliveries(spark, data_dir))
+    return daily_load_percentiles(read_deliveries(spark, data_dir), settings)
 
 
 def fleet_pools(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,11 +70,11 @@ def find_price_outliers(
     )
 
 
-def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's list price per country over time, as validity periods."""
-    return price_periods(read_deliveries(spark, data_dir))
+    return price_periods(read_deliveries(spark, data_dir), settings)
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Implausible prices, which the job's own rules let through."""
-    return find_price_outliers(read_deliveries(spark, data_dir))
+    return find_price_outliers(read_deliveries(spark, data_dir), settings)

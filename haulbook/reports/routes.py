@@ -100,16 +100,20 @@ def track_assortments(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
-def route_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One line of key figures per route, ranked within its country."""
-    return score_routes(read_deliveries(spark, data_dir))
+    return score_routes(read_deliveries(spark, data_dir), settings)
 
 
-def route_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How regularly each route was served in 2025, and which were overdue at the year's end."""
-    return visit_gaps(read_deliveries(spark, data_dir))
+def route_visit_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How regularly each route was served, and which were overdue on the last day of the run."""
+    return visit_gaps(read_deliveries(spark, data_dir), settings)
 
 
-def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def assortment_changes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The materials that each route gains and loses from month to month."""
-    return track_assortments(read_deliveries(spark, data_dir))
+    return track_assortments(read_deliveries(spark, data_dir), settings)

@@ -120,26 +120,26 @@ def class_by_value(
     )
 
 
-def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Routine and bonus units by country, year and month, with subtotals."""
-    return roll_up_periods(read_deliveries(spark, data_dir))
+    return roll_up_periods(read_deliveries(spark, data_dir), settings)
 
 
-def period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each route's monthly units against the month before and the year before."""
-    return growth_by_route(read_deliveries(spark, data_dir))
+    return growth_by_route(read_deliveries(spark, data_dir), settings)
 
 
-def rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trailing weekly and four-weekly routine demand per country and material."""
-    return trailing_demand(read_deliveries(spark, data_dir))
+    return trailing_demand(read_deliveries(spark, data_dir), settings)
 
 
-def top_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_materials(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten most delivered materials of each country and month."""
-    return leading_materials(read_deliveries(spark, data_dir))
+    return leading_materials(read_deliveries(spark, data_dir), settings)
 
 
-def material_abc(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_abc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each country's materials classed as A, B or C by their share of the routine value."""
-    return class_by_value(read_deliveries(spark, data_dir))
+    return class_by_value(read_deliveries(spark, data_dir), settings)

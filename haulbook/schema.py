@@ -4,6 +4,8 @@ A *line* is one delivered position. A *slice* is one country on one day, the uni
 are published and replaced. A *load* is what one vehicle takes along one route in a slice.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -23,6 +25,7 @@ BUSINESS_KEY = (*LOAD, "delivery_type", "material_id", "quantity")
 TOTALS_KEY = (*LOAD, "material_id", "unit_price")
 COUNTRY_MONTH = ("country", "process_year", "process_month")
 UNIT_MEASURES = ("routine_units", "bonus_units", "total_units")
+FOLDER_LEVELS = ("day", "country")
 
 PRICE = DecimalType(10, 2)
 
@@ -95,3 +98,9 @@ SPANISH_NAMES = {
     "process_month": "mes_proceso",
     "has_bonus": "es_bonificada",
 }
+
+
+def names_in_files(column_names: Mapping[str, str]) -> dict[str, str]:
+    """What each published column is called inside the files. `country` is taken by the folders."""
+    unchanged = {name: name for name in TOTALS_SCHEMA.names}
+    return {**unchanged, "country": "country_text", **column_names}

@@ -14,7 +14,15 @@ from datetime import date
 from hashlib import sha256
 from pathlib import Path
 
-from haulbook.schema import BUSINESS_KEY, LINE_COLUMNS, LOAD, SLICE
+from haulbook.schema import (
+    BUSINESS_KEY,
+    FOLDER_LEVELS,
+    LINE_COLUMNS,
+    LOAD,
+    SLICE,
+    TOTALS_SCHEMA,
+    names_in_files,
+)
 
 DATE_ARGUMENT_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}"
 
@@ -53,6 +61,7 @@ class Settings:
         material_pattern: Regular expression that a whole material id must match.
         drop_duplicates: Whether repeated lines count once.
         duplicate_key: Columns that make two lines the same delivery, or empty for all columns.
+        column_names: Other names under which columns are written to the published files.
     """
 
     input_path: str = ""
@@ -68,6 +77,7 @@ class Settings:
     material_pattern: str = "[A-Z]{2}[0-9]{6}"
     drop_duplicates: bool = True
     duplicate_key: tuple[str, ...] = BUSINESS_KEY
+    column_names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for name in ("start_date", "end_date"):
@@ -77,7 +87,11 @@ class Settings:
             if not isinstance(values, (list, tuple)):
                 raise SettingsError(f"{name} must be a list, not {values!r}")
             object.__setattr__(self, name, tuple(dict.fromkeys(values)))
+        for name in ("unit_factors", "column_names"):
+            if not isinstance(getattr(self, name), Mapping):
+                raise SettingsError(f"{name} must be a table of names and values")
         self._validate()
+        self._validate_column_names()
 
     def _validate(self) -> None:
         if self.start_date > self.end_date:
@@ -92,6 +106,15 @@ class Settings:
         if self.unit_factors.get(self.base_unit, 1) != 1:
             raise SettingsError(f"the base unit {self.base_unit} must have factor 1")
 
+    def _validate_column_names(self) -> None:
+        if unknown := set(self.column_names) - set(TOTALS_SCHEMA.names):
+            raise SettingsError(f"column_names lists unpublished columns {sorted(unknown)}")
+        names = [*names_in_files(self.column_names).values(), *FOLDER_LEVELS]
+        if not all(isinstance(name, str) and name.isidentifier() for name in names):
+            raise SettingsError("column_names may use only letters, digits and underscores")
+        if len({name.lower() for name in names}) < len(names):
+            raise SettingsError(f"column_names must differ from each other and {FOLDER_LEVELS}")
+
     @property
     def counted_types(self) -> tuple[str, ...]:
         """The delivery types that enter the totals."""

@@ -1,6 +1,6 @@
 """Folders on any file system that Spark can reach, and partitioned Parquet tables inside them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,10 @@ class Folder:
             return set()
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path)}
 
-    def size_in_bytes(self) -> int:
-        """The size of all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def partition_values(self, level: str) -> set[str]:
+        """The values of the `level=value` folders directly inside the folder."""
+        prefix = f"{level}="
+        return {name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)}
 
     def touch(self, name: str) -> None:
         """Create an empty file, and the folder if need be."""
@@ -56,6 +57,17 @@ def read_if_written(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
+def read_partitions(
+    spark: SparkSession, folder: str, schema: StructType, level: str, wanted: Callable[[str], bool]
+) -> DataFrame:
+    """Read the top-level partitions whose value is `wanted`, without listing the others' files."""
+    values = sorted(filter(wanted, Folder(spark, folder).partition_values(level)))
+    if not values:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", folder)
+    return reader.parquet(*(f"{folder}/{level}={value}" for value in values)).select(*schema.names)
+
+
 def overwrite_partitions(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
     """Write Parquet in one job, replacing exactly the partitions that `rows` has rows for.
 

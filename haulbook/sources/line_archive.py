@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.text import is_blank
+from haulbook.limits import SHUFFLE_TASKS
 from haulbook.sources.folders import NO_CHECKSUM_FILES
 
 LINES_PER_PART = 1_000_000
@@ -65,10 +66,9 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         .join(header_lines(archive), "file_name", "left")
         .select("part", "file_name", F.lit(1).alias("line_no"), header.alias("line_text"))
     )
-    writers = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         content.unionByName(headers)
-        .repartition(writers, "part", "file_name")
+        .repartition(SHUFFLE_TASKS.of(archive), "part", "file_name")
         .sortWithinPartitions("part", "file_name", "line_no")
         .drop("line_no")
         .write.mode("append")

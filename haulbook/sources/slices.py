@@ -2,9 +2,10 @@
 
 A folder name cannot carry every text. An empty country would read back as null and a very long
 one would fail the whole write, so such a country gets a digest as its folder name. The files hold
-the exact text in `country_text`, which the readers here return as `country`.
+the exact text in a column of their own, which the readers here return as `country`.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,54 +13,83 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from haulbook.functions.dates import day_text, format_day
-from haulbook.schema import TOTALS_SCHEMA
-from haulbook.settings import parse_date_argument
+from haulbook.schema import FOLDER_LEVELS, TOTALS_SCHEMA, names_in_files
+from haulbook.settings import Settings, parse_date_argument
 from haulbook.sources.folders import read_if_written, replace_partitions
+from haulbook.sources.workspace import new_folder
 
 _LONGEST_LABEL_BYTES = 64
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _folder_label(country: Column) -> Column:
-    fits = F.octet_length(country).between(1, _LONGEST_LABEL_BYTES) & (country != _NULL_FOLDER)
-    return F.when(fits, country).otherwise(F.concat(F.lit("sha256-"), F.sha2(country, 256)))
+class SliceTable:
+    """Totals in a folder, written and replaced one slice at a time.
+
+    `column_names` says what columns are called inside the files, for consumers that expect other
+    names. DataFrames going in and coming out always use the names of `schema`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType = TOTALS_SCHEMA,
+        column_names: Mapping[str, str] | None = None,
+    ) -> None:
+        self.folder = folder
+        self._spark = spark
+        self._schema = schema
+        self._in_files = names_in_files(column_names or {})
+
+    def write(self, totals: DataFrame, row_count: int | None = None) -> None:
+        """Replace the slices that `totals` has rows for, unchecked, and leave all others alone."""
+        labelled = totals.select(
+            *(F.col(name).alias(self._in_files[name]) for name in self._schema.names),
+            format_day().alias("day"),
+            _folder_label(F.col("country")).alias("country"),
+        )
+        replace_partitions(labelled, self.folder, FOLDER_LEVELS, row_count)
 
+    def read(self) -> DataFrame:
+        """All published rows. A target without slices is empty."""
+        return self._as_totals(self._files(self.folder, *FOLDER_LEVELS))
 
-def _read_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    stored = StructType([*schema, StructField("country_text", StringType())])
-    return read_if_written(spark, folder, stored)
+    def read_run(self, settings: Settings) -> DataFrame:
+        """The rows within the dates and the country of a run. No other slice is opened."""
+        in_dates = F.col("day").between(day_text(settings.start_date), day_text(settings.end_date))
+        in_country = _is_folder_of(settings.country) if settings.country else F.lit(True)
+        files = self._files(self.folder, *FOLDER_LEVELS)
+        return self._as_totals(files.where(in_dates & in_country))
 
+    def read_slice(self, day: date | str, country: str) -> DataFrame:
+        """One slice and its `day` label. Only that day is listed and only that slice is opened."""
+        label = day_text(parse_date_argument(day))
+        files = self._files(f"{self.folder}/day={label}", "country")
+        return self._as_totals(files.where(_is_folder_of(country))).withColumn("day", F.lit(label))
 
-def _with_exact_country(files: DataFrame) -> DataFrame:
-    return files.withColumn("country", F.col("country_text")).drop("country_text")
+    def _files(self, folder: str, *levels: str) -> DataFrame:
+        fields = [StructField(self._in_files[field.name], field.dataType) for field in self._schema]
+        fields += [StructField(level, StringType()) for level in levels]
+        return read_if_written(self._spark, folder, StructType(fields))
 
+    def _as_totals(self, files: DataFrame) -> DataFrame:
+        return files.drop(*FOLDER_LEVELS).toDF(*self._schema.names)
 
-def write_slices(totals: DataFrame, target: str, row_count: int | None = None) -> None:
-    """Replace the slices that `totals` has rows for, unchecked, and leave all others alone."""
-    labelled = totals.withColumns(
-        {
-            "country_text": F.col("country"),
-            "day": format_day(),
-            "country": _folder_label(F.col("country")),
-        }
-    )
-    replace_partitions(labelled, target, ("day", "country"), row_count)
 
+def target_of(spark: SparkSession, settings: Settings) -> SliceTable:
+    """The target that the settings describe."""
+    return SliceTable(spark, settings.output_path, column_names=settings.column_names)
 
-def read_slices(spark: SparkSession, target: str, schema: StructType = TOTALS_SCHEMA) -> DataFrame:
-    """All published rows. A target without slices is empty."""
-    return _with_exact_country(_read_files(spark, target, schema))
+
+def new_target(spark: SparkSession, schema: StructType = TOTALS_SCHEMA) -> SliceTable:
+    """An empty target in the shared working folder."""
+    return SliceTable(spark, new_folder(spark, "totals"), schema)
+
+
+def _folder_label(country: Column) -> Column:
+    fits = F.octet_length(country).between(1, _LONGEST_LABEL_BYTES) & (country != _NULL_FOLDER)
+    return F.when(fits, country).otherwise(F.concat(F.lit("sha256-"), F.sha2(country, 256)))
 
 
-def read_slice(
-    spark: SparkSession,
-    target: str,
-    day: date | str,
-    country: str,
-    schema: StructType = TOTALS_SCHEMA,
-) -> DataFrame:
-    """One slice and its `day` label. Only that day is listed and only that slice is opened."""
-    label = day_text(parse_date_argument(day))
-    files = _read_files(spark, f"{target}/day={label}", schema)
-    in_slice = files.where(F.col("country") == _folder_label(F.lit(country)))
-    return _with_exact_country(in_slice).withColumn("day", F.lit(label))
+def _is_folder_of(country: str) -> Column:
+    return F.col("country") == _folder_label(F.lit(country))

@@ -7,13 +7,27 @@ lazily, so the library never removes them; give the shared folder an expiry rule
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from haulbook.settings import SettingsError
 from haulbook.sources.folders import NO_CHECKSUM_FILES
 
+# Covers any fixed-width value, or the offset and padding of a variable-width one.
+_BYTES_PER_VALUE = 16
+
+
+class Measured(NamedTuple):
+    """Stored rows with their number and the memory that they take up, uncompressed."""
+
+    rows: DataFrame
+    row_count: int
+    byte_count: int
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session. Only a local session gets a temporary one."""
@@ -46,6 +60,27 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, "step"), partition_by)
 
 
+def measure(rows: DataFrame) -> Measured:
+    """Like `materialize`, and take the table's size while it is written, without a further job."""
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+    size = Observation()
+    stored = materialize(
+        rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
+    )
+    return Measured(stored, size.get["rows"], size.get["bytes"] or 0)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        # As JSON every element takes at least two characters, a digit and a separator.
+        length = F.octet_length(F.to_json(value)).cast("bigint") * (_BYTES_PER_VALUE // 2)
+    elif isinstance(kind, (StringType, BinaryType)):
+        length = F.octet_length(value).cast("bigint")
+    else:
+        return F.lit(_BYTES_PER_VALUE)
+    return F.coalesce(length, F.lit(0)) + _BYTES_PER_VALUE
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for a few actions in a row. Lost blocks are recomputed from their lineage."""

@@ -1,6 +1,7 @@
 """The batch job's work on the upload feed: remove retries and keep the published totals current."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from haulbook.operators.totals import unique_valid_lines
 from haulbook.plans.reruns import refresh_slices
 from haulbook.schema import BUSINESS_KEY, LINE_COLUMNS, LINE_SCHEMA
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.sources.slices import read_slices
+from haulbook.sources.slices import SliceTable, target_of
 from haulbook.sources.workspace import cached
 from haulbook.streaming.feed import replay_with_restart
 from haulbook.streaming.sinks import BatchTable, DailyBatchTable, StreamJob
@@ -46,7 +47,7 @@ def pass_on_once(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) ->
 
 
 def keep_totals_current(
-    feed: DataFrame, folder: str, settings: Settings = DEFAULTS, target: str | None = None
+    feed: DataFrame, folder: str, settings: Settings = DEFAULTS, target: SliceTable | None = None
 ) -> StreamJob:
     """Publish the totals of the feed to `target`, by default `totals` inside the job's folder.
 
@@ -56,7 +57,7 @@ def keep_totals_current(
     """
     settings.require_independent_slices()
     spark = feed.sparkSession
-    target = target or f"{folder}/totals"
+    target = target or target_of(spark, settings.override(output_path=f"{folder}/totals"))
     history = DailyBatchTable(spark, f"{folder}/lines", LINE_SCHEMA, F.col("process_date"))
 
     def absorb(uploads: DataFrame, batch_id: int) -> None:
@@ -69,14 +70,16 @@ def keep_totals_current(
         refresh_slices(known, known.where(F.col("batch_id") == batch_id), target, settings)
 
     writer = feed.writeStream.foreachBatch(absorb)
-    return StreamJob(spark, folder, writer, lambda: read_slices(spark, target))
+    return StreamJob(spark, folder, writer, target.read)
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each valid uploaded delivery exactly once, however often and late it is retried."""
-    return replay_with_restart(spark, data_dir, pass_on_once)
+    return replay_with_restart(spark, data_dir, partial(pass_on_once, settings=settings))
 
 
-def stream_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of 2025, published from the upload stream under the batch job's rules."""
-    return replay_with_restart(spark, data_dir, keep_totals_current)
+def stream_delivery_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The totals of a run, published from the upload stream under the batch job's rules."""
+    return replay_with_restart(spark, data_dir, partial(keep_totals_current, settings=settings))

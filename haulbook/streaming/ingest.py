@@ -61,13 +61,15 @@ def ingest_files(lines: DataFrame, folder: str, settings: Settings = DEFAULTS) -
     return StreamJob(spark, folder, judged.writeStream.foreachBatch(route), count_per_file)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the depot files as they land, half before a stop and half after, and count per file."""
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Ingest the depot files as they land, with a stop half way, and count the lines per file."""
     archive = read_table(spark, data_dir, "delivery_csv")
     landing, folder = new_folder(spark, "depot-files"), new_folder(spark, "stream")
     early = F.xxhash64("file_name") < 0
     for arrivals in (archive.where(early), archive.where(~early)):
         restore_files(arrivals, landing)
-        job = ingest_files(read_restored_files(spark, landing), folder)
+        job = ingest_files(read_restored_files(spark, landing), folder, settings)
         job.catch_up()
     return job.result()

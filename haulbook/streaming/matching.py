@@ -6,6 +6,7 @@ reach of its own rows. A pair is emitted by the batch that brings the later of i
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,8 @@ def match_bonuses(
     return StreamJob(spark, folder, writer, lambda: matches.read().drop("batch_id"))
 
 
-def stream_bonus_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bonus_match(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each uploaded bonus line with the routine lines that came within two hours of it."""
-    return replay(spark, data_dir, match_bonuses)
+    return replay(spark, data_dir, partial(match_bonuses, settings=settings))

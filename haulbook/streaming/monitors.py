@@ -4,6 +4,8 @@ These are stateful aggregations without a watermark, since lines arrive months l
 count. Rows are combined inside each task before they reach the state, so a busy key costs little.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,14 +113,18 @@ def watch_sessions(
     return keep_current(_by_window_start(pieces), key, folder, join_pieces)
 
 
-def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The share of invalid uploads per country and hour, with alerts."""
-    return replay(spark, data_dir, watch_rejects)
+    return replay(spark, data_dir, partial(watch_rejects, settings=settings))
 
 
-def stream_sliding_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_units(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The routine and bonus units uploaded for each route over sliding 24 hours."""
-    return replay(spark, data_dir, watch_units)
+    return replay(spark, data_dir, partial(watch_units, settings=settings))
 
 
 def stream_slice_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +132,8 @@ def stream_slice_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, watch_lateness)
 
 
-def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each vehicle's uploads grouped into sessions of activity."""
-    return replay(spark, data_dir, watch_sessions)
+    return replay(spark, data_dir, partial(watch_sessions, settings=settings))

@@ -6,6 +6,7 @@ sink here files its output under that number, so a replay replaces what the fail
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,18 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from haulbook.sources.folders import (
     Folder,
-    no_rows,
     overwrite_partitions,
     read_if_written,
+    read_partitions,
     replace_partitions,
 )
 
+BATCHES_PER_SNAPSHOT = 100
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A stream copies the session's settings as it starts, so two must not start at the same moment.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -46,13 +51,14 @@ class StreamJob:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
+        with _STARTING:
+            if self.spark.conf.get(_STATE_STORE, None):
+                return writer.start()
+            self.spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -65,7 +71,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = StructType([*schema, StructField("batch_id", LongType())])
+        self._schema = _with_batch_id(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch."""
@@ -76,12 +82,24 @@ class BatchTable:
         """All stored rows with their `batch_id`."""
         return read_if_written(self._spark, self._folder, self._schema)
 
+    def batch_ids(self) -> set[int]:
+        """The batches that stored any rows."""
+        return set(map(int, Folder(self._spark, self._folder).partition_values("batch_id")))
+
+    def read_batches(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """The stored rows of some batches. The files of the others are not even listed."""
+        return read_partitions(
+            self._spark, self._folder, self._schema, "batch_id", lambda value: wanted(int(value))
+        )
 
-class DailyBatchTable(BatchTable):
-    """A batch table laid out by day first, so that a batch can look back at just a few days."""
+
+class DailyBatchTable:
+    """Micro-batches laid out by day first, so that a batch can look back at just a few days."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, day: Column) -> None:
-        super().__init__(spark, folder, schema)
+        self._spark = spark
+        self._folder = folder
+        self._schema = _with_batch_id(schema)
         self._day = day
 
     def append(self, rows: DataFrame, batch_id: int, row_count: int | None = None) -> None:
@@ -90,13 +108,54 @@ class DailyBatchTable(BatchTable):
         replace_partitions(labelled, self._folder, ["day", "batch_id"], row_count)
 
     def read_days(self, days: Collection[str]) -> DataFrame:
-        """The stored rows of some days. Other days' folders are not even listed."""
-        names = Folder(self._spark, self._folder).names() & {f"day={day}" for day in days}
-        if not names:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
-        folders = [f"{self._folder}/{name}" for name in sorted(names)]
-        return reader.parquet(*folders).select(*self._schema.names)
+        """The stored rows of some days. The files of the others are not even listed."""
+        wanted = set(days)
+        return read_partitions(
+            self._spark, self._folder, self._schema, "day", lambda day: day in wanted
+        )
+
+
+class KeyedTable:
+    """The latest row of every key, kept as the changes of each batch and an occasional snapshot.
+
+    A batch writes only what it changed. A reader needs the newest snapshot and the changes after
+    it, however long the stream has run.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+    ) -> None:
+        self._changes = BatchTable(spark, f"{folder}/changes", schema)
+        self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
+        self._key = list(key)
+        self._values = [name for name in schema.names if name not in key]
+        self._batches_per_snapshot = batches_per_snapshot
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch that holds the new rows of some keys."""
+        self._changes.append(rows, batch_id)
+        if (batch_id + 1) % self._batches_per_snapshot == 0:
+            # A snapshot with this number can only be the remains of a failed attempt.
+            earlier = self._snapshots.batch_ids() - {batch_id}
+            self._snapshots.append(self._latest_since(earlier), batch_id)
+
+    def read(self) -> DataFrame:
+        """The latest row of every key."""
+        return self._latest_since(self._snapshots.batch_ids())
+
+    def _latest_since(self, snapshots: Collection[int]) -> DataFrame:
+        newest = max(snapshots, default=-1)
+        return (
+            self._snapshots.read_batches(lambda batch_id: batch_id == newest)
+            .unionByName(self._changes.read_batches(lambda batch_id: batch_id > newest))
+            .groupBy(*self._key)
+            .agg(*(F.max_by(name, "batch_id").alias(name) for name in self._values))
+        )
 
 
 def keep_current(
@@ -105,17 +164,12 @@ def keep_current(
     folder: str,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamJob:
-    """Maintain a streaming aggregation, writing only the groups that each micro-batch changed.
-
-    The job's result is the latest version of every group, passed through `finish`.
-    """
+    """Maintain a streaming aggregation in a keyed table. The result is read through `finish`."""
     spark = aggregate.sparkSession
-    changes = BatchTable(spark, f"{folder}/changes", aggregate.schema)
-    measures = F.struct(*(name for name in aggregate.columns if name not in key))
+    table = KeyedTable(spark, folder, aggregate.schema, key)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.update)
+    return StreamJob(spark, folder, writer, lambda: finish(table.read()))
 
-    def current() -> DataFrame:
-        latest = changes.read().groupBy(*key).agg(F.max_by(measures, "batch_id").alias("latest"))
-        return finish(latest.select(*key, "latest.*"))
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(changes.append)
-    return StreamJob(spark, folder, writer, current)
+def _with_batch_id(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("batch_id", LongType())])
