@@ -121,13 +121,13 @@ def _files(chance: random.Random) -> list[dict]:
 def _feed(chance: random.Random) -> list[dict]:
     """Times lie on and one microsecond beside window edges, around two changes of the clocks."""
     starts = [datetime(2025, 3, 8, 23), datetime(2025, 11, 1, 23), datetime(2025, 1, 15, 22)]
+
+    def moment() -> datetime:
+        edge = chance.choice(starts) + timedelta(minutes=30 * chance.randrange(12))
+        return edge + timedelta(microseconds=chance.choice([-1, 0, 0, 1]))
+
     return [
-        {
-            "feed_id": number,
-            "received_at": chance.choice(starts)
-            + timedelta(minutes=30 * chance.randrange(12), microseconds=chance.choice([-1, 0, 0, 1])),
-            **fields,
-        }
+        {"feed_id": number, "received_at": moment(), **fields}
         for number, fields in enumerate(_lines(chance, 700))
     ]
 

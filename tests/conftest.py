@@ -1,11 +1,11 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from haulbook import limits
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -42,6 +42,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session whose limits are so low that small tables take the ways meant for huge ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(limits.SHUFFLE_TASKS.key, "3")
+    session.conf.set(limits.BROADCAST_BYTES.key, "0")
+    session.conf.set(limits.TASK_ROWS.key, "4")
+    session.conf.set(limits.ROW_VALUES.key, "4")
+    return session
+
+
+@pytest.fixture(params=["spark", "cramped_spark"])
+def either_spark(request: pytest.FixtureRequest) -> SparkSession:
+    """Run a test once within the size limits and once beyond them."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The generated tables, at the size chosen with --tables."""
@@ -62,21 +81,3 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator:
-    """Change session settings for one test."""
-    before = {}
-
-    def change(options: dict[str, str]) -> None:
-        for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)

@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from haulbook.catalog import with_shared_sql
 from haulbook.schema import TABLE_SCHEMAS
 from haulbook.sources.tables import table_path
 
@@ -58,15 +61,13 @@ def archived(files: dict[str, Sequence[str]]) -> list[dict]:
     ]
 
 
-def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
+def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for name in TABLE_SCHEMAS:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        for name, table in extra_tables.items():
-            database.register(name, table)
         return pa.table(database.sql(sql))
 
 
@@ -96,3 +97,25 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+
+
+def records(result: DataFrame | pa.Table) -> list[dict]:
+    """Rows as dictionaries, in no particular order."""
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files below a folder, by relative path. A rewritten file gets a new name."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the library's named queries."""
+    return rows_of(run_sql(data_dir, with_shared_sql(statement)))

@@ -1,21 +1,60 @@
-"""Every job whose result can be stated in SQL returns exactly what DuckDB computes from that SQL."""
+"""Every job whose result SQL can state returns exactly what DuckDB computes from that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from haulbook.catalog import equivalent_sql, jobs
 from tests.support import assert_same_rows, run_sql
 
-EXACT_JOBS = [job for job in jobs().values() if equivalent_sql(job)]
-OPEN_JOBS = [job for job in jobs().values() if not equivalent_sql(job)]
+JOBS = jobs()
+EXACT = [name for name, job in JOBS.items() if equivalent_sql(job)]
+# The exact jobs that work differently once their data is beyond the size limits.
+SIZE_DEPENDENT = """
+    apply_resends resend_diff gated_publish late_rows_refresh csv_file_audit duplicate_files
+    scan_csv_by_header material_abc price_outliers price_elasticity route_scorecard
+    transport_load_percentiles
+""".split()
+CASES = [
+    *((name, tables) for tables in ("generated", "awkward", "empty") for name in EXACT),
+    *((name, "beyond_limits") for name in SIZE_DEPENDENT),
+]
+
+
+@pytest.fixture(scope="module")
+def folders(data_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {
+        "generated": data_dir,
+        "awkward": awkward_dir,
+        "beyond_limits": awkward_dir,
+        "empty": empty_dir,
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, cramped_spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected cases four at a time, since a job on small tables leaves the cores idle."""
+
+    def run(name: str, tables: str) -> pa.Table:
+        session = cramped_spark if tables == "beyond_limits" else spark
+        return JOBS[name](session, folders[tables]).toArrow()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_job_equals_its_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, folder), run_sql(folder, equivalent_sql(job)))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_equals_its_sql(results, folders, name, tables):
+    expected = run_sql(folders[tables], equivalent_sql(JOBS[name]))
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("job", OPEN_JOBS)
-def test_job_without_sql_gives_nothing_for_empty_tables(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT])
+def test_job_without_sql_gives_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
