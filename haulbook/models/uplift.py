@@ -24,8 +24,10 @@ from haulbook.sources.workspace import materialize
 
 # A day's units count up to this many times the material's median, so that typos do not dominate.
 LARGEST_DAY = 20
+FOLDS = 5
 
 _PAIR = ("route_id", "material_id")
+_OUTCOMES = ("bonus", "later")
 _EVIDENCE = ("signal", "information", "noise")
 
 
@@ -60,31 +62,32 @@ def _visits(lines: DataFrame, settings: Settings, horizon: int) -> DataFrame:
     )
 
 
-def _with_habits(visits: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the mean `bonus` and `later` units of the other visits of the route and of the material.
+def _with_habits(visits: DataFrame) -> DataFrame:
+    """Add the usual `bonus` and `later` units of the visit's route and of its material.
 
-    Returns the visits and the names of the four new columns.
+    Pairs are dealt into folds, and each is described by the other folds only. Means that merely
+    leave the visit itself out would give its outcome away to the regression.
     """
-    outcomes = ("bonus", "later")
-    overall = visits.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in outcomes)).first()
-    described, habits = visits, []
+    overall = visits.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in _OUTCOMES)).first()
+    folded = described = visits.withColumn("fold", F.pmod(F.xxhash64(*_PAIR), F.lit(FOLDS)))
     for key in _PAIR:
-        tallies = visits.groupBy(key).agg(
-            F.count("*").alias("seen"), *(F.sum(name).alias(f"all_{name}") for name in outcomes)
-        )
-        described = join_lookup(described, tallies, [key])
-        for name in outcomes:
-            others = F.col(f"all_{name}") - F.col(name)
-            habit = shrunk_mean(others, F.col("seen") - 1, overall[name])
-            described = described.withColumn(f"{key}_{name}", habit)
-            habits.append(f"{key}_{name}")
-        described = described.select(*visits.columns, *habits)
-    return described, habits
+        tallies = folded.groupBy(key, "fold").agg(F.count("*").alias("seen"), *sums(*_OUTCOMES))
+        elsewhere = {
+            name: F.sum(name).over(Window.partitionBy(key)) - F.col(name)
+            for name in ("seen", *_OUTCOMES)
+        }
+        habits = [
+            shrunk_mean(elsewhere[name], elsewhere["seen"], overall[name]).alias(f"{key}_{name}")
+            for name in _OUTCOMES
+        ]
+        described = join_lookup(described, tallies.select(key, "fold", *habits), [key, "fold"])
+    return described
 
 
 def _pair_evidence(visits: DataFrame) -> DataFrame:
     """Per route and material, the sums from which the relative effect is signal / information."""
-    described, habits = _with_habits(visits)
+    described = _with_habits(visits)
+    habits = [f"{key}_{name}" for key in _PAIR for name in _OUTCOMES]
     features = ["units", "relative_size", "earlier", "recent", *habits]
     expected = F.greatest(fit_linear(described, features, "later"), F.lit(1.0))
     bonus_surprise = F.col("bonus") - fit_linear(described, features, "bonus")
