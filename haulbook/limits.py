@@ -27,5 +27,7 @@ BROADCAST_BYTES = Limit("spark.haulbook.maxBroadcastBytes", 64 * 1024 * 1024)
 TASK_ROWS = Limit("spark.haulbook.maxGroupRows", 1_000_000)
 # The values that are gathered into, or generated from, a single row.
 ROW_VALUES = Limit("spark.haulbook.maxRowValues", 65_536)
+# The rows that one task writes to a partitioned table, and so the size of its largest files.
+WRITER_ROWS = Limit("spark.haulbook.rowsPerWriter", 4_000_000)
 
 SHUFFLE_TASKS = Limit("spark.sql.shuffle.partitions", 200)

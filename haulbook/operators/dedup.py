@@ -26,14 +26,22 @@ def drop_duplicates(
         return lines.distinct()
     key = [*within, *settings.duplicate_key]
     contested = [column for column in lines.columns if column not in key]
-    units = list(settings.unit_factors)
     if set(contested) == {"unit", "unit_price"}:
-        survivors = _best_unit_and_price(lines, key, units)
+        survivors = _best_unit_and_price(lines, key, list(settings.unit_factors))
     else:
-        survivors = _best_row(lines, key, contested, units)
+        survivors = _best_row(lines, key, contested, settings)
     return survivors.select(*lines.columns)
 
 
+def preference(settings: Settings = DEFAULTS) -> Column:
+    """A value by which, of two duplicates, the one that survives is the smaller."""
+    return F.struct(
+        _unit_rank(list(settings.unit_factors)).alias("unit_rank"),
+        F.isnull("unit_price").alias("unpriced"),
+        F.col("unit_price"),
+    )
+
+
 def _unit_rank(units: Sequence[str]) -> Column:
     return choose("unit", {unit: rank for rank, unit in enumerate(units)})
 
@@ -55,14 +63,8 @@ def _best_unit_and_price(lines: DataFrame, key: Sequence[str], units: Sequence[s
 
 
 def _best_row(
-    lines: DataFrame, key: Sequence[str], contested: Sequence[str], units: Sequence[str]
+    lines: DataFrame, key: Sequence[str], contested: Sequence[str], settings: Settings
 ) -> DataFrame:
     """Any other key. Remaining ties are settled by the contested columns from left to right."""
-    preference = F.struct(
-        _unit_rank(units).alias("unit_rank"),
-        F.isnull("unit_price").alias("unpriced"),
-        F.col("unit_price").alias("price"),
-        *contested,
-    )
-    best = lines.groupBy(*key).agg(F.min(preference).alias("best"))
+    best = lines.groupBy(*key).agg(F.min(F.struct(preference(settings), *contested)).alias("best"))
     return best.select(*key, *(F.col("best")[column].alias(column) for column in contested))

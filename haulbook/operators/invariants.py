@@ -3,6 +3,7 @@
 A comparison with null breaks no invariant. The report counts such rows as undecided.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from haulbook.functions.lines import any_of, present
 from haulbook.schema import UNIT_MEASURES
 
+log = logging.getLogger(__name__)
+
 
 class Invariant(NamedTuple):
     """A named check, the columns that it reads and the condition under which it is broken."""
@@ -78,4 +81,5 @@ def enforce_invariants(totals: DataFrame) -> int:
     if counts.failing_rows:
         violations = {rule.rule: rule.violations for rule in counts.rules if rule.violations}
         raise InvariantError(counts.failing_rows, violations)
+    log.info("%d rows passed %s", counts.row_count, ", ".join(rule.rule for rule in counts.rules))
     return counts.row_count

@@ -11,22 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulbook.functions.dates import format_day
-from haulbook.functions.lines import all_of
 from haulbook.operators.columns import with_parsed_date
-from haulbook.operators.totals import unique_valid_lines
-from haulbook.schema import BUSINESS_KEY, LINE_COLUMNS
+from haulbook.operators.dedup import preference
+from haulbook.operators.joins import Lookup
+from haulbook.operators.totals import clean, unique_valid_lines
+from haulbook.schema import BUSINESS_KEY, LINE_COLUMNS, SLICE
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.sources.folders import Folder, read_if_written, replace_partitions
+from haulbook.sources.folders import Folder, overwrite_partitions, read_if_written
 from haulbook.sources.tables import read_deliveries, read_table
 from haulbook.sources.workspace import materialize, new_folder
 
 _LAYOUT = """
     country string, process_date date, transport_id int, route_id int, delivery_type string,
     material_id string, quantity int, unit string, unit_price decimal(10,2), revision int,
-    first_unit string, first_price decimal(10,2), resent boolean, month string
+    first_unit string, first_price decimal(10,2), resent boolean, month int
 """
-_VERSION = ("unit", "unit_price", "revision")
+_HISTORY = ("first_unit", "first_price", "resent")
 
 
 class CleanTable:
@@ -41,24 +41,32 @@ class CleanTable:
         """Clean raw lines and store them as revision 0."""
         if Folder(self._spark, self._folder).names():
             raise FileExistsError(f"{self._folder} is not empty")
-        first = with_parsed_date(unique_valid_lines(lines, self._settings))
-        self._write(
-            first.withColumns(
-                {
-                    "revision": F.lit(0),
-                    "first_unit": F.col("unit"),
-                    "first_price": F.col("unit_price"),
-                    "resent": F.lit(False),
-                }
-            )
+        first = clean(lines, self._settings).withColumns(
+            {
+                "revision": F.lit(0),
+                "first_unit": F.col("unit"),
+                "first_price": F.col("unit_price"),
+                "resent": F.lit(False),
+            }
         )
+        overwrite_partitions(_by_month(first), self._folder, ["month"])
 
     def merge(self, resends: DataFrame) -> None:
-        """Update and insert by business key. The highest revision wins; nothing is deleted."""
-        offers = materialize(self._newest_offers(resends))
-        [months] = offers.agg(F.collect_set(_month())).first()
-        if months:
-            self._write(_merged(self._stored().where(F.col("month").isin(months)), offers))
+        """Update and insert by business key; nothing is deleted.
+
+        The highest revision wins, and within it the line that cleaning would keep. Only the resent
+        slices are shuffled. The rest of their months is copied straight from file to file.
+        """
+        per_revision = unique_valid_lines(resends, self._settings, within=["revision"])
+        offers = materialize(with_parsed_date(per_revision).withColumn("resent", F.lit(True)))
+        slices = Lookup(offers.select(*SLICE).distinct(), SLICE)
+        [months] = slices.rows.agg(F.collect_set(_month())).first()
+        if not months:
+            return
+        stored = self._stored().where(F.col("month").isin(months))
+        contenders = slices.join(stored, "semi").unionByName(offers, allowMissingColumns=True)
+        merged = slices.join(stored, "anti").unionByName(_by_month(self._winners(contenders)))
+        overwrite_partitions(merged, self._folder, ["month"])
 
     def read(self) -> DataFrame:
         """The lines with their `revision` and what merging did to them."""
@@ -71,35 +79,26 @@ class CleanTable:
         )
         return self._stored().select(*LINE_COLUMNS, "revision", action.alias("merge_action"))
 
-    def _newest_offers(self, resends: DataFrame) -> DataFrame:
-        per_revision = unique_valid_lines(resends, self._settings, within=["revision"])
-        newest = F.max_by(F.struct(*_VERSION), "revision").alias("offer")
-        return with_parsed_date(per_revision.groupBy(*BUSINESS_KEY).agg(newest))
+    def _winners(self, contenders: DataFrame) -> DataFrame:
+        newest_first = F.struct(-F.col("revision").cast("bigint"), preference(self._settings))
+        winners = contenders.groupBy(*BUSINESS_KEY).agg(
+            F.min_by(F.struct("unit", "unit_price", "revision"), newest_first).alias("winner"),
+            *(F.max(name).alias(name) for name in _HISTORY),
+        )
+        return winners.select(*BUSINESS_KEY, "winner.*", *_HISTORY)
 
     def _stored(self) -> DataFrame:
         return read_if_written(self._spark, self._folder, StructType.fromDDL(_LAYOUT))
 
-    def _write(self, rows: DataFrame) -> None:
-        laid_out = rows.withColumn("month", _month()).select(*StructType.fromDDL(_LAYOUT).names)
-        replace_partitions(laid_out, self._folder, ["month"])
-
 
 def _month() -> Column:
-    return F.substring(format_day(), 1, 6)
-
-
-def _merged(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """Both sides hold one row per key, so the join cannot be skewed."""
-    same_key = all_of(stored[name].eqNullSafe(offers[name]) for name in BUSINESS_KEY)
-    offer = F.col("offer")
-    offer_wins = F.isnull("revision") | (offer["revision"] > F.col("revision"))
-    return stored.join(offers, same_key, "full").select(
-        *(F.coalesce(stored[name], offers[name]).alias(name) for name in BUSINESS_KEY),
-        *(F.when(offer_wins, offer[name]).otherwise(stored[name]).alias(name) for name in _VERSION),
-        "first_unit",
-        "first_price",
-        (offer.isNotNull() | F.col("resent")).alias("resent"),
-    )
+    return F.year("process_date") * 100 + F.month("process_date")
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Bring each month's rows together, in as many tasks as their size calls for."""
+    laid_out = rows.withColumn("month", _month()).select(*StructType.fromDDL(_LAYOUT).names)
+    return laid_out.hint("rebalance", "month")
 
 
 def upsert_resends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,7 @@ periods and publishes the others in full, which replaces whatever a half-finishe
 import logging
 import re
 from calendar import monthrange
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.dates import day_text
+from haulbook.functions.dates import day_text, month_number
 from haulbook.operators.totals import summarize, sums
 from haulbook.plans.job import check_and_write
 from haulbook.schema import SLICE
@@ -54,9 +54,11 @@ def split_into_periods(first: date, last: date, days: int | None = None) -> list
         first += timedelta(length)
 
 
-def _period_label(periods: Sequence[Period]) -> Column:
-    day = F.col("process_date")
-    return F.coalesce(*(F.when(day.between(*period), period.label) for period in periods))
+def _period_number(first: date, days: int | None) -> Column:
+    """The position of a row's period among those that `split_into_periods` returns."""
+    if days:
+        return F.floor(F.datediff("process_date", F.lit(first)) / days)
+    return month_number() - month_number(F.lit(first))
 
 
 def publish_in_periods(
@@ -83,10 +85,10 @@ def publish_in_periods(
         return []
 
     remaining = settings.override(start_date=pending[0].first, end_date=pending[-1].last)
-    totals = summarize(lines, remaining).withColumn("period", _period_label(pending))
-    by_period = materialize(totals, partition_by=["period"])
+    number = _period_number(settings.start_date, days)
+    totals = materialize(summarize(lines, remaining).withColumn("period", number), ["period"])
     for period in pending:
-        check_and_write(by_period.where(F.col("period") == period.label).drop("period"), target)
+        check_and_write(totals.where(F.col("period") == periods.index(period)), target)
         if on_published:
             on_published(period)
         finished.touch(period.label)

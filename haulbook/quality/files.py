@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from haulbook.functions.lines import present, sum_if
+from haulbook.functions.lines import choose, present, sum_if
 from haulbook.functions.text import csv_fields, is_blank, parse_field, unquote
 from haulbook.operators.joins import Lookup, join_lookup
 from haulbook.quality.headers import header_names
@@ -43,19 +43,17 @@ def find_unparsed_values(archive: DataFrame) -> DataFrame:
     After loading, such a value looks like one that was never sent. A lost price is not even a
     reason to reject its line. `example` is the first of the lost values in byte order.
     """
-    numbers = []
-    for position, field in enumerate(LINE_SCHEMA):
-        if isinstance(field.dataType, NumericType):
-            content = unquote(F.get("fields", position))
-            lost = parse_field(content, field.dataType).isNull().alias("lost")
-            name = F.lit(field.name).alias("column_name")
-            numbers.append(F.struct(name, content.alias("content"), lost))
-    lost_value = F.when(F.col("lost"), F.col("content")).alias("lost_value")
+    kinds = {f.name: f.dataType for f in LINE_SCHEMA if isinstance(f.dataType, NumericType)}
+    contents = [unquote(F.get("fields", LINE_COLUMNS.index(name))).alias(name) for name in kinds]
+    content = F.col("content")
+    is_lost = {name: parse_field(content, kind).isNull() for name, kind in kinds.items()}
+    lost_value = F.when(choose("column_name", is_lost), content).alias("lost_value")
     return (
         content_lines(archive)
         .select("file_name", csv_fields("line_text").alias("fields"))
-        .select("file_name", F.inline(F.array(*numbers)))
-        .where(F.col("content") != "")
+        .select("file_name", *contents)
+        .unpivot("file_name", list(kinds), "column_name", "content")
+        .where(content != "")
         .groupBy("file_name", "column_name", lost_value)
         .count()
         .groupBy("file_name", "column_name")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulbook.functions.dates import is_day
 from haulbook.functions.lines import has_material, is_routine, present
-from haulbook.operators.columns import dated_lines
+from haulbook.operators.columns import dated_lines, with_parsed_date
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.ordering import exact_percentiles
 from haulbook.schema import LINE_COLUMNS
@@ -57,12 +58,12 @@ def find_price_outliers(
 ) -> DataFrame:
     """Sales priced more than `factor` times above or below the material's median of the year."""
     group = [*_MATERIAL, "year"]
-    sales = dated_lines(lines.select(*LINE_COLUMNS).where(is_priced_sale(settings)))
-    sales = sales.withColumn("year", F.year("process_date"))
+    sales = lines.select(*LINE_COLUMNS).where(is_priced_sale(settings) & is_day())
+    sales = sales.withColumn("year", F.substring("process_date", 1, 4))
     medians = exact_percentiles(sales.distinct(), group, "unit_price", {"median_price": 50})
     price, median = F.col("unit_price"), F.col("median_price")
     # Copies are removed last here, when only the few outliers are left to shuffle.
-    return (
+    return with_parsed_date(
         join_lookup(sales, medians.where(F.col("count") >= min_lines), group)
         .where((price > median * factor) | (price * factor < median))
         .select(*LINE_COLUMNS, median)

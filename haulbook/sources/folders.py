@@ -1,13 +1,13 @@
 """Folders on any file system that Spark can reach, and partitioned Parquet tables inside them."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Up to this many rows, a write spends its time on opening files rather than on filling them.
-SMALL_WRITE_ROWS = 2_000_000
+from haulbook.limits import WRITER_ROWS
 
 # On plain disks Hadoop pairs every file with a checksum file, which doubles the files to create.
 # These writer options turn that off. They have no effect on HDFS or object stores.
@@ -86,13 +86,19 @@ def replace_partitions(
 ) -> None:
     """Like `overwrite_partitions`, but shuffle first so that each partition gets few files.
 
-    Adaptive execution splits an oversized partition over several tasks and packs small ones
-    together. That packing would leave a small write to a single task, so a write whose
-    `row_count` is known to be small is dealt out to all cores instead.
+    Pass `row_count` for rows that are cached or stored. Many rows are then cut into sampled ranges
+    of equal size, so an oversized partition is shared by as many tasks as it needs, even if all
+    its rows are identical. Few rows are dealt out to all cores, since opening the files is most of
+    their cost. Without a count, adaptive execution does the splitting and packing.
     """
-    if row_count is not None and row_count <= SMALL_WRITE_ROWS:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    writer_rows = WRITER_ROWS.of(rows)
+    if row_count is None:
+        clustered = rows.hint("rebalance", *columns)
+    elif row_count <= writer_rows:
         clustered = rows.repartition(cores, *columns)
     else:
-        clustered = rows.hint("rebalance", *columns)
+        writers = max(cores, ceil(row_count / writer_rows))
+        with_origin = rows.withColumn("_origin", F.spark_partition_id())
+        clustered = with_origin.repartitionByRange(writers, *columns, "_origin").drop("_origin")
     overwrite_partitions(clustered, folder, columns)

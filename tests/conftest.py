@@ -52,6 +52,7 @@ def cramped_spark(spark: SparkSession) -> SparkSession:
     session.conf.set(limits.BROADCAST_BYTES.key, "0")
     session.conf.set(limits.TASK_ROWS.key, "4")
     session.conf.set(limits.ROW_VALUES.key, "4")
+    session.conf.set(limits.WRITER_ROWS.key, "100")
     return session
 
 

@@ -79,6 +79,19 @@ def test_a_failed_write_leaves_the_target_as_it_was(totals, target):
     assert data_files(target.folder) == before
 
 
+def test_an_oversized_slice_of_identical_rows_is_shared_by_several_tasks(cramped_spark, tmp_path):
+    totals = summarize(frame(cramped_spark, THREE_SLICES))
+    copies = F.when(F.col("country") == "SV", 600).otherwise(1)
+    skewed = totals.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    target = SliceTable(cramped_spark, str(tmp_path))
+
+    assert publish(skewed.repartition(6, "copy").drop("copy"), target) == 602
+
+    sizes = [pq.read_metadata(tmp_path / file).num_rows for file in data_files(tmp_path)]
+    assert sum(sizes) == 602
+    assert max(sizes) < 200
+
+
 def test_reading_part_of_the_target_opens_no_other_slice(totals, target):
     target.write(totals)
     for file in data_files(target.folder):
@@ -178,3 +191,10 @@ def test_merging_again_changes_nothing_and_other_months_are_not_rewritten(spark,
     assert slices_of(before ^ data_files(tmp_path)) == {"month=202501"}
     with pytest.raises(FileExistsError):
         table.create(frame(spark, [line()]))
+
+
+def test_a_revision_that_arrives_in_two_parts_keeps_its_best_line(spark, tmp_path):
+    table = CleanTable(spark, str(tmp_path / "new"))
+    table.merge(resent(spark, 1, line(quantity=1), line(quantity=2, unit="CS")))
+    table.merge(resent(spark, 1, line(quantity=1, unit="CS"), line(quantity=2)))
+    assert rows_of(table.read(), "unit", "merge_action") == [("CS", "inserted")] * 2
