@@ -24,8 +24,9 @@ def jobs() -> dict[str, Job]:
     for area in AREAS:
         package = import_module(f"haulbook.{area}")
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
-            found |= {name: function for name, function in functions if _is_job(function)}
+            for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                if job.__module__ == module.name and _is_job(job):
+                    found[name] = job
     return found
 
 

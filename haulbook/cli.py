@@ -22,8 +22,9 @@ from haulbook.streaming.ingest import ingest_files, read_landing_files
 from haulbook.streaming.matching import match_bonuses
 from haulbook.streaming.monitors import watch_lateness, watch_rejects, watch_sessions, watch_units
 
-EXIT_INVARIANT_BROKEN = 1
+# Any other failure ends Python with status 1, and may be worth a retry. These two are not.
 EXIT_BAD_SETTINGS = 2
+EXIT_INVARIANT_BROKEN = 3
 
 # Each stream's source and job.
 _STREAMS = {

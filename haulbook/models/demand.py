@@ -119,7 +119,7 @@ def forecast_month(lines: DataFrame, month: date, settings: Settings = DEFAULTS)
     )
     examples = join_lookup(examples, seasons, ["country", "month"])
     ahead = F.col("month") == HISTORY_MONTHS
-    departure = fit_linear(examples.where(~ahead), _FEATURES, "outcome")
+    [departure] = fit_linear(examples.where(~ahead), _FEATURES, "outcome")
     # The bounds are no units at all and the largest 64-bit total.
     bounded = F.least(F.greatest(F.col("level") + departure, F.lit(0.0)), F.lit(log(2**63)))
     forecast = F.expm1(bounded).alias("forecast_units")

@@ -1,13 +1,13 @@
-"""Regressions that are fitted by Spark ML and returned as plain column expressions.
+"""Regressions that are fitted on the cluster and returned as plain column expressions.
 
 Scoring with an expression stays inside generated code and needs no feature vector per row.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,28 +15,40 @@ from haulbook.functions.lines import sum_if
 from haulbook.functions.text import as_column
 from haulbook.sources.workspace import materialize
 
-# Just enough of a penalty to keep constant, repeated or separating features solvable.
+# Just enough of a penalty to keep repeated or separating features solvable.
 RIDGE = 1e-4
+# A variance below this share of a feature's mean square is rounding error, not information.
+ROUNDING_NOISE = 1e-9
 # An average over few rows is pulled towards the overall one as if by this many more rows.
 PRIOR_ROWS = 20
 
 
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
 def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:
     terms = (F.col(feature) * float(weight) for feature, weight in zip(features, weights))
-    return sum(terms, F.lit(intercept))
+    return sum(terms, F.lit(float(intercept)))
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], label: Column | str) -> Column:
-    """The least-squares prediction of `label`, fitted in one pass. Without rows it is 0."""
-    examples = rows.select(*features, as_column(label).cast("double").alias("label"))
-    if examples.isEmpty():
-        return F.lit(0.0)
-    model = LinearRegression(regParam=RIDGE, solver="normal").fit(_assembled(examples, features))
-    return _weighted_sum(model.intercept, model.coefficients.toArray(), features)
+def fit_linear(rows: DataFrame, features: Sequence[str], *labels: str) -> list[Column]:
+    """The least-squares prediction of each label. Without rows it is 0.
+
+    One aggregation sums the products of all columns, which is all that any number of labels need.
+    Spark ML would read the rows twice per label, and its solver goes astray on a constant feature.
+    """
+    values = [F.lit(1.0), *(F.col(name).cast("double") for name in (*features, *labels))]
+    left, right = np.triu_indices(len(values))
+    sums = rows.agg(*(F.sum(values[i] * values[j]) for i, j in zip(left, right))).first()
+    if not (row_count := sums[0]):
+        return [F.lit(0.0) for _ in labels]
+    moments = np.empty((len(values), len(values)))
+    moments[left, right] = moments[right, left] = np.array(sums) / row_count
+
+    means, products = moments[0, 1:], moments[1:, 1:]
+    covariance = products - np.outer(means, means)
+    penalty = np.diag(RIDGE * covariance.diagonal() + ROUNDING_NOISE * (products.diagonal() + 1))
+    x, y = slice(len(features)), slice(len(features), None)
+    weights = np.linalg.solve((covariance + penalty)[x, x], covariance[x, y]).T
+    intercepts = means[y] - weights @ means[x]
+    return [_weighted_sum(*fit, features) for fit in zip(intercepts, weights)]
 
 
 def fit_logistic(
@@ -57,7 +69,8 @@ def fit_logistic(
     if not positive or positive == total:
         return F.lit(((positive or 0) + 1) / ((total or 0) + 2))
     solver = LogisticRegression(regParam=RIDGE, weightCol="weight", tol=1e-5)
-    model = solver.fit(_assembled(grid, features))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = solver.fit(assembler.transform(grid))
     return 1 / (1 + F.exp(-_weighted_sum(model.intercept, model.coefficients.toArray(), features)))
 
 

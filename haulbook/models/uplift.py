@@ -1,10 +1,10 @@
 """The later routine demand that a bonus causes, per route and material.
 
-Bonuses go to large orders and favoured materials, so comparing visits with and without one would
-mostly measure that. Both the bonus and the later demand are therefore predicted from what was known
-at the visit, and the effect is read from how the two surprises go together (Robinson, Econometrica
-1988). One route's evidence is thin, so its estimate is pulled towards its material's, and that
-towards the overall one.
+Bonuses go to large orders, favoured materials and busy seasons, so comparing visits with and
+without one would mostly measure that. Both the bonus and the later demand are therefore predicted
+from the visit's circumstances, and the effect is read from how the two surprises go together
+(Robinson, Econometrica 1988). One route's evidence is thin, so its estimate is pulled towards its
+material's, and that towards the overall one.
 
 The result is causal only as far as nothing outside the delivery data steered the bonuses.
 """
@@ -14,6 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulbook.functions.dates import month_number
 from haulbook.models.fitting import fit_linear, shrunk_mean
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.ordering import exact_percentiles
@@ -27,6 +28,7 @@ LARGEST_DAY = 20
 FOLDS = 5
 
 _PAIR = ("route_id", "material_id")
+_PEERS = {"route": ["route_id"], "material": ["material_id"], "season": ["material_id", "month"]}
 _OUTCOMES = ("bonus", "later")
 _EVIDENCE = ("signal", "information", "noise")
 
@@ -63,34 +65,36 @@ def _visits(lines: DataFrame, settings: Settings, horizon: int) -> DataFrame:
 
 
 def _with_habits(visits: DataFrame) -> DataFrame:
-    """Add the usual `bonus` and `later` units of the visit's route and of its material.
+    """Add the usual `bonus` and `later` units of the visit's route, material and season.
 
     Pairs are dealt into folds, and each is described by the other folds only. Means that merely
     leave the visit itself out would give its outcome away to the regression.
     """
     overall = visits.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in _OUTCOMES)).first()
-    folded = described = visits.withColumn("fold", F.pmod(F.xxhash64(*_PAIR), F.lit(FOLDS)))
-    for key in _PAIR:
-        tallies = folded.groupBy(key, "fold").agg(F.count("*").alias("seen"), *sums(*_OUTCOMES))
+    fold = F.pmod(F.xxhash64(*_PAIR), F.lit(FOLDS))
+    folded = described = visits.withColumns({"fold": fold, "month": month_number()})
+    for peers, key in _PEERS.items():
+        tallies = folded.groupBy(*key, "fold").agg(F.count("*").alias("seen"), *sums(*_OUTCOMES))
         elsewhere = {
-            name: F.sum(name).over(Window.partitionBy(key)) - F.col(name)
+            name: F.sum(name).over(Window.partitionBy(*key)) - F.col(name)
             for name in ("seen", *_OUTCOMES)
         }
         habits = [
-            shrunk_mean(elsewhere[name], elsewhere["seen"], overall[name]).alias(f"{key}_{name}")
+            shrunk_mean(elsewhere[name], elsewhere["seen"], overall[name]).alias(f"{peers}_{name}")
             for name in _OUTCOMES
         ]
-        described = join_lookup(described, tallies.select(key, "fold", *habits), [key, "fold"])
+        described = join_lookup(described, tallies.select(*key, "fold", *habits), [*key, "fold"])
     return described
 
 
 def _pair_evidence(visits: DataFrame) -> DataFrame:
     """Per route and material, the sums from which the relative effect is signal / information."""
     described = _with_habits(visits)
-    habits = [f"{key}_{name}" for key in _PAIR for name in _OUTCOMES]
+    habits = [f"{peers}_{name}" for peers in _PEERS for name in _OUTCOMES]
     features = ["units", "relative_size", "earlier", "recent", *habits]
-    expected = F.greatest(fit_linear(described, features, "later"), F.lit(1.0))
-    bonus_surprise = F.col("bonus") - fit_linear(described, features, "bonus")
+    bonus_chance, later_units = fit_linear(described, features, *_OUTCOMES)
+    expected = F.greatest(later_units, F.lit(1.0))
+    bonus_surprise = F.col("bonus") - bonus_chance
     signal = bonus_surprise * (F.col("later") - expected)
     return described.groupBy(*_PAIR).agg(
         F.count("*").alias("visits"),
@@ -128,8 +132,9 @@ def estimate_uplift(
     """What one bonus adds to the routine units of the next `horizon_days`, within a run's dates.
 
     `relative_uplift` is a share of the `expected_units`; `uplift_units` is the same in units, with
-    its standard `uplift_error`. A bonus is `worth_giving` if the uplift, less two such errors,
-    exceeds the `bonus_size` that is usual for the material.
+    its standard `uplift_error`. `payback` is the uplift per unit given away, at the `bonus_size`
+    that is usual for the material; rank by it to spend a fixed budget. A bonus is `worth_giving`
+    in itself if the uplift, less two standard errors, exceeds that size.
     """
     pairs = materialize(_pair_evidence(materialize(_visits(lines, settings, horizon_days))))
     signal, information, noise = pairs.agg(*sums(*_EVIDENCE)).first()
@@ -160,6 +165,7 @@ def estimate_uplift(
         uplift.alias("uplift_units"),
         error.alias("uplift_error"),
         "bonus_size",
+        (uplift / F.col("bonus_size")).alias("payback"),
         (uplift - 2 * error > F.col("bonus_size")).eqNullSafe(True).alias("worth_giving"),
     )
 

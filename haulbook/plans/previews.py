@@ -1,17 +1,15 @@
 """What a run would publish, worked out without writing anything."""
 
-from dataclasses import replace
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.functions.dates import format_day, month_number, parse_day
-from haulbook.functions.text import matches
+from haulbook.functions.dates import format_day
+from haulbook.functions.lines import sum_if
+from haulbook.operators.columns import with_calendar
 from haulbook.operators.totals import lines_of_run, summarize, sums
-from haulbook.schema import SLICE
-from haulbook.settings import DATE_ARGUMENT_PATTERN, DEFAULTS, Settings
-from haulbook.sources.tables import read_deliveries, read_table
+from haulbook.schema import COUNTRY_MONTH, SLICE
+from haulbook.settings import DEFAULTS, Settings
+from haulbook.sources.tables import read_deliveries
 
 
 def slice_manifest(totals: DataFrame) -> DataFrame:
@@ -20,57 +18,20 @@ def slice_manifest(totals: DataFrame) -> DataFrame:
     return slices.select(format_day().alias("day"), "country", "row_count", "total_units")
 
 
-def _given(argument: str) -> Column:
-    return F.nullif(F.col(argument), F.lit(""))
-
-
-def _bound(argument: str, default: date) -> Column:
-    digits = F.when(matches(argument, DATE_ARGUMENT_PATTERN), F.replace(argument, F.lit("-")))
-    return F.when(_given(argument).isNull(), F.lit(default)).otherwise(parse_day(digits))
-
-
-def resolve_requests(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill the empty arguments of queued requests from the settings and add their `status`.
-
-    This is `Settings.override` for a whole table: a request is refused where that would raise.
-    """
-    resolved = requests.select(
-        "request_id",
-        _bound("start_date", settings.start_date).alias("start_date"),
-        _bound("end_date", settings.end_date).alias("end_date"),
-        F.coalesce(_given("country"), F.lit(settings.country)).alias("only_country"),
-    )
-    in_order = F.col("start_date") <= F.col("end_date")
-    return resolved.withColumn("status", F.when(in_order, "ok").otherwise("refused"))
-
-
-def preview_requests(
-    requests: DataFrame, lines: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The slices and units that each queued request would publish; null for a refused one.
-
-    The lines of all requested dates are totalled per slice once. A request then meets only the
-    slices of the months that it covers, so more requests do not mean more scans.
-    """
-    resolved = resolve_requests(requests, settings)
-    ok = F.col("status") == "ok"
-    first, last = resolved.where(ok).agg(F.min("start_date"), F.max("end_date")).first()
-    requested = replace(settings, country="").override(start_date=first, end_date=last)
-    units = ("routine_units", "bonus_units")
-    slices = lines_of_run(lines, requested).groupBy(*SLICE).agg(*sums(*units))
-
-    months = F.sequence(month_number("start_date"), month_number("end_date"))
-    covered = (
-        resolved.where(ok)
-        .withColumn("month", F.explode(months))
-        .join(slices.withColumn("month", month_number()), "month")
-        .where(F.col("process_date").between(F.col("start_date"), F.col("end_date")))
-        .where((F.col("only_country") == "") | (F.col("only_country") == F.col("country")))
-        .groupBy("request_id")
-        .agg(F.count("*").alias("slices"), *sums(*units))
+def compare_settings(lines: DataFrame, current: Settings, proposed: Settings) -> DataFrame:
+    """Per country and month, the units that are published now and would be after a change."""
+    now = lines_of_run(lines, current).withColumn("is_proposed", F.lit(False))
+    after = lines_of_run(lines, proposed).withColumn("is_proposed", F.lit(True))
+    change = F.col("proposed_units") - F.col("current_units")
+    return (
+        with_calendar(now.unionByName(after))
+        .groupBy(*COUNTRY_MONTH)
+        .agg(
+            sum_if(~F.col("is_proposed"), "total_units").alias("current_units"),
+            sum_if(F.col("is_proposed"), "total_units").alias("proposed_units"),
+        )
+        .withColumn("relative_change", F.try_divide(change, "current_units"))
     )
-    measures = [F.when(ok, F.zeroifnull(name)).alias(name) for name in ("slices", *units)]
-    return resolved.join(covered, "request_id", "left").select("request_id", "status", *measures)
 
 
 def partition_manifest(
@@ -80,9 +41,9 @@ def partition_manifest(
     return slice_manifest(summarize(read_deliveries(spark, data_dir), settings))
 
 
-def run_requests_preview(
+def duplicate_key_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Resolve the queued run requests, refuse bad ones, and show what the others would publish."""
-    requests = read_table(spark, data_dir, "run_requests")
-    return preview_requests(requests, read_deliveries(spark, data_dir), settings)
+    """How the monthly units would change if only exact copies counted as duplicates."""
+    exact_copies_only = settings.override(drop_duplicates=True, duplicate_key=())
+    return compare_settings(read_deliveries(spark, data_dir), settings, exact_copies_only)

@@ -14,9 +14,9 @@ from haulbook.sources.tables import read_deliveries, read_table
 from haulbook.sources.workspace import new_folder, store
 
 
-def _newest_revisions(lines: DataFrame, name: str = "newest") -> DataFrame:
-    in_a_slice = lines.where(present("country") & is_day())
-    return in_a_slice.groupBy(*SLICE).agg(F.max("revision").alias(name))
+def _newest_revisions(resends: DataFrame) -> DataFrame:
+    in_a_slice = resends.where(present("country") & is_day())
+    return in_a_slice.groupBy(*SLICE).agg(F.max("revision").alias("newest"))
 
 
 def _newest_lines(resends: DataFrame, revisions: Lookup) -> DataFrame:
@@ -33,9 +33,8 @@ def supersede_slices(history: DataFrame, resends: DataFrame) -> DataFrame:
     """
     if "revision" not in history.columns:
         history = history.withColumn("revision", F.lit(0))
-    revisions = _newest_revisions(resends).join(
-        _newest_revisions(history, "held"), list(SLICE), "left"
-    )
+    held = history.groupBy(*SLICE).agg(F.max("revision").alias("held"))
+    revisions = _newest_revisions(resends).join(held, list(SLICE), "left")
     replaced = Lookup(revisions.where(F.isnull("held") | (F.col("newest") > F.col("held"))), SLICE)
     untouched = replaced.join(history, "anti").select(*LINE_COLUMNS, "revision")
     return untouched.unionByName(_newest_lines(resends, replaced))

@@ -1,17 +1,4 @@
-WITH spelled AS (
-    SELECT request_id, nullif(country, '') AS only_country,
-        [
-            CASE WHEN regexp_full_match(bound, '\d{4}-\d\d-\d\d|\d{8}') AND bound >= '0001'
-                THEN try_strptime(replace(bound, '-', ''), '%Y%m%d')::DATE END
-            FOR bound IN [
-                coalesce(nullif(start_date, ''), '2025-01-01'),
-                coalesce(nullif(end_date, ''), '2025-12-31')
-            ]
-        ] AS bounds
-    FROM run_requests
-),
-requests AS (SELECT *, coalesce(bounds[1] <= bounds[2], false) AS ok FROM spelled),
-per_slice AS (
+WITH per_slice AS (
     SELECT country, process_date, sum(routine) AS routine, sum(bonus) AS bonus
     FROM counted
     GROUP BY ALL

@@ -14,22 +14,17 @@ from haulbook.sources.tables import read_deliveries, read_table
 def total_by_mapped_class(lines: DataFrame, factors: DataFrame, classes: DataFrame) -> DataFrame:
     """Monthly totals of distinct lines, with unit factors and delivery classes given as tables.
 
-    A type that is listed under several classes counts in each. Classes are attached after the
-    lines were summed per type, so that multiplies a few subtotals and not the lines.
+    A type that is listed under several classes counts in each. The tables are joined only after
+    the lines were summed per type and unit, so no join sees the few codes that most lines share.
     """
-    convertible = (
-        lines.where(present("country") & has_quantity())
-        .join(classes, "delivery_type", "semi")
-        .join(factors.where(present("factor")), "unit")
-    )
-    units = F.col("quantity").cast("bigint") * F.col("factor")
     return (
-        with_calendar(dated_lines(convertible).distinct())
-        .groupBy(*COUNTRY_MONTH, "delivery_type")
-        .agg(F.count("*").alias("row_count"), F.sum(units).alias("class_units"))
+        with_calendar(dated_lines(lines.where(present("country") & has_quantity())).distinct())
+        .groupBy(*COUNTRY_MONTH, "delivery_type", "unit")
+        .agg(F.count("*").alias("row_count"), *sums("quantity"))
+        .join(factors.where(present("factor")), "unit")
         .join(classes.distinct(), "delivery_type")
         .groupBy(*COUNTRY_MONTH, "delivery_class")
-        .agg(*sums("row_count", "class_units"))
+        .agg(*sums("row_count"), F.sum(F.col("quantity") * F.col("factor")).alias("class_units"))
     )
 
 

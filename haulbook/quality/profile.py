@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.lines import present, sum_if
 from haulbook.functions.text import ascii_upper
+from haulbook.operators.joins import Lookup
 from haulbook.sources.tables import read_deliveries, read_table
 
 
@@ -43,15 +44,14 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def find_unknown_codes(lines: DataFrame, setting: DataFrame, column: str) -> DataFrame:
     """Values of a column that a setting table lacks, with the listed code they probably mean."""
-    known = setting.select(F.col(column).alias("code"))
+    known = Lookup(setting.select(F.col(column).alias("code")).distinct(), ["code"])
+    delivered = lines.select(F.col(column).alias("code"), "route_id").where(present("code"))
     unknown = (
-        lines.select(F.col(column).alias("code"), "route_id")
-        .where(present("code"))
-        .join(known, "code", "anti")
+        known.join(delivered, "anti")
         .groupBy("code")
         .agg(F.count("*").alias("row_count"), F.count_distinct("route_id").alias("routes"))
     )
-    suggestions = known.distinct().toDF("suggested_code")
+    suggestions = known.rows.toDF("suggested_code")
     probably_meant = ascii_upper(F.trim("code")) == F.col("suggested_code")
     suggested = unknown.join(suggestions, probably_meant, "left")
     return suggested.select(F.lit(column).alias("column_name"), "*")

@@ -139,4 +139,19 @@ load_materials AS NOT MATERIALIZED (
     FROM lines
     WHERE country IS NOT NULL AND transport_id IS NOT NULL AND route_id IS NOT NULL
         AND real_day IS NOT NULL AND good_material AND quantity > 0
-)
+),
+
+-- The queued requests with their defaults filled in, and whether each is accepted.
+spelled_requests AS (
+    SELECT request_id, nullif(country, '') AS only_country,
+        [
+            CASE WHEN regexp_full_match(bound, '\d{4}-\d\d-\d\d|\d{8}') AND bound >= '0001'
+                THEN try_strptime(replace(bound, '-', ''), '%Y%m%d')::DATE END
+            FOR bound IN [
+                coalesce(nullif(start_date, ''), '2025-01-01'),
+                coalesce(nullif(end_date, ''), '2025-12-31')
+            ]
+        ] AS bounds
+    FROM run_requests
+),
+requests AS (SELECT *, coalesce(bounds[1] <= bounds[2], false) AS ok FROM spelled_requests)

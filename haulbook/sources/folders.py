@@ -88,15 +88,15 @@ def replace_partitions(
 
     Pass `row_count` for rows that are cached or stored. Many rows are then cut into sampled ranges
     of equal size, so an oversized partition is shared by as many tasks as it needs, even if all
-    its rows are identical. Few rows are dealt out to all cores, since opening the files is most of
-    their cost. Without a count, adaptive execution does the splitting and packing.
+    its rows are identical. With few rows, creating the files is most of the cost, so the top-level
+    folders are dealt out to all cores. Without a count, adaptive execution splits and packs.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     writer_rows = WRITER_ROWS.of(rows)
     if row_count is None:
         clustered = rows.hint("rebalance", *columns)
     elif row_count <= writer_rows:
-        clustered = rows.repartition(cores, *columns)
+        clustered = rows.repartition(cores, columns[0])
     else:
         writers = max(cores, ceil(row_count / writer_rows))
         with_origin = rows.withColumn("_origin", F.spark_partition_id())

@@ -13,6 +13,7 @@ from haulbook.functions.dates import day_text
 from haulbook.functions.lines import is_bonus
 from haulbook.models.anomalies import rank_unusual_loads
 from haulbook.models.demand import demand_forecast, forecast_month
+from haulbook.models.fitting import fit_linear
 from haulbook.models.propensity import bonus_propensity, score_bonus_chances
 from haulbook.models.quantities import propose_units, unit_imputation
 from haulbook.models.recommendations import material_recommendations, recommend_materials
@@ -31,6 +32,15 @@ def as_pandas(result) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def test_linear_fit_copes_with_constant_and_repeated_features(spark):
+    rows = spark.range(1_000).selectExpr(
+        "id AS x", "id AS same", "118.3D AS fixed", "0 AS zero", "3 * id + 7 AS up", "-id AS down"
+    )
+    up, down = fit_linear(rows, ["x", "same", "fixed", "zero"], "up", "down")
+    errors = rows.agg(F.max(F.abs(up - F.col("up"))), F.max(F.abs(down - F.col("down")))).first()
+    assert max(errors) < 0.1
+
+
 def test_forecast_beats_repeating_the_last_month(spark, larger_data_dir):
     result = as_pandas(demand_forecast(spark, larger_data_dir))
 
@@ -208,3 +218,22 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_who_gets_bonuses(spa
     assert uplift["BB000001"] == pytest.approx(0, abs=7)
     assert worth_giving["AA000001"] > 0.9
     assert worth_giving["BB000001"] < 0.1
+
+
+def test_uplift_does_not_credit_a_campaign_with_the_season_that_follows_it(spark):
+    """Bonuses do nothing here, but are mostly given in the months before demand doubles."""
+    chance = random.Random(0)
+    campaigns = (3, 8)
+    lines = []
+    for route in range(600):
+        for month in range(1, 13):
+            where = {"route_id": route, "process_date": f"2025{month:02}01"}
+            units = (200 if month - 1 in campaigns else 100) * chance.uniform(0.9, 1.1)
+            lines.append(line(**where, quantity=round(units)))
+            if chance.random() < (0.7 if month in campaigns else 0.1):
+                lines.append(line(**where, delivery_type="Z04", quantity=10))
+
+    result = as_pandas(estimate_uplift(frame(spark, lines), horizon_days=31))
+
+    assert result.uplift_units.mean() == pytest.approx(0, abs=3)
+    assert not result.worth_giving.any()

@@ -13,6 +13,7 @@ from haulbook.plans.clean_table import CleanTable
 from haulbook.plans.periods import publish_in_periods
 from haulbook.plans.reruns import refresh_slices
 from haulbook.plans.resends import supersede_slices
+from haulbook.plans.run_requests import publish_requests
 from haulbook.plans.stored import RunsStopped, publish_by_country
 from haulbook.schema import SPANISH_NAMES
 from tests.support import assert_same_rows, data_files, frame, line, rows_of
@@ -127,6 +128,18 @@ def test_late_lines_rewrite_only_their_slices(spark, totals, target):
     assert_same_rows(target.read(), summarize(everything))
 
 
+def test_queued_requests_publish_their_slices_once_and_no_others(spark, target):
+    queue = [
+        {"request_id": 1, "country": "GT", "end_date": "20250131"},
+        {"request_id": 2, "country": "GT", "start_date": "2025-01-14", "end_date": "2025-01-14"},
+        {"request_id": 3, "country": "SV", "start_date": "20250115"},
+        {"request_id": 4, "start_date": "20250132"},
+    ]
+    requests = frame(spark, queue, "run_requests")
+    assert publish_requests(requests, frame(spark, THREE_SLICES), target) == 1
+    assert slices_of(data_files(target.folder)) == {"day=20250114/country=GT"}
+
+
 def test_a_restart_goes_on_with_the_unfinished_periods(spark, target):
     lines = frame(spark, [*THREE_SLICES, line(process_date="20250331")])
     quarter = Settings(end_date=date(2025, 3, 31))
