@@ -67,7 +67,7 @@ def _run(arguments: argparse.Namespace) -> None:
 def _backfill(arguments: argparse.Namespace) -> None:
     """Publish a long range period by period; repeat the command to resume it."""
     settings = _settings_with_paths(arguments)
-    lines = read_csv_files(_spark(), settings.input_path)
+    lines = read_csv_files(_spark(), settings.input_path, settings.check_headers)
     target = target_of(_spark(), settings)
     publish_in_periods(lines, target, arguments.run_id, settings, arguments.days)
 

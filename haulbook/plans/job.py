@@ -60,7 +60,8 @@ def run_job(
         country=country,
     )
     run.require_paths()
-    return publish(summarize(read_csv_files(spark, run.input_path), run), target_of(spark, run))
+    lines = read_csv_files(spark, run.input_path, run.check_headers)
+    return publish(summarize(lines, run), target_of(spark, run))
 
 
 def restore_depot_files(spark: SparkSession, data_dir: str) -> str:

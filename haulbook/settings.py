@@ -26,6 +26,12 @@ from haulbook.schema import (
 
 DATE_ARGUMENT_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}"
 
+_PLAIN_SETTINGS = {
+    str: ("input_path", "output_path", "country", "base_unit", "material_pattern"),
+    bool: ("drop_duplicates", "check_headers"),
+    Mapping: ("unit_factors", "column_names"),
+}
+
 
 class SettingsError(ValueError):
     """A setting is malformed or contradicts another."""
@@ -62,6 +68,7 @@ class Settings:
         drop_duplicates: Whether repeated lines count once.
         duplicate_key: Columns that make two lines the same delivery, or empty for all columns.
         column_names: Other names under which columns are written to the published files.
+        check_headers: Whether a file with other column names or another order stops the run.
     """
 
     input_path: str = ""
@@ -78,6 +85,7 @@ class Settings:
     drop_duplicates: bool = True
     duplicate_key: tuple[str, ...] = BUSINESS_KEY
     column_names: Mapping[str, str] = field(default_factory=dict)
+    check_headers: bool = False
 
     def __post_init__(self) -> None:
         for name in ("start_date", "end_date"):
@@ -87,9 +95,10 @@ class Settings:
             if not isinstance(values, (list, tuple)):
                 raise SettingsError(f"{name} must be a list, not {values!r}")
             object.__setattr__(self, name, tuple(dict.fromkeys(values)))
-        for name in ("unit_factors", "column_names"):
-            if not isinstance(getattr(self, name), Mapping):
-                raise SettingsError(f"{name} must be a table of names and values")
+        for kind, names in _PLAIN_SETTINGS.items():
+            for name in names:
+                if not isinstance(value := getattr(self, name), kind):
+                    raise SettingsError(f"{name} must be a {kind.__name__}, not {value!r}")
         self._validate()
         self._validate_column_names()
 

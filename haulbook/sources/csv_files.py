@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.schema import LINE_SCHEMA
 
-CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "enforceSchema": "true", "escape": '"'}
+CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "escape": '"'}
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of one file, or of every file below a folder."""
-    reader = spark.read.schema(LINE_SCHEMA).options(recursiveFileLookup="true", **CSV_OPTIONS)
-    return reader.csv(path)
+def read_csv_files(spark: SparkSession, path: str, check_headers: bool = False) -> DataFrame:
+    """The lines of one file, or of every file below a folder.
+
+    With `check_headers`, reading fails on a file whose header does not give the declared names in
+    their order, so that swapped columns cannot pass unnoticed.
+    """
+    reader = spark.read.schema(LINE_SCHEMA).options(**CSV_OPTIONS)
+    return reader.csv(path, enforceSchema=not check_headers, recursiveFileLookup=True)

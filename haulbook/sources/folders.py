@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,9 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_LONGEST_LABEL_BYTES = 64
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Folder:
     """The few file-system calls that the DataFrame API lacks. Nothing here deletes."""
@@ -44,6 +47,16 @@ class Folder:
         self._files.createNewFile(self._path.suffix(f"/{name}"))
 
 
+def folder_label(text: Column) -> Column:
+    """Text as a partition value, or its digest if a folder name cannot carry it.
+
+    Empty text would read back as null, and very long text or a NUL would fail the whole write.
+    """
+    fits = F.octet_length(text).between(1, _LONGEST_LABEL_BYTES) & ~text.contains("\0")
+    digest = F.concat(F.lit("sha256-"), F.sha2(text, 256))
+    return F.when(fits & (text != _NULL_FOLDER), text).otherwise(digest)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

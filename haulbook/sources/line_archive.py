@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.text import is_blank
 from haulbook.limits import SHUFFLE_TASKS
-from haulbook.sources.folders import NO_CHECKSUM_FILES
+from haulbook.sources.folders import NO_CHECKSUM_FILES, folder_label
 
 LINES_PER_PART = 1_000_000
 
@@ -51,7 +51,7 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Add the archived files to a folder, under `part=N/file_name=NAME`.
+    """Add the archived files to a folder, under `part=N/file_name=LABEL`.
 
     A long file is cut into parts that each start with its header, so that many tasks can write
     it. A blank header is written as an empty quoted field, because Spark's CSV reader would
@@ -68,6 +68,7 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     )
     (
         content.unionByName(headers)
+        .withColumn("file_name", folder_label(F.col("file_name")))
         .repartition(SHUFFLE_TASKS.of(archive), "part", "file_name")
         .sortWithinPartitions("part", "file_name", "line_no")
         .drop("line_no")

@@ -1,8 +1,7 @@
 """The published target: Parquet files under `day=yyyyMMdd/country=XX`.
 
-A folder name cannot carry every text. An empty country would read back as null and a very long
-one would fail the whole write, so such a country gets a digest as its folder name. The files hold
-the exact text in a column of their own, which the readers here return as `country`.
+A country that cannot be a folder name gets a digest instead. The files hold the exact text in a
+column of their own, which the readers here return as `country`.
 """
 
 from collections.abc import Mapping
@@ -15,12 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from haulbook.functions.dates import day_text, format_day
 from haulbook.schema import FOLDER_LEVELS, TOTALS_SCHEMA, names_in_files
 from haulbook.settings import Settings, parse_date_argument
-from haulbook.sources.folders import read_if_written, replace_partitions
+from haulbook.sources.folders import folder_label, read_if_written, replace_partitions
 from haulbook.sources.workspace import new_folder
 
-_LONGEST_LABEL_BYTES = 64
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 class SliceTable:
     """Totals in a folder, written and replaced one slice at a time.
@@ -46,7 +42,7 @@ class SliceTable:
         labelled = totals.select(
             *(F.col(name).alias(self._in_files[name]) for name in self._schema.names),
             format_day().alias("day"),
-            _folder_label(F.col("country")).alias("country"),
+            folder_label(F.col("country")).alias("country"),
         )
         replace_partitions(labelled, self.folder, FOLDER_LEVELS, row_count)
 
@@ -86,10 +82,5 @@ def new_target(spark: SparkSession, schema: StructType = TOTALS_SCHEMA) -> Slice
     return SliceTable(spark, new_folder(spark, "totals"), schema)
 
 
-def _folder_label(country: Column) -> Column:
-    fits = F.octet_length(country).between(1, _LONGEST_LABEL_BYTES) & (country != _NULL_FOLDER)
-    return F.when(fits, country).otherwise(F.concat(F.lit("sha256-"), F.sha2(country, 256)))
-
-
 def _is_folder_of(country: str) -> Column:
-    return F.col("country") == _folder_label(F.lit(country))
+    return F.col("country") == folder_label(F.lit(country))

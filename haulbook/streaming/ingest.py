@@ -10,6 +10,7 @@ from haulbook.operators.rules import all_faults
 from haulbook.schema import LINE_COLUMNS, LINE_SCHEMA
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.csv_files import CSV_OPTIONS
+from haulbook.sources.folders import folder_label
 from haulbook.sources.line_archive import restore_files
 from haulbook.sources.tables import read_table
 from haulbook.sources.workspace import cached, new_folder
@@ -29,9 +30,8 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_restored_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The same for a folder filled by `restore_files`, where folders carry the files' names."""
-    files = _csv_reader(spark, "part", "file_name").csv(folder)
-    return files.select(F.coalesce("file_name", F.lit("")).alias("file_name"), *LINE_COLUMNS)
+    """The same for a folder filled by `restore_files`, where `file_name` is a folder's label."""
+    return _csv_reader(spark, "part", "file_name").csv(folder).select("file_name", *LINE_COLUMNS)
 
 
 def ingest_files(lines: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
@@ -72,4 +72,7 @@ def stream_csv_ingest(
         restore_files(arrivals, landing)
         job = ingest_files(read_restored_files(spark, landing), folder, settings)
         job.catch_up()
-    return job.result()
+    names = archive.select("file_name").distinct()
+    labelled = names.withColumn("label", folder_label(F.col("file_name")))
+    counts = job.result().withColumnRenamed("file_name", "label")
+    return labelled.join(counts, "label").drop("label")

@@ -30,7 +30,7 @@ USUAL = {
     "unit": ["CS", "ST"],
 }
 ODD = {
-    "country": [None, "", "gt", "SV ", "N/A", "a=b%20", "007", "ñ" * 300, "..", "*"],
+    "country": [None, "", "gt", "SV ", "N/A", "a=b%20", "007", "ñ" * 300, "..", "*", "G\0T"],
     "process_date": [
         None,
         *("", "20250229", "20251301", "00000000", "00000101", "2025011", "202501140"),
@@ -113,6 +113,7 @@ def _files(chance: random.Random) -> list[dict]:
         "header only too.csv": [HEADER],
         "blank lines only.csv": [HEADER, "", "  "],
         "": [HEADER, *body(3)],
+        "long" * 100: [HEADER, *body(3)],
     }
     headless = [{"file_name": "headless.csv", "line_no": n, "line_text": first[n]} for n in (3, 9)]
     return archived(files) + headless

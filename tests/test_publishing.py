@@ -1,5 +1,6 @@
 """What a run does to its target: on success, on a failed check, on a crash and on a restart."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -56,6 +57,13 @@ def test_a_run_replaces_only_the_slices_it_has_rows_for(spark, totals, target):
     assert not totals.is_cached
 
 
+def test_countries_can_be_published_at_the_same_time(totals, target):
+    runs = [totals.where(F.col("country") == country) for country in ("GT", "SV")]
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(lambda run: publish(run, target), runs)) == [2, 1]
+    assert_same_rows(target.read(), totals)
+
+
 def test_a_broken_invariant_stops_the_run_before_any_write(totals, target):
     with pytest.raises(InvariantError, match="total_positive: 1, total_covers_classes: 1") as stop:
         publish(with_no_units_in_sv(totals), target)

@@ -49,6 +49,8 @@ def test_date_spellings(spelling):
         {"bonus_types": ["ZPRE"]},
         {"routine_types": "ZPRE"},
         {"duplicate_key": ["colour"]},
+        {"drop_duplicates": "false"},
+        {"country": ["GT", "SV"]},
         {"unit_factors": {}},
         {"unit_factors": ["CS"]},
         {"unit_factors": {"CS": 0}},

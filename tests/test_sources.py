@@ -3,9 +3,11 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from haulbook import SettingsError
+from haulbook.schema import LINE_COLUMNS
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.line_archive import archive_files, restore_files
 from haulbook.sources.workspace import materialize, measure, shared_root
@@ -35,6 +37,18 @@ def test_a_long_file_is_restored_in_parts_that_lose_no_line(spark, tmp_path):
     assert sorted(quantities) == [(n,) for n in range(1, 31)]
 
 
+def test_swapped_columns_pass_unless_headers_are_checked(spark, tmp_path):
+    header = ",".join(LINE_COLUMNS)
+    swapped = header.replace("transport_id,route_id", "route_id,transport_id")
+    (tmp_path / "declared.csv").write_text(f"{header}\n{LINES[1]}")
+    assert len(read_csv_files(spark, str(tmp_path), check_headers=True).collect()) == 1
+
+    (tmp_path / "swapped.csv").write_text(f"{swapped}\n{LINES[1]}")
+    assert len(read_csv_files(spark, str(tmp_path)).collect()) == 2
+    with pytest.raises(Py4JJavaError, match="swapped.csv"):
+        read_csv_files(spark, str(tmp_path), check_headers=True).collect()
+
+
 def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     [file] = materialize(spark.range(3, numPartitions=1)).inputFiles()
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
