@@ -1,10 +1,11 @@
 """Routine demand: each route's running need, and next month's units per country and material."""
 
 from calendar import monthrange
+from collections.abc import Sequence
 from datetime import date
 from math import log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.dates import month_number
@@ -28,31 +29,30 @@ def smooth_demand(
     """Croston's estimate of each route's daily need for a material within the dates of a run.
 
     Delivery sizes and the gaps between deliveries are smoothed separately, each new one counting
-    with `weight`. A route's series holds at most one entry per day of the run.
+    with `weight`. Unrolled, that is a weighted sum in which every later delivery fades a value by
+    1 - `weight`. The window holds at most one row per day of the run.
     """
+    pair = ("route_id", "material_id")
+    newest_first = Window.partitionBy(*pair).orderBy(F.desc("process_date"))
+    previous_day, day_before_that = (F.lead("process_date", n).over(newest_first) for n in (1, 2))
+    fading = F.pow(F.lit(1 - weight), F.row_number().over(newest_first) - 1)
 
-    def smoothed(series: Column) -> Column:
-        later = F.slice(series, 2, F.size(series))
-        first = series[0].cast("double")
-        return F.aggregate(later, first, lambda level, new: (1 - weight) * level + weight * new)
+    def share(value: Column, is_first: Column) -> Column:
+        return value * fading * F.when(is_first, 1.0).otherwise(weight)
 
-    pair = ("route_id", "material_id")
-    days, steps = F.col("days.process_date"), F.size("days") - 1
-    gaps = F.zip_with(F.slice(days, 2, steps), F.slice(days, 1, steps), F.datediff)
+    shares = {
+        "size_level": share(F.col("total_units"), previous_day.isNull()),
+        "gap_level": share(F.datediff("process_date", previous_day), day_before_that.isNull()),
+    }
     return (
         lines_of_run(lines, settings)
         .where(is_routine(settings))
         .groupBy(*pair, "process_date")
         .agg(*sums("total_units"))
+        .withColumns(shares)
         .groupBy(*pair)
-        .agg(F.sort_array(F.collect_list(F.struct("process_date", "total_units"))).alias("days"))
-        .where(steps > 0)
-        .select(
-            *pair,
-            F.size("days").cast("bigint").alias("demand_days"),
-            smoothed(F.col("days.total_units")).alias("size_level"),
-            smoothed(gaps).alias("gap_level"),
-        )
+        .agg(F.count("*").alias("demand_days"), *sums("size_level", "gap_level"))
+        .where(F.col("demand_days") > 1)
         .withColumn("daily_rate", F.col("size_level") / F.col("gap_level"))
     )
 
@@ -75,8 +75,8 @@ def _monthly_series(lines: DataFrame, month: date, settings: Settings) -> DataFr
     )
 
 
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+def _mean(values: Sequence[Column]) -> Column:
+    return sum(values) / len(values)
 
 
 def _examples(series: DataFrame) -> DataFrame:
@@ -85,23 +85,25 @@ def _examples(series: DataFrame) -> DataFrame:
     All amounts are ln(1 + units) relative to the mean `level` of those months. The `outcome` of
     the month after the history is null.
     """
-    year, level = F.col("year"), F.col("level")
+    month, level = F.col("month"), F.col("level")
+    earlier = {f"back_{n}": F.log1p(F.get("units", month - n)) for n in range(1, 13)}
+    newest_first = [F.col(name) for name in earlier]
     return (
         series.withColumn("month", F.explode(F.sequence(F.lit(12), F.lit(HISTORY_MONTHS))))
-        .withColumn("year", F.transform(F.slice("units", F.col("month") - 11, 12), F.log1p))
-        .withColumn("level", _mean(year))
-        .where(level > 0)
+        .where(F.array_max(F.slice("units", month - 11, 12)) > 0)
+        .withColumns(earlier)
+        .withColumn("level", _mean(newest_first))
         .select(
             *_SERIES,
-            "month",
+            month,
             F.col("units")[HISTORY_MONTHS - 1].alias("last_month_units"),
             "actual_units",
             level,
-            (year[11] - level).alias("last_month"),
-            (_mean(F.slice(year, 10, 3)) - level).alias("last_quarter"),
-            (year[0] - level).alias("year_ago"),
-            (F.size(F.array_remove(year, 0.0)) / 12).alias("active_share"),
-            (F.log1p(F.get("units", "month")) - level).alias("outcome"),
+            (newest_first[0] - level).alias("last_month"),
+            (_mean(newest_first[:3]) - level).alias("last_quarter"),
+            (newest_first[-1] - level).alias("year_ago"),
+            _mean([F.signum(amount) for amount in newest_first]).alias("active_share"),
+            (F.log1p(F.get("units", month)) - level).alias("outcome"),
         )
     )
 

@@ -1,9 +1,4 @@
-"""From raw delivery lines to routine and bonus totals.
-
-The filters on dates, country and type are written after duplicate removal, which is their logical
-place. Spark moves them down to the file scan whenever their columns are part of the duplicate key,
-as they are by default.
-"""
+"""From raw delivery lines to routine and bonus totals."""
 
 from collections.abc import Sequence
 
@@ -19,7 +14,7 @@ from haulbook.operators.columns import (
 )
 from haulbook.operators.dedup import drop_duplicates
 from haulbook.operators.rules import in_scope, is_valid
-from haulbook.schema import LINE_COLUMNS, TOTALS_KEY, UNIT_MEASURES
+from haulbook.schema import LINE_COLUMNS, SLICE, TOTALS_KEY, UNIT_MEASURES
 from haulbook.settings import DEFAULTS, Settings
 
 
@@ -57,7 +52,13 @@ def counted_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def lines_of_run(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The counted lines within the dates and the country of the settings."""
+    """The counted lines within the dates and the country of the settings.
+
+    The scope applies to the survivors of duplicate removal. Where duplicates cannot straddle it,
+    as by default, it is also applied first, which spares other lines the costlier pattern checks.
+    """
+    if settings.duplicates_agree_in(*SLICE):
+        lines = with_snake_case_names(lines).where(in_scope(settings))
     in_run = unique_valid_lines(lines, settings).where(in_scope(settings))
     return with_class_units(with_parsed_date(in_run), settings)
 

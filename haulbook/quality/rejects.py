@@ -56,12 +56,12 @@ def account_for_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     The key of a faulty line is blanked before grouping, so faulty lines cross the shuffle as a
     handful of counts.
     """
+    if not settings.duplicates_agree_in(*_DECISIVE_COLUMNS):
+        raise SettingsError(f"the funnel needs a duplicate key that includes {_DECISIVE_COLUMNS}")
     if settings.drop_duplicates:
         compared, kept = settings.duplicate_key or LINE_COLUMNS, F.lit(1)
     else:
         compared, kept = _DECISIVE_COLUMNS, F.col("count")
-    if not set(_DECISIVE_COLUMNS) <= set(compared):
-        raise SettingsError(f"the funnel needs a duplicate key that includes {_DECISIVE_COLUMNS}")
 
     valid = F.isnull("fault")
     key = [F.when(valid, F.col(name)).alias(name) for name in compared if name != "country"]

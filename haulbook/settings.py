@@ -144,10 +144,14 @@ class Settings:
         if not (self.input_path and self.output_path):
             raise SettingsError("a run needs an input path and an output path")
 
+    def duplicates_agree_in(self, *columns: str) -> bool:
+        """Whether two lines that count as duplicates are always equal in these columns."""
+        keyed = self.drop_duplicates and self.duplicate_key
+        return not keyed or set(columns) <= set(self.duplicate_key)
+
     def require_independent_slices(self) -> None:
         """Raise SettingsError unless a slice's totals follow from that slice's lines alone."""
-        compared = self.duplicate_key if self.drop_duplicates and self.duplicate_key else SLICE
-        if "country" not in self.required_columns or not set(SLICE) <= set(compared):
+        if "country" not in self.required_columns or not self.duplicates_agree_in(*SLICE):
             raise SettingsError(
                 "to refresh single slices, the country must be a required column "
                 "and the duplicate key must include country and process_date"

@@ -61,7 +61,7 @@ def keep_totals_current(
     history = DailyBatchTable(spark, f"{folder}/lines", LINE_SCHEMA, F.col("process_date"))
 
     def absorb(uploads: DataFrame, batch_id: int) -> None:
-        with cached(unique_valid_lines(uploads, settings).where(in_scope(settings))) as lines:
+        with cached(unique_valid_lines(uploads, settings)) as lines:
             row_count, days = lines.agg(F.count("*"), F.collect_set("process_date")).first()
             if not row_count:
                 return
@@ -69,7 +69,7 @@ def keep_totals_current(
         known = history.read_days(days)
         refresh_slices(known, known.where(F.col("batch_id") == batch_id), target, settings)
 
-    writer = feed.writeStream.foreachBatch(absorb)
+    writer = feed.where(in_scope(settings)).writeStream.foreachBatch(absorb)
     return StreamJob(spark, folder, writer, target.read)
 
 
