@@ -1,7 +1,7 @@
 """What a run reads, keeps, converts and writes.
 
 Settings are layered: the defaults below, then any number of TOML files, then the non-empty
-arguments of the run. Every layer is validated, so a bad setting fails before data is read.
+arguments of the run. The result is validated, so a bad setting fails before data is read.
 """
 
 from __future__ import annotations
