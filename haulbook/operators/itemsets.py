@@ -89,8 +89,10 @@ class Baskets:
         return Lookup(counts.where(F.col("baskets") >= min_baskets), ["item"])
 
     def _gather(self, items: DataFrame, *parts: str) -> DataFrame:
+        """Items are distinct already, so forming lists before the shuffle would save nothing."""
+        key = [*self._basket, *parts]
         ascending = F.sort_array(F.collect_list("item")).alias("rest")
-        return items.groupBy(*self._basket, *parts).agg(ascending)
+        return items.repartition(*key).groupBy(*key).agg(ascending)
 
     def _pairs_by_block(self, items: DataFrame) -> DataFrame:
         """Pair the items within each block, and each block with the later ones of its basket."""

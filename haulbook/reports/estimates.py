@@ -14,6 +14,7 @@ from haulbook.functions.lines import (
 )
 from haulbook.operators.bloom import BloomTable
 from haulbook.operators.columns import dated_lines, with_calendar
+from haulbook.operators.joins import join_lookup
 from haulbook.operators.totals import sums
 from haulbook.schema import BUSINESS_KEY, COUNTRY_MONTH, LINE_COLUMNS, LOAD
 from haulbook.settings import DEFAULTS, Settings
@@ -103,22 +104,40 @@ def screen_uploads(uploads: DataFrame, history: DataFrame) -> DataFrame:
     return BloomTable(history, BUSINESS_KEY).probe(uploads, "maybe_seen")
 
 
+def _with_tickets(lines: DataFrame, seed: int) -> DataFrame:
+    return (
+        lines.withColumn("month", F.substring("process_date", 1, 6))
+        .withColumn("ticket", F.shiftrightunsigned(row_hash(LINE_COLUMNS, seed), 1))
+        .withColumn("magnitude", F.floor(F.log1p("ticket")))
+    )
+
+
 def sample_by_month(lines: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of distinct lines per country and month, weighted to stand for them all.
 
-    Lines are drawn by the hash of their content, so their order does not matter. Every task keeps
-    only its best `size` lines per stratum before the shuffle.
+    The lines with the lowest hash of their content are drawn, so row order does not matter. While
+    a stratum is counted, so are its hashes by order of magnitude. That tells exactly how far up the
+    draw reaches, and only the few lines below that are ever sorted.
     """
     stratum = ["country", "month"]
-    distinct = lines.select(*LINE_COLUMNS).where(present("country") & is_day()).distinct()
-    distinct = distinct.withColumn("month", F.substring("process_date", 1, 6))
-    sizes = distinct.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
-    draw = Window.partitionBy(*stratum).orderBy(row_hash(LINE_COLUMNS, seed), *LINE_COLUMNS)
+    eligible = lines.select(*LINE_COLUMNS).where(present("country") & is_day())
+    lower = F.sum("count").over(Window.partitionBy(*stratum).orderBy("magnitude")) - F.col("count")
+    strata = (
+        _with_tickets(eligible.distinct(), seed)
+        .groupBy(*stratum, "magnitude")
+        .count()
+        .withColumn("reached", F.when(lower < size, F.col("magnitude")))
+        .groupBy(*stratum)
+        .agg(F.sum("count").alias("stratum_rows"), F.max("reached").alias("reach"))
+    )
+    draw = Window.partitionBy(*stratum).orderBy("ticket", *LINE_COLUMNS)
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return (
-        distinct.withColumn("drawn", F.row_number().over(draw))
+        join_lookup(_with_tickets(eligible, seed), strata, stratum)
+        .where(F.col("magnitude") <= F.col("reach"))
+        .distinct()
+        .withColumn("drawn", F.row_number().over(draw))
         .where(F.col("drawn") <= size)
-        .join(sizes, stratum)
         .select(*LINE_COLUMNS, "stratum_rows", weight.alias("weight"))
     )
 
