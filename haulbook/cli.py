@@ -11,6 +11,7 @@ from haulbook.catalog import jobs, purpose, takes_settings
 from haulbook.operators.invariants import InvariantError
 from haulbook.plans.job import run_job
 from haulbook.plans.periods import publish_in_periods
+from haulbook.quality.reconciliation import count_by_status, reconcile
 from haulbook.settings import DEFAULTS, Settings, SettingsError, load_settings
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.line_archive import archive_files
@@ -72,6 +73,14 @@ def _backfill(arguments: argparse.Namespace) -> None:
     publish_in_periods(lines, target, arguments.run_id, settings, arguments.days)
 
 
+def _reconcile(arguments: argparse.Namespace) -> None:
+    """Compare the published slices with what a run would publish now. Writes nothing."""
+    settings = _settings_with_paths(arguments)
+    lines = read_csv_files(_spark(), settings.input_path, settings.check_headers)
+    slices = reconcile(target_of(_spark(), settings).read_run(settings), lines, settings)
+    count_by_status(slices).show()
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Process the files that land in a folder; repeat the command to resume it."""
     settings = _settings_with_paths(arguments)
@@ -138,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--run-id", required=True, help="name under which progress is recorded")
     backfill.add_argument("--days", type=int, help="length of a period (default: calendar months)")
 
+    command("reconcile", _reconcile, scope, paths)
+
     stream = command("stream", _stream, scope, paths)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help='such as "1 minute" (default: catch up, then stop)')

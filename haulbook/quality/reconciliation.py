@@ -68,6 +68,16 @@ def reconcile(published: DataFrame, lines: DataFrame, settings: Settings = DEFAU
     )
 
 
+def count_by_status(slices: DataFrame) -> DataFrame:
+    """Condense a reconciliation to one row per status, with the days that a rerun must span."""
+    return slices.groupBy("status").agg(
+        F.count("*").alias("slices"),
+        F.min("process_date").alias("first_day"),
+        F.max("process_date").alias("last_day"),
+        *sums("unit_change"),
+    )
+
+
 def stale_slices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stored slices that a rerun would leave behind, because their source rows are gone."""
     stored = read_table(spark, data_dir, "stored_totals")

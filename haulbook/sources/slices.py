@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from haulbook.functions.dates import day_text, format_day
+from haulbook.operators.columns import with_names_from
 from haulbook.schema import FOLDER_LEVELS, TOTALS_SCHEMA, names_in_files
 from haulbook.settings import Settings, parse_date_argument
 from haulbook.sources.folders import folder_label, read_if_written, replace_partitions
@@ -82,5 +83,16 @@ def new_target(spark: SparkSession, schema: StructType = TOTALS_SCHEMA) -> Slice
     return SliceTable(spark, new_folder(spark, "totals"), schema)
 
 
+def read_plain_folders(
+    spark: SparkSession, folder: str, column_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Totals that another loader left under bare folders such as `20250114/GT`.
+
+    The files must hold all columns, under the `column_names` given. Publish the result to move it.
+    """
+    files = spark.read.parquet(folder, recursiveFileLookup=True)
+    return with_names_from(files, {stored: name for name, stored in (column_names or {}).items()})
+
+
 def _is_folder_of(country: str) -> Column:
     return F.col("country") == folder_label(F.lit(country))

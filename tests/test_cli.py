@@ -57,6 +57,17 @@ def test_a_finished_backfill_is_not_repeated(spark, landing, output):
     assert published(spark, output) == [("GT", 1, 40), ("GT", 2, 3), ("SV", 1, 7)]
 
 
+def test_reconcile_shows_what_is_still_unpublished(landing, output, capsys):
+    paths = ["--input", landing, "--output", output]
+    cli.main(["run", *paths, "--country", "SV"])
+
+    assert cli.main(["reconcile", *paths]) == 0
+
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|current|1|2025-01-14|2025-01-14|0|" in shown
+    assert "|unpublished|2|2025-01-14|2025-02-14|43|" in shown
+
+
 def test_loaded_files_feed_the_ready_made_jobs(landing, output, tmp_path):
     tables = ["--data-dir", str(tmp_path / "tables")]
     assert cli.main(["load", "--input", landing, *tables]) == 0

@@ -17,6 +17,7 @@ from haulbook.plans.resends import supersede_slices
 from haulbook.plans.run_requests import publish_requests
 from haulbook.plans.stored import RunsStopped, publish_by_country
 from haulbook.schema import SPANISH_NAMES
+from haulbook.sources.slices import read_plain_folders
 from tests.support import assert_same_rows, data_files, frame, line, rows_of
 
 THREE_SLICES = [line(), line(country="SV"), line(process_date="20250215")]
@@ -124,6 +125,18 @@ def test_files_can_carry_other_column_names(spark, totals, tmp_path):
     assert_same_rows(target.read(), totals)
 
 
+def test_totals_in_bare_folders_can_be_moved_in(spark, totals, target, tmp_path):
+    older = totals.toArrow().rename_columns(SPANISH_NAMES)
+    for number, row in enumerate(older.to_pylist()):
+        folder = tmp_path / "older" / f"{row['fecha_proceso']:%Y%m%d}" / row["pais"]
+        folder.mkdir(parents=True)
+        pq.write_table(older.take([number]).append_column("extra", [["x"]]), folder / "0.parquet")
+
+    publish(read_plain_folders(spark, str(tmp_path / "older"), SPANISH_NAMES), target)
+
+    assert_same_rows(target.read(), totals)
+
+
 def test_late_lines_rewrite_only_their_slices(spark, totals, target):
     publish(totals, target)
     before = data_files(target.folder)
