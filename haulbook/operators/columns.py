@@ -1,9 +1,9 @@
 """Row-by-row reshaping: names, dates, units and derived columns. Nothing here shuffles."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.dates import is_day, to_day, year_and_month
@@ -14,6 +14,19 @@ from haulbook.settings import DEFAULTS, Settings
 _TO_UNDERSCORES = str.maketrans(dict.fromkeys(WORD_SEPARATORS, "_"))
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for a working column that differs, in any letter case, from all `taken` names."""
+    name, taken = f"_{stem}", {other.lower() for other in taken}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _with_names(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     if repeated := sorted(name for name, uses in Counter(names).items() if uses > 1):
         raise ValueError(f"several columns would be named {repeated}")

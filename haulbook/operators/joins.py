@@ -2,65 +2,90 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.limits import BROADCAST_BYTES, SHUFFLE_TASKS
-from haulbook.sources.workspace import materialize, measure
+from haulbook.operators.columns import unused_name
+from haulbook.sources.workspace import measure
 
 # No key outside the most frequent HOT_KEYS can hold more than about 1 / HOT_KEYS of the rows.
-HOT_KEYS = 2_000
-HOT_KEY_SAMPLE = 0.01
-MAX_SALTS = 1_024
+HOT_KEYS = 20_000
+# A key that would fill one task is expected this often in the sample that looks for hot keys.
+SAMPLE_ROWS_PER_TASK = 100
 
 
 class Lookup:
     """A table with one row per key, computed once, stored and measured.
 
+    Args:
+        rows: The table.
+        key: The columns to join on.
+        uses: How many of the rows to be joined have each key, if the table can tell: one of its
+            columns, or `lit(1)` for a key that is unique among them. This saves a pass.
+
     Attributes:
         rows: The stored table.
         row_count: Its number of rows.
         is_small: Whether it may be broadcast.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, key: Sequence[str], uses: Column | None = None) -> None:
         self.key = list(key)
         self.rows, self.row_count, byte_count = measure(rows)
         self.is_small = byte_count <= BROADCAST_BYTES.of(rows)
+        self._uses = uses
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the lookup. `how` is inner, left, semi or anti.
 
         A small lookup is broadcast, and the rows are not shuffled at all. A large one is joined
-        by shuffle, with the most frequent keys spread over many tasks.
+        by shuffle, with each hot key spread over as many tasks as its rows would fill.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key, how)
-        return self._salted_join(rows, how)
+        if self._uses is not None:
+            uses = self.rows.select(self._key_hash().alias("hash"), self._uses.alias("count"))
+            return self._salted_join(rows, how, uses)
+        # The sample only decides which keys are spread; every row is joined either way.
+        stored, row_count, _ = measure(rows)
+        share = min(1.0, SAMPLE_ROWS_PER_TASK * SHUFFLE_TASKS.of(rows) / max(row_count, 1))
+        sampled = stored.select(self._key_hash().alias("hash")).sample(fraction=share, seed=0)
+        return self._salted_join(stored, how, measure(sampled.groupBy("hash").count()).rows)
+
+    def _key_hash(self) -> Column:
+        types = self.rows.schema
+        return F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in self.key))
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        """The sample only decides which keys are spread; every row is joined either way.
+    def _salted_join(self, rows: DataFrame, how: str, uses: DataFrame) -> DataFrame:
+        """The salt is the number of the input partition.
 
-        The salt is the number of the input partition. That separates even identical rows, and a
-        task that is run again sends its rows to the same place as before. Hot keys are listed by
-        their hash, so the list has a fixed size however long the keys are.
+        That separates even identical rows, and a task that is run again sends its rows to the same
+        place as before. Hot keys are listed by their hash, so the list has a bounded size however
+        long the keys are. All copies of hot lookup rows together number about one per task.
         """
-        salts = F.lit(min(SHUFFLE_TASKS.of(rows), MAX_SALTS)).alias("_salts")
-        types = self.rows.schema
-        key_hash = F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in self.key))
-        sampled = rows.select(key_hash.alias("_hash")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
-        frequent = sampled.groupBy("_hash").count().orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot = F.broadcast(materialize(frequent.select("_hash", salts)))
+        total = uses.agg(F.sum("count")).first()[0] or 0
+        fair_share = max(1, total / SHUFFLE_TASKS.of(rows))
+        taken = [*rows.columns, *self.rows.columns]
+        hashed, salts, salt = (unused_name(stem, taken) for stem in ("hash", "salts", "salt"))
+        hot, hot_count, _ = measure(
+            uses.where(F.col("count") > fair_share)
+            .orderBy(F.desc("count"))
+            .limit(HOT_KEYS)
+            .groupBy(F.col("hash").alias(hashed))
+            .agg(F.ceil(F.sum("count") / fair_share).alias(salts))
+        )
+        if not hot_count:
+            return rows.join(self.rows, self.key, how)
 
         def with_salts(side: DataFrame) -> DataFrame:
-            marked = side.withColumn("_hash", key_hash).join(hot, "_hash", "left")
-            return marked.drop("_hash").fillna({"_salts": 1})
-
-        ways = F.col("_salts")
-        spread = with_salts(rows).withColumn("_salt", F.spark_partition_id() % ways + 1)
-        copied = with_salts(self.rows).withColumn("_salt", F.explode(F.sequence(F.lit(1), ways)))
-        joined = spread.drop("_salts").join(copied.drop("_salts"), [*self.key, "_salt"], how)
-        return joined.drop("_salt")
+            return side.withColumn(hashed, self._key_hash()).join(F.broadcast(hot), hashed, "left")
+
+        ways = F.coalesce(salts, F.lit(1))
+        spread = with_salts(rows).withColumn(salt, F.spark_partition_id() % ways)
+        copied = with_salts(self.rows).withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+        joined = spread.drop(hashed, salts).join(copied.drop(hashed, salts), [*self.key, salt], how)
+        return joined.drop(salt)
 
 
 def join_lookup(
