@@ -27,6 +27,14 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def location(self) -> str:
+        """The location in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
+    def create(self) -> None:
+        """Create the folder, and those above it, unless it exists."""
+        self._files.mkdirs(self._path)
+
     def exists(self) -> bool:
         """Whether there is a folder at this location."""
         return self._files.isDirectory(self._path)
