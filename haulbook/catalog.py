@@ -40,17 +40,19 @@ def takes_settings(job: Job) -> bool:
     return "settings" in inspect.signature(job).parameters
 
 
+def statement_of(job: Job) -> str | None:
+    """The DuckDB statement that lies under a job's name in the `sql` folder beside its module."""
+    statement = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+
+
 def equivalent_sql(job: Job) -> str | None:
     """The same result stated in DuckDB SQL over the input tables, for jobs that have just one.
 
-    A job's statement lies in the `sql` folder beside its module, and may use the named queries in
-    `shared.sql`. The tests compare each job with its statement.
+    A job's statement may use the named queries in `shared.sql`. The tests compare each job with it.
     """
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    return with_shared_sql(statement.read_text(encoding="utf-8"))
+    statement = statement_of(job)
+    return statement and with_shared_sql(statement)
 
 
 def with_shared_sql(statement: str) -> str:

@@ -1,19 +1,30 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pytest
 from pyspark.sql import SparkSession
 
 from haulbook import limits
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import lose_executor, write_tables
 
 # The tests run thousands of tiny queries, which end before the optimizing compiler pays off.
 QUICK_START_JVM = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
     "-XX:+UseParallelGC -XX:ParallelGCThreads=2 -XX:+UseTransparentHugePages"
 )
+SECONDS_BETWEEN_LOSSES = 0.7
+
+
+def generated_tables(size: str) -> str:
+    """The folder of the generated tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -66,13 +77,13 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The generated tables, at the size chosen with --tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    return generated_tables(request.config.getoption("--tables"))
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
     """Generated tables that are large enough for statistical claims."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +94,21 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def repeated_losses(spark) -> Iterator[None]:
+    finished = Event()
+
+    def keep_losing() -> None:
+        """The pauses grow, so that even a slow machine gets every stage done in the end."""
+        pause = SECONDS_BETWEEN_LOSSES
+        while not finished.wait(pause):
+            lose_executor(spark)
+            pause *= 1.1
+
+    with ThreadPoolExecutor() as pool:
+        losing = pool.submit(keep_losing)
+        yield
+        finished.set()
+        losing.result()

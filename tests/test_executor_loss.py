@@ -1,43 +1,9 @@
 """Jobs still give the right rows while everything that executors hold keeps disappearing."""
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from threading import Event
-
 import pytest
-from pyspark.sql import SparkSession
 
 from haulbook.catalog import equivalent_sql, jobs
-from tests.support import assert_same_rows, run_sql
-
-SECONDS_BETWEEN_LOSSES = 0.7
-
-
-def lose_executor(spark: SparkSession) -> None:
-    """Forget all shuffle output and all cached blocks, as Spark does when an executor dies."""
-    environment = spark._jsc.sc().env()
-    blocks = environment.blockManager()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark._jsc.getPersistentRDDs():
-        blocks.removeRdd(rdd_id)
-
-
-@pytest.fixture
-def repeated_losses(spark) -> Iterator[None]:
-    finished = Event()
-
-    def keep_losing() -> None:
-        """The pauses grow, so that even a slow machine gets every stage done in the end."""
-        pause = SECONDS_BETWEEN_LOSSES
-        while not finished.wait(pause):
-            lose_executor(spark)
-            pause *= 1.1
-
-    with ThreadPoolExecutor() as pool:
-        losing = pool.submit(keep_losing)
-        yield
-        finished.set()
-        losing.result()
+from tests.support import assert_same_rows, lose_executor, run_sql
 
 
 def test_a_loss_really_forces_work_to_be_repeated(spark):
