@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,6 @@ from pyspark.sql.types import StructType
 
 from haulbook.limits import WRITER_ROWS
 
-# On plain disks Hadoop pairs every file with a checksum file, which doubles the files to create.
-# These writer options turn that off. They have no effect on HDFS or object stores.
-NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 _LONGEST_LABEL_BYTES = 64
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -55,6 +49,18 @@ class Folder:
         self._files.createNewFile(self._path.suffix(f"/{name}"))
 
 
+class OwnFolder(Folder):
+    """A folder that this object creates under a fresh name, and that it alone may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._files.delete(self._path, True)
+
+
 def folder_label(text: Column) -> Column:
     """Text as a partition value, or its digest if a folder name cannot carry it.
 
@@ -96,7 +102,7 @@ def overwrite_partitions(rows: DataFrame, folder: str, columns: Sequence[str]) -
     """
     (
         rows.write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
         .parquet(folder)
     )

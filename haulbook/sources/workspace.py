@@ -1,12 +1,13 @@
 """Working folders below the cluster's shared `spark.checkpoint.dir`.
 
 Whatever is written here outlives the executor that wrote it. Results are read from these folders
-lazily, so the library never removes them; give the shared folder an expiry rule.
+lazily, so only the caller knows when they are done with: see `workspace`.
 """
 
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from haulbook.settings import SettingsError
-from haulbook.sources.folders import NO_CHECKSUM_FILES
+from haulbook.sources.folders import OwnFolder
 
 # Covers any fixed-width value, or the offset and padding of a variable-width one.
 _BYTES_PER_VALUE = 16
 
+_open_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 class Measured(NamedTuple):
     """Stored rows with their number and the memory that they take up, uncompressed."""
@@ -40,14 +43,30 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Gather the working tables that this thread makes inside the block, and then remove them.
+
+    Write or collect results within the block, since DataFrames may read from those tables.
+    """
+    folder = OwnFolder(spark, f"{shared_root(spark)}/haulbook", "workspace")
+    token = _open_workspace.set(folder.location())
+    try:
+        yield
+    finally:
+        _open_workspace.reset(token)
+        folder.remove()
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A location in the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/haulbook/{label}-{uuid4().hex}"
+    """A location that no other run uses, in the open workspace or else in the shared folder."""
+    parent = _open_workspace.get() or f"{shared_root(spark)}/haulbook"
+    return f"{parent}/{label}-{uuid4().hex}"
 
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as a new Parquet table and return that table. Fails if the folder exists."""
-    rows.write.options(**NO_CHECKSUM_FILES).parquet(folder, partitionBy=list(partition_by))
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

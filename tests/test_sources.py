@@ -1,17 +1,19 @@
 """Files, the line archive and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from haulbook import SettingsError
+from haulbook import SettingsError, SliceTable, summarize
 from haulbook.schema import LINE_COLUMNS
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.line_archive import archive_files, restore_files
-from haulbook.sources.workspace import materialize, measure, shared_root
-from tests.support import archived, frame, rows_of
+from haulbook.sources.workspace import materialize, measure, shared_root, workspace
+from tests.support import archived, frame, line, rows_of
 
 LINES = ["header", *(f"GT,20250114,1,1,ZPRE,AA000001,1.00,{n},ST" for n in range(1, 31))]
 
@@ -55,6 +57,26 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     assert named.removeprefix("file:") in file
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    def new_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1, numPartitions=1)).inputFiles()[0]).path)
+
+    before = new_file()
+    with pytest.raises(InterruptedError), workspace(spark):
+        outer = new_file()
+        with workspace(spark):
+            inner = new_file()
+        assert outer.exists() and not inner.exists()
+        raise InterruptedError
+
+    assert before.exists() and new_file().exists() and not outer.exists()
+
+
+def test_files_keep_the_checksums_of_their_file_system(spark, tmp_path):
+    SliceTable(spark, str(tmp_path)).write(summarize(frame(spark, [line()])))
+    assert len(list(tmp_path.rglob(".*.parquet.crc"))) == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = {"spark.checkpoint.dir": "hdfs:///shared/"}
