@@ -39,11 +39,17 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the lookup. `how` is inner, left, semi or anti.
 
-        A small lookup is broadcast, and the rows are not shuffled at all. A large one is joined
-        by shuffle, with each hot key spread over as many tasks as its rows would fill.
+        A small lookup is broadcast, and the rows are not shuffled at all.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key, how)
+        return self.join_by_shuffle(rows, how)
+
+    def join_by_shuffle(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with each hot key spread over as many tasks as its rows would fill.
+
+        Call this directly for a lookup that is nearly as large as the rows, whatever their size.
+        """
         if self._uses is not None:
             uses = self.rows.select(self._key_hash().alias("hash"), self._uses.alias("count"))
             return self._salted_join(rows, how, uses)
