@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -164,7 +164,7 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES)
     """
 
     def read(archives: Iterator[dict]) -> Iterator[dict]:
-        for location in (unquote(archive["path"]) for archive in archives):
+        for location in (archive["path"] for archive in archives):
             files, path = _locate(location)
             with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as raw:
                 stream = gzip.open(raw) if raw.peek(2).startswith(b"\x1f\x8b") else raw

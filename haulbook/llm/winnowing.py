@@ -117,10 +117,10 @@ def resemblance(one: Column, other: Column) -> Column:
 
 def matching_positions(one: Column, other: Column) -> Column:
     """Where in the first text the grams start that both fingerprints have chosen."""
-    shared = F.array(F.array_intersect(one["hashes"], other["hashes"]))
+    shared = F.array_intersect(one["hashes"], other["hashes"])
 
-    def positions_of(hashes: Column) -> Column:
-        return F.filter(one["positions"], lambda _, at: F.array_contains(hashes, one["hashes"][at]))
+    def matches(own: Column) -> Column:
+        return F.filter(own["positions"], lambda _, at: F.array_contains(own["shared"], own["hashes"][at]))
 
-    # The one-element array makes Spark intersect once, rather than once for each position.
-    return F.transform(shared, positions_of)[0]
+    # As an array's only element, the intersection is made once, rather than once per position.
+    return F.transform(F.array(one.withField("shared", shared)), matches)[0]
