@@ -1,15 +1,16 @@
 """Loads that do not look like the others, ranked for audit.
 
-Each load gets three measures: how unexpected its product families are for its route, how much of it
-was given away, and how far its worst price is from the material's usual one. A measure is then
-replaced by the share of loads of similar size that reach it, as in ECOD (Li et al., TKDE 2022).
-That puts all three on one scale without assuming a distribution.
+Each load gets three measures: how unexpected its materials are for its route, how much of it was
+given away, and how far its prices are from the usual ones. A measure is then replaced by the share
+of comparable loads that reach it, as in ECOD (Li et al., TKDE 2022). That puts all three on one
+scale without assuming a distribution.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulbook.functions.lines import is_routine, material_family
+from haulbook.models.fitting import shrunk_mean
 from haulbook.operators.joins import Lookup, join_lookup
 from haulbook.operators.ordering import exact_percentiles, with_place
 from haulbook.operators.totals import counted_lines, sums
@@ -24,16 +25,20 @@ _PRICE_GROUP = ("country", "material_id", "year")
 _ONE_CENT = 0.01
 
 
-def _family_surprises(lines: DataFrame) -> DataFrame:
-    """How much less likely a family is on a route than the route's average line, in nats."""
-    route = Window.partitionBy("route_id")
-    share = F.col("share")
+def _surprises(lines: DataFrame) -> DataFrame:
+    """How much less likely a material is on a route than the route's average line, in nats.
+
+    A line does not vouch for itself: in its place counts the share of its product family.
+    """
+    count, route = F.col("count"), Window.partitionBy("route_id")
+    route_lines = F.sum(count).over(route)
+    family_lines = F.sum(count).over(Window.partitionBy("route_id", material_family()))
+    usual = F.sum(count * F.col("nats")).over(route) / route_lines
     return (
-        lines.groupBy("route_id", "family")
+        lines.groupBy("route_id", "material_id")
         .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(route))
-        .withColumn("surprise", F.sum(share * F.log(share)).over(route) - F.log(share))
-        .select("route_id", "family", "surprise")
+        .withColumn("nats", -F.log(count - 1 + family_lines / route_lines))
+        .select("route_id", "material_id", count, (F.col("nats") - usual).alias("surprise"))
     )
 
 
@@ -44,43 +49,67 @@ def measure_loads(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         counted_lines(lines, settings).select(
             *LOAD, "material_id", sale_price.alias("price"), "bonus_units", "total_units"
         )
-    ).withColumns({"family": material_family(), "year": F.year("process_date")})
+    ).withColumn("year", F.year("process_date"))
     price = F.col("price")
     usual_prices = exact_percentiles(counted.where(price > 0), _PRICE_GROUP, "price", {"usual": 50})
 
     priced = join_lookup(counted, usual_prices.drop("count"), _PRICE_GROUP, "left")
+    surprises = Lookup(_surprises(counted), ["route_id", "material_id"], uses=F.col("count"))
     # A sale for nothing or less is as far off as one for a cent. A missing price is not judged.
     charged = F.when(price <= 0, _ONE_CENT).otherwise(price.cast("double"))
     deviation = F.abs(F.log(charged / F.col("usual").cast("double")))
     return (
-        join_lookup(priced, _family_surprises(counted), ["route_id", "family"])
+        surprises.join(priced)
         .groupBy(*LOAD)
         .agg(
             F.count("*").alias("line_count"),
             *sums("total_units"),
             F.round(F.avg("surprise"), 2).alias("mix_surprise"),
             F.round(F.sum("bonus_units") / F.sum("total_units"), 2).alias("bonus_share"),
-            F.round(F.zeroifnull(F.max(deviation)), 2).alias("price_deviation"),
+            F.round(F.zeroifnull(F.avg(deviation)), 2).alias("price_deviation"),
         )
     )
 
 
+def _evidence(measure: str) -> Column:
+    """A measure as if the load had one more, ordinary line, which tells less against a large load."""
+    return F.round(F.col(measure) * F.col("line_count") / (F.col("line_count") + 1), 2).alias(measure)
+
+
+def _tail_shares(loads: DataFrame) -> DataFrame:
+    """Per size band, measure and value: the share of the other loads that reach that value.
+
+    Loads of a similar size are the best peers, since a few lines vary more than many. The fewer
+    they are, the more the share among all loads counts, and a load alone in its band gets just
+    that. At most 63 bands with a few thousand rounded values each bound the windows.
+    """
+    band, everywhere = Window.partitionBy("measure", "size_band"), Window.partitionBy("measure")
+
+    def others(window: WindowSpec) -> Column:
+        return F.sum("count").over(window) - 1
+
+    in_band, in_all = (others(window.orderBy(F.desc("value"))) for window in (band, everywhere))
+    share = shrunk_mean(in_band, others(band), F.zeroifnull(F.try_divide(in_all, others(everywhere))))
+    return (
+        loads.select("size_band", *map(_evidence, MEASURES))
+        .unpivot("size_band", list(MEASURES), "measure", "value")
+        .groupBy("size_band", "measure", "value")
+        .count()
+        .withColumn("tail", (share * others(everywhere) + 1) / (others(everywhere) + 1))
+    )
+
+
 def score_loads(measured: DataFrame) -> DataFrame:
-    """Add `rarity` and `main_reason` from the rarest measure, and `anomaly_score` from all three.
+    """Add `rarity`, the least of a load's three shares, its `main_reason` and `anomaly_score`.
 
-    The score is the sum of -ln(share of comparable loads that are at least as extreme). Rounded
-    measures have a few thousand values at most, which bounds the window that finds those shares.
+    The score is -ln(rarity). No load can be rarer than one among all.
     """
     loads = materialize(measured).withColumn("size_band", F.floor(F.log2("line_count")))
-    peers = Window.partitionBy("size_band", "measure")
-    reaching = F.sum("count").over(peers.orderBy(F.desc("value"))) / F.sum("count").over(peers)
-    key = ["size_band", "measure", "value"]
-    histogram = loads.unpivot("size_band", list(MEASURES), "measure", "value").groupBy(*key).count()
-    tails = Lookup(histogram.select(*key, reaching.alias("tail")), key)
+    tails = Lookup(_tail_shares(loads), ["size_band", "measure", "value"], uses=F.col("count"))
 
     for measure in MEASURES:
-        probes = loads.withColumns({"measure": F.lit(measure), "value": F.col(measure)})
-        loads = tails.join(probes).withColumnRenamed("tail", f"{measure}_tail")
+        probes = loads.withColumns({"measure": F.lit(measure), "value": _evidence(measure)})
+        loads = tails.join(probes).select(*loads.columns, F.col("tail").alias(f"{measure}_tail"))
     rarest = F.least(
         *(F.struct(F.col(f"{m}_tail").alias("tail"), F.lit(m).alias("measure")) for m in MEASURES)
     )
@@ -88,18 +117,19 @@ def score_loads(measured: DataFrame) -> DataFrame:
         *measured.columns,
         rarest["tail"].alias("rarity"),
         rarest["measure"].alias("main_reason"),
-        sum(-F.log(f"{measure}_tail") for measure in MEASURES).alias("anomaly_score"),
+        F.abs(F.log(rarest["tail"])).alias("anomaly_score"),
     )
 
 
 def rank_unusual_loads(
     lines: DataFrame, settings: Settings = DEFAULTS, max_rarity: float = 0.01
 ) -> DataFrame:
-    """Loads with a measure that at most `max_rarity` of their peers reach, ranked per country."""
-    unusual = score_loads(measure_loads(lines, settings)).where(F.col("rarity") <= max_rarity)
-    return with_place(unusual, ["country"], [F.desc("anomaly_score"), *LOAD[1:]])
+    """Every load with its `place` in its country. It `is_unusual` up to a rarity of `max_rarity`."""
+    scored = score_loads(measure_loads(lines, settings))
+    flagged = scored.withColumn("is_unusual", F.col("rarity") <= max_rarity)
+    return with_place(flagged, ["country"], ["rarity", F.desc("total_units"), *LOAD[1:]])
 
 
 def load_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Vehicle loads with an unusual mix, bonus share or price, the most unusual first."""
+    """All vehicle loads, ranked by how unusual their mix, bonus share and prices are."""
     return rank_unusual_loads(read_deliveries(spark, data_dir), settings)

@@ -1,7 +1,6 @@
 """Routine demand: each route's running need, and next month's units per country and material."""
 
 from calendar import monthrange
-from collections.abc import Sequence
 from datetime import date
 from math import log
 
@@ -17,8 +16,8 @@ from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.tables import read_deliveries
 from haulbook.sources.workspace import materialize
 
-HISTORY_MONTHS = 24
-
+# A month is described by so many before it. The months that are learnt from are not limited.
+_LOOK_BACK = 12
 _SERIES = ("country", "material_id")
 _FEATURES = ("level", "last_month", "last_quarter", "year_ago", "active_share", "season")
 
@@ -57,71 +56,73 @@ def smooth_demand(
     )
 
 
-def _monthly_series(lines: DataFrame, month: date, settings: Settings) -> DataFrame:
-    """Per country and material, the `units` of the months of history and the `actual_units`."""
-    first_day = date(month.year - HISTORY_MONTHS // 12, month.month, 1)
+def _monthly_sales(lines: DataFrame, month: date, settings: Settings) -> DataFrame:
+    """Routine units per country, material and `month`, which is 0 for the one to forecast."""
     last_day = month.replace(day=monthrange(month.year, month.month)[1])
-    sales = lines_of_run(lines, settings.override(start_date=first_day, end_date=last_day))
-    monthly = (
-        sales.where(is_routine(settings))
-        .groupBy(*_SERIES, (month_number() - month_number(F.lit(first_day))).alias("month"))
+    return (
+        lines_of_run(lines, settings.override(start_date=date.min, end_date=last_day))
+        .where(is_routine(settings))
+        .groupBy(*_SERIES, (month_number() - month_number(F.lit(month))).alias("month"))
         .agg(*sums("total_units"))
     )
-    *history, actual = (
-        sum_if(F.col("month") == index, "total_units") for index in range(HISTORY_MONTHS + 1)
-    )
-    return monthly.groupBy(*_SERIES).agg(
-        F.array(*history).alias("units"), actual.alias("actual_units")
-    )
 
 
-def _mean(values: Sequence[Column]) -> Column:
-    return sum(values) / len(values)
+def _examples(monthly: DataFrame) -> DataFrame:
+    """One row per series and `month` that follows a year with sales, described by that year only.
 
+    All amounts are ln(1 + units) relative to the mean `level` of the year.
+    """
+    back, level = F.col("back"), F.col("level")
 
-def _examples(series: DataFrame) -> DataFrame:
-    """One row per series and `month` to predict, described by the twelve months before it only.
+    def mean_between(first: int, last: int) -> Column:
+        return sum_if(back.between(first, last), F.log1p("total_units")) / (last - first + 1)
 
-    All amounts are ln(1 + units) relative to the mean `level` of those months. The `outcome` of
-    the month after the history is null.
-    """
-    month, level = F.col("month"), F.col("level")
-    earlier = {f"back_{n}": F.log1p(F.get("units", month - n)) for n in range(1, 13)}
-    newest_first = [F.col(name) for name in earlier]
+    departures = {
+        "outcome": mean_between(0, 0),
+        "last_month": mean_between(1, 1),
+        "last_quarter": mean_between(1, 3),
+        "year_ago": mean_between(_LOOK_BACK, _LOOK_BACK),
+    }
     return (
-        series.withColumn("month", F.explode(F.sequence(F.lit(12), F.lit(HISTORY_MONTHS))))
-        .where(F.array_max(F.slice("units", month - 11, 12)) > 0)
-        .withColumns(earlier)
-        .withColumn("level", _mean(newest_first))
-        .select(
-            *_SERIES,
-            month,
-            F.col("units")[HISTORY_MONTHS - 1].alias("last_month_units"),
-            "actual_units",
-            level,
-            (newest_first[0] - level).alias("last_month"),
-            (_mean(newest_first[:3]) - level).alias("last_quarter"),
-            (newest_first[-1] - level).alias("year_ago"),
-            _mean([F.signum(amount) for amount in newest_first]).alias("active_share"),
-            (F.log1p(F.get("units", month)) - level).alias("outcome"),
+        monthly.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(_LOOK_BACK))))
+        .groupBy(*_SERIES, (F.col("month") + back).alias("month"))
+        .agg(
+            sum_if(back == 1, "total_units").alias("last_month_units"),
+            sum_if(back == 0, "total_units").alias("actual_units"),
+            (F.count_if(back > 0) / _LOOK_BACK).alias("active_share"),
+            mean_between(1, _LOOK_BACK).alias("level"),
+            *(amount.alias(name) for name, amount in departures.items()),
         )
+        .where((F.col("active_share") > 0) & (F.col("month") <= 0))
+        .withColumns({name: F.col(name) - level for name in departures})
     )
 
 
+def _describe_months(examples: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Per country and month, its `season`, and whether it and the year before `were_reported`.
+
+    Where a country sent nothing at all, as before its first delivery, no units do not mean no demand.
+    """
+    with_year_before = Window.partitionBy("country").orderBy("month").rangeBetween(-_LOOK_BACK, 0)
+    reported = monthly.select("country", "month").distinct()
+    reported = reported.withColumn("were_reported", F.count("*").over(with_year_before) > _LOOK_BACK)
+    season = shrunk_mean(F.sum("year_ago"), F.count("*"), 0.0).alias("season")
+    return examples.groupBy("country", "month").agg(season).join(reported, ["country", "month"], "left")
+
+
 def forecast_month(lines: DataFrame, month: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast a month's routine units for every country and material active in the year before.
 
     Most series are too sparse for a model of their own, so one regression is learned from all of
     them: how a month departs from the level of the year before it, given the recent months, the
-    same month a year ago and the country's season. `actual_units` is for comparison only.
+    same month a year ago and the country's season. It learns from the whole history before
+    `month`, however long. `actual_units` is for comparison only.
     """
-    examples = materialize(_examples(_monthly_series(lines, month, settings)))
-    seasons = examples.groupBy("country", "month").agg(
-        shrunk_mean(F.sum("year_ago"), F.count("*"), 0.0).alias("season")
-    )
-    examples = join_lookup(examples, seasons, ["country", "month"])
-    ahead = F.col("month") == HISTORY_MONTHS
-    [departure] = fit_linear(examples.where(~ahead), _FEATURES, "outcome")
+    monthly = materialize(_monthly_sales(lines, month, settings))
+    examples = materialize(_examples(monthly))
+    examples = join_lookup(examples, _describe_months(examples, monthly), ["country", "month"])
+    ahead = F.col("month") == 0
+    [departure] = fit_linear(examples.where(~ahead & F.col("were_reported")), _FEATURES, "outcome")
     # The bounds are no units at all and the largest 64-bit total.
     bounded = F.least(F.greatest(F.col("level") + departure, F.lit(0.0)), F.lit(log(2**63)))
     forecast = F.expm1(bounded).alias("forecast_units")

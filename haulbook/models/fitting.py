@@ -28,7 +28,9 @@ def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence
     return sum(terms, F.lit(float(intercept)))
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], *labels: str) -> list[Column]:
+def fit_linear(
+    rows: DataFrame, features: Sequence[str], *labels: str, weight: str | None = None
+) -> list[Column]:
     """The least-squares prediction of each label. Without rows it is 0.
 
     One aggregation sums the products of all columns, which is all that any number of labels need.
@@ -36,7 +38,8 @@ def fit_linear(rows: DataFrame, features: Sequence[str], *labels: str) -> list[C
     """
     values = [F.lit(1.0), *(F.col(name).cast("double") for name in (*features, *labels))]
     left, right = np.triu_indices(len(values))
-    sums = rows.agg(*(F.sum(values[i] * values[j]) for i, j in zip(left, right))).first()
+    weighted = [value * F.col(weight) for value in values] if weight else values
+    sums = rows.agg(*(F.sum(weighted[i] * values[j]) for i, j in zip(left, right))).first()
     if not (row_count := sums[0]):
         return [F.lit(0.0) for _ in labels]
     moments = np.empty((len(values), len(values)))
@@ -52,14 +55,18 @@ def fit_linear(rows: DataFrame, features: Sequence[str], *labels: str) -> list[C
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[str], label: Column | str, weight: str | None = None
+    rows: DataFrame,
+    features: Sequence[str],
+    label: Column | str,
+    weight: str | None = None,
+    decimals: int = 1,
 ) -> Column:
     """The probability that the boolean `label` is true.
 
-    Features should vary on a scale of about 1. They are rounded to a tenth and equal rows are
-    merged, so the solver's many passes run over a small grid and the data is read only once.
+    Features should vary on a scale of about 1. They are rounded to `decimals` places and equal rows
+    are merged, so the solver's many passes run over a small grid and the data is read only once.
     """
-    rounded = [F.round(F.col(name).cast("double"), 1).alias(name) for name in features]
+    rounded = [F.round(F.col(name).cast("double"), decimals).alias(name) for name in features]
     grid = materialize(
         rows.groupBy(*rounded, as_column(label).cast("double").alias("label")).agg(
             (F.sum(weight) if weight else F.count("*")).alias("weight")
@@ -74,7 +81,7 @@ def fit_logistic(
     return 1 / (1 + F.exp(-_weighted_sum(model.intercept, model.coefficients.toArray(), features)))
 
 
-def shrunk_mean(total: Column, count: Column, overall: float) -> Column:
+def shrunk_mean(total: Column, count: Column, overall: Column | float) -> Column:
     """A group's mean, trusted as far as its size allows. An unknown group gets `overall`."""
     return (F.zeroifnull(total) + PRIOR_ROWS * overall) / (F.zeroifnull(count) + PRIOR_ROWS)
 

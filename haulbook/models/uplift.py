@@ -6,73 +6,92 @@ from the visit's circumstances, and the effect is read from how the two surprise
 (Robinson, Econometrica 1988). One route's evidence is thin, so its estimate is pulled towards its
 material's, and that towards the overall one.
 
+No quantity is cut, yet a mistyped one cannot steer the fit: amounts enter as logarithms, and as in
+bounded-influence regression, a visit weighs less the more orders of magnitude it stands out by.
+
 The result is causal only as far as nothing outside the delivery data steered the bonuses.
 """
 
-from datetime import date, timedelta
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.dates import month_number
 from haulbook.models.fitting import fit_linear, shrunk_mean
-from haulbook.operators.joins import join_lookup
-from haulbook.operators.ordering import exact_percentiles
+from haulbook.operators.joins import Lookup
 from haulbook.operators.totals import lines_of_run, sums
-from haulbook.settings import DEFAULTS, Settings
+from haulbook.settings import ALL_DATES, Settings
 from haulbook.sources.tables import read_deliveries
 from haulbook.sources.workspace import materialize
 
-# A day's units count up to this many times the material's median, so that typos do not dominate.
-LARGEST_DAY = 20
 FOLDS = 5
+# A visit weighs half if an amount around it is this many times the typical day's.
+HALF_WEIGHT_RATIO = 1_000
 
 _PAIR = ("route_id", "material_id")
-_PEERS = {"route": ["route_id"], "material": ["material_id"], "season": ["material_id", "month"]}
+_PEERS = {
+    "route": ["route_id"],
+    "material": ["material_id"],
+    "season": ["material_id", "month"],
+    "week": ["country", "week"],
+}
 _OUTCOMES = ("bonus", "later")
 _EVIDENCE = ("signal", "information", "noise")
 
 
+def _reported_days(days: DataFrame, horizon: int) -> Lookup:
+    """Each day on which a country reported, and whether the `horizon` after it `is_observed`.
+
+    A silence longer than the horizon ends a stretch of reporting. So the data tells where it ends,
+    and a stray date far ahead is a stretch of its own.
+    """
+    latest_first = Window.partitionBy("country").orderBy(F.desc("day"))
+    day = F.col("day")
+    ends_stretch = F.coalesce(F.lag(day).over(latest_first) - day > horizon, F.lit(True))
+    calendar = (
+        days.groupBy("country", "day")
+        .count()
+        .withColumn("end", F.when(ends_stretch, day))
+        .withColumn("is_observed", F.min("end").over(latest_first) >= day + horizon)
+    )
+    return Lookup(calendar, ["country", "day"], uses=F.col("count"))
+
+
 def _visits(lines: DataFrame, settings: Settings, horizon: int) -> DataFrame:
-    """Days with a sale whose following `horizon` days were observed, with the units around them."""
+    """Days with a sale and an observed horizon, with ln(1 + units) of that day and around it."""
     days = materialize(
         lines_of_run(lines, settings)
-        .groupBy(*_PAIR, "process_date")
-        .agg(F.sum("routine_units").alias("units"), *sums("bonus_units"))
-    )
-    sold = F.col("units") > 0
-    medians = exact_percentiles(days.where(sold), ["material_id"], "units", {"median": 50})
-    limit = F.col("median") * LARGEST_DAY
+        .groupBy("country", *_PAIR, "process_date")
+        .agg(*sums("routine_units", "bonus_units"))
+    ).withColumn("day", F.unix_date("process_date"))
     timeline = Window.partitionBy(*_PAIR).orderBy("day")
 
     def units_between(first: int, last: int) -> Column:
-        return F.zeroifnull(F.sum("units").over(timeline.rangeBetween(first, last)))
-
-    return (
-        join_lookup(days, medians, ["material_id"])
-        .withColumns({name: F.least(name, limit) for name in ("units", "bonus_units")})
-        .withColumn("day", F.unix_date("process_date"))
-        .select(
-            *days.columns,
-            (F.col("bonus_units") > 0).cast("int").alias("bonus"),
-            F.log(F.col("units") / F.col("median")).alias("relative_size"),
-            units_between(-3 * horizon, -horizon - 1).alias("earlier"),
-            units_between(-horizon, -1).alias("recent"),
-            units_between(1, horizon).alias("later"),
-        )
-        .where(sold & (F.col("process_date") <= settings.end_date - timedelta(horizon)))
-    )
+        return F.log1p(F.zeroifnull(F.sum("routine_units").over(timeline.rangeBetween(first, last))))
+
+    visits = days.withColumns(
+        {
+            "bonus": (F.col("bonus_units") > 0).cast("int"),
+            "units": F.log1p("routine_units"),
+            "earlier": units_between(-3 * horizon, -horizon - 1),
+            "recent": units_between(-horizon, -1),
+            "later": units_between(1, horizon),
+        }
+    ).where(F.col("routine_units") > 0)
+    return _reported_days(days, horizon).join(visits).where("is_observed").select(visits.columns)
 
 
 def _with_habits(visits: DataFrame) -> DataFrame:
-    """Add the usual `bonus` and `later` units of the visit's route, material and season.
+    """Add the usual `bonus` and `later` units of the visit's route, material, season and week.
 
     Pairs are dealt into folds, and each is described by the other folds only. Means that merely
     leave the visit itself out would give its outcome away to the regression.
     """
     overall = visits.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in _OUTCOMES)).first()
     fold = F.pmod(F.xxhash64(*_PAIR), F.lit(FOLDS))
-    folded = described = visits.withColumns({"fold": fold, "month": month_number()})
+    week = F.trunc("process_date", "week")
+    folded = described = visits.withColumns({"fold": fold, "month": month_number(), "week": week})
     for peers, key in _PEERS.items():
         tallies = folded.groupBy(*key, "fold").agg(F.count("*").alias("seen"), *sums(*_OUTCOMES))
         elsewhere = {
@@ -83,26 +102,29 @@ def _with_habits(visits: DataFrame) -> DataFrame:
             shrunk_mean(elsewhere[name], elsewhere["seen"], overall[name]).alias(f"{peers}_{name}")
             for name in _OUTCOMES
         ]
-        described = join_lookup(described, tallies.select(*key, "fold", *habits), [*key, "fold"])
+        lookup = Lookup(tallies.select(*key, "fold", "seen", *habits), [*key, "fold"], F.col("seen"))
+        described = lookup.join(described).drop("seen")
     return described
 
 
 def _pair_evidence(visits: DataFrame) -> DataFrame:
-    """Per route and material, the sums from which the relative effect is signal / information."""
-    described = _with_habits(visits)
+    """Per route and material, the sums whose ratio signal / information is the log effect."""
+    [typical] = visits.agg(F.zeroifnull(F.avg("units"))).first()
+    excess = (F.greatest("units", "earlier", "recent", "later") - typical) / log(HALF_WEIGHT_RATIO)
+    described = _with_habits(visits).withColumn("weight", 1 / (1 + excess**4))
     habits = [f"{peers}_{name}" for peers in _PEERS for name in _OUTCOMES]
-    features = ["units", "relative_size", "earlier", "recent", *habits]
-    bonus_chance, later_units = fit_linear(described, features, *_OUTCOMES)
-    expected = F.greatest(later_units, F.lit(1.0))
+    features = ["units", "earlier", "recent", *habits]
+    bonus_chance, expected = fit_linear(described, features, *_OUTCOMES, weight="weight")
     bonus_surprise = F.col("bonus") - bonus_chance
-    signal = bonus_surprise * (F.col("later") - expected)
+    signal = F.col("weight") * bonus_surprise * (F.col("later") - expected)
     return described.groupBy(*_PAIR).agg(
         F.count("*").alias("visits"),
         F.sum("bonus").alias("bonus_visits"),
-        *sums("bonus_units"),
-        F.avg(expected).alias("expected_units"),
+        F.sum(F.log("bonus_units")).alias("log_bonus_units"),
+        F.avg(expected).alias("expected"),
+        F.avg(bonus_chance).alias("bonus_chance"),
         F.sum(signal).alias("signal"),
-        F.sum(bonus_surprise**2 * expected).alias("information"),
+        F.sum(F.col("weight") * bonus_surprise**2).alias("information"),
         F.sum(signal**2).alias("noise"),
     )
 
@@ -127,14 +149,15 @@ def _refined(groups: DataFrame, dispersion: float) -> DataFrame:
 
 
 def estimate_uplift(
-    lines: DataFrame, settings: Settings = DEFAULTS, horizon_days: int = 28
+    lines: DataFrame, settings: Settings = ALL_DATES, horizon_days: int = 28
 ) -> DataFrame:
-    """What one bonus adds to the routine units of the next `horizon_days`, within a run's dates.
+    """What one bonus adds to the routine units of the next `horizon_days`.
 
-    `relative_uplift` is a share of the `expected_units`; `uplift_units` is the same in units, with
-    its standard `uplift_error`. `payback` is the uplift per unit given away, at the `bonus_size`
-    that is usual for the material; rank by it to spend a fixed budget. A bonus is `worth_giving`
-    in itself if the uplift, less two standard errors, exceeds that size.
+    `expected_units` is the typical demand without a bonus, as a geometric mean. `relative_uplift`
+    is a share of one more than that; `uplift_units` is the same in units, with its standard
+    `uplift_error`. `payback` is the uplift per unit given away, at the `bonus_size` that is typical
+    of the material; rank by it to spend a fixed budget. A bonus is `worth_giving` in itself if the
+    uplift, less two standard errors, exceeds that size.
     """
     pairs = materialize(_pair_evidence(materialize(_visits(lines, settings, horizon_days))))
     signal, information, noise = pairs.agg(*sums(*_EVIDENCE)).first()
@@ -144,24 +167,26 @@ def estimate_uplift(
     else:
         effect, variance, dispersion = 0.0, None, 1.0
 
-    bonus_size = F.try_divide(F.sum("bonus_units"), F.sum("bonus_visits")).alias("bonus_size")
+    bonus_size = F.exp(F.try_divide(F.sum("log_bonus_units"), F.sum("bonus_visits")))
     materials = pairs.groupBy("material_id").agg(
         *sums(*_EVIDENCE),
-        bonus_size,
+        F.count("*").alias("routes"),
+        bonus_size.alias("bonus_size"),
         F.lit(effect).alias("effect"),
         F.lit(variance).cast("double").alias("variance"),
     )
     materials = _refined(materials, dispersion).drop(*_EVIDENCE)
-    refined = _refined(join_lookup(pairs, materials, ["material_id"]), dispersion)
+    refined = _refined(Lookup(materials, ["material_id"], F.col("routes")).join(pairs), dispersion)
 
-    uplift = F.col("effect") * F.col("expected_units")
-    error = F.sqrt("variance") * F.col("expected_units")
+    unaided = F.greatest(F.col("expected") - F.col("bonus_chance") * F.col("effect"), F.lit(0.0))
+    uplift = F.expm1("effect") * F.exp(unaided)
+    error = F.sqrt("variance") * F.exp(unaided + F.col("effect"))
     return refined.select(
         *_PAIR,
         "visits",
         "bonus_visits",
-        "expected_units",
-        F.col("effect").alias("relative_uplift"),
+        F.expm1(unaided).alias("expected_units"),
+        F.expm1("effect").alias("relative_uplift"),
         uplift.alias("uplift_units"),
         error.alias("uplift_error"),
         "bonus_size",
@@ -171,11 +196,7 @@ def estimate_uplift(
 
 
 def bonus_uplift_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = ALL_DATES
 ) -> DataFrame:
-    """The routine demand that bonuses cause, to decide where to give them.
-
-    The effect is small beside the noise, so the year before the run is learned from as well.
-    """
-    with_year_before = settings.override(start_date=date(settings.start_date.year - 1, 1, 1))
-    return estimate_uplift(read_deliveries(spark, data_dir), with_year_before)
+    """The routine demand that bonuses cause, to decide where to give them."""
+    return estimate_uplift(read_deliveries(spark, data_dir), settings)

@@ -59,6 +59,21 @@ def test_forecast_does_not_look_at_its_month(spark, awkward_dir):
     assert all(0 <= units < np.inf for (units,) in rows_of(full, "forecast_units"))
 
 
+def test_forecast_learns_from_a_history_of_any_length(spark):
+    """Only the first two of four years show that demand repeats yearly; the third is missing."""
+    chance = random.Random(0)
+    pattern = {(m, month): chance.randint(1, 999) for m in range(40) for month in range(1, 13)}
+    lines = [
+        line(material_id=f"AA{m:06}", process_date=f"{year}{month:02}01", quantity=units)
+        for (m, month), units in pattern.items()
+        for year in (2022, 2023, 2025)
+    ]
+    forecast = forecast_month(frame(spark, lines), date(2026, 1, 1))
+
+    expected = {f"AA{m:06}": pattern[m, 1] for m in range(40)}
+    assert dict(rows_of(forecast, "material_id", "forecast_units")) == pytest.approx(expected, 0.01)
+
+
 def test_bonus_chances_rank_later_deliveries(spark, larger_data_dir):
     result = as_pandas(bonus_propensity(spark, larger_data_dir))
     chance, bonus = result.bonus_probability, result.has_bonus
@@ -184,8 +199,10 @@ def test_planted_anomalies_rank_first_with_the_right_reason(spark):
         line(transport_id=2, delivery_type="Z04", quantity=500),
         line(transport_id=3, unit_price=250, quantity=6),
     ]
-    ranked = rank_unusual_loads(frame(spark, usual + planted + FAULTY)).toArrow()
+    all_loads = rank_unusual_loads(frame(spark, usual + planted + FAULTY)).toArrow()
+    ranked = all_loads.filter(all_loads["is_unusual"])
 
+    assert sorted(all_loads["place"].to_pylist()) == list(range(1, 301))
     assert rows_of(ranked, "place") == [(1,), (2,), (3,)]
     assert rows_of(ranked, "transport_id", "main_reason") == [
         (1, "mix_surprise"),
@@ -194,20 +211,49 @@ def test_planted_anomalies_rank_first_with_the_right_reason(spark):
     ]
 
 
-def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_who_gets_bonuses(spark):
+@pytest.mark.parametrize("small_loads", [40, 2_000])
+def test_a_huge_load_ranks_first_if_it_is_given_away_and_low_if_it_is_normal(spark, small_loads):
+    chance = random.Random(0)
+
+    def load(vehicle: int, size: int, bonus_rate: float) -> list[dict]:
+        return [
+            line(
+                transport_id=vehicle,
+                material_id=f"AA00000{chance.randrange(9)}",
+                delivery_type="Z04" if chance.random() < bonus_rate else "ZPRE",
+                unit_price=chance.choice(["2.40", "2.50", "2.60"]),
+                quantity=1_000 + number,
+            )
+            for number in range(size)
+        ]
+
+    usual = [each for n in range(small_loads) for each in load(n, chance.randint(1, 9), 0.1)]
+    lines = frame(spark, usual + load(-1, 600, 1.0) + load(-2, 150, 0.1))
+    ranked = as_pandas(rank_unusual_loads(lines)).set_index("transport_id")
+
+    assert sorted(ranked.place) == list(range(1, small_loads + 3))
+    assert (ranked.place[-1], ranked.main_reason[-1]) == (1, "bonus_share")
+    assert ranked.place[-2] > small_loads / 5 and not ranked.is_unusual[-2]
+
+
+@pytest.mark.parametrize(
+    ("first_day", "typo_rate"), [(date(2025, 1, 1), 0), (date(2022, 3, 1), 0.002)]
+)
+def test_uplift_finds_a_planted_effect_whoever_gets_the_bonuses(spark, first_day, typo_rate):
     """Large routes get most bonuses. A bonus raises the next order of one material only."""
     chance = random.Random(0)
     effects = {"AA000001": 0.5, "BB000001": 0.0}
-    lines = list(FAULTY)
+    lines = [*FAULTY, line(process_date="20991231")]
     for route in range(240):
         size, bonus_rate = (200, 0.6) if route % 2 else (100, 0.2)
         for material, effect in effects.items():
             had_bonus = False
             for visit in range(17):
-                day = day_text(date(2025, 1, 1) + timedelta(21 * visit))
+                day = day_text(first_day + timedelta(21 * visit))
                 where = {"route_id": route, "material_id": material, "process_date": day}
                 units = size * (1 + effect * had_bonus) * chance.uniform(0.9, 1.1)
-                lines.append(line(**where, quantity=round(units)))
+                is_typo = typo_rate and chance.random() < typo_rate
+                lines.append(line(**where, quantity=2_000_000_000 if is_typo else round(units)))
                 if had_bonus := chance.random() < bonus_rate:
                     lines.append(line(**where, delivery_type="Z04", quantity=10))
 
@@ -218,6 +264,8 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_who_gets_bonuses(spa
     assert uplift["BB000001"] == pytest.approx(0, abs=7)
     assert worth_giving["AA000001"] > 0.9
     assert worth_giving["BB000001"] < 0.1
+    # The weeks after the last two visits were not observed, whatever a stray date says.
+    assert set(result.visits.min()) == set(result.visits.max()) == {15}
 
 
 def test_uplift_does_not_credit_a_campaign_with_the_season_that_follows_it(spark):
