@@ -7,6 +7,8 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulbook.settings import Settings
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 AREAS = ("plans", "quality", "reports", "models", "streaming")
@@ -35,9 +37,10 @@ def purpose(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def takes_settings(job: Job) -> bool:
-    """Whether a job accepts `settings`. The others use none, or work through a fixed scenario."""
-    return "settings" in inspect.signature(job).parameters
+def default_settings(job: Job) -> Settings | None:
+    """The settings that a job starts from. None if it uses none, or follows a fixed scenario."""
+    parameter = inspect.signature(job).parameters.get("settings")
+    return parameter and parameter.default
 
 
 def statement_of(job: Job) -> str | None:

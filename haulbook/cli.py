@@ -4,19 +4,22 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from haulbook.catalog import jobs, purpose, takes_settings
+from haulbook.catalog import default_settings, jobs, purpose
 from haulbook.operators.invariants import InvariantError
 from haulbook.plans.job import run_job
 from haulbook.plans.periods import publish_in_periods
+from haulbook.quality.headers import read_input
 from haulbook.quality.reconciliation import count_by_status, reconcile
-from haulbook.settings import DEFAULTS, Settings, SettingsError, load_settings
+from haulbook.settings import ALL_DATES, DEFAULTS, Settings, SettingsError, load_settings
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.line_archive import archive_files
 from haulbook.sources.slices import target_of
 from haulbook.sources.tables import table_path
+from haulbook.sources.workspace import workspace
 from haulbook.streaming.deliveries import keep_totals_current, pass_on_once
 from haulbook.streaming.feed import read_feed
 from haulbook.streaming.ingest import ingest_files, read_landing_files
@@ -44,15 +47,15 @@ def _spark() -> SparkSession:
     return SparkSession.builder.appName("haulbook").getOrCreate()
 
 
-def _settings(arguments: argparse.Namespace) -> Settings:
-    return load_settings(*arguments.settings).override(
+def _settings(arguments: argparse.Namespace, base: Settings) -> Settings:
+    return load_settings(*arguments.settings, base=base).override(
         start_date=arguments.start_date, end_date=arguments.end_date, country=arguments.country
     )
 
 
-def _settings_with_paths(arguments: argparse.Namespace) -> Settings:
+def _settings_with_paths(arguments: argparse.Namespace, base: Settings = DEFAULTS) -> Settings:
     paths = {"input_path": arguments.input, "output_path": arguments.output}
-    settings = _settings(arguments).override(**paths)
+    settings = _settings(arguments, base).override(**paths)
     settings.require_paths()
     return settings
 
@@ -68,15 +71,15 @@ def _run(arguments: argparse.Namespace) -> None:
 def _backfill(arguments: argparse.Namespace) -> None:
     """Publish a long range period by period; repeat the command to resume it."""
     settings = _settings_with_paths(arguments)
-    lines = read_csv_files(_spark(), settings.input_path, settings.check_headers)
+    lines = read_input(_spark(), settings)
     target = target_of(_spark(), settings)
     publish_in_periods(lines, target, arguments.run_id, settings, arguments.days)
 
 
 def _reconcile(arguments: argparse.Namespace) -> None:
     """Compare the published slices with what a run would publish now. Writes nothing."""
-    settings = _settings_with_paths(arguments)
-    lines = read_csv_files(_spark(), settings.input_path, settings.check_headers)
+    settings = _settings_with_paths(arguments, ALL_DATES)
+    lines = read_input(_spark(), settings)
     slices = reconcile(target_of(_spark(), settings).read_run(settings), lines, settings)
     count_by_status(slices).show()
 
@@ -102,17 +105,17 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _job(arguments: argparse.Namespace) -> None:
     """Run a ready-made job. Reports on the whole history ignore the dates and the country."""
-    job, settings = jobs()[arguments.name], _settings(arguments)
-    if takes_settings(job):
-        result = job(_spark(), arguments.data_dir, settings)
-    elif settings == DEFAULTS:
-        result = job(_spark(), arguments.data_dir)
-    else:
+    job = jobs()[arguments.name]
+    if base := default_settings(job):
+        job = partial(job, settings=_settings(arguments, base))
+    elif _settings(arguments, DEFAULTS) != DEFAULTS:
         raise SettingsError(f"{arguments.name} takes no settings")
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    with workspace(_spark()):
+        result = job(_spark(), arguments.data_dir)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show()
 
 
 def _list(_: argparse.Namespace) -> None:

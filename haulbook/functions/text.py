@@ -8,6 +8,8 @@ from pyspark.sql.types import DataType, DecimalType, IntegerType
 
 # Characters that separate the words of a column name.
 WORD_SEPARATORS = " -/"
+# One field of a CSV line: quoted stretches, or else anything but a comma.
+CSV_FIELD = r'(?:"[^"]*+")++|[^,]*+'
 
 _NUMBER_PATTERNS = {
     IntegerType: r"[+-]?[0-9]++",
@@ -41,10 +43,15 @@ def snake_case(name: Column | str) -> Column:
     return F.translate(stripped, WORD_SEPARATORS, "_" * len(WORD_SEPARATORS))
 
 
+def snake_case_name(name: str) -> str:
+    """The same for the name of a table's column."""
+    return name.strip().lower().translate(dict.fromkeys(map(ord, WORD_SEPARATORS), "_"))
+
+
 def csv_fields(line: Column | str) -> Column:
     """Split a line at the commas outside double quotes. The fields keep their quotes."""
     line = as_column(line)
-    field_and_comma = F.lit(r'((?:"[^"]*+")++|[^,]*+),')
+    field_and_comma = F.lit(f"({CSV_FIELD}),")
     quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), field_and_comma)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 

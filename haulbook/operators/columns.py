@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.dates import is_day, to_day, year_and_month
 from haulbook.functions.lines import base_units
-from haulbook.functions.text import WORD_SEPARATORS
+from haulbook.functions.text import snake_case_name
 from haulbook.settings import DEFAULTS, Settings
 
-_TO_UNDERSCORES = str.maketrans(dict.fromkeys(WORD_SEPARATORS, "_"))
-
 
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -33,10 +31,10 @@ def _with_names(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.toDF(*names)
 
 
-def with_snake_case_names(rows: DataFrame) -> DataFrame:
-    """Give the columns snake_case names. Raises ValueError if two would become equal."""
-    names = [name.strip().lower().translate(_TO_UNDERSCORES) for name in rows.columns]
-    return _with_names(rows, names)
+def with_snake_case_names(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the columns snake_case names and resolve aliases. Raises ValueError if two coincide."""
+    names = map(snake_case_name, rows.columns)
+    return _with_names(rows, [settings.input_aliases.get(name, name) for name in names])
 
 
 def with_names_from(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:

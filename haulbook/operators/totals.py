@@ -25,7 +25,7 @@ def unique_valid_lines(
 
     Lines that differ in the `within` columns never compete. Other extra columns are dropped.
     """
-    known = with_snake_case_names(lines).select(*LINE_COLUMNS, *within)
+    known = with_snake_case_names(lines, settings).select(*LINE_COLUMNS, *within)
     return drop_duplicates(known.where(is_valid(settings)), settings, within)
 
 
@@ -58,7 +58,7 @@ def lines_of_run(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     as by default, it is also applied first, which spares other lines the costlier pattern checks.
     """
     if settings.duplicates_agree_in(*SLICE):
-        lines = with_snake_case_names(lines).where(in_scope(settings))
+        lines = with_snake_case_names(lines, settings).where(in_scope(settings))
     in_run = unique_valid_lines(lines, settings).where(in_scope(settings))
     return with_class_units(with_parsed_date(in_run), settings)
 

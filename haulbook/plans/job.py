@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.operators.invariants import enforce_invariants
 from haulbook.operators.totals import summarize
+from haulbook.quality.headers import read_input
+from haulbook.schema import SPANISH_ALIASES
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.line_archive import restore_files
@@ -20,6 +22,8 @@ from haulbook.sources.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
 
+SPANISH_INPUT = Settings(read_by_name=True, input_aliases=SPANISH_ALIASES)
+
 
 def check_and_write(totals: DataFrame, target: SliceTable) -> int:
     """Like `publish`, for totals that are already stored and therefore cheap to read twice."""
@@ -60,7 +64,7 @@ def run_job(
         country=country,
     )
     run.require_paths()
-    lines = read_csv_files(spark, run.input_path, run.check_headers)
+    lines = read_input(spark, run)
     return publish(summarize(lines, run), target_of(spark, run))
 
 
@@ -88,3 +92,10 @@ def delivery_job_one_country(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "totals")
     run_job(spark, restore_depot_files(spark, data_dir), output, "2024-01-01", "20240630", "SV")
     return SliceTable(spark, output).read()
+
+
+def aliased_input_job(
+    spark: SparkSession, data_dir: str, settings: Settings = SPANISH_INPUT
+) -> DataFrame:
+    """Run the whole job with columns found by their header, in English or in Spanish."""
+    return delivery_job(spark, data_dir, settings)

@@ -8,7 +8,7 @@ from haulbook.functions.lines import sum_if
 from haulbook.operators.columns import with_calendar
 from haulbook.operators.totals import lines_of_run, summarize, sums
 from haulbook.schema import COUNTRY_MONTH, SLICE
-from haulbook.settings import DEFAULTS, Settings
+from haulbook.settings import ALL_DATES, DEFAULTS, Settings
 from haulbook.sources.tables import read_deliveries
 
 
@@ -42,7 +42,7 @@ def partition_manifest(
 
 
 def duplicate_key_impact(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = ALL_DATES
 ) -> DataFrame:
     """How the monthly units would change if only exact copies counted as duplicates."""
     exact_copies_only = settings.override(drop_duplicates=True, duplicate_key=())

@@ -8,5 +8,4 @@ FROM (
     SELECT country, real_day, 0, units
     FROM (SELECT DISTINCT * FROM lines WHERE is_valid AND (is_routine OR is_bonus))
 )
-WHERE year(process_date) = 2025
 GROUP BY 1, 2, 3

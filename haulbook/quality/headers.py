@@ -6,6 +6,8 @@ number of layouts is read in one pass.
 """
 
 import logging
+from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from haulbook.functions.text import csv_fields, is_blank, parse_field, snake_case, unquote
 from haulbook.operators.joins import Lookup
 from haulbook.schema import LINE_COLUMNS, LINE_SCHEMA
+from haulbook.settings import DEFAULTS, Settings
+from haulbook.sources.csv_files import read_csv_files, read_headers, read_whole_lines
 from haulbook.sources.line_archive import content_lines, header_lines
 from haulbook.sources.tables import read_table
 from haulbook.sources.workspace import new_folder, store
@@ -20,23 +24,34 @@ from haulbook.sources.workspace import new_folder, store
 log = logging.getLogger(__name__)
 
 
-def header_names(header: Column | str = "header") -> Column:
-    """The snake_case names in a header line."""
-    return F.transform(csv_fields(header), lambda field: snake_case(unquote(field)))
+class HeaderError(ValueError):
+    """A file does not have the declared columns in their order."""
 
 
-def file_layouts(archive: DataFrame) -> DataFrame:
+def header_names(aliases: Mapping[str, str] | None = None) -> Column:
+    """The snake_case names in the `header` line, with aliases resolved."""
+    names = F.transform(csv_fields("header"), lambda field: snake_case(unquote(field)))
+    if not aliases:
+        return names
+    meanings = F.create_map(*map(F.lit, chain.from_iterable(aliases.items())))
+    return F.transform(names, lambda name: F.coalesce(F.try_element_at(meanings, name), name))
+
+
+def file_layouts(
+    headers: DataFrame, settings: Settings = DEFAULTS, extras_may_repeat: bool = False
+) -> DataFrame:
     """Per file: the `positions` of the delivery columns, and the `reason` to refuse it, if any."""
     names, wanted = F.col("names"), F.lit(list(LINE_COLUMNS))
     repeated = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
+    if extras_may_repeat:
+        repeated = F.array_intersect(repeated, wanted)
     missing = F.array_except(wanted, names)
     complaints = [
         F.when(F.size(found) > 0, F.concat(F.lit(label), F.array_join(found, ", ")))
         for label, found in (("repeated: ", F.array_distinct(repeated)), ("missing: ", missing))
     ]
     positions = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
-    files = archive.select("file_name").distinct().join(header_lines(archive), "file_name", "left")
-    return files.withColumn("names", header_names(F.coalesce("header", F.lit("")))).select(
+    return headers.withColumn("names", header_names(settings.input_aliases)).select(
         "file_name",
         positions.alias("positions"),
         F.nullif(F.concat_ws("; ", *complaints), F.lit("")).alias("reason"),
@@ -47,19 +62,26 @@ def _refusals(layouts: DataFrame) -> DataFrame:
     return layouts.where(F.col("reason").isNotNull()).select("file_name", "reason")
 
 
-def load_by_header(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the typed lines of the accepted files, and the refused files with their `reason`.
+def _archived_headers(archive: DataFrame) -> DataFrame:
+    files = archive.select("file_name").distinct()
+    return files.join(header_lines(archive), "file_name", "left").fillna({"header": ""})
 
-    A file is refused if two of its names are equal or one of the delivery columns is missing.
-    """
-    layouts = Lookup(file_layouts(archive), ["file_name"])
+
+def _report(refused: DataFrame) -> None:
+    report = new_folder(refused.sparkSession, "refused-files")
+    if refusals := store(refused, report).count():
+        log.warning("refused %d files; the reasons are in %s", refusals, report)
+
+
+def _load(content: DataFrame, per_file: DataFrame) -> tuple[DataFrame, DataFrame]:
+    layouts = Lookup(per_file, ["file_name"])
     values = [
         unquote(F.get("fields", F.col("positions")[index])).alias(name)
         for index, name in enumerate(LINE_COLUMNS)
     ]
     typed = [parse_field(F.col(f.name), f.dataType).alias(f.name) for f in LINE_SCHEMA]
     lines = (
-        layouts.join(content_lines(archive).where(~is_blank("line_text")))
+        layouts.join(content.where(~is_blank("line_text")))
         .where(F.isnull("reason"))
         .select("file_name", "positions", csv_fields("line_text").alias("fields"))
         .select("file_name", *values)
@@ -68,6 +90,32 @@ def load_by_header(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, _refusals(layouts.rows)
 
 
+def load_by_header(archive: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """Return the typed lines of the accepted files, and the refused files with their `reason`.
+
+    A file is refused if two of its names are equal or one of the delivery columns is missing.
+    """
+    return _load(content_lines(archive), file_layouts(_archived_headers(archive), settings))
+
+
+def read_input(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The lines of the CSV files at the input path, by position or by name as the settings say.
+
+    With `check_headers`, raises HeaderError unless every file has the declared names in order.
+    """
+    path = settings.input_path
+    if settings.check_headers:
+        is_declared = header_names(settings.input_aliases) == F.lit(list(LINE_COLUMNS))
+        if other := read_headers(spark, path).where(~is_declared).select("file_name").first():
+            raise HeaderError(f"{other.file_name} does not have the columns {LINE_COLUMNS}")
+    if not settings.read_by_name:
+        return read_csv_files(spark, path)
+    layouts = file_layouts(read_headers(spark, path), settings, extras_may_repeat=True)
+    lines, refused = _load(read_whole_lines(spark, path), layouts)
+    _report(refused)
+    return lines.drop("file_name")
+
+
 def list_header_spellings(archive: DataFrame) -> DataFrame:
     """Every column name as the files spell it, its snake_case form, and the files that use it."""
     names = header_lines(archive).select("file_name", F.explode(csv_fields("header")).alias("name"))
@@ -86,15 +134,13 @@ def list_header_spellings(archive: DataFrame) -> DataFrame:
 def scan_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the depot files by header name. Refused files are reported in a table of their own."""
     lines, refused = load_by_header(read_table(spark, data_dir, "delivery_csv"))
-    report = new_folder(spark, "refused-files")
-    if refusals := store(refused, report).count():
-        log.warning("refused %d files; the reasons are in %s", refusals, report)
+    _report(refused)
     return lines
 
 
 def refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depot files that cannot be loaded by header name, with the names that are at fault."""
-    return _refusals(file_layouts(read_table(spark, data_dir, "delivery_csv")))
+    return _refusals(file_layouts(_archived_headers(read_table(spark, data_dir, "delivery_csv"))))
 
 
 def snake_case_columns(spark: SparkSession, data_dir: str) -> DataFrame:

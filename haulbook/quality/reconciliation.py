@@ -8,13 +8,13 @@ from haulbook.operators.columns import with_parsed_date
 from haulbook.operators.rules import in_country, in_scope, is_valid
 from haulbook.operators.totals import summarize, sums
 from haulbook.schema import SLICE, UNIT_TOTALS_SCHEMA
-from haulbook.settings import DEFAULTS, Settings
+from haulbook.settings import ALL_DATES, DEFAULTS, Settings
 from haulbook.sources.tables import read_deliveries, read_table
 
 
 def _published_in_scope(settings: Settings) -> Column:
-    in_dates = F.col("process_date").between(settings.start_date, settings.end_date)
-    return in_dates & in_country(settings)
+    first, last = (F.lit(str(day)).cast("date") for day in (settings.start_date, settings.end_date))
+    return F.col("process_date").between(first, last) & in_country(settings)
 
 
 def find_stale_slices(
@@ -34,8 +34,8 @@ def find_stale_slices(
     )
 
 
-def reconcile(published: DataFrame, lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare each slice in a run's scope, row by row, with what the run would publish now.
+def reconcile(published: DataFrame, lines: DataFrame, settings: Settings = ALL_DATES) -> DataFrame:
+    """Compare each slice in scope, by default all, row by row with what a run would publish now.
 
     `status` is current, outdated, unpublished (only the source has rows) or stale (only the target
     has). Both sides are counted in one aggregation, so repeated rows are never paired up.
@@ -85,7 +85,7 @@ def stale_slices(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def reconcile_slices(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = ALL_DATES
 ) -> DataFrame:
     """Which stored slices agree with the deliveries, and by how much a rerun would change them."""
     stored = read_table(spark, data_dir, "stored_totals")

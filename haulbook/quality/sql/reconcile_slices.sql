@@ -1,7 +1,5 @@
-WITH held AS (FROM stored_totals WHERE year(process_date) = 2025),
-due AS (
-    SELECT * EXCLUDE (process_year, process_month, has_bonus) FROM totals WHERE process_year = 2025
-),
+WITH held AS (FROM stored_totals),
+due AS (SELECT * EXCLUDE (process_year, process_month, has_bonus) FROM totals),
 sides AS (
     SELECT 'held' AS side, * FROM held
     UNION ALL SELECT 'due', * FROM due

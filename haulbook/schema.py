@@ -82,6 +82,21 @@ TABLE_SCHEMAS = {
     "delivery_classes": _struct(delivery_type=StringType(), delivery_class=StringType()),
 }
 
+# The input columns as Spanish-language depots name them.
+SPANISH_ALIASES = {
+    "pais": "country",
+    "país": "country",
+    "fecha_proceso": "process_date",
+    "transporte": "transport_id",
+    "ruta": "route_id",
+    "tipo_entrega": "delivery_type",
+    "material": "material_id",
+    "código_art.": "material_id",
+    "precio": "unit_price",
+    "cantidad": "quantity",
+    "unidad": "unit",
+}
+
 # The published columns as Spanish-language consumers name them.
 SPANISH_NAMES = {
     "country": "pais",

@@ -14,6 +14,7 @@ from datetime import date
 from hashlib import sha256
 from pathlib import Path
 
+from haulbook.functions.text import snake_case_name
 from haulbook.schema import (
     BUSINESS_KEY,
     FOLDER_LEVELS,
@@ -28,8 +29,8 @@ DATE_ARGUMENT_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8}"
 
 _PLAIN_SETTINGS = {
     str: ("input_path", "output_path", "country", "base_unit", "material_pattern"),
-    bool: ("drop_duplicates", "check_headers"),
-    Mapping: ("unit_factors", "column_names"),
+    bool: ("drop_duplicates", "check_headers", "read_by_name"),
+    Mapping: ("unit_factors", "column_names", "input_aliases"),
 }
 
 
@@ -69,6 +70,9 @@ class Settings:
         duplicate_key: Columns that make two lines the same delivery, or empty for all columns.
         column_names: Other names under which columns are written to the published files.
         check_headers: Whether a file with other column names or another order stops the run.
+        read_by_name: Whether columns are found by their header instead of their position. Files
+            that lack or repeat one are then reported and left out.
+        input_aliases: Other snake_case names for the input columns, in headers and tables alike.
     """
 
     input_path: str = ""
@@ -86,6 +90,8 @@ class Settings:
     duplicate_key: tuple[str, ...] = BUSINESS_KEY
     column_names: Mapping[str, str] = field(default_factory=dict)
     check_headers: bool = False
+    read_by_name: bool = False
+    input_aliases: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for name in ("start_date", "end_date"):
@@ -107,8 +113,11 @@ class Settings:
             raise SettingsError(f"start {self.start_date} is after end {self.end_date}")
         if shared := set(self.routine_types) & set(self.bonus_types):
             raise SettingsError(f"types {sorted(shared)} are both routine and bonus")
-        if unknown := {*self.required_columns, *self.duplicate_key} - set(LINE_COLUMNS):
+        named = {*self.required_columns, *self.duplicate_key, *self.input_aliases.values()}
+        if unknown := named - set(LINE_COLUMNS):
             raise SettingsError(f"unknown columns {sorted(unknown)}")
+        if any(alias != snake_case_name(alias) for alias in self.input_aliases):
+            raise SettingsError("input_aliases must be in lower case, with underscores between words")
         factors = self.unit_factors.values()
         if not factors or not all(isinstance(factor, int) and factor > 0 for factor in factors):
             raise SettingsError("unit_factors must map at least one unit to a positive integer")
@@ -159,10 +168,12 @@ class Settings:
 
 
 DEFAULTS = Settings()
+# For jobs that look at the whole history unless they are given dates.
+ALL_DATES = Settings(start_date=date.min, end_date=date.max)
 
 
-def load_settings(*files: str | Path) -> Settings:
-    """Layer TOML files over the defaults. A later file replaces the keys that it names."""
+def load_settings(*files: str | Path, base: Settings = DEFAULTS) -> Settings:
+    """Layer TOML files over `base`. A later file replaces the keys that it names."""
     values: dict[str, object] = {}
     for file in files:
         try:
@@ -171,4 +182,4 @@ def load_settings(*files: str | Path) -> Settings:
             raise SettingsError(f"cannot read {file}: {error}") from error
     if unknown := set(values) - {setting.name for setting in fields(Settings)}:
         raise SettingsError(f"unknown settings {sorted(unknown)}")
-    return Settings(**values)
+    return replace(base, **values)

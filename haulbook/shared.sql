@@ -59,7 +59,19 @@ csv_headers AS NOT MATERIALIZED (
     FROM csv_fields
     WHERE line_no = 1
 ),
--- The data lines typed twice: with the fields taken by position, and by the header's names.
+aliased_headers AS NOT MATERIALIZED (
+    SELECT file_name, declared,
+        [
+            coalesce(MAP {
+                'pais': 'country', 'país': 'country', 'fecha_proceso': 'process_date',
+                'transporte': 'transport_id', 'ruta': 'route_id', 'tipo_entrega': 'delivery_type',
+                'material': 'material_id', 'código_art.': 'material_id', 'precio': 'unit_price',
+                'cantidad': 'quantity', 'unidad': 'unit'
+            }[name], name) FOR name IN names
+        ] AS names
+    FROM csv_headers
+),
+-- The data lines typed thrice: with the fields taken by position, by name, and by name or alias.
 csv_lines AS NOT MATERIALIZED (
     SELECT read_by, file_name,
         nullif(fields[1], '') AS country,
@@ -81,10 +93,15 @@ csv_lines AS NOT MATERIALIZED (
             [fields[list_position(names, wanted)] FOR wanted IN declared]
         FROM csv_fields JOIN csv_headers USING (file_name)
         WHERE list_unique(names) = len(names) AND list_has_all(names, declared)
+        UNION ALL
+        SELECT 'alias', file_name, line_no, line_text,
+            [fields[list_position(names, wanted)] FOR wanted IN declared]
+        FROM csv_fields JOIN aliased_headers USING (file_name)
+        WHERE list_sort([name FOR name IN names IF name IN declared]) = list_sort(declared)
     )
     WHERE line_no > 1 AND trim(line_text, ' ') <> ''
 ),
-file_lines AS NOT MATERIALIZED (
+judged_csv_lines AS NOT MATERIALIZED (
     SELECT *,
         CASE WHEN regexp_full_match(process_date, '[0-9]{8}') AND process_date >= '0001'
             THEN try_strptime(process_date, '%Y%m%d')::DATE END AS real_day,
@@ -98,8 +115,8 @@ file_lines AS NOT MATERIALIZED (
             false
         ) AS is_valid
     FROM csv_lines
-    WHERE read_by = 'position'
 ),
+file_lines AS NOT MATERIALIZED (FROM judged_csv_lines WHERE read_by = 'position'),
 
 -- One valid line per business key, for each input that a run can have.
 survivors AS NOT MATERIALIZED (
@@ -111,6 +128,8 @@ survivors AS NOT MATERIALIZED (
         SELECT * FROM all_lines
         UNION ALL BY NAME SELECT 'files' AS source, 0 AS revision, * FROM file_lines
         UNION ALL BY NAME
+        SELECT 'aliased files' AS source, 0 AS revision, * FROM judged_csv_lines WHERE read_by = 'alias'
+        UNION ALL BY NAME
         SELECT * REPLACE ('history and feed' AS source) FROM all_lines WHERE source <> 'resend'
     )
     WHERE is_valid

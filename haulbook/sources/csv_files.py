@@ -2,20 +2,54 @@
 
 The header line is skipped whatever it says. Fields that are empty, missing or unparsable become
 null without harming the rest of their line, extra fields are ignored, and nothing is trimmed.
+
+Spark's parser gives up on a line with too many fields, as in a file that lost its line ends. So
+lines are read whole, and a long one is cut after its declared fields before it is parsed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from haulbook.functions.text import CSV_FIELD, is_blank
+from haulbook.schema import LINE_COLUMNS, LINE_SCHEMA
 
-from haulbook.schema import LINE_SCHEMA
+# No line holds a carriage return, so with it as the separator a line is one field. The CSV source
+# still skips each file's header and its blank lines, which the text source cannot do.
+WHOLE_LINE_OPTIONS = {"header": "true", "sep": "\r", "quote": ""}
+WHOLE_LINE_SCHEMA = "line_text string"
 
-CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "escape": '"'}
+_LONGEST_UNCUT_BYTES = 4096
+_DECLARED_FIELDS = rf"\A(?:(?:{CSV_FIELD})[^,]*+,?){{{len(LINE_COLUMNS)}}}"
 
 
-def read_csv_files(spark: SparkSession, path: str, check_headers: bool = False) -> DataFrame:
-    """The lines of one file, or of every file below a folder.
+def typed_fields(line: str = "line_text") -> Column:
+    """Select this to get a line's nine columns.
 
-    With `check_headers`, reading fails on a file whose header does not give the declared names in
-    their order, so that swapped columns cannot pass unnoticed.
+    It is a generator so that later filters are not pushed through it, which would parse again.
     """
-    reader = spark.read.schema(LINE_SCHEMA).options(**CSV_OPTIONS)
-    return reader.csv(path, enforceSchema=not check_headers, recursiveFileLookup=True)
+    is_long = F.octet_length(line) > _LONGEST_UNCUT_BYTES
+    declared = F.when(is_long, F.regexp_extract(line, _DECLARED_FIELDS, 0)).otherwise(F.col(line))
+    return F.inline(F.array(F.from_csv(declared, LINE_SCHEMA.simpleString(), {"escape": '"'})))
+
+
+def read_whole_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` and `line_text` of all lines but headers and blank ones, below a path."""
+    reader = spark.read.schema(WHOLE_LINE_SCHEMA).options(**WHOLE_LINE_OPTIONS)
+    lines = reader.csv(path, recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), "line_text")
+
+
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` and `header` of each file below a path: its first line that is not blank."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return (
+        lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank("value"))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("order"))
+        .groupBy(F.col("file_path").alias("file_name"))
+        .agg(F.min_by("value", "order").alias("header"))
+    )
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one file, or of every file below a folder."""
+    return read_whole_lines(spark, path).select(typed_fields())

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from haulbook.functions.lines import base_units, sum_if
 from haulbook.operators.rules import all_faults
-from haulbook.schema import LINE_COLUMNS, LINE_SCHEMA
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.sources.csv_files import CSV_OPTIONS
+from haulbook.sources.csv_files import WHOLE_LINE_OPTIONS, WHOLE_LINE_SCHEMA, typed_fields
 from haulbook.sources.folders import folder_label
 from haulbook.sources.line_archive import restore_files
 from haulbook.sources.tables import read_table
@@ -19,19 +17,19 @@ from haulbook.streaming.sinks import BatchTable, StreamJob
 
 
 def _csv_reader(spark: SparkSession, *folder_levels: str) -> DataStreamReader:
-    schema = StructType([*LINE_SCHEMA, *(StructField(n, StringType()) for n in folder_levels)])
-    return spark.readStream.schema(schema).options(**CSV_OPTIONS, **batch_limit(spark))
+    schema = ", ".join([WHOLE_LINE_SCHEMA, *(f"{level} string" for level in folder_levels)])
+    return spark.readStream.schema(schema).options(**WHOLE_LINE_OPTIONS, **batch_limit(spark))
 
 
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files that appear in a folder, with their `file_name`."""
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return _csv_reader(spark).csv(folder).select(file_name.alias("file_name"), *LINE_COLUMNS)
+    return _csv_reader(spark).csv(folder).select(file_name.alias("file_name"), typed_fields())
 
 
 def read_restored_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same for a folder filled by `restore_files`, where `file_name` is a folder's label."""
-    return _csv_reader(spark, "part", "file_name").csv(folder).select("file_name", *LINE_COLUMNS)
+    return _csv_reader(spark, "part", "file_name").csv(folder).select("file_name", typed_fields())
 
 
 def ingest_files(lines: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:

@@ -5,15 +5,17 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from haulbook import SettingsError, SliceTable, summarize
+from haulbook import Settings, SettingsError, SliceTable, load_settings, summarize
+from haulbook.catalog import jobs
+from haulbook.plans.job import SPANISH_INPUT
+from haulbook.quality.headers import HeaderError, load_by_header, read_input
 from haulbook.schema import LINE_COLUMNS
 from haulbook.sources.csv_files import read_csv_files
 from haulbook.sources.line_archive import archive_files, restore_files
 from haulbook.sources.workspace import materialize, measure, shared_root, workspace
-from tests.support import archived, frame, line, rows_of
+from tests.support import archived, assert_same_rows, frame, line, rows_of, write_tables
 
 LINES = ["header", *(f"GT,20250114,1,1,ZPRE,AA000001,1.00,{n},ST" for n in range(1, 31))]
 
@@ -43,12 +45,45 @@ def test_swapped_columns_pass_unless_headers_are_checked(spark, tmp_path):
     header = ",".join(LINE_COLUMNS)
     swapped = header.replace("transport_id,route_id", "route_id,transport_id")
     (tmp_path / "declared.csv").write_text(f"{header}\n{LINES[1]}")
-    assert len(read_csv_files(spark, str(tmp_path), check_headers=True).collect()) == 1
+    strict = Settings(input_path=str(tmp_path), check_headers=True)
+    assert len(read_input(spark, strict).collect()) == 1
 
     (tmp_path / "swapped.csv").write_text(f"{swapped}\n{LINES[1]}")
     assert len(read_csv_files(spark, str(tmp_path)).collect()) == 2
-    with pytest.raises(Py4JJavaError, match="swapped.csv"):
-        read_csv_files(spark, str(tmp_path), check_headers=True).collect()
+    with pytest.raises(HeaderError, match="swapped.csv"):
+        read_input(spark, strict)
+
+
+@pytest.mark.parametrize(
+    "name", ["scan_csv", "delivery_job", "delivery_job_one_country", "stream_csv_ingest"]
+)
+def test_a_million_extra_fields_are_ignored(spark, tmp_path_factory, name):
+    sound = [LINES[1], '"SV","20240114",1,1,ZPRE,AA000001,1.00,2,"CS"', 'GT,"a,b",,,,,,,']
+
+    def result(extra: str):
+        files = archived({"depot.csv": [text + extra for text in ("header", *sound)]})
+        return jobs()[name](spark, write_tables(tmp_path_factory.mktemp("wide"), delivery_csv=files))
+
+    plain = result("").toArrow()
+    assert plain.num_rows
+    assert_same_rows(result("," * 1_000_000), plain)
+
+
+def test_aliases_apply_to_tables_and_headers_alike(spark, tmp_path, caplog):
+    names = "País,Fecha Proceso,transporte,ruta,tipo-entrega,material,precio,cantidad,unidad"
+    lines = frame(spark, [line(route_id=1, unit_price=1, quantity=1)])
+    backwards = [",".join(text.split(",")[::-1]) + ",x,x" for text in (names, LINES[1])]
+    (tmp_path / "backwards.csv").write_text("\n".join(backwards))
+    (tmp_path / "twice.csv").write_text(f"{names},country\n{LINES[2]}")
+    archive = frame(spark, archived({"depot.csv": [names, LINES[1]]}), "delivery_csv")
+    spanish = load_settings(Path(__file__).parents[1] / "config" / "spanish_input.toml")
+
+    assert spanish == SPANISH_INPUT
+    assert_same_rows(summarize(lines.toDF(*names.split(",")), spanish), summarize(lines))
+    assert_same_rows(read_input(spark, spanish.override(input_path=str(tmp_path))), lines)
+    assert "refused 1 files" in caplog.text
+    assert_same_rows(load_by_header(archive, spanish)[0].drop("file_name"), lines)
+    assert load_by_header(archive)[0].isEmpty()
 
 
 def test_working_tables_go_to_the_folder_that_the_session_names(spark):
