@@ -1,30 +1,30 @@
 """Corrected extracts as upserts: a stored table of clean lines, one per business key.
 
-The table is partitioned by month, and a merge rewrites only the months that it has lines for.
+A merge rewrites only the slices that it has lines for, through a journal that survives a crash.
 Each row remembers the unit and price it was first loaded with. `merge_action` compares with those,
 so the table does not depend on the order of the merges or on how often one is repeated.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.operators.columns import with_parsed_date
 from haulbook.operators.dedup import preference
-from haulbook.operators.joins import Lookup
 from haulbook.operators.totals import clean, unique_valid_lines
-from haulbook.schema import BUSINESS_KEY, LINE_COLUMNS, SLICE
+from haulbook.schema import BUSINESS_KEY, LINE_COLUMNS
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.sources.folders import Folder, overwrite_partitions, read_if_written
+from haulbook.sources.folders import Folder
+from haulbook.sources.journal import JournaledSlices
 from haulbook.sources.tables import read_deliveries, read_table
 from haulbook.sources.workspace import materialize, new_folder
 
 _LAYOUT = """
     country string, process_date date, transport_id int, route_id int, delivery_type string,
     material_id string, quantity int, unit string, unit_price decimal(10,2), revision int,
-    first_unit string, first_price decimal(10,2), resent boolean, month int
+    first_unit string, first_price decimal(10,2), resent boolean
 """
 _HISTORY = ("first_unit", "first_price", "resent")
 
@@ -33,14 +33,14 @@ class CleanTable:
     """The clean lines stored in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self._spark = spark
-        self._folder = folder
+        self._folder = Folder(spark, folder)
+        self._slices = JournaledSlices(spark, folder, StructType.fromDDL(_LAYOUT))
         self._settings = replace(settings, drop_duplicates=True, duplicate_key=BUSINESS_KEY)
 
     def create(self, lines: DataFrame) -> None:
         """Clean raw lines and store them as revision 0."""
-        if Folder(self._spark, self._folder).names():
-            raise FileExistsError(f"{self._folder} is not empty")
+        if self._folder.partition_values("day"):
+            raise FileExistsError(f"{self._folder.location()} is not empty")
         first = clean(lines, self._settings).withColumns(
             {
                 "revision": F.lit(0),
@@ -49,24 +49,18 @@ class CleanTable:
                 "resent": F.lit(False),
             }
         )
-        overwrite_partitions(_by_month(first), self._folder, ["month"])
+        self._slices.replace(first)
 
     def merge(self, resends: DataFrame) -> None:
         """Update and insert by business key; nothing is deleted.
 
-        The highest revision wins, and within it the line that cleaning would keep. Only the resent
-        slices are shuffled. The rest of their months is copied straight from file to file.
+        The highest revision wins, and within it the line that cleaning would keep.
         """
         per_revision = unique_valid_lines(resends, self._settings, within=["revision"])
         offers = materialize(with_parsed_date(per_revision).withColumn("resent", F.lit(True)))
-        slices = Lookup(offers.select(*SLICE).distinct(), SLICE)
-        [months] = slices.rows.agg(F.collect_set(_month())).first()
-        if not months:
-            return
-        stored = self._stored().where(F.col("month").isin(months))
-        contenders = slices.join(stored, "semi").unionByName(offers, allowMissingColumns=True)
-        merged = slices.join(stored, "anti").unionByName(_by_month(self._winners(contenders)))
-        overwrite_partitions(merged, self._folder, ["month"])
+        if not offers.isEmpty():
+            stored = self._slices.read_slices_of(offers)
+            self._slices.replace(self._winners(stored.unionByName(offers, allowMissingColumns=True)))
 
     def read(self) -> DataFrame:
         """The lines with their `revision` and what merging did to them."""
@@ -77,7 +71,7 @@ class CleanTable:
             .when((F.col("unit") == F.col("first_unit")) & same_price, "unchanged")
             .otherwise("updated")
         )
-        return self._stored().select(*LINE_COLUMNS, "revision", action.alias("merge_action"))
+        return self._slices.read().select(*LINE_COLUMNS, "revision", action.alias("merge_action"))
 
     def _winners(self, contenders: DataFrame) -> DataFrame:
         newest_first = F.struct(-F.col("revision").cast("bigint"), preference(self._settings))
@@ -87,19 +81,6 @@ class CleanTable:
         )
         return winners.select(*BUSINESS_KEY, "winner.*", *_HISTORY)
 
-    def _stored(self) -> DataFrame:
-        return read_if_written(self._spark, self._folder, StructType.fromDDL(_LAYOUT))
-
-
-def _month() -> Column:
-    return F.year("process_date") * 100 + F.month("process_date")
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Bring each month's rows together, in as many tasks as their size calls for."""
-    laid_out = rows.withColumn("month", _month()).select(*StructType.fromDDL(_LAYOUT).names)
-    return laid_out.hint("rebalance", "month")
-
 
 def upsert_resends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the clean deliveries, merge the corrected lines into them, and return the table."""

@@ -111,21 +111,24 @@ def overwrite_partitions(rows: DataFrame, folder: str, columns: Sequence[str]) -
 def replace_partitions(
     rows: DataFrame, folder: str, columns: Sequence[str], row_count: int | None = None
 ) -> None:
-    """Like `overwrite_partitions`, but shuffle first so that each partition gets few files.
+    """Like `overwrite_partitions`, but through `cluster_for_writing`."""
+    overwrite_partitions(cluster_for_writing(rows, columns, row_count), folder, columns)
+
+
+def cluster_for_writing(rows: DataFrame, columns: Sequence[str], row_count: int | None) -> DataFrame:
+    """Shuffle rows so that each partition by `columns` gets few files.
 
     Pass `row_count` for rows that are cached or stored. Many rows are then cut into sampled ranges
     of equal size, so an oversized partition is shared by as many tasks as it needs, even if all
-    its rows are identical. With few rows, creating the files is most of the cost, so the top-level
-    folders are dealt out to all cores. Without a count, adaptive execution splits and packs.
+    its rows are identical. With few rows, creating the files is most of the cost, so the
+    partitions are dealt out to all cores. Without a count, adaptive execution splits and packs.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     writer_rows = WRITER_ROWS.of(rows)
     if row_count is None:
-        clustered = rows.hint("rebalance", *columns)
-    elif row_count <= writer_rows:
-        clustered = rows.repartition(cores, columns[0])
-    else:
-        writers = max(cores, ceil(row_count / writer_rows))
-        with_origin = rows.withColumn("_origin", F.spark_partition_id())
-        clustered = with_origin.repartitionByRange(writers, *columns, "_origin").drop("_origin")
-    overwrite_partitions(clustered, folder, columns)
+        return rows.hint("rebalance", *columns)
+    if row_count <= writer_rows:
+        return rows.repartition(cores, *columns)
+    writers = max(cores, ceil(row_count / writer_rows))
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.repartitionByRange(writers, *columns, "_origin").drop("_origin")

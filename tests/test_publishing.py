@@ -1,5 +1,6 @@
 """What a run does to its target: on success, on a failed check, on a crash and on a restart."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from haulbook import InvariantError, Settings, SettingsError, SliceTable, publish, summarize
 from haulbook.plans.clean_table import CleanTable
+from haulbook.plans.exports import export_bare_folders, read_bare_folders
 from haulbook.plans.periods import publish_in_periods
 from haulbook.plans.reruns import refresh_slices
 from haulbook.plans.resends import supersede_slices
@@ -205,9 +207,10 @@ def test_extracts_may_be_applied_twice_and_out_of_order(spark):
     ]
 
 
-def test_merging_again_changes_nothing_and_other_months_are_not_rewritten(spark, tmp_path):
+def test_merging_again_changes_nothing_and_other_slices_are_not_rewritten(spark, tmp_path):
     table = CleanTable(spark, str(tmp_path))
-    table.create(frame(spark, [line(quantity=1), line(quantity=2), line(process_date="20250215")]))
+    others = [line(process_date="20250115"), line(country="SV")]
+    table.create(frame(spark, [line(quantity=1), line(quantity=2), *others]))
     before = data_files(tmp_path)
     extract = [line(quantity=1, unit_price=None), line(quantity=2), line(quantity=3)]
 
@@ -220,9 +223,10 @@ def test_merging_again_changes_nothing_and_other_months_are_not_rewritten(spark,
         (2, "unchanged"),
         (3, "inserted"),
         (5, "kept"),
+        (5, "kept"),
     ]
     assert_same_rows(table.read(), merged)
-    assert slices_of(before ^ data_files(tmp_path)) == {"month=202501"}
+    assert slices_of(before ^ data_files(tmp_path)) == {"day=20250114/country_label=GT"}
     with pytest.raises(FileExistsError):
         table.create(frame(spark, [line()]))
 
@@ -232,3 +236,41 @@ def test_a_revision_that_arrives_in_two_parts_keeps_its_best_line(spark, tmp_pat
     table.merge(resent(spark, 1, line(quantity=1), line(quantity=2, unit="CS")))
     table.merge(resent(spark, 1, line(quantity=1, unit="CS"), line(quantity=2)))
     assert rows_of(table.read(), "unit", "merge_action") == [("CS", "inserted")] * 2
+
+
+@pytest.mark.parametrize("stop", ["while staging", "while swapping"])
+def test_a_stopped_merge_loses_nothing_and_is_complete_after_a_rerun(
+    either_spark, tmp_path, monkeypatch, stop
+):
+    folder = tmp_path / "lines"
+    CleanTable(either_spark, str(folder)).create(frame(either_spark, [line(quantity=1)]))
+    extract = resent(either_spark, 1, line(quantity=2))
+
+    def crash(*_):
+        if stop == "while swapping":
+            shutil.rmtree(folder / "day=20250114")
+        raise InterruptedError
+
+    step = "journal.replace_partitions" if stop == "while swapping" else "folders.Folder.touch"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(f"haulbook.sources.{step}", crash)
+        CleanTable(either_spark, str(folder)).merge(extract)
+    table = CleanTable(either_spark, str(folder))
+    table.merge(extract)
+    table.merge(resent(either_spark, 2, line(quantity=3)))
+
+    assert rows_of(table.read(), "quantity", "revision") == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_an_export_replaces_only_its_own_bare_folders(spark, tmp_path):
+    folder = tmp_path / "it's 100% bare"
+    for lines in ([line(), line(country="SV")], [line(quantity=7)], [line(quantity=7)]):
+        export_bare_folders(summarize(frame(spark, lines)), str(folder))
+
+    assert slices_of(data_files(folder)) == {"20250114/GT", "20250114/SV"}
+    assert {len(pq.read_schema(folder / file)) for file in data_files(folder)} == {14}
+    assert rows_of(read_bare_folders(spark, str(folder)), "pais", "total_unidades") == [
+        ("GT", 7),
+        ("SV", 5),
+    ]
+    assert spark.catalog.listTables() == []
