@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from haulbook.operators.columns import with_parsed_date
 from haulbook.operators.rules import in_scope, is_valid
-from haulbook.operators.totals import unique_valid_lines
-from haulbook.plans.reruns import refresh_slices
+from haulbook.operators.totals import summarize, unique_valid_lines
+from haulbook.plans.job import publish
 from haulbook.schema import BUSINESS_KEY, LINE_COLUMNS, LINE_SCHEMA
 from haulbook.settings import DEFAULTS, Settings
+from haulbook.sources.journal import JournaledSlices
 from haulbook.sources.slices import SliceTable, target_of
-from haulbook.sources.workspace import cached
+from haulbook.sources.workspace import measure, workspace
 from haulbook.streaming.feed import replay_with_restart
-from haulbook.streaming.sinks import BatchTable, DailyBatchTable, StreamJob
+from haulbook.streaming.sinks import BatchTable, StreamJob, with_batch_id
 
 
 def _without_nearby_copies(lines: DataFrame) -> DataFrame:
@@ -52,22 +53,29 @@ def keep_totals_current(
     """Publish the totals of the feed to `target`, by default `totals` inside the job's folder.
 
     A late duplicate can displace a line that was already counted, so the valid lines are kept in a
-    table by day. Each micro-batch adds its own, then recomputes, checks and replaces the slices
-    that it touched. A broken invariant stops the stream before the target changes.
+    table by day and country. Each micro-batch folds its own into the slices that it touches, and
+    opens no others, then recomputes, checks and replaces their totals. A broken invariant stops the
+    stream before the target changes.
     """
     settings.require_independent_slices()
     spark = feed.sparkSession
     target = target or target_of(spark, settings.override(output_path=f"{folder}/totals"))
-    history = DailyBatchTable(spark, f"{folder}/lines", LINE_SCHEMA, F.col("process_date"))
+    history = JournaledSlices(spark, f"{folder}/lines", with_batch_id(LINE_SCHEMA))
+
+    def fold(lines: DataFrame, batch_id: int) -> DataFrame:
+        """If the batch is replayed, its lines fall away as duplicates, or else by their number."""
+        known, number = history.read_slices_of(lines), F.lit(batch_id).cast("bigint")
+        new = lines.withColumn("batch_id", number)
+        if settings.drop_duplicates:
+            return unique_valid_lines(known.union(new), settings).withColumn("batch_id", number)
+        return known.where(F.col("batch_id") != batch_id).union(new)
 
     def absorb(uploads: DataFrame, batch_id: int) -> None:
-        with cached(unique_valid_lines(uploads, settings)) as lines:
-            row_count, days = lines.agg(F.count("*"), F.collect_set("process_date")).first()
-            if not row_count:
-                return
-            history.append(lines, batch_id, row_count)
-        known = history.read_days(days)
-        refresh_slices(known, known.where(F.col("batch_id") == batch_id), target, settings)
+        with workspace(spark):
+            lines, row_count, _ = measure(unique_valid_lines(uploads, settings))
+            if row_count:
+                history.replace(fold(lines, batch_id))
+                publish(summarize(history.read_slices_of(lines), settings), target)
 
     writer = feed.where(in_scope(settings)).writeStream.foreachBatch(absorb)
     return StreamJob(spark, folder, writer, target.read)

@@ -7,47 +7,83 @@ reach of its own rows. A pair is emitted by the batch that brings the later of i
 
 from datetime import timedelta
 from functools import partial
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulbook.functions.dates import epoch_micros, format_day
 from haulbook.functions.lines import has_quantity, is_bonus, is_counted, present
+from haulbook.limits import SHUFFLE_TASKS, TASK_ROWS
+from haulbook.operators.joins import Lookup
 from haulbook.schema import LOAD
 from haulbook.settings import DEFAULTS, Settings
-from haulbook.sources.folders import no_rows
-from haulbook.sources.workspace import cached
+from haulbook.sources.workspace import cached, workspace
 from haulbook.streaming.feed import replay
 from haulbook.streaming.sinks import BatchTable, DailyBatchTable, StreamJob
 
 TWO_HOURS = timedelta(hours=2)
 
 _DELIVERY = (*LOAD, "material_id")
+_BUCKET = [*_DELIVERY, "bucket"]
+_MATCHES = """
+    bonus_feed_id bigint, routine_feed_id bigint, route_id int, material_id string, lag_micros bigint
+"""
+
+
+def _in_buckets(uploads: DataFrame, micros: int) -> DataFrame:
+    """Routine lines in their time bucket, and bonus lines in the one or two within their reach."""
+    moment, width = epoch_micros("received_at"), 2 * micros + 1
+    reach = F.when(F.col("is_bonus"), micros).otherwise(0)
+    buckets = F.sequence(F.floor((moment - reach) / width), F.floor((moment + reach) / width))
+    return uploads.withColumn("moment", moment).withColumn("bucket", F.explode(buckets))
 
 
-def _pairs(bonus_from: DataFrame, routine_from: DataFrame, reach: timedelta) -> DataFrame:
-    """Match within time buckets, so that a long run of retries is not compared with all of itself.
+def _in_tiles(lines: DataFrame) -> DataFrame:
+    """Cut both sides of a crowded bucket into blocks, and give each pair of blocks a `tile`.
 
-    Both sides come straight from a scan, which lets adaptive execution split a heavy bucket.
+    A storm of retries has few bytes but many pairs, which adaptive execution cannot see. So buckets
+    are counted, and with any crowd the number of tasks is fixed, or Spark would merge them again.
     """
-    micros = reach // timedelta(microseconds=1)
-    moment, width = epoch_micros("received_at"), 2 * micros + 1
-    buckets = F.sequence(F.floor((moment - micros) / width), F.floor((moment + micros) / width))
-    bonus = bonus_from.where("is_bonus").select(
-        *_DELIVERY,
-        F.explode(buckets).alias("bucket"),
-        F.col("feed_id").alias("bonus_feed_id"),
-        moment.alias("bonus_at"),
+    block_rows = isqrt(TASK_ROWS.of(lines))
+    is_bonus_line, height, width = F.col("is_bonus"), F.col("height"), F.col("width")
+    grids = lines.groupBy(_BUCKET).agg(
+        F.ceil(F.count_if(is_bonus_line) / block_rows).alias("height"),
+        F.ceil(F.count_if(~is_bonus_line) / block_rows).alias("width"),
+        F.count("*").alias("lines"),
     )
-    routine = routine_from.where(~F.col("is_bonus")).select(
-        *_DELIVERY,
-        F.floor(moment / width).alias("bucket"),
-        F.col("feed_id").alias("routine_feed_id"),
-        moment.alias("routine_at"),
+    crowded = Lookup(grids.where(height * width > 1), _BUCKET, uses=F.col("lines"))
+    if not crowded.row_count:
+        return lines.withColumn("tile", F.lit(0))
+    row, column = (F.pmod(F.xxhash64("feed_id"), side) for side in (height, width))
+    whole_row = F.sequence(row * width, (row + 1) * width - 1)
+    whole_column = F.sequence(column, height * width - 1, width)
+    return (
+        crowded.join(lines, "left")
+        .fillna({"height": 1, "width": 1})
+        .withColumn("tile", F.explode(F.when(is_bonus_line, whole_row).otherwise(whole_column)))
+        .repartition(SHUFFLE_TASKS.of(lines), *_BUCKET, "tile")
     )
-    lag = (F.col("bonus_at") - F.col("routine_at")).alias("lag_micros")
+
+
+def pairs_of_batch(uploads: DataFrame, batch_id: int, reach: timedelta = TWO_HOURS) -> DataFrame:
+    """The matches among `uploads` whose later line came with the batch."""
+    micros = reach // timedelta(microseconds=1)
+    lines = _in_tiles(_in_buckets(uploads, micros))
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        own = (F.col(column).alias(f"{name}_{column}") for column in ("feed_id", "moment"))
+        return rows.where(F.col("is_bonus") == (name == "bonus")).select(*_BUCKET, "tile", *own)
+
+    def pairs(bonus_from: DataFrame, routine_from: DataFrame) -> DataFrame:
+        return side("bonus", bonus_from).join(side("routine", routine_from), [*_BUCKET, "tile"])
+
+    new, old = lines.where(F.col("batch_id") == batch_id), lines.where(F.col("batch_id") < batch_id)
+    lag = (F.col("bonus_moment") - F.col("routine_moment")).alias("lag_micros")
     return (
-        bonus.join(routine, [*_DELIVERY, "bucket"])
+        pairs(new, lines)
+        .union(pairs(old, new))
         .select("bonus_feed_id", "routine_feed_id", "route_id", "material_id", lag)
         .where(F.abs("lag_micros") <= micros)
     )
@@ -64,8 +100,7 @@ def match_bonuses(
     received = F.col("received_at")
     day = format_day(received.cast("date"))
     uploads = DailyBatchTable(spark, f"{folder}/uploads", usable.schema, day)
-    nothing = no_rows(spark, usable.schema)
-    matches = BatchTable(spark, f"{folder}/matches", _pairs(nothing, nothing, reach).schema)
+    matches = BatchTable(spark, f"{folder}/matches", StructType.fromDDL(_MATCHES))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -76,10 +111,8 @@ def match_bonuses(
             span = F.sequence((received - reach).cast("date"), (received + reach).cast("date"))
             in_reach = batch.select(F.explode(span).alias("day")).distinct()
             [days] = in_reach.agg(F.collect_set(format_day("day"))).first()
-        known = uploads.read_days(days)
-        new = known.where(F.col("batch_id") == batch_id)
-        old = known.where(F.col("batch_id") < batch_id)
-        matches.append(_pairs(new, known, reach).union(_pairs(old, new, reach)), batch_id)
+        with workspace(spark):
+            matches.append(pairs_of_batch(uploads.read_days(days), batch_id, reach), batch_id)
 
     writer = usable.writeStream.foreachBatch(absorb)
     return StreamJob(spark, folder, writer, lambda: matches.read().drop("batch_id"))

@@ -71,7 +71,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = _with_batch_id(schema)
+        self._schema = with_batch_id(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch."""
@@ -99,7 +99,7 @@ class DailyBatchTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, day: Column) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = _with_batch_id(schema)
+        self._schema = with_batch_id(schema)
         self._day = day
 
     def append(self, rows: DataFrame, batch_id: int, row_count: int | None = None) -> None:
@@ -171,5 +171,6 @@ def keep_current(
     return StreamJob(spark, folder, writer, lambda: finish(table.read()))
 
 
-def _with_batch_id(schema: StructType) -> StructType:
+def with_batch_id(schema: StructType) -> StructType:
+    """A layout with the number of the micro-batch as a further column."""
     return StructType([*schema, StructField("batch_id", LongType())])

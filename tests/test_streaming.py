@@ -1,16 +1,21 @@
 """Streams give the batch answer however their input is cut up, and survive being replayed."""
 
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from haulbook import Settings, limits
 from haulbook.catalog import equivalent_sql
-from haulbook.schema import BUSINESS_KEY
+from haulbook.schema import BUSINESS_KEY, FEED_SCHEMA
 from haulbook.sources.tables import table_path
+from haulbook.sources.workspace import materialize
 from haulbook.streaming import deliveries, matching, monitors
 from haulbook.streaming.feed import read_feed
 from haulbook.streaming.ingest import ingest_files, read_landing_files
@@ -112,6 +117,53 @@ def test_a_late_duplicate_displaces_a_counted_line_and_only_its_slice_changes(sp
     assert all("country=GT" in file for file in before ^ data_files(tmp_path / "totals"))
 
 
+def test_late_lines_open_no_other_country_and_leave_one_file_per_slice(spark, tmp_path):
+    land(spark, deliveries.keep_totals_current, tmp_path, uploaded((0, line(country="SV"))))
+    [other_country] = data_files(tmp_path / "lines")
+    # Made-up damage: any reader that opens this file fails.
+    (tmp_path / "lines" / other_country).write_text("not parquet")
+    for number in range(1, 21):
+        late = uploaded((number, line(quantity=number)))
+        pq.write_table(late, tmp_path / "landing" / f"{number}.parquet")
+
+    feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+    job = deliveries.keep_totals_current(feed.parquet(str(tmp_path / "landing")), str(tmp_path))
+    job.catch_up()
+
+    assert rows_of(job.result(), "country", "total_units") == [("GT", 210), ("SV", 5)]
+    assert len(data_files(tmp_path / "lines")) == 2
+
+
+def test_a_replay_doubles_nothing_where_equal_lines_all_count(spark, tmp_path):
+    build = partial(deliveries.keep_totals_current, settings=Settings(drop_duplicates=False))
+    land(spark, build, tmp_path, uploaded((0, line()), (1, line())))
+    forget_commit(tmp_path, batch_id=0)
+
+    job = land(spark, build, tmp_path, uploaded((2, line())))
+
+    assert rows_of(job.result(), "total_units") == [(15,)]
+
+
+def test_the_pairs_of_a_retry_storm_are_complete_and_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(limits.TASK_ROWS.key, "1600")
+    storm = session.range(1_000).select(
+        *(F.lit(value).alias(name) for name, value in line().items()),
+        F.col("id").alias("feed_id"),
+        F.expr("TIMESTAMP_NTZ '2025-01-14 12:00'").alias("received_at"),
+        (F.col("id") < 400).alias("is_bonus"),
+        (F.col("id") % 2).alias("batch_id"),
+    )
+
+    pairs = matching.pairs_of_batch(materialize(storm), batch_id=1)
+    found = rows_of(pairs.select("bonus_feed_id", "routine_feed_id", F.spark_partition_id()))
+
+    expected = [(a, b) for a in range(400) for b in range(400, 1_000) if a % 2 or b % 2]
+    assert sorted(pair[:2] for pair in found) == expected
+    assert max(Counter(pair[2] for pair in found).values()) < len(found) / 5
+
+
 def test_a_late_upload_joins_two_sessions(spark, tmp_path):
     apart = uploaded((0, line()), (60, line()), (91, line()))
     job = land(spark, monitors.watch_sessions, tmp_path, apart)
