@@ -12,9 +12,8 @@ from haulbook.functions.lines import (
     present,
     row_hash,
 )
-from haulbook.operators.bloom import BloomTable
 from haulbook.operators.columns import dated_lines, with_calendar
-from haulbook.operators.joins import join_lookup
+from haulbook.operators.joins import Lookup, join_lookup
 from haulbook.operators.totals import sums
 from haulbook.schema import BUSINESS_KEY, COUNTRY_MONTH, LINE_COLUMNS, LOAD
 from haulbook.settings import DEFAULTS, Settings
@@ -100,8 +99,19 @@ def estimate_heavy_pairs(lines: DataFrame) -> DataFrame:
 
 
 def screen_uploads(uploads: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `maybe_seen`: always true if the history has the business key, and rarely otherwise."""
-    return BloomTable(history, BUSINESS_KEY).probe(uploads, "maybe_seen")
+    """Add `maybe_seen`: always true if the history has the business key, and rarely otherwise.
+
+    Keys are compared by 64-bit hash. Few uploads are broadcast, and the history is only scanned.
+    Otherwise its distinct hashes are shuffled once, and the join uses that same partitioning.
+    """
+    key = row_hash(BUSINESS_KEY).alias("_key")
+    uploaded = Lookup(uploads.groupBy(key).agg(F.count("*").alias("_uploads")), ["_key"])
+    if uploaded.is_small:
+        found = uploaded.join(history.select(key)).distinct()
+    else:
+        found = history.select(key).distinct().join(uploaded.rows, "_key")
+    seen = Lookup(found, ["_key"], uses=F.col("_uploads")).join(uploads.select("*", key), "left")
+    return seen.select(*uploads.columns, F.col("_uploads").isNotNull().alias("maybe_seen"))
 
 
 def _with_tickets(lines: DataFrame, seed: int) -> DataFrame:

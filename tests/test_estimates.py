@@ -74,11 +74,11 @@ def test_heavy_pairs_are_all_found_and_light_ones_are_not(spark, folder):
         assert abs(estimate - exact[route, material]) <= total / 2000
 
 
-def test_screening_misses_no_known_key_and_seldom_flags_a_new_one(spark, folder):
+def test_screening_misses_no_known_key_and_seldom_flags_a_new_one(either_spark, folder):
     key = f"({', '.join(BUSINESS_KEY)})::VARCHAR"
     statement = f"SELECT feed_id, {key} AS key, {key} IN (SELECT {key} FROM lines) FROM feed_lines"
     exact = sql_rows(folder, statement)
-    answers = rows_of(estimates.approx_seen_before(spark, folder))
+    answers = rows_of(estimates.approx_seen_before(either_spark, folder))
 
     assert [feed_id for feed_id, _ in answers] == [feed_id for feed_id, _, _ in exact]
     by_key = {(key, seen, flagged) for (_, key, seen), (_, flagged) in zip(exact, answers)}
