@@ -66,7 +66,7 @@ class Baskets:
 
         At most (mean basket size / `min_share`) items can be frequent, which bounds every basket
         once the rare items are gone. Sets then grow by one item per pass, and only the frequent
-        ones are carried on.
+        ones are carried on, with only those items that are still part of one.
         """
         needed = max(min_baskets, ceil(min_share * self.count))
         baskets = self._gather(self._frequent_items(needed).join(self._items, "semi"))
@@ -82,7 +82,10 @@ class Baskets:
             # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
             if frequent.row_count < len(found) + 2:
                 return reduce(DataFrame.unionByName, found)
-            growing = _merge_equal(frequent.join(candidates, "semi"))
+            members = frequent.rows.select(F.explode("items")).distinct()
+            alive = [item for (item,) in members.collect()]
+            survivors = frequent.join(candidates, "semi")
+            growing = _merge_equal(survivors.withColumn("rest", F.array_intersect("rest", F.lit(alive))))
 
     def _frequent_items(self, min_baskets: int) -> Lookup:
         counts = self._items.groupBy("item").agg(F.count("*").alias("baskets"))

@@ -16,6 +16,7 @@ SIZE_DEPENDENT = """
     apply_resends resend_diff gated_publish late_rows_refresh csv_file_audit duplicate_files
     scan_csv_by_header material_abc price_outliers price_elasticity route_scorecard
     transport_load_percentiles unknown_codes upsert_resends run_requests_publish
+    fleet_pools material_pairs frequent_material_sets quantity_limits stream_bonus_match
 """.split()
 CASES = [
     *((name, tables) for tables in ("generated", "awkward", "empty") for name in EXACT),
