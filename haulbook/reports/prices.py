@@ -1,13 +1,19 @@
-"""List prices over time, and prices that cannot be right. Exact copies of a line count once."""
+"""List prices over time, their effect on sales, and prices that cannot be right.
+
+Exact copies of a line count once.
+"""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.dates import is_day
-from haulbook.functions.lines import has_material, is_routine, present
+from haulbook.functions.lines import has_material, is_routine, present, sum_if, value_at
 from haulbook.operators.columns import dated_lines, with_parsed_date
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.ordering import exact_percentiles
+from haulbook.operators.totals import lines_of_run, sums
 from haulbook.schema import LINE_COLUMNS
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.tables import read_deliveries
@@ -71,6 +77,45 @@ def find_price_outliers(
     )
 
 
+def explain_value_change(lines: DataFrame, year: int, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per route, how the value of priced sales changed from the year before `year`, and why.
+
+    Materials of only one of the years make up `lost_value` and `gained_value`. For the others, the
+    ratio of the values is the product of three indexes: more units (`volume_index`), a shift to
+    dearer materials (`mix_index`), and new prices on the new units (`price_index`, after Paasche).
+    """
+    run = settings.override(start_date=date(year - 1, 1, 1), end_date=date(year, 12, 31))
+    amounts = {"units": F.col("total_units"), "value": value_at("total_units", "unit_price")}
+    per_year = {
+        f"{name}_{each}": sum_if(F.year("process_date") == each, amount)
+        for name, amount in amounts.items()
+        for each in (year - 1, year)
+    }
+    units_before, units_after, value_before, value_after = map(F.col, per_year)
+    is_kept = (units_before > 0) & (units_after > 0)
+    at_old_prices = units_after * F.try_divide(value_before.cast("double"), units_before)
+
+    def ratio(after: Column, before: Column) -> Column:
+        return F.try_divide(*(sum_if(is_kept, amount).cast("double") for amount in (after, before)))
+
+    volume = ratio(units_after, units_before)
+    return (
+        lines_of_run(lines, run)
+        .where(is_routine(settings) & (F.col("unit_price") > 0))
+        .groupBy("country", "route_id", "material_id")
+        .agg(*(total.alias(name) for name, total in per_year.items()))
+        .groupBy("country", "route_id")
+        .agg(
+            *sums(f"value_{year - 1}", f"value_{year}"),
+            sum_if(~is_kept, value_before).alias("lost_value"),
+            sum_if(~is_kept, value_after).alias("gained_value"),
+            volume.alias("volume_index"),
+            (ratio(at_old_prices, value_before) / volume).alias("mix_index"),
+            ratio(value_after, at_old_prices).alias("price_index"),
+        )
+    )
+
+
 def price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material's list price per country over time, as validity periods."""
     return price_periods(read_deliveries(spark, data_dir), settings)
@@ -79,3 +124,10 @@ def price_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def price_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Implausible prices, which the job's own rules let through."""
     return find_price_outliers(read_deliveries(spark, data_dir), settings)
+
+
+def price_volume_mix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each route's change in routine value on the year before, by volume, product mix and price."""
+    return explain_value_change(read_deliveries(spark, data_dir), settings.end_date.year, settings)
