@@ -22,7 +22,7 @@ class Limit(NamedTuple):
 
 
 # The uncompressed size of a table that is sent to every executor.
-BROADCAST_BYTES = Limit("spark.haulbook.maxBroadcastBytes", 64 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.haulbook.maxBroadcastBytes", 32 * 1024 * 1024)
 # The rows of one group that a single task works through.
 TASK_ROWS = Limit("spark.haulbook.maxGroupRows", 1_000_000)
 # The values that are gathered into, or generated from, a single row.

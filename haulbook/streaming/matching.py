@@ -28,7 +28,8 @@ TWO_HOURS = timedelta(hours=2)
 _DELIVERY = (*LOAD, "material_id")
 _BUCKET = [*_DELIVERY, "bucket"]
 _MATCHES = """
-    bonus_feed_id bigint, routine_feed_id bigint, route_id int, material_id string, lag_micros bigint
+    bonus_feed_id bigint, routine_feed_id bigint, route_id int, material_id string,
+    lag_micros bigint
 """
 
 

@@ -82,10 +82,6 @@ class BatchTable:
         """All stored rows with their `batch_id`."""
         return read_if_written(self._spark, self._folder, self._schema)
 
-    def batch_ids(self) -> set[int]:
-        """The batches that stored any rows."""
-        return set(map(int, Folder(self._spark, self._folder).partition_values("batch_id")))
-
     def read_batches(self, wanted: Callable[[int], bool]) -> DataFrame:
         """The stored rows of some batches. The files of the others are not even listed."""
         return read_partitions(
@@ -119,7 +115,8 @@ class KeyedTable:
     """The latest row of every key, kept as the changes of each batch and an occasional snapshot.
 
     A batch writes only what it changed. A reader needs the newest snapshot and the changes after
-    it, however long the stream has run.
+    it, however long the stream has run. Snapshots take turns in two slots, so a new one replaces
+    the last but one, and a crash while it is written leaves the last intact.
     """
 
     def __init__(
@@ -131,7 +128,9 @@ class KeyedTable:
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ) -> None:
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
-        self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
+        self._spark = spark
+        self._snapshots = f"{folder}/snapshots"
+        self._layout = with_batch_id(schema).add("slot", LongType())
         self._key = list(key)
         self._values = [name for name in schema.names if name not in key]
         self._batches_per_snapshot = batches_per_snapshot
@@ -139,19 +138,24 @@ class KeyedTable:
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch that holds the new rows of some keys."""
         self._changes.append(rows, batch_id)
-        if (batch_id + 1) % self._batches_per_snapshot == 0:
-            # A snapshot with this number can only be the remains of a failed attempt.
-            earlier = self._snapshots.batch_ids() - {batch_id}
-            self._snapshots.append(self._latest_since(earlier), batch_id)
+        number, since_snapshot = divmod(batch_id + 1, self._batches_per_snapshot)
+        if not since_snapshot:
+            slot = F.lit(number % 2)
+            snapshot = self._latest_rows(F.col("slot") != slot).withColumns(
+                {"batch_id": F.lit(batch_id).cast("bigint"), "slot": slot}
+            )
+            overwrite_partitions(snapshot, self._snapshots, ["slot"])
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        return self._latest_since(self._snapshots.batch_ids())
+        return self._latest_rows(F.lit(True))
 
-    def _latest_since(self, snapshots: Collection[int]) -> DataFrame:
-        newest = max(snapshots, default=-1)
+    def _latest_rows(self, is_usable: Column) -> DataFrame:
+        snapshots = read_if_written(self._spark, self._snapshots, self._layout).where(is_usable)
+        [newest] = snapshots.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()
         return (
-            self._snapshots.read_batches(lambda batch_id: batch_id == newest)
+            snapshots.where(F.col("batch_id") == newest)
+            .drop("slot")
             .unionByName(self._changes.read_batches(lambda batch_id: batch_id > newest))
             .groupBy(*self._key)
             .agg(*(F.max_by(name, "batch_id").alias(name) for name in self._values))

@@ -208,3 +208,7 @@ def test_a_keyed_table_needs_only_its_newest_snapshot_and_later_changes(spark, t
         (tmp_path / "changes" / "batch_id=0" / file).write_text("not parquet")
 
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", None)]
+    for batch_id in range(3, 9):
+        table.update(batch(b=str(batch_id)), batch_id)
+    assert rows_of(table.read()) == [("a", 1), ("b", 8), ("c", None)]
+    assert len(list((tmp_path / "snapshots").glob("*=*"))) == 2
