@@ -72,8 +72,9 @@ def measure_loads(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def _evidence(measure: str) -> Column:
-    """A measure as if the load had one more, ordinary line, which tells less against a large load."""
-    return F.round(F.col(measure) * F.col("line_count") / (F.col("line_count") + 1), 2).alias(measure)
+    """A measure as if the load had one more, ordinary line. Many lines thus outweigh few."""
+    lines = F.col("line_count")
+    return F.round(F.col(measure) * lines / (lines + 1), 2).alias(measure)
 
 
 def _tail_shares(loads: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def _tail_shares(loads: DataFrame) -> DataFrame:
         return F.sum("count").over(window) - 1
 
     in_band, in_all = (others(window.orderBy(F.desc("value"))) for window in (band, everywhere))
-    share = shrunk_mean(in_band, others(band), F.zeroifnull(F.try_divide(in_all, others(everywhere))))
+    overall = F.zeroifnull(F.try_divide(in_all, others(everywhere)))
+    share = shrunk_mean(in_band, others(band), overall)
     return (
         loads.select("size_band", *map(_evidence, MEASURES))
         .unpivot("size_band", list(MEASURES), "measure", "value")
@@ -124,7 +126,7 @@ def score_loads(measured: DataFrame) -> DataFrame:
 def rank_unusual_loads(
     lines: DataFrame, settings: Settings = DEFAULTS, max_rarity: float = 0.01
 ) -> DataFrame:
-    """Every load with its `place` in its country. It `is_unusual` up to a rarity of `max_rarity`."""
+    """Every load with its `place` in its country. Up to `max_rarity`, it `is_unusual`."""
     scored = score_loads(measure_loads(lines, settings))
     flagged = scored.withColumn("is_unusual", F.col("rarity") <= max_rarity)
     return with_place(flagged, ["country"], ["rarity", F.desc("total_units"), *LOAD[1:]])

@@ -101,13 +101,14 @@ def _examples(monthly: DataFrame) -> DataFrame:
 def _describe_months(examples: DataFrame, monthly: DataFrame) -> DataFrame:
     """Per country and month, its `season`, and whether it and the year before `were_reported`.
 
-    Where a country sent nothing at all, as before its first delivery, no units do not mean no demand.
+    Where a country sent nothing at all, as before its first delivery, demand is unknown, not zero.
     """
-    with_year_before = Window.partitionBy("country").orderBy("month").rangeBetween(-_LOOK_BACK, 0)
+    with_year = Window.partitionBy("country").orderBy("month").rangeBetween(-_LOOK_BACK, 0)
     reported = monthly.select("country", "month").distinct()
-    reported = reported.withColumn("were_reported", F.count("*").over(with_year_before) > _LOOK_BACK)
+    reported = reported.withColumn("were_reported", F.count("*").over(with_year) > _LOOK_BACK)
     season = shrunk_mean(F.sum("year_ago"), F.count("*"), 0.0).alias("season")
-    return examples.groupBy("country", "month").agg(season).join(reported, ["country", "month"], "left")
+    seasons = examples.groupBy("country", "month").agg(season)
+    return seasons.join(reported, ["country", "month"], "left")
 
 
 def forecast_month(lines: DataFrame, month: date, settings: Settings = DEFAULTS) -> DataFrame:

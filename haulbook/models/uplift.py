@@ -68,7 +68,8 @@ def _visits(lines: DataFrame, settings: Settings, horizon: int) -> DataFrame:
     timeline = Window.partitionBy(*_PAIR).orderBy("day")
 
     def units_between(first: int, last: int) -> Column:
-        return F.log1p(F.zeroifnull(F.sum("routine_units").over(timeline.rangeBetween(first, last))))
+        units = F.sum("routine_units").over(timeline.rangeBetween(first, last))
+        return F.log1p(F.zeroifnull(units))
 
     visits = days.withColumns(
         {
@@ -102,8 +103,8 @@ def _with_habits(visits: DataFrame) -> DataFrame:
             shrunk_mean(elsewhere[name], elsewhere["seen"], overall[name]).alias(f"{peers}_{name}")
             for name in _OUTCOMES
         ]
-        lookup = Lookup(tallies.select(*key, "fold", "seen", *habits), [*key, "fold"], F.col("seen"))
-        described = lookup.join(described).drop("seen")
+        usual = tallies.select(*key, "fold", "seen", *habits)
+        described = Lookup(usual, [*key, "fold"], F.col("seen")).join(described).drop("seen")
     return described
 
 

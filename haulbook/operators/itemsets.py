@@ -83,9 +83,9 @@ class Baskets:
             if frequent.row_count < len(found) + 2:
                 return reduce(DataFrame.unionByName, found)
             members = frequent.rows.select(F.explode("items")).distinct()
-            alive = [item for (item,) in members.collect()]
+            alive = F.array_intersect("rest", F.lit([item for (item,) in members.collect()]))
             survivors = frequent.join(candidates, "semi")
-            growing = _merge_equal(survivors.withColumn("rest", F.array_intersect("rest", F.lit(alive))))
+            growing = _merge_equal(survivors.withColumn("rest", alive))
 
     def _frequent_items(self, min_baskets: int) -> Lookup:
         counts = self._items.groupBy("item").agg(F.count("*").alias("baskets"))

@@ -60,7 +60,8 @@ class CleanTable:
         offers = materialize(with_parsed_date(per_revision).withColumn("resent", F.lit(True)))
         if not offers.isEmpty():
             stored = self._slices.read_slices_of(offers)
-            self._slices.replace(self._winners(stored.unionByName(offers, allowMissingColumns=True)))
+            contenders = stored.unionByName(offers, allowMissingColumns=True)
+            self._slices.replace(self._winners(contenders))
 
     def read(self) -> DataFrame:
         """The lines with their `revision` and what merging did to them."""

@@ -84,11 +84,12 @@ def read_bare_folders(
     """The exported rows, each with the `folder` that holds it."""
     layout = _as_exported(no_rows(spark, TOTALS_SCHEMA), column_names).drop(*_LEVELS).schema
     files = spark.read.schema(layout).parquet(folder, recursiveFileLookup=True)
-    return files.withColumn("folder", F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1))
+    two_levels = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+    return files.withColumn("folder", two_levels)
 
 
 def bare_folder_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored totals to bare day and country folders under Spanish names; read them back."""
+    """Export the stored totals to bare folders under Spanish names, and read them back."""
     folder = new_folder(spark, "bare-totals")
     export_bare_folders(read_table(spark, data_dir, "stored_totals"), folder)
     return read_bare_folders(spark, folder)

@@ -5,5 +5,6 @@ SELECT country AS pais, process_date AS fecha_proceso, transport_id AS transport
     month(process_date)::INTEGER AS mes_proceso, bonus_units > 0 AS es_bonificada,
     strftime(process_date, '%Y%m%d') AS fecha_folder,
     fecha_folder || '/'
-        || if(regexp_full_match(country, '[A-Z]{1,64}'), country, 'other-' || sha256(country)) AS folder
+        || if(regexp_full_match(country, '[A-Z]{1,64}'), country, 'other-' || sha256(country))
+        AS folder
 FROM stored_totals

@@ -90,7 +90,9 @@ def _load(content: DataFrame, per_file: DataFrame) -> tuple[DataFrame, DataFrame
     return lines, _refusals(layouts.rows)
 
 
-def load_by_header(archive: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+def load_by_header(
+    archive: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
     """Return the typed lines of the accepted files, and the refused files with their `reason`.
 
     A file is refused if two of its names are equal or one of the delivery columns is missing.

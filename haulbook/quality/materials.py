@@ -46,7 +46,7 @@ def suggest_materials(
     [longest] = known.agg(F.zeroifnull(F.max(F.length("material_id")))).first()
     within_reach = mistyped.select("meant").where(F.length("meant") <= longest + max_distance)
 
-    best_first = F.struct(-F.col("count"), "material_id")
+    most_delivered = F.min(F.struct(-F.col("count"), "material_id"))["material_id"]
     nearest = (
         _with_remnants(within_reach.distinct(), "meant", max_distance)
         .join(_with_remnants(known, "material_id", max_distance), "remnant")
@@ -54,7 +54,7 @@ def suggest_materials(
         .where(F.col("distance") <= max_distance)
         .distinct()
         .groupBy("meant", "distance")
-        .agg(F.count("*").alias("candidates"), F.min(best_first)["material_id"].alias("suggested_id"))
+        .agg(F.count("*").alias("candidates"), most_delivered.alias("suggested_id"))
         .groupBy("meant")
         .agg(F.min(F.struct("distance", "candidates", "suggested_id")).alias("nearest"))
     )

@@ -13,7 +13,8 @@ nearest AS (
     SELECT bad.material_id AS bad_id, known.material_id, known.row_count,
         levenshtein(bad.meant, known.material_id)::INTEGER AS distance
     FROM ids bad, ids known
-    WHERE known.good_material AND NOT bad.good_material AND length(bad.meant) <= 10 AND distance <= 2
+    WHERE known.good_material AND NOT bad.good_material
+        AND length(bad.meant) <= 10 AND distance <= 2
     QUALIFY distance = min(distance) OVER (PARTITION BY bad_id)
 )
 SELECT ids.material_id AS bad_id, ids.row_count, distance, count(distance) AS candidates,

@@ -15,7 +15,8 @@ routes AS (
         coalesce(sum(value_before) FILTER (NOT kept), 0) AS lost_value,
         coalesce(sum(value_after) FILTER (NOT kept), 0) AS gained_value,
         sum(units_after) FILTER (kept) / sum(units_before) FILTER (kept) AS volume_index,
-        sum(value_after) FILTER (kept)::DOUBLE / sum(value_before) FILTER (kept)::DOUBLE AS mix_index,
+        sum(value_after) FILTER (kept)::DOUBLE
+            / sum(value_before) FILTER (kept)::DOUBLE AS mix_index,
         sum(value_after) FILTER (kept)::DOUBLE
             / sum(units_after * value_before::DOUBLE / units_before) AS price_index
     FROM materials

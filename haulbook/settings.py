@@ -117,7 +117,7 @@ class Settings:
         if unknown := named - set(LINE_COLUMNS):
             raise SettingsError(f"unknown columns {sorted(unknown)}")
         if any(alias != snake_case_name(alias) for alias in self.input_aliases):
-            raise SettingsError("input_aliases must be in lower case, with underscores between words")
+            raise SettingsError("input_aliases must be spelled in snake_case")
         factors = self.unit_factors.values()
         if not factors or not all(isinstance(factor, int) and factor > 0 for factor in factors):
             raise SettingsError("unit_factors must map at least one unit to a positive integer")

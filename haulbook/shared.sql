@@ -128,7 +128,8 @@ survivors AS NOT MATERIALIZED (
         SELECT * FROM all_lines
         UNION ALL BY NAME SELECT 'files' AS source, 0 AS revision, * FROM file_lines
         UNION ALL BY NAME
-        SELECT 'aliased files' AS source, 0 AS revision, * FROM judged_csv_lines WHERE read_by = 'alias'
+        SELECT 'aliased files' AS source, 0 AS revision, *
+        FROM judged_csv_lines WHERE read_by = 'alias'
         UNION ALL BY NAME
         SELECT * REPLACE ('history and feed' AS source) FROM all_lines WHERE source <> 'resend'
     )

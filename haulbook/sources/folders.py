@@ -115,7 +115,9 @@ def replace_partitions(
     overwrite_partitions(cluster_for_writing(rows, columns, row_count), folder, columns)
 
 
-def cluster_for_writing(rows: DataFrame, columns: Sequence[str], row_count: int | None) -> DataFrame:
+def cluster_for_writing(
+    rows: DataFrame, columns: Sequence[str], row_count: int | None
+) -> DataFrame:
     """Shuffle rows so that each partition by `columns` gets few files.
 
     Pass `row_count` for rows that are cached or stored. Many rows are then cut into sampled ranges

@@ -54,7 +54,8 @@ class JournaledSlices:
         path = F.concat_ws("/", *_LEVELS).alias("slice")
         wanted = Lookup(lines.withColumns(_labels()).select(path).distinct(), ["slice"])
         [days] = wanted.rows.agg(F.collect_set(F.substring_index("slice", "/", 1))).first()
-        rows = read_partitions(self._spark, self._folder, self._layout, "day", set(days).__contains__)
+        is_wanted = set(days).__contains__
+        rows = read_partitions(self._spark, self._folder, self._layout, "day", is_wanted)
         if wanted.is_small:
             rows = rows.where(path.isin([name for (name,) in wanted.rows.collect()]))
         else:
@@ -66,7 +67,8 @@ class JournaledSlices:
         self._recover()
         entry, written = OwnFolder(self._spark, self._journal, "swap"), Observation()
         labelled = rows.select(self._columns).withColumns(_labels())
-        labelled.observe(written, F.count("*").alias("rows")).write.parquet(f"{entry.location()}/rows")
+        counted = labelled.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{entry.location()}/rows")
         entry.touch(_READY)
         self._swap(entry, written.get["rows"])
         entry.remove()

@@ -36,7 +36,8 @@ def test_a_bonus_is_valued_at_the_highest_price_of_the_latest_priced_day(spark):
         on("0104", delivery_type="Z04", quantity=3),
         on("0105", unit_price=50),
     ]
-    assert rows_of(value_bonuses(frame(spark, lines))) == [("GT", "AA000001", 30, 7, 20 * 4 + 3 * 2)]
+    valued = value_bonuses(frame(spark, lines))
+    assert rows_of(valued) == [("GT", "AA000001", 30, 7, 20 * 4 + 3 * 2)]
 
 
 def test_a_price_period_spans_empty_days_and_a_returning_price_starts_a_new_one(spark):
@@ -72,7 +73,9 @@ def test_a_route_is_overdue_only_beyond_its_longest_gap(spark):
 
 def test_assortments_across_a_new_year_and_an_empty_month(spark):
     months = {"202412": "AB", "202501": "BCC", "202503": "AC"}
-    lines = [line(process_date=f"{m}01", material_id=f"A{x}000001") for m in months for x in months[m]]
+    lines = [
+        line(process_date=f"{m}01", material_id=f"A{x}000001") for m in months for x in months[m]
+    ]
     assert rows_of(track_assortments(frame(spark, lines))) == [
         (10, 2024, 12, 2, 2, 0, 2),
         (10, 2025, 1, 2, 1, 1, 1),
@@ -148,7 +151,8 @@ def test_mistyped_ids_get_the_most_delivered_of_their_nearest_materials(spark):
         "000001": (2, 1, "AA000001"),
         "AA000001XYZ": (None, 0, None),
     }
-    found = suggest_materials(frame(spark, [line(material_id=text) for text in (*known, *expected)]))
+    lines = [line(material_id=text) for text in (*known, *expected)]
+    found = suggest_materials(frame(spark, lines))
     assert {row[0]: row[2:] for row in rows_of(found)} == expected
 
 
@@ -163,6 +167,7 @@ def test_comparisons_cover_all_dates_unless_they_are_given_some(spark, tmp_path)
         (date(2025, 1, 1), "current"),
         (date(2026, 1, 1), "unpublished"),
     ]
-    assert rows_of(duplicate_key_impact(spark, folder), "process_year") == [(2024,), (2025,), (2026,)]
+    impact = duplicate_key_impact(spark, folder)
+    assert rows_of(impact, "process_year") == [(2024,), (2025,), (2026,)]
     for job in (reconcile_slices, duplicate_key_impact):
         assert job(spark, folder, Settings()).count() == 1

@@ -62,7 +62,8 @@ def test_a_million_extra_fields_are_ignored(spark, tmp_path_factory, name):
 
     def result(extra: str):
         files = archived({"depot.csv": [text + extra for text in ("header", *sound)]})
-        return jobs()[name](spark, write_tables(tmp_path_factory.mktemp("wide"), delivery_csv=files))
+        folder = write_tables(tmp_path_factory.mktemp("wide"), delivery_csv=files)
+        return jobs()[name](spark, folder)
 
     plain = result("").toArrow()
     assert plain.num_rows
