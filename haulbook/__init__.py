@@ -5,6 +5,7 @@ from haulbook.operators.totals import clean, summarize
 from haulbook.plans.job import publish, run_job
 from haulbook.settings import Settings, SettingsError, load_settings
 from haulbook.sources.slices import SliceTable
+from haulbook.sources.workspace import workspace
 
 __all__ = [
     "InvariantError",
@@ -16,4 +17,5 @@ __all__ = [
     "publish",
     "run_job",
     "summarize",
+    "workspace",
 ]
