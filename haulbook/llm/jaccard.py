@@ -106,7 +106,7 @@ def _rarest_prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
     unshared = F.col("size") - F.count("*").over(whole_set)
     return materialize(
         Lookup(frequencies, ["shingle"], uses=F.col("count"))
-        .join(shingles)
+        .join_by_shuffle(shingles)
         .withColumn("rank", unshared + F.row_number().over(rarest_first))
         .where(F.col("rank") <= likeness.slack(F.col("size")) + likeness.subset_size)
         .groupBy("node", "size")
