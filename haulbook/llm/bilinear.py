@@ -87,7 +87,8 @@ class Network:
 
         rows = np.concatenate([classes, noise, contexts + self._positions.stop], axis=None)
         parts = [missed * predicted, fooled.mT @ grouped, back @ self.weights[self._positions].T]
-        gradient = np.zeros_like(self.weights)
+        # Not zeros_like: on the copy of a dtype that unpickling makes, add.at is ten times slower.
+        gradient = np.zeros(self.weights.shape, self.weights.dtype.type)
         cells = rows[:, None] * dimensions + np.arange(dimensions)
         np.add.at(gradient.reshape(-1), cells.reshape(-1), np.concatenate(parts, axis=None))
         gradient[self._positions] = embedded.T @ back
