@@ -6,9 +6,10 @@ and BPE models both get the ids that the library would give, unless they have us
 
 import os
 import re
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Collection, Iterator
+from itertools import filterfalse, groupby
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,6 @@ from haulbook.llm.viterbi import Lattice, merge_arcs, unigram_arcs
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_ASCII_SIGNS = r"\x00-\x40\x5B-\x60\x7B-\x7F"
-# Ways to cut text into words, the finest first. A model uses the first that cuts none of its pieces.
-_WORD_PATTERNS = (
-    f"{SPACE}*[^{SPACE}{_ASCII_SIGNS}]+|{SPACE}*[{_ASCII_SIGNS}]+|{SPACE}+",
-    f"{SPACE}*[^{SPACE}]+|{SPACE}+",
-    "(?s).+",
-)
 _REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 40
 _DECODED_AT_ONCE = 1 << 20
@@ -48,6 +42,18 @@ def _packed(piece_id: int) -> bytes:
     return piece_id.to_bytes(4, "little")
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """Cuts text only where no piece could reach across: before spaces, and around Latin letters."""
+    bodies = [piece.lstrip(SPACE) for piece in pieces]
+    if any(SPACE in body for body in bodies):
+        return re.compile("(?s).+")
+    letters = set(ascii_letters)
+    while joined := set("".join(filterfalse(letters.isdisjoint, bodies))) - letters:
+        letters |= joined
+    inside = re.escape("".join(sorted(letters)))
+    return re.compile(f"{SPACE}*(?:[{inside}]+|[^{inside}{SPACE}]+)|{SPACE}+")
+
+
 class Encoder(dict):
     """Encodes texts. As a dictionary it remembers the packed ids of a bounded number of words.
 
@@ -68,8 +74,7 @@ class Encoder(dict):
         # The scores of a BPE model are merge ranks, and those of a unigram model log-probabilities.
         arcs = merge_arcs if all(map(float.is_integer, scores.values())) else unigram_arcs
         self._lattice = Lattice(scores, arcs(scores))
-        patterns = map(re.compile, _WORD_PATTERNS)
-        self._words = next(words for words in patterns if all(map(words.fullmatch, scores)))
+        self._words = _word_pattern(scores)
 
     def __missing__(self, word: str) -> bytes:
         ids = [self._ids.get(piece) or self._spell(piece) for piece in self._lattice.segment(word)]

@@ -6,7 +6,7 @@ from functools import lru_cache
 from itertools import islice, pairwise
 from math import inf
 
-# What a path gains by going on from one piece (empty at the start) with another.
+# The log-probability, never above 0, of going on from one piece (empty at the start) with another.
 ArcScore = Callable[[str, str], float]
 
 # A path is a list of these four. It is mutable so that its committed past can be cut off.
@@ -80,6 +80,8 @@ class Lattice:
                 before = window[-len(piece)]
                 if (score := before[_SCORE] + arc_score(before[_PIECE], piece)) > best:
                     best, path = score, [score, piece, end, before]
+                    if not score:
+                        break
             window.append(path)
             if end == next_look:
                 meeting = _meeting_point(islice(reversed(window), len(open_head) + 1))
