@@ -39,7 +39,7 @@ def find_exact_copies(
 
     The first pass counts hashes only. A text whose hash is unique is settled by that. The others
     are grouped again by hash and bytes, so colliding texts part ways. Both groupings combine on
-    the map side, and a huge group is broadcast or salted when its members look it up.
+    the map side, and the members of a huge group are salted when they look it up.
 
     Null and empty texts are equal. Texts of any length are compared whole. Rows that repeat both
     id and text all count in `group_size` but are reported once, so each group has exactly one
@@ -66,7 +66,7 @@ def find_exact_copies(
     groups = suspects.groupBy("hash", "bytes").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    copies = Lookup(groups, ["hash", "bytes"], uses=F.col("group_size")).join(suspects)
+    copies = Lookup(groups, ["hash", "bytes"], uses=F.col("group_size")).join_by_shuffle(suspects)
     originals = marked.where("is_unique").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("bigint")}
     )
