@@ -59,7 +59,7 @@ class Network:
         return vectors.reshape(len(contexts), -1)
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural log of each class's probability in its context, normalised over all classes."""
+        """The natural log of each class's probability in its context, normalised exactly."""
         outputs = np.ascontiguousarray(self.weights[: len(self.unigram)])
         unigram = self.unigram.astype(np.float32)
         result = np.log(self.unigram)[classes]

@@ -71,7 +71,8 @@ def format_chats(
     # Only a conversation of several blocks has blocks that continue it rather than start it.
     long_ones = (
         rows.groupBy(F.array("conv_id").alias("key"))
-        .agg(F.min("block").alias("first"), F.max("block").alias("last"), F.count("*").alias("rows"))
+        .agg(F.min("block"), F.max("block"), F.count("*"))
+        .toDF("key", "first", "last", "rows")
         .where(F.col("first") < F.col("last"))
     )
     ordered = (

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 
@@ -61,7 +62,7 @@ class ChatTemplate:
             raise ValueError("the start and all opening markers must differ")
         if any(marker[:1] in "&#0123456789;" for marker in self.markers):
             raise ValueError("a marker may neither be empty nor begin like a part of an escape")
-        if any(one != other and other.startswith(one) for one in self.markers for other in self.markers):
+        if any(later.startswith(marker) for marker, later in pairwise(sorted(self.markers))):
             raise ValueError("no marker may be the beginning of another")
 
     @cached_property
@@ -84,7 +85,7 @@ class ChatTemplate:
 
     @cached_property
     def _conflicts(self) -> list[re.Pattern]:
-        """What to escape, ever more: markers, then look-alikes of escapes, then all that could be."""
+        """What to escape: markers, then also look-alikes of escapes, then all that can be."""
         marker, escaped = self._marker.pattern, self._escaped.pattern
         patterns = (f"(?={marker}).", f"(?={marker}|{escaped}).", f"[{re.escape(self._escapable)}]")
         return [re.compile(pattern, re.DOTALL) for pattern in patterns]
@@ -94,7 +95,7 @@ class ChatTemplate:
         return self._escaped.sub(lambda match: chr(int(match[1])), text)
 
     def parse(self, formatted: str) -> list[Turn]:
-        """The turns of a chat or of a run of whole turns, read left to right without backtracking."""
+        """The turns of a chat, or of a run of whole turns, read without backtracking."""
         tokens = iter(self._marker.split(formatted.removeprefix(self.start)))
 
         def content(closer: str) -> str:

@@ -54,6 +54,11 @@ class Shape:
     endings: int = 192
     shortlist: int = 1 << 17
 
+    @property
+    def start_symbol(self) -> int:
+        """Stands before a text. It is the last symbol, after the endings and the tokens."""
+        return self.endings + self.own_vectors
+
     def ending_of(self, tokens: pa.Array) -> np.ndarray:
         """The ending class of each token."""
         endings = pc.utf8_slice_codeunits(tokens, -2).dictionary_encode()
@@ -76,7 +81,7 @@ class Shortlist(NamedTuple):
     shape: Shape
 
     def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's rank, the symbols of its context and its class. Unlisted tokens rank last."""
+        """Each token's rank (last if unlisted), the symbols of its context, and its class."""
         shape, listed = self.shape, len(self.tokens)
         ranks = pc.index_in(words.distinct, self.tokens).fill_null(listed).to_numpy()
         endings = shape.ending_of(words.distinct)
@@ -84,9 +89,9 @@ class Shortlist(NamedTuple):
             np.where(ranks < min(own, listed), shape.endings + ranks, endings)[words.codes]
             for own in (shape.own_classes, shape.own_vectors)
         )
-        # Every text is preceded by a context full of the start symbol, the last of all symbols.
+        # Every text is preceded by a context full of the start symbol.
         places = np.arange(len(symbols)) + shape.context * owners(words.counts)
-        padded = np.full(places[-1] + shape.context + 1, shape.endings + shape.own_vectors, np.int32)
+        padded = np.full(places[-1] + shape.context + 1, shape.start_symbol, np.int32)
         padded[places + shape.context] = symbols
         contexts = np.lib.stride_tricks.sliding_window_view(padded, shape.context)[places]
         return ranks[words.codes], contexts, classes
@@ -142,7 +147,8 @@ def _learn(texts: DataFrame, shortlist: Shortlist, network: Network, seed: list[
             yield pa.record_batch(columns, ["row", "tokens", *names])
 
     schema = ", ".join(["row bigint, tokens bigint", *(f"{name} float" for name in names)])
-    means = [F.sum(F.col(name).cast("double") * F.col("tokens")) / F.sum("tokens") for name in names]
+    seen = F.col("tokens").cast("double")
+    means = [F.sum(seen * F.col(name)) / F.sum(seen) for name in names]
     averaged = texts.mapInArrow(learn, schema).groupBy("row").agg(*means).collect()
     if not averaged:
         return network
@@ -180,7 +186,7 @@ def fit_language_model(
     np.subtract.at(ending_mass, frequent["ending"].to_numpy()[: shape.own_classes], own_mass)
     mass = np.concatenate([ending_mass, own_mass])
 
-    symbols = shape.endings + shape.own_vectors + 1
+    symbols = shape.start_symbol + 1
     network = Network.untrained(mass / mass.sum(), symbols, shape.context, shape.dimensions, seed)
     percentile = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(100))
     for start, stop in zip((0, *_AVERAGE_AT), _AVERAGE_AT):
@@ -196,12 +202,12 @@ def _read_texts(
     words = _tokenize(texts)
     ranks, contexts, classes = shortlist.examples(words)
     text_of, is_unlisted = owners(words.counts), ranks == len(shortlist.counts)
-    by_class = network.log_probabilities(contexts, classes) / log(10) - np.log10(class_mass)[classes]
+    by_class = network.log_probabilities(contexts, classes) - np.log(class_mass)[classes]
     by_count = np.append(np.log10(shortlist.counts + SMOOTHING), 0.0)[ranks]
     unlisted = words.distinct.take(words.codes[is_unlisted])
     return {
         "n_tokens": words.counts,
-        "class_score": np.bincount(text_of, by_class),
+        "class_score": np.bincount(text_of, by_class) / log(10),
         "listed_score": np.bincount(text_of, by_count),
         "unlisted": as_lists(unlisted, np.bincount(text_of[is_unlisted], minlength=len(texts))),
     }

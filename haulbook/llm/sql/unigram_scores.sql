@@ -8,7 +8,8 @@ WITH tokens AS (
                lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384),
                4294967295), 4294967295) % 10 = 0 AS held_out,
            unnest(list_append(regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                             'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+'), chr(10))) AS token
     FROM documents
 ), counts AS (

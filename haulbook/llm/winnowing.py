@@ -120,7 +120,9 @@ def matching_positions(one: Column, other: Column) -> Column:
     shared = F.array_intersect(one["hashes"], other["hashes"])
 
     def matches(own: Column) -> Column:
-        return F.filter(own["positions"], lambda _, at: F.array_contains(own["shared"], own["hashes"][at]))
+        return F.filter(
+            own["positions"], lambda _, at: F.array_contains(own["shared"], own["hashes"][at])
+        )
 
     # As an array's only element, the intersection is made once, rather than once per position.
     return F.transform(F.array(one.withField("shared", shared)), matches)[0]

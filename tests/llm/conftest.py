@@ -15,7 +15,9 @@ def awkward_corpus(spark, tmp_path_factory: pytest.TempPathFactory) -> str:
     roles = ["user", "assistant", None, "system", "[INST]"]
     return write_corpus(
         tmp_path_factory.mktemp("awkward-corpus"),
-        documents=[(7 * n - 20, text, None, sources[n % 3], None) for n, text in enumerate(contents)],
+        documents=[
+            (7 * n - 20, text, None, sources[n % 3], None) for n, text in enumerate(contents)
+        ],
         labels=[(7 * n - 20, labels[n % 4], labels[n % 3 - 1]) for n in range(50)],
         pages=[(n, urls[n % 4], html) for n, html in enumerate(payloads)],
         conversations=[

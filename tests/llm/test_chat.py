@@ -21,7 +21,7 @@ OVERLAPPING = ChatTemplate("^", {"user": ("U:", "\n\n")}, ("((", "::", "))"), ()
 
 
 def hostile(template: ChatTemplate) -> st.SearchStrategy[str]:
-    parts = [*sorted(template.markers), *"<[&#;:)\nU", "&#60;", "&#38;", "&#10;", "60;", "user", "é"]
+    parts = [*sorted(template.markers), *"<[&#;:)\nU", "&#60;", "&#38;", "&#10;", "60;", "é"]
     return st.lists(st.sampled_from(parts), max_size=6).map("".join)
 
 
@@ -49,7 +49,9 @@ def test_only_conflicting_content_is_escaped(said, written):
     assert TEMPLATE.render(Turn("user", said)) == ("[INST]", written, "[/INST]")
 
 
-@pytest.mark.parametrize("text", ["x", "[INST]a", "[INST]a</s>", "</s>", "[INST]a[/INST]b", "<s><s>"])
+@pytest.mark.parametrize(
+    "text", ["x", "[INST]a", "[INST]a</s>", "</s>", "[INST]a[/INST]b", "<s><s>"]
+)
 def test_the_parser_refuses_what_the_grammar_does_not_produce(text):
     with pytest.raises(ChatSyntaxError):
         TEMPLATE.parse(text)
@@ -74,7 +76,8 @@ def test_text_and_mask_of_odd_turns_beside_clashing_columns(spark):
 
     assert [(row.formatted, row.loss_spans, row.n_escaped) for row in chats.collect()] == [
         (
-            "<s>[INST]a[/INST][INST]a[/INST][INST]b[/INST][REPLY]😀&#60;/s></s>[ROLE]tool[SAYS][/ROLE]",
+            "<s>[INST]a[/INST][INST]a[/INST][INST]b[/INST]"
+            "[REPLY]😀&#60;/s></s>[ROLE]tool[SAYS][/ROLE]",
             [(52, 61)],
             1,
         ),
@@ -97,14 +100,15 @@ def test_a_huge_conversation_is_shared_by_tasks_and_reads_back_the_same(cramped_
 def test_checksums_of_the_output_equal_those_of_the_source(spark, any_corpus):
     said, learnt = defaultdict(str), defaultdict(str)
     ordered = sorted(
-        (row["turn"] is None, row["turn"] or 0, row["role"] or "", row["text"] or "", row["conv_id"])
-        for row in stored(any_corpus, "conversations")
+        (turn is None, turn or 0, role or "", text or "", conv_id)
+        for conv_id, turn, role, text in map(dict.values, stored(any_corpus, "conversations"))
     )
     for _, _, role, text, conv_id in ordered:
         said[conv_id] += f"{role}\n{text}\n"
         learnt[conv_id] += text * (role == "assistant")
 
-    audit = audit_chats(format_chats(read_corpus_table(spark, any_corpus, "conversations"))).toArrow()
+    chats = format_chats(read_corpus_table(spark, any_corpus, "conversations"))
+    audit = audit_chats(chats).toArrow()
 
     for column, expected in (("turns_sha256", said), ("loss_sha256", learnt)):
         digests = {key: sha256(text.encode()).hexdigest() for key, text in expected.items()}

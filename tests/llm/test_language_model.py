@@ -57,7 +57,8 @@ def test_gradient_equals_finite_differences():
         return np.log(true / (1 + true)).sum() - np.log1p(false).sum()
 
     steps = np.eye(network.weights.size).reshape(-1, *network.weights.shape) * 1e-6
-    slopes = [(likelihood(network.weights + s) - likelihood(network.weights - s)) / 2e-6 for s in steps]
+    point = network.weights
+    slopes = [(likelihood(point + step) - likelihood(point - step)) / 2e-6 for step in steps]
     assert network.gradient(contexts, classes, noise).ravel() == pytest.approx(slopes, abs=1e-5)
 
 
@@ -68,7 +69,8 @@ def test_score_is_the_product_of_probabilities_that_each_add_up_to_one(spark, ti
     outputs, positions, inputs = np.split(network.weights.astype(float), [8, 8 + 2 * 8])
 
     def symbol(token: str, own: int) -> int:
-        return 3 + ranked.index(token) if token in ranked[:own] else TINY.ending_of(pa.array([token]))[0]
+        [ending] = TINY.ending_of(pa.array([token]))
+        return 3 + ranked.index(token) if token in ranked[:own] else ending
 
     unknown = {symbol(token, 0): token for token in map(str, range(100))}
     outcomes = {**dict.fromkeys(unknown.values(), 0), **counts}

@@ -100,7 +100,9 @@ def test_hosts_and_visible_lines(spark):
     markup = '<nav><li>Home</li></nav><script>"</p>"</script><!-- x --><p>1 < 2, <b>yes</b><br>no'
     columns = [*(host_of(F.lit(url)) for url in hosts), visible_lines(F.lit(markup))]
 
-    assert list(spark.range(1).select(columns).first()) == [*hosts.values(), "\nHome\n1 < 2, yes\nno"]
+    *found, text = spark.range(1).select(columns).first()
+    assert found == list(hosts.values())
+    assert text == "\nHome\n1 < 2, yes\nno"
 
 
 def test_a_ratio_outside_its_range_is_refused(spark):

@@ -23,7 +23,8 @@ SCHEMA = "doc_id bigint, source string, text string"
 
 def skewed(spark, partitions=4):
     source = F.when(F.col("id") % 10 > 1, "web").when(F.col("id") % 10 == 1, "books")
-    return spark.range(20_000, numPartitions=partitions).select("id", source).toDF("doc_id", "source")
+    ids = spark.range(20_000, numPartitions=partitions)
+    return ids.select("id", source).toDF("doc_id", "source")
 
 
 @pytest.mark.parametrize("rate", [1e-9, 0.3, 1, 7.5, 900, 1e6])
@@ -70,7 +71,8 @@ def test_more_epochs_only_add_copies(spark):
 
 def test_rates_follow_size_and_skip_sources_without_any(spark):
     rows = [(1, "a", "x" * 9), (2, "a", None), (3, "b", "x"), (4, "c", ""), (5, None, None)]
-    rates = repetition_rates(table(spark, SCHEMA, rows), tempered_weights(2), 3, size=F.length("text"))
+    docs = table(spark, SCHEMA, rows)
+    rates = repetition_rates(docs, tempered_weights(2), 3, size=F.length("text"))
 
     assert rows_of(rates, "source", "size", "target_share", "rate") == [
         ("a", 9, 0.75, 2.5),

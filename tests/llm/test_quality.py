@@ -83,7 +83,8 @@ def test_odd_ratings_texts_and_clashing_columns(spark, rated):
     docs, ratings = rated
     odd = texts(spark, [(None, text) for text in ODD_TEXTS * 2])
     noise = table(spark, RATINGS, [(None, 9), (1, None), (0, 3), (9999, 7)])
-    model = fit_quality_model(with_clashing_columns(docs.union(docs).union(odd)), ratings.union(noise))
+    repeated = with_clashing_columns(docs.union(docs).union(odd))
+    model = fit_quality_model(repeated, ratings.union(noise))
 
     graded = grade_documents(with_clashing_columns(odd), model, min_grade=3).toArrow()
 
