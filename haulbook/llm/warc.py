@@ -34,7 +34,7 @@ _BUFFER_BYTES = 1 << 20
 _CHUNK_SCHEMA = (
     "archive string, record_id string, chunk_no bigint, is_last boolean, "
     "fields map<string, string>, http_head binary, data binary, "
-    "bytes_so_far bigint, sha1_so_far string"
+    "bytes_so_far bigint, sha1_so_far string, is_intact boolean"
 )
 
 
@@ -58,16 +58,14 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int, date: str) -> DataFr
     # SHA-1 names a payload in the archive, but only SHA-256 is trusted to prove two of them equal.
     rows = rows.withColumns({"content": F.sha2("payload", 256), "date": F.lit(date)})
     rows = rows.withColumn("record_id", _record_id(F.struct("page_id", "url", "content", "date")))
+    identity = ["page_id", "record_id", "url"]
     listed = materialize(
-        rows.groupBy("content", "page_id", "record_id", F.length("payload").alias("size")).count()
+        rows.groupBy("content", *identity, F.length("payload").alias("size")).count()
     )
     originals = (
         listed.where(F.col("size") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(
-            F.max(F.struct("page_id", "record_id"))["record_id"].alias("original"),
-            F.sum("count").alias("copies"),
-        )
+        .agg(F.max(F.struct(identity)).alias("original"), F.sum("count").alias("copies"))
         .where(F.col("copies") > 1)
     )
     repeated = Lookup(
@@ -75,10 +73,11 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int, date: str) -> DataFr
     )
     if repeated.row_count:
         rows = repeated.join(rows, "anti").unionByName(repeated.join(rows, "semi").distinct())
+    original = F.col("original")
     return (
         Lookup(originals, ["content"], uses=F.col("copies"))
         .join(rows, "left")
-        .withColumn("refers_to", F.nullif("original", "record_id"))
+        .withColumn("refers_to", F.when(original["record_id"] != F.col("record_id"), original))
     )
 
 
@@ -157,7 +156,8 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES)
     A row has its `archive`, `record_id`, `chunk_no` from 0 and `is_last`; the record's `fields` by
     lower-case name; in its first chunk the `http_head`; at most `chunk_bytes` of `data`; and the
     payload's `bytes_so_far` and `sha1_so_far`. So the last chunk describes the whole payload, and
-    a record of any size is read in constant memory. A record without payload has one empty chunk.
+    tells if it `is_intact` where the record declares a SHA-1. A record of any size is read in
+    constant memory, and one without payload has one empty chunk.
 
     Payloads are returned as stored, without undoing HTTP encodings. A damaged archive raises an
     error that names it, and a folder without archives gives no rows.
@@ -206,7 +206,7 @@ def describe_pages(chunks: DataFrame) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, with revisits for repeated payloads, and describe what the archives hold."""
+    """Archive all pages, with revisits for repeated payloads, and read the archives back."""
     folder = new_folder(spark, "warc")
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     return describe_pages(read_warc(spark, folder))

@@ -23,24 +23,34 @@ class WarcError(ValueError):
     """An archive that is cut short or is no WARC file."""
 
 
+def _base_32(hex_digits: str) -> str:
+    return b32encode(bytes.fromhex(hex_digits)).decode()
+
+
+def _target(record: dict) -> str:
+    return quote(record["url"] or "about:blank", safe=punctuation)
+
+
 def _record_head(chunk: dict) -> bytes:
     """All that precedes the payload: the record's fields, and the head of the HTTP response."""
     http = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {chunk['payload_bytes']}\r\n\r\n"
     )
-    is_revisit = chunk["refers_to"] is not None
+    original = chunk["refers_to"]
     fields = {
-        "WARC-Type": "revisit" if is_revisit else "response",
+        "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": chunk["record_id"],
         "WARC-Date": chunk["date"],
-        "WARC-Target-URI": quote(chunk["url"] or "about:blank", safe=punctuation),
-        "WARC-Payload-Digest": "sha1:" + b32encode(bytes.fromhex(chunk["sha1"])).decode(),
-        "WARC-Refers-To": chunk["refers_to"],
-        "WARC-Profile": IDENTICAL_PAYLOAD if is_revisit else None,
+        "WARC-Target-URI": _target(chunk),
+        "WARC-Payload-Digest": f"sha1:{_base_32(chunk['sha1'])}",
+        "WARC-Profile": original and IDENTICAL_PAYLOAD,
+        "WARC-Refers-To": original and original["record_id"],
+        "WARC-Refers-To-Target-URI": original and _target(original),
+        "WARC-Refers-To-Date": original and chunk["date"],
         PAGE_ID: chunk["page_id"],
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(http) + (0 if is_revisit else chunk["payload_bytes"]),
+        "Content-Length": len(http) + (0 if original else chunk["payload_bytes"]),
     }
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return f"WARC/1.1\r\n{lines}\r\n{http}".encode()
@@ -73,7 +83,7 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
 
 
 def _parse_fields(head: bytes) -> dict[str, str]:
-    """Fields by lower-case name. Folded lines are joined, and so are the values of a repeated name."""
+    """Fields by lower-case name. Folded lines are joined, as are a repeated name's values."""
     fields, name = {}, None
     for line in head.decode(errors="replace").rstrip().split("\n"):
         if name and line.startswith((" ", "\t")):
@@ -101,6 +111,14 @@ def _payload_chunks(stream: BinaryIO, size: int, chunk_bytes: int) -> Iterator[d
         }
 
 
+def _is_intact(fields: dict[str, str], digest: str) -> bool | None:
+    """Whether a payload has the SHA-1 that its record declares. A revisit declares another's."""
+    algorithm, _, declared = fields.get("warc-payload-digest", "").upper().partition(":")
+    if algorithm != "SHA1" or fields.get("warc-type") == "revisit":
+        return None
+    return declared in (_base_32(digest), digest.upper())
+
+
 def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """The chunk rows of an uncompressed stream. See `warc.read_warc` for their contents."""
     while line := stream.readline(_LONGEST_HEADER):
@@ -116,4 +134,8 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
         http_head = _read_head(stream, size) if is_http else b""
         record = {"record_id": fields.get("warc-record-id"), "fields": fields}
         for chunk in _payload_chunks(stream, size - len(http_head), chunk_bytes):
-            yield record | chunk | {"http_head": None if chunk["chunk_no"] else http_head}
+            if chunk["chunk_no"] == 0:
+                chunk["http_head"] = http_head
+            if chunk["is_last"]:
+                chunk["is_intact"] = _is_intact(fields, chunk["sha1_so_far"])
+            yield record | chunk

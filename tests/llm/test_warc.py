@@ -41,13 +41,14 @@ def test_equals_its_sql_beyond_the_size_limits(cramped_spark, awkward_corpus):
 @pytest.mark.parametrize("size", [0, 999, 1_000, 25_001])
 def test_chunks_restore_binary_payloads_with_running_digests(spark, tmp_path, size):
     payload, folder = random.Random(size).randbytes(size), str(tmp_path / "odd name %41+é")
-    pages = table(spark, "page_id bigint, url string, html binary", [(1, "http://a.example", payload)])
+    pages = table(spark, "page_id bigint, url string, html binary", [(1, None, payload)])
     write_warc(pages, folder, chunk_bytes=700)
 
     chunks = sorted(records(read_warc(spark, folder, 1_000)), key=lambda row: row["chunk_no"])
 
     assert b"".join(row["data"] for row in chunks) == payload
     assert [row["is_last"] for row in chunks] == [False] * (max(size - 1, 0) // 1_000) + [True]
+    assert chunks[-1]["is_intact"]
     for row in chunks:
         assert row["sha1_so_far"] == sha1(payload[: row["bytes_so_far"]]).hexdigest()
 
@@ -115,12 +116,21 @@ def test_a_huge_record_is_read_in_little_memory():
     assert peak < 2 << 20
 
 
-@pytest.mark.parametrize("damaged", [FOREIGN[:-10], b"<html>", b"WARC/1.1\r\nContent-Length: -1\r\n\r\n"])
+@pytest.mark.parametrize(
+    "damaged", [FOREIGN[:-10], b"<html>", b"WARC/1.1\r\nContent-Length: -1\r\n\r\n"]
+)
 def test_damage_is_noticed(damaged):
     with pytest.raises(WarcError):
         list(read_records(io.BytesIO(damaged), 10))
 
 
+def test_a_changed_payload_is_not_intact():
+    head = b"WARC/1.1\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: 2\r\n\r\n"
+    head %= sha1(b"hi").hexdigest().encode()
+    chunks = read_records(io.BytesIO(head + b"hi" + head + b"ho"), 1)
+    assert [chunk.get("is_intact") for chunk in chunks] == [None, True, None, False]
+
+
 def test_a_damaged_archive_is_named(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(FOREIGN)[:-12])
     with pytest.raises(PythonException, match="cut.warc.gz is damaged"):
