@@ -7,7 +7,7 @@ and BPE models both get the ids that the library would give, unless they have us
 import os
 import re
 from collections.abc import Collection, Iterator
-from itertools import filterfalse, groupby
+from itertools import chain, filterfalse, groupby
 from pathlib import Path
 from string import ascii_letters
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from haulbook.llm.batches import as_lists, spans, text_slices
+from haulbook.llm.batches import as_lists, spans, text_spans
 from haulbook.llm.tables import read_documents
 from haulbook.llm.viterbi import Lattice, merge_arcs, unigram_arcs
 
@@ -93,9 +93,9 @@ class Encoder(dict):
         return self._unknown
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text; none for a null text."""
+        """The ids of each text."""
         ids, counts = bytearray(), []
-        for text in texts.fill_null(""):
+        for text in texts:
             words = self._words.findall(self._model.normalize(text.as_py()))
             packed = b"".join(map(self.__getitem__, words))
             ids += packed
@@ -135,23 +135,6 @@ class Decoder:
         return pa.concat_arrays(texts)
 
 
-def encode_pieces(text: Column | str, model: bytes) -> Column:
-    """The ids of a whole text of any length, without start or end marks.
-
-    Null and empty texts have no ids. A character outside the vocabulary is spelled in byte pieces
-    if the model has them. Control strings such as `</s>` are ordinary text. As a column expression
-    this shuffles nothing, gives repeated rows equal ids and leaves all other columns alone.
-    """
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = Encoder(model) if encoder is None else encoder
-            yield encoder.encode(texts)
-
-    return F.arrow_udf(encode, "array<int>")(text)
-
-
 def decode_pieces(ids: Column | str, model: bytes) -> Column:
     """The text of an array of ids, which for encoded text is that text as the model normalises it.
 
@@ -169,23 +152,35 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
-def with_token_ids(docs: DataFrame, model: bytes, text_column: str = "text") -> DataFrame:
-    """Add `token_ids` and `n_tokens`, in place of any such columns. No rows give no rows."""
-    encoded = docs.withColumn("token_ids", encode_pieces(text_column, model))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+def encode_pieces(
+    docs: DataFrame, model: bytes, text_column: str = "text", verify: bool = False
+) -> DataFrame:
+    """Add `token_ids`, without start or end marks, and `n_tokens`. Nothing is shuffled.
+
+    With `verify`, the ids are decoded again, and `round_trips` tells if that restores the text.
+    These columns replace any of the same names, and all others pass through.
+
+    Null and empty texts have no ids, and texts of any length are encoded whole. A character outside
+    the vocabulary is spelled in byte pieces if the model has them. Control strings such as `</s>`
+    are ordinary text. Repeated rows get equal ids, and an empty table gives no rows.
+    """
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if (first := next(batches, None)) is None:
+            return
+        encoder, decoder = Encoder(model), verify and Decoder(model)
+        for batch in chain([first], batches):
+            for texts in (batch[span].fill_null("") for span in text_spans(batch)):
+                ids = encoder.encode(texts)
+                restored = pc.equal(decoder.decode(ids) if verify else texts, texts)
+                yield pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
+
+    encoded = F.arrow_udf(encode, "ids array<int>, restored boolean")(text_column)
+    added = {"token_ids": encoded["ids"], "n_tokens": F.size(encoded["ids"]).cast("bigint")}
+    return docs.withColumns(added | ({"round_trips": encoded["restored"]} if verify else {}))
 
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's token ids, and whether decoding them restores its text."""
-    model = read_piece_model(model_path)
-
-    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = Encoder(model), Decoder(model)
-        for batch in text_slices(batches):
-            ids = encoder.encode(batch["text"])
-            restored = pc.equal(decoder.decode(ids), batch["text"].fill_null(""))
-            columns = [batch["doc_id"], ids, ids.value_lengths().cast("int64"), restored]
-            yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens", "round_trips"])
-
-    schema = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trips boolean"
-    return read_documents(spark, data_dir).select("doc_id", "text").mapInArrow(there_and_back, schema)
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    return encode_pieces(texts, read_piece_model(model_path), verify=True).drop("text")

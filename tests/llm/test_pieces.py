@@ -14,9 +14,9 @@ from haulbook.llm.pieces import (
     Decoder,
     Encoder,
     decode_pieces,
+    encode_pieces,
     piece_encoding,
     read_piece_model,
-    with_token_ids,
 )
 from haulbook.llm.viterbi import Lattice, unigram_arcs
 from tests.llm.support import ODD_TEXTS, stored, table, texts, with_clashing_columns
@@ -100,7 +100,8 @@ def test_documents_equal_the_library(spark, any_corpus, coders):
 
 def test_odd_and_repeated_rows_round_trip_beside_clashing_columns(spark, model):
     docs = with_clashing_columns(texts(spark, [(None, text) for text in ODD_TEXTS * 2]))
-    rows = records(with_token_ids(docs, model).withColumn("back", decode_pieces("token_ids", model)))
+    encoded = encode_pieces(docs, model)
+    rows = records(encoded.withColumn("back", decode_pieces("token_ids", model)))
 
     assert len(rows) == 2 * len(ODD_TEXTS)
     assert all(row["back"] == (row["text"] or "") for row in rows)
