@@ -4,16 +4,18 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the co
 the last return the columns of `documents`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.jaccard import drop_near_duplicates
 from haulbook.llm.line_dedup import drop_boilerplate
 from haulbook.llm.mixing import balance_sources
-from haulbook.llm.pieces import read_piece_model, with_token_ids
+from haulbook.llm.pieces import encode_pieces, read_piece_model
 from haulbook.llm.quality import grade_by_labels
 from haulbook.llm.tables import read_documents
-from haulbook.sources.workspace import new_folder, store
+from haulbook.sources.workspace import new_folder, store, workspace
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its `token_ids` and `n_tokens`. Null and empty texts have none."""
-    return with_token_ids(docs.select(COLUMNS), read_piece_model()).drop("text")
+    return encode_pieces(docs.select(COLUMNS), read_piece_model()).drop("text")
 
 
 STAGES = [
@@ -71,9 +73,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each is stored as Parquet in the shared working folder.
 
+    A stage's working tables are removed as soon as it is stored.
     Every stage ignores further columns, and gives no rows for an empty table.
     """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), new_folder(spark, name))
+        folder = new_folder(spark, name)
+        with workspace(spark):
+            docs = store(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    with workspace(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
