@@ -12,7 +12,8 @@ from haulbook.settings import ALL_DATES, DEFAULTS, Settings
 from haulbook.sources.tables import read_deliveries, read_table
 
 
-def _published_in_scope(settings: Settings) -> Column:
+def published_in_scope(settings: Settings) -> Column:
+    """Whether a published row belongs to the dates and the country of a run."""
     first, last = (F.lit(str(day)).cast("date") for day in (settings.start_date, settings.end_date))
     return F.col("process_date").between(first, last) & in_country(settings)
 
@@ -24,7 +25,7 @@ def find_stale_slices(
     publishable = lines.where(in_scope(settings) & is_counted(settings) & is_valid(settings))
     replaced = with_parsed_date(publishable.select(*SLICE).distinct())
     return (
-        published.where(_published_in_scope(settings))
+        published.where(published_in_scope(settings))
         .groupBy(*SLICE)
         .agg(
             F.count("*").alias("stored_rows"),
@@ -41,7 +42,7 @@ def reconcile(published: DataFrame, lines: DataFrame, settings: Settings = ALL_D
     has). Both sides are counted in one aggregation, so repeated rows are never paired up.
     """
     columns = UNIT_TOTALS_SCHEMA.names
-    held = published.where(_published_in_scope(settings)).select(*columns, F.lit(True))
+    held = published.where(published_in_scope(settings)).select(*columns, F.lit(True))
     due = summarize(lines, settings).select(*columns, F.lit(False))
     stored, source = F.col("stored_rows"), F.col("source_rows")
     status = (

@@ -57,6 +57,7 @@ _UNIT_TOTALS = {
     "bonus_units": LongType(),
     "total_units": LongType(),
 }
+_LONG_IDS = {"transport_id": LongType(), "route_id": LongType()}
 
 LINE_COLUMNS = tuple(_LINE)
 LINE_SCHEMA = _struct(**_LINE)
@@ -75,6 +76,8 @@ TABLE_SCHEMAS = {
     "delivery_resends": _struct(**_LINE, revision=IntegerType()),
     "delivery_feed": FEED_SCHEMA,
     "stored_totals": UNIT_TOTALS_SCHEMA,
+    "pilot_deliveries": _struct(**_LINE | _LONG_IDS),
+    "pilot_totals": _struct(**_UNIT_TOTALS | _LONG_IDS),
     "run_requests": _struct(
         request_id=LongType(), start_date=StringType(), end_date=StringType(), country=StringType()
     ),

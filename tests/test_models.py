@@ -20,7 +20,7 @@ from haulbook.models.recommendations import material_recommendations, recommend_
 from haulbook.models.segments import route_segments, segment_routes
 from haulbook.models.uplift import estimate_uplift
 from haulbook.schema import BUSINESS_KEY
-from haulbook.sources.tables import read_deliveries
+from haulbook.sources.tables import read_deliveries, read_table
 from tests.support import assert_same_rows, frame, line, rows_of, sql_rows
 
 CUTOFF = date(2025, 10, 1)
@@ -236,6 +236,13 @@ def test_a_huge_load_ranks_first_if_it_is_given_away_and_low_if_it_is_normal(spa
     assert ranked.place[-2] > small_loads / 5 and not ranked.is_unusual[-2]
 
 
+def test_the_huge_load_of_the_pilot_is_flagged(spark, larger_data_dir):
+    ranked = as_pandas(rank_unusual_loads(read_table(spark, larger_data_dir, "pilot_deliveries")))
+    huge = ranked.loc[ranked.line_count.idxmax()]
+    assert huge.is_unusual and huge.place <= 3
+    assert 0.01 < ranked.is_unusual.mean() < 0.04
+
+
 @pytest.mark.parametrize(
     ("first_day", "typo_rate"), [(date(2025, 1, 1), 0), (date(2022, 3, 1), 0.002)]
 )

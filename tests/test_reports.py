@@ -10,14 +10,16 @@ from haulbook.models.demand import smooth_demand
 from haulbook.operators.invariants import invariant_report
 from haulbook.plans.previews import duplicate_key_impact
 from haulbook.quality.coverage import find_gaps, find_unusual_volumes
+from haulbook.quality.diagnosis import diagnose, slice_faults
 from haulbook.quality.materials import suggest_materials
-from haulbook.quality.reconciliation import reconcile_slices
+from haulbook.quality.reconciliation import reconcile, reconcile_slices
 from haulbook.reports.bonuses import value_bonuses
 from haulbook.reports.fleet import pool_routes
 from haulbook.reports.prices import explain_value_change, price_periods
 from haulbook.reports.routes import track_assortments, visit_gaps
 from haulbook.reports.volumes import class_by_value
-from haulbook.schema import UNIT_MEASURES
+from haulbook.schema import SLICE, UNIT_MEASURES
+from haulbook.sources.tables import read_table
 from tests.support import frame, line, records, rows_of, write_tables
 
 
@@ -171,3 +173,40 @@ def test_comparisons_cover_all_dates_unless_they_are_given_some(spark, tmp_path)
     assert rows_of(impact, "process_year") == [(2024,), (2025,), (2026,)]
     for job in (reconcile_slices, duplicate_key_impact):
         assert job(spark, folder, Settings()).count() == 1
+
+
+def test_each_fault_of_a_loader_is_named(spark):
+    lines = [on(f"010{day}", quantity=day, route_id=n) for day in range(1, 9) for n in (1, 2)]
+    spoil = {
+        1: lambda row: [row],
+        2: lambda row: [row, row],
+        3: lambda row: [row | {"routine_units": 0, "bonus_units": 3}],
+        4: lambda row: [row | {"total_units": 96}],
+        5: lambda row: [row | {"unit_price": None}],
+        6: lambda row: [row] * (row["route_id"] == 1),
+        7: lambda row: [row] * 3,
+        8: lambda row: [row | {"process_date": date(2025, 1, 9)}, row | {"country": "SV"}],
+    }
+    due = records(summarize(frame(spark, lines)))
+    stored = [row for right in due for row in spoil[right["process_date"].day](right)]
+
+    faults = diagnose(frame(spark, stored, "stored_totals"), frame(spark, lines))
+
+    assert [row[2:4] for row in rows_of(faults)] == [
+        ("loaded_twice", None),
+        ("wrong_classes", None),
+        ("wrong_units", None),
+        ("wrong_prices", None),
+        ("incomplete", None),
+        ("other", None),
+        ("unpublished", None),
+        ("misdated", date(2025, 1, 8)),
+        ("stale", None),
+    ]
+
+
+def test_the_slices_with_a_fault_are_those_that_do_not_reconcile(spark, larger_data_dir):
+    tables = (read_table(spark, larger_data_dir, f"pilot_{n}") for n in ("totals", "deliveries"))
+    differing = reconcile(*tables).where("status <> 'current'")
+    faults = slice_faults(spark, larger_data_dir)
+    assert rows_of(faults, *SLICE) == rows_of(differing, *SLICE)
