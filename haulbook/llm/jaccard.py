@@ -12,6 +12,7 @@ After Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantee
 5. Candidates are checked on their whole sets, in tiles, and the links are closed into components.
 """
 
+import logging
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -26,9 +27,13 @@ from haulbook.operators.components import connected_components
 from haulbook.operators.joins import Lookup
 from haulbook.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Scanning one list entry inside a task, in units of one key that is generated and shuffled.
 SCAN_COST = 0.001
 
+CLOSE_COPIES = Likeness(words=3, percent=90)
+
 
 class SizeClass(NamedTuple):
     """Sets of about the same size: the largest, and their cost if they are light or heavy."""
@@ -110,7 +115,8 @@ def _rarest_prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumn("rank", unshared + F.row_number().over(rarest_first))
         .where(F.col("rank") <= likeness.slack(F.col("size")) + likeness.subset_size)
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list("shingle")).alias("prefix"), F.sum("count").alias("entries"))
+        .agg(F.sort_array(F.collect_list("shingle")), F.sum("count"))
+        .toDF("node", "size", "prefix", "entries")
         .where(F.size("prefix") >= likeness.subset_size)
     )
 
@@ -144,19 +150,24 @@ def _with_keys(prefixes: DataFrame, likeness: Likeness, boundary: int) -> DataFr
     return prefixes.select(
         "node",
         "size",
+        "entries",
         subsets.otherwise(nothing).alias("subsets"),
         tokens.otherwise(nothing).alias("tokens"),
     )
 
 
-def _join_rows(texts: DataFrame, likeness: Likeness, boundary: int | None) -> DataFrame:
-    """For each `row_key` and `text`: `size`, `links`, and the `first_key` of its component."""
+def _join_rows(
+    texts: DataFrame, likeness: Likeness, count_links: bool = False, boundary: int | None = None
+) -> DataFrame:
+    """For each `row_key`: `size`, `links`, and its component's `first_key` and `members`."""
     members = _group_equal_sets(texts, likeness)
     sets = _sets_that_may_link(texts, members.where("is_first AND size > 0"), likeness)
     prefixes = _rarest_prefixes(sets, likeness)
     if boundary is None:
         boundary = cheapest_boundary(_size_classes(prefixes, likeness.subset_size))
-    forest = materialize(link_sets(sets, _with_keys(prefixes, likeness, boundary), likeness))
+        log.info("sets of up to %d shingles are light", boundary)
+    keyed = _with_keys(prefixes, likeness, boundary)
+    forest = link_sets(sets.drop("size"), keyed, likeness, count_links)
 
     linked = (
         forest.groupBy("node")
@@ -183,7 +194,8 @@ def _join_rows(texts: DataFrame, likeness: Likeness, boundary: int | None) -> Da
     return (
         Lookup(firsts, ["component"], uses=F.col("members"))
         .join(labelled, "left")
-        .select("row_key", "size", "links", F.coalesce("first_key", "row_key").alias("first_key"))
+        .withColumn("first_key", F.coalesce("first_key", "row_key"))
+        .fillna({"members": 1})
     )
 
 
@@ -196,29 +208,33 @@ def find_similar(
     likeness: Likeness = Likeness(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
     boundary: int | None = None,
 ) -> DataFrame:
-    """Join the documents with themselves, and return each with its class and number of links.
+    """Join the documents with themselves, and return each with the class that links put it in.
 
     The columns are `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach, its
-    own included) and `n_links` (the other documents that it links to directly). No link is missed.
-    `boundary` overrides the size up to which sets are light, which changes only the speed.
-    `docs` is read twice.
+    own included) and `component_size`. The classes are exact. `boundary` overrides the size up to
+    which sets are light, which changes only the speed. `docs` is read twice.
 
-    Exact copies cost no comparisons. Counting the links among n different near copies takes n * n
-    of them, which are spread over tiles and never become rows.
+    Exact copies cost no comparisons, and a crowd of near copies is connected in linear time.
+    `count_links` adds `n_links`, the other documents that each links to directly. That does take
+    n * n comparisons for n near copies, which are spread over tiles and never become rows.
 
     A null or blank text has no shingles and links with nothing. Texts of any length are compared
     whole, and a pair exactly at the threshold links. Every row is a document, so repeated rows
     link to each other. A null id names a component only if it has no other. Other columns are
     ignored, and an empty table gives no rows.
     """
-    return _join_rows(_keyed_texts(docs, id_column, text_column), likeness, boundary).select(
+    texts = _keyed_texts(docs, id_column, text_column)
+    report = _join_rows(texts, likeness, count_links, boundary).select(
         F.col("row_key.id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("first_key.id").alias("component_id"),
+        F.col("members").alias("component_size"),
         F.col("links").alias("n_links"),
     )
+    return report if count_links else report.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -234,8 +250,8 @@ def drop_near_duplicates(
     """
     key, stays, uses = (unused_name(stem, docs.columns) for stem in ("key", "stays", "uses"))
     exceptions = Lookup(
-        _join_rows(_keyed_texts(docs, id_column, text_column), likeness, None)
-        .where(F.col("links") > 0)
+        _join_rows(_keyed_texts(docs, id_column, text_column), likeness)
+        .where(F.col("members") > 1)
         .groupBy(F.col("row_key").alias(key), (F.col("row_key") == F.col("first_key")).alias(stays))
         .agg(F.count("*").alias(uses))
         .where(~F.col(stays) | (F.col(uses) > 1)),
@@ -254,4 +270,9 @@ def drop_near_duplicates(
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of documents that share 90% of their three-word shingles."""
-    return find_similar(read_documents(spark, data_dir), Likeness(words=3, percent=90))
+    return find_similar(read_documents(spark, data_dir), CLOSE_COPIES)
+
+
+def jaccard_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same classes, and for every document the number of others that it links to directly."""
+    return find_similar(read_documents(spark, data_dir), CLOSE_COPIES, count_links=True)

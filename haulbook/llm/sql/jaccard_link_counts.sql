@@ -1,17 +1,24 @@
 WITH RECURSIVE split AS (
     SELECT doc_id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                             'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS length, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
+    FROM split
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 2], ' ')
-                   FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
-    FROM split
-    WHERE len(words) > 0
+           concat_ws(' ', word, lead(word) OVER onwards, lead(word, 2) OVER onwards) AS shingle
+    FROM placed
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(length - 2, 1)
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY ALL
 ), links AS (
     SELECT pair.doc_id, pair.other
     FROM (SELECT a.doc_id, b.doc_id AS other, count(*) AS shared
@@ -29,5 +36,6 @@ WITH RECURSIVE split AS (
 SELECT doc_id,
        size AS n_shingles,
        (SELECT min(other) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
+       (SELECT count(*) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_size,
        (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes

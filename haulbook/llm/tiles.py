@@ -1,10 +1,12 @@
 """Compare the sets that share keys, in tiles of bounded size, without ever emitting their pairs.
 
-Sets that are likely to link are put in the same cell, and crowded cells are split. A tile is one
-cell against itself or against another, and receives only the sets that share a key across it. It
-scans their inverted lists, checks the candidates exactly, and returns one row per linked set.
+Sets that are likely to link form a group. A group is one cell, or if it is a crowd, several. A tile
+is one cell against itself or another, and receives only the sets that share a key with the other's
+group. It scans their inverted lists, checks the candidates exactly, and returns one row per linked
+set.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,7 @@ from haulbook.functions.kernels import label_components
 from haulbook.limits import Limit
 from haulbook.llm.batches import ranges, spans
 from haulbook.llm.shingles import Likeness
+from haulbook.operators.components import connected_components
 from haulbook.operators.joins import Lookup
 from haulbook.sources.workspace import materialize
 
@@ -61,10 +64,9 @@ def count_shared(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """How many values each left set shares with each right set, from their inverted lists."""
     values = [pc.list_flatten(sets).to_numpy() for sets in (left, right)]
     encoded = pa.array(np.concatenate(values)).dictionary_encode()
-    ours, theirs = (
-        _InvertedLists.of(sets, codes, len(encoded.dictionary))
-        for sets, codes in zip((left, right), np.split(encoded.indices.to_numpy(), [len(values[0])]))
-    )
+    codes, code_count = encoded.indices.to_numpy(), len(encoded.dictionary)
+    ours = _InvertedLists.of(left, codes[: len(values[0])], code_count)
+    theirs = _InvertedLists.of(right, codes[len(values[0]) :], code_count)
     counts = np.zeros((len(left), len(right)), np.int64)
     pairs = ours.lengths * theirs.lengths
     is_dense = pairs > counts.size * _DENSE_SHARE
@@ -108,63 +110,110 @@ def _postings(keyed: DataFrame, *columns: str) -> DataFrame:
     return keyed.select(*columns, F.explode(F.concat("subsets", "tokens")).alias("key"))
 
 
-def _place_in_cells(keyed: DataFrame) -> DataFrame:
-    """Add a `cell` to each set that shares any key. Near copies mostly agree on their anchor."""
-    postings = _postings(keyed, "node", "size")
+def _group_by_anchor(keyed: DataFrame) -> DataFrame:
+    """Give each set that shares a key its `group`: the smallest node in any of its lists."""
+    postings = _postings(keyed, "node", "size", "entries")
     lists = postings.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("length"))
-    anchored = materialize(
+    return materialize(
         Lookup(lists.where(F.col("length") > 1), ["key"], uses=F.col("length"))
-        .join(postings)
-        .groupBy("node")
-        .agg(F.min("first").alias("anchor"), F.max("size").alias("size"))
+        .join_by_shuffle(postings)
+        .groupBy("node", "size", "entries")
+        .agg(F.min("first").alias("group"))
     )
+
+
+def _crowds(members: DataFrame) -> Lookup:
+    """The groups that need several `cells`, with the `hub` whose rarest shingles are commonest."""
     weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    crowds = anchored.groupBy("anchor").agg(
-        F.ceil(weight / CELL_SHINGLES.of(keyed)).alias("parts"), F.count("*").alias("members")
+    groups = members.groupBy("group").agg(
+        F.ceil(weight / CELL_SHINGLES.of(members)).alias("cells"),
+        F.max_by("node", "entries").alias("hub"),
+        F.count("*").alias("members"),
     )
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    cells = (
-        Lookup(crowds.where(F.col("parts") > 1), ["anchor"], uses=F.col("members"))
-        .join(anchored, "left")
-        .select("node", F.xxhash64("anchor", part).alias("cell"))
+    return Lookup(groups.where(F.col("cells") > 1), ["group"], uses=F.col("members"))
+
+
+def _compare(visits: DataFrame, likeness: Likeness) -> DataFrame:
+    """Send each row to the tile of its own `cell` and the `other`, and link the tiles."""
+    ends = [F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high")]
+    return materialize(
+        visits.select(*ends, "cell", "node", "copies", "size", "subsets", "tokens", "shingles")
+        .groupBy("low", "high")
+        .applyInArrow(
+            lambda tile: _link_tile(tile, likeness), "node bigint, root bigint, links bigint"
+        )
     )
-    return materialize(keyed.join(cells, "node"))
 
 
-def link_sets(sets: DataFrame, keyed: DataFrame, likeness: Likeness) -> DataFrame:
-    """Link the sets that share one of their `subsets`, or enough `tokens`, and are alike.
+def _link_within_cells(crowded: DataFrame, likeness: Likeness) -> DataFrame:
+    """Some links of each crowd, in linear time. A second deal and the hub tie its cells up."""
+    node, cells = F.col("node"), F.col("cells")
+    dealt = F.array(*(F.pmod(F.xxhash64(node, F.lit(n)), cells) + n * cells for n in range(2)))
+    places = F.when(node == F.col("hub"), F.sequence(F.lit(0), 2 * cells - 1)).otherwise(dealt)
+    cell = F.xxhash64("group", "place")
+    visits = crowded.withColumn("place", F.explode(places))
+    return _compare(visits.withColumns({"cell": cell, "other": cell}), likeness)
 
-    Args:
-        sets: `node`, `copies` and `shingles`.
-        keyed: `node`, `size`, `subsets` and `tokens`.
 
-    Returns:
-        Rows of `node`, `root` and `links`. The edges from node to root connect exactly what the
-        links connect. A node's `links` add up to the copies of all the sets that it links to.
-    """
-    placed = _place_in_cells(keyed)
-    postings = _postings(placed, "node", "cell")
+def _set_linked_crowds_apart(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Give each component of the `known` links that is a crowd by itself a negative `group`."""
+    components = connected_components(known.select("node", "root"))
+    by_component = materialize(
+        members.join(components, "node").withColumn("group", -1 - F.col("component"))
+    )
+    large = _crowds(by_component).join(by_component, "semi").select(members.columns)
+    return materialize(members.join(large, "node", "anti").unionByName(large))
+
+
+def _link_across_cells(placed: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """All links, but for those inside a negative group, which is known to be connected."""
+    postings = _postings(placed, "node", "home")
     lists = (
-        postings.groupBy("key", "cell")
+        postings.groupBy("key", "home")
         .count()
         .groupBy("key")
-        .agg(F.collect_list("cell").alias("cells"), F.sum("count").alias("length"))
+        .agg(F.collect_list("home").alias("homes"), F.sum("count").alias("length"))
     )
-    visits = (
-        Lookup(lists.where(F.size("cells") > 1), ["key"], uses=F.col("length"))
+    neighbours = (
+        Lookup(lists.where(F.size("homes") > 1), ["key"], uses=F.col("length"))
         .join(postings)
         .groupBy("node")
-        .agg(F.flatten(F.collect_set("cells")).alias("cells"))
+        .agg(F.flatten(F.collect_set("homes")).alias("homes"))
     )
-    own = F.array("cell")
-    return (
-        placed.join(sets.select("node", "copies", "shingles"), "node")
-        .join(visits, "node", "left")
-        .withColumn("other", F.explode(F.array_union(own, F.coalesce("cells", own))))
-        .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
-        .drop("cells", "other")
-        .groupBy("low", "high")
-        .applyInArrow(
-            lambda tile: _link_tile(tile, likeness), "node bigint, root bigint, links bigint"
-        )
+    home, away = F.col("home"), F.col("away")
+    own_cell = F.xxhash64(home["group"], F.pmod(F.xxhash64("node"), home["cells"]))
+    visits = (
+        placed.join(sets, "node")
+        .join(neighbours, "node", "left")
+        .withColumn("away", F.explode(F.coalesce(F.array_distinct("homes"), F.array(home))))
+        .where((away != home) | (home["group"] >= 0))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), away["cells"] - 1)))
+        .withColumns({"cell": own_cell, "other": F.xxhash64(away["group"], "place")})
     )
+    return _compare(visits, likeness)
+
+
+def link_sets(
+    sets: DataFrame, keyed: DataFrame, likeness: Likeness, count_links: bool
+) -> DataFrame:
+    """Link the sets that share one of their `subsets`, or enough `tokens`, and are alike.
+
+    Args:
+        sets: `node`, `copies` and `shingles`.
+        keyed: `node`, `size`, `subsets`, `tokens`, and the `entries` in the lists of its prefix.
+        count_links: Whether to compare sets that are already known to be connected.
+
+    Returns:
+        Rows of `node`, `root` and `links`. The edges from node to root connect exactly what the
+        links connect. If counted, a node's `links` add up to the copies of the sets it links to.
+    """
+    members, found = _group_by_anchor(keyed), []
+    crowds = _crowds(members)
+    if crowds.row_count and not count_links:
+        crowded = crowds.join(members.select("node", "group")).join(keyed, "node")
+        found.append(_link_within_cells(crowded.join(sets, "node"), likeness))
+        members = _set_linked_crowds_apart(members, found[0])
+        crowds = _crowds(members)
+    home = F.struct("group", F.coalesce("cells", F.lit(1)).alias("cells")).alias("home")
+    placed = materialize(crowds.join(members, "left").select("node", home).join(keyed, "node"))
+    return reduce(DataFrame.union, found, _link_across_cells(placed, sets, likeness))

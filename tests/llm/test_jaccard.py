@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from haulbook.catalog import statement_of
+from haulbook.llm import tiles
 from haulbook.llm.jaccard import (
     SizeClass,
     cheapest_boundary,
     drop_near_duplicates,
     find_similar,
     jaccard_join,
+    jaccard_link_counts,
 )
 from haulbook.llm.shingles import Likeness
 from haulbook.llm.tiles import CELL_SHINGLES, count_shared
@@ -38,15 +41,14 @@ def shingles(text: str | None, width: int) -> set:
 def brute_force(contents: list, likeness: Likeness) -> list[tuple]:
     sets = [shingles(text, likeness.words) for text in contents]
 
-    def partners(number: int, own: set) -> list[int]:
-        overlaps = ((at, len(own & other), len(other)) for at, other in enumerate(sets))
-        return [
-            at
-            for at, shared, size in overlaps
-            if at != number and shared and 100 * shared >= likeness.percent * (len(own) + size - shared)
-        ]
+    def alike(one: set, other: set) -> bool:
+        shared = len(one & other)
+        return shared > 0 and 100 * shared >= likeness.percent * (len(one) + len(other) - shared)
 
-    links = [partners(*numbered) for numbered in enumerate(sets)]
+    links = [
+        [at for at, other in enumerate(sets) if other is not own and alike(own, other)]
+        for own in sets
+    ]
     component = {}
     for first in range(len(sets)):
         waiting = [first]
@@ -54,7 +56,9 @@ def brute_force(contents: list, likeness: Likeness) -> list[tuple]:
             if (number := waiting.pop()) not in component:
                 component[number] = first
                 waiting += links[number]
-    return [(n, len(sets[n]), component[n], len(links[n])) for n in range(len(sets))]
+    sizes = Counter(component.values())
+    firsts = sorted(component.items())
+    return [(n, len(sets[n]), first, sizes[first], len(links[n])) for n, first in firsts]
 
 
 def drifting_families(seed: int) -> list[str]:
@@ -72,8 +76,9 @@ def drifting_families(seed: int) -> list[str]:
 
 
 def test_equals_its_sql(spark, any_corpus):
-    expected = run_corpus_sql(any_corpus, statement_of(jaccard_join))
-    assert_same_rows(jaccard_join(spark, any_corpus), expected)
+    expected = run_corpus_sql(any_corpus, statement_of(jaccard_link_counts))
+    assert_same_rows(jaccard_link_counts(spark, any_corpus), expected)
+    assert_same_rows(jaccard_join(spark, any_corpus), expected.drop_columns("n_links"))
 
 
 @pytest.mark.parametrize(
@@ -89,7 +94,8 @@ def test_equals_its_sql(spark, any_corpus):
 )
 def test_equals_brute_force_wherever_the_boundary_lies(spark, likeness, boundary):
     contents = [*drifting_families(likeness.percent), *ODD_TEXTS]
-    result = find_similar(texts(spark, enumerate(contents)), likeness, boundary=boundary)
+    docs = texts(spark, enumerate(contents))
+    result = find_similar(docs, likeness, count_links=True, boundary=boundary)
     assert sorted(rows_of(result)) == brute_force(contents, likeness)
 
 
@@ -102,14 +108,54 @@ def test_a_crowd_of_near_copies_is_split_into_tiles_without_losing_a_link(crampe
     contents = [*crowd, *drifting_families(0)]
     cramped_spark.conf.set(CELL_SHINGLES.key, "20000")
     try:
-        result = find_similar(texts(cramped_spark, enumerate(contents)))
+        result = find_similar(texts(cramped_spark, enumerate(contents)), count_links=True)
         kept = drop_near_duplicates(texts(cramped_spark, enumerate(contents)))
     finally:
         cramped_spark.conf.unset(CELL_SHINGLES.key)
 
     expected = brute_force(contents, Likeness())
     assert sorted(rows_of(result)) == expected
-    assert sorted(rows_of(kept, "doc_id")) == sorted({(first,) for _, _, first, _ in expected})
+    assert sorted(rows_of(kept, "doc_id")) == sorted({(first,) for _, _, first, *_ in expected})
+
+
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """Collects how many sets each comparison step is sent."""
+    counts, compare = [], tiles._compare
+
+    def counting(visits, likeness):
+        counts.append(visits.count())
+        return compare(visits, likeness)
+
+    monkeypatch.setattr(tiles, "_compare", counting)
+    return counts
+
+
+def in_small_cells(spark, contents: list[str]):
+    session = spark.newSession()
+    session.conf.set(CELL_SHINGLES.key, "40000")
+    return texts(session, enumerate(contents))
+
+
+@pytest.mark.parametrize("edits", [1, 2], ids=["all link", "all link to the original"])
+def test_a_crowd_is_connected_without_comparing_all_of_its_cells(spark, shipped, edits):
+    def copy(number: int) -> str:
+        changed = random.Random(number).sample(range(100), edits)
+        return " ".join(f"edit{number}" if at in changed else f"w{at}" for at in range(100))
+
+    contents = [*map(copy, range(3_000)), " ".join(f"w{at}" for at in range(100))]
+    result = find_similar(in_small_cells(spark, contents))
+
+    assert set(rows_of(result, "component_id", "component_size")) == {(0, 3_001)}
+    assert sum(shipped) < 2.1 * len(contents)
+
+
+def test_texts_that_only_share_a_long_passage_are_not_all_compared(spark, shipped):
+    contents = [f"{prose(-1, 100)} {prose(seed, 20)}" for seed in range(2, 3_000)]
+    result = find_similar(in_small_cells(spark, contents), count_links=True)
+
+    assert set(rows_of(result, "n_links")) == {(0,)}
+    assert sum(shipped) < len(contents)
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
@@ -123,7 +169,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(4, one), (4, one), (None, one + " x"), (4, "else"), (None, other), (5, ""), (6, None)]
     docs = with_clashing_columns(texts(spark, rows))
 
-    assert rows_of(find_similar(docs), "doc_id", "component_id", "n_links") == [
+    assert rows_of(find_similar(docs, count_links=True), "doc_id", "component_id", "n_links") == [
         (4, 4, 0),
         (4, 4, 2),
         (4, 4, 2),
@@ -149,6 +195,7 @@ def test_scanning_short_and_long_lists_counts_every_overlap(height, width, chanc
         [{int(chance.paretovariate(0.3)) % 2**60 for _ in range(n % 20)} for n in range(count)]
         for count in (height, width)
     )
-    columns = (pa.chunked_array([list(map(list, side))], pa.list_(pa.int64())) for side in (left, right))
+    kind = pa.list_(pa.int64())
+    columns = (pa.chunked_array([list(map(list, side))], kind) for side in (left, right))
     expected = np.reshape([len(one & other) for one in left for other in right], (height, width))
     assert np.array_equal(count_shared(*columns), expected)

@@ -1,4 +1,4 @@
-"""The corpus pipeline: each stage's decisions take effect, on any input and despite lost executors."""
+"""The decisions of each pipeline stage take effect, on any input and despite lost executors."""
 
 from collections import Counter
 
@@ -39,7 +39,8 @@ def test_good_documents_stay_and_the_others_go(after, larger_data_dir):
 
 def test_boilerplate_goes_and_lengths_are_updated(after):
     pages = [(row["doc_id"], row["source"], row["text"]) for row in after["quality_filter"]]
-    expected = {key: text for key, text in test_line_dedup.brute_force(pages).items() if text.strip()}
+    cleaned = test_line_dedup.brute_force(pages)
+    expected = {key: text for key, text in cleaned.items() if text.strip()}
 
     assert {row["doc_id"]: row["text"] for row in after["line_dedup"]} == expected
     assert all(row["n_chars"] == len(row["text"]) for row in after["line_dedup"])
@@ -49,7 +50,8 @@ def test_boilerplate_goes_and_lengths_are_updated(after):
 def test_one_document_of_each_group_stays(after):
     before = after["line_dedup"]
     classes = test_jaccard.brute_force([row["text"] for row in before], Likeness(5, 80))
-    assert after["near_dedup"] == [before[at] for at, _, first, _ in classes if at == first] != before
+    firsts = [before[at] for at, _, first, *_ in classes if at == first]
+    assert after["near_dedup"] == firsts != before
 
 
 def test_the_mixture_repeats_survivors_and_every_copy_is_encoded(after):
