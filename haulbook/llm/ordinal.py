@@ -11,11 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A feature is considered if its likelihood-ratio statistic against some cut of the grades reaches
-# this. Together with the L1 penalty, that keeps long texts from adding up thousands of idle weights.
+# this. With the L1 penalty, that keeps long texts from adding up thousands of idle weights.
 LEAST_EVIDENCE = 7.0
-L1_PENALTY = 0.25
+# Per unit of weight and square root of the feature's examples, as in a lasso on scaled columns.
+L1_PENALTY = 0.08
 _STEPS = 400
 _STEP_SIZE = 0.3
+# Most weights rest at zero. They are left out of the steps, and only looked at this often.
+_STEPS_PER_RECHECK = 20
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -89,14 +92,19 @@ def fit_ordinal(feature_sets: pa.ListArray, ratings: np.ndarray) -> OrdinalModel
     prior = np.log(at_most / (1 - at_most))
     values = np.concatenate([prior[:1], np.log(np.diff(prior)), np.zeros(is_useful.sum())])
     free, weights = values[:cut_count], values[cut_count:]
+    penalty = L1_PENALTY * np.sqrt(np.bincount(codes))
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        gradient = loss_gradient(free, weights, rows, codes, levels)
+        if step % _STEPS_PER_RECHECK == 1:
+            pull = loss_gradient(free, weights, rows, codes, levels)[cut_count:]
+            is_active = ((weights != 0) | (np.abs(pull) > penalty))[codes]
+            active = rows[is_active], codes[is_active]
+        gradient = loss_gradient(free, weights, *active, levels)
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
-        size = _STEP_SIZE * (1 - step / _STEPS) / (np.sqrt(square / (1 - 0.95**step)) + L1_PENALTY)
+        size = _STEP_SIZE * (1 - step / _STEPS) / (np.sqrt(square / (1 - 0.95**step)) + 0.25)
         values -= size * mean
-        weights -= np.clip(weights, -L1_PENALTY * size[cut_count:], L1_PENALTY * size[cut_count:])
+        weights -= np.clip(weights, -penalty * size[cut_count:], penalty * size[cut_count:])
 
     features = encoded.dictionary.to_numpy()[is_useful]
     return OrdinalModel(grades, _thresholds(free), features[weights != 0], weights[weights != 0])
