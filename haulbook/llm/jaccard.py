@@ -102,20 +102,25 @@ def _sets_that_may_link(texts: DataFrame, distinct: DataFrame, likeness: Likenes
     )
 
 
+def _key(lateness: Column, value: Column) -> Column:
+    return F.struct(lateness.alias("lateness"), value.alias("key"))
+
+
 def _rarest_prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each set's `prefix` without the shingles that only it has, and its lists' `entries`."""
+    """Each set's `prefix` as keys, without those that only it has, and its lists' `entries`."""
     shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     frequencies = shingles.groupBy("shingle").count().where(F.col("count") > 1)
     rarest_first = Window.partitionBy("node").orderBy("count", "shingle")
     whole_set = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     unshared = F.col("size") - F.count("*").over(whole_set)
+    key = _key(likeness.lateness(F.col("size"), F.col("rank") - 1), F.col("shingle"))
     return materialize(
         Lookup(frequencies, ["shingle"], uses=F.col("count"))
         .join_by_shuffle(shingles)
         .withColumn("rank", unshared + F.row_number().over(rarest_first))
         .where(F.col("rank") <= likeness.slack(F.col("size")) + likeness.subset_size)
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list("shingle")), F.sum("count"))
+        .agg(F.sort_array(F.collect_list(key)), F.sum("count"))
         .toDF("node", "size", "prefix", "entries")
         .where(F.size("prefix") >= likeness.subset_size)
     )
@@ -132,19 +137,22 @@ def _size_classes(prefixes: DataFrame, subset_size: int) -> list[SizeClass]:
 
 
 def _subsets(prefix: Column, subset_size: int) -> Column:
-    """A hash for each subset of one or two of the shingles in an ascending array."""
-    if subset_size == 1:
-        return F.transform(prefix, lambda only: F.xxhash64(only))
+    """A key for each subset of one or two of a prefix's keys, as late as its first."""
+
+    def subset(*members: Column) -> Column:
+        return _key(members[0]["lateness"], F.xxhash64(*(member["key"] for member in members)))
 
     def pairs_ending_in(last: Column, place: Column) -> Column:
-        return F.transform(F.slice(prefix, 1, place), lambda first: F.xxhash64(first, last))
+        return F.transform(F.slice(prefix, 1, place), lambda first: subset(first, last))
 
+    if subset_size == 1:
+        return F.transform(prefix, lambda only: subset(only))
     return F.flatten(F.transform(prefix, pairs_ending_in))
 
 
 def _with_keys(prefixes: DataFrame, likeness: Likeness, boundary: int) -> DataFrame:
     """Light sets get `subsets`. Heavy sets, and light ones large enough for them, get `tokens`."""
-    size, prefix, nothing = F.col("size"), F.col("prefix"), F.array().cast("array<bigint>")
+    size, prefix, nothing = F.col("size"), F.col("prefix"), F.slice("prefix", 1, 0)
     subsets = F.when(size <= boundary, _subsets(prefix, likeness.subset_size))
     tokens = F.when(size >= likeness.least_overlap(boundary + 1), prefix)
     return prefixes.select(

@@ -60,6 +60,13 @@ class Likeness:
         """The fewest shingles that a set shares with a linked one, and so its smallest partner."""
         return size - self.slack(size)
 
+    def lateness(self, size: Column, skipped: Column) -> Column:
+        """How far the shingles `skipped` before the first common one exceed a set's allowance.
+
+        Two sets can link only if their figures add up to zero or less.
+        """
+        return (100 + self.percent) * skipped - (100 - self.percent) * size
+
     def sketch_length(self, size: int) -> int:
         """How many of a set's smallest hashes make up its sketch."""
         return 2 * self.slack(size) + _SKETCH_MARGIN

@@ -21,6 +21,7 @@ from haulbook.llm.batches import ranges, spans
 from haulbook.llm.shingles import Likeness
 from haulbook.operators.components import connected_components
 from haulbook.operators.joins import Lookup
+from haulbook.operators.totals import sums
 from haulbook.sources.workspace import materialize
 
 # The shingles in one cell. Each set weighs at least _LEAST_WEIGHT, which bounds their number too.
@@ -107,7 +108,7 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
 
 
 def _postings(keyed: DataFrame, *columns: str) -> DataFrame:
-    return keyed.select(*columns, F.explode(F.concat("subsets", "tokens")).alias("key"))
+    return keyed.select(*columns, F.inline(F.concat("subsets", "tokens")))
 
 
 def _group_by_anchor(keyed: DataFrame) -> DataFrame:
@@ -136,8 +137,9 @@ def _crowds(members: DataFrame) -> Lookup:
 def _compare(visits: DataFrame, likeness: Likeness) -> DataFrame:
     """Send each row to the tile of its own `cell` and the `other`, and link the tiles."""
     ends = [F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high")]
+    keys = [F.col(kind)["key"].alias(kind) for kind in ("subsets", "tokens")]
     return materialize(
-        visits.select(*ends, "cell", "node", "copies", "size", "subsets", "tokens", "shingles")
+        visits.select(*ends, *keys, "cell", "node", "copies", "size", "shingles")
         .groupBy("low", "high")
         .applyInArrow(
             lambda tile: _link_tile(tile, likeness), "node bigint, root bigint, links bigint"
@@ -166,26 +168,32 @@ def _set_linked_crowds_apart(members: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _link_across_cells(placed: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """All links, but for those inside a negative group, which is known to be connected."""
+    """All links, but for those inside a negative group, which is known to be connected.
+
+    A set visits a group only if some key comes early enough in it and in one of the group's sets
+    to be their first in common. That spares the texts which merely share a long passage.
+    """
     postings = _postings(placed, "node", "home")
     lists = (
         postings.groupBy("key", "home")
-        .count()
+        .agg(F.count("*").alias("length"), F.min("lateness").alias("earliest"))
         .groupBy("key")
-        .agg(F.collect_list("home").alias("homes"), F.sum("count").alias("length"))
+        .agg(F.collect_list(F.struct("home", "earliest")).alias("holders"), *sums("length"))
     )
-    neighbours = (
-        Lookup(lists.where(F.size("homes") > 1), ["key"], uses=F.col("length"))
-        .join(postings)
+    in_reach = F.filter("holders", lambda holder: holder["earliest"] + F.col("lateness") <= 0)
+    destinations = (
+        Lookup(lists.where(F.col("length") > 1), ["key"], uses=F.col("length"))
+        .join_by_shuffle(postings)
         .groupBy("node")
-        .agg(F.flatten(F.collect_set("homes")).alias("homes"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(in_reach["home"]))).alias("homes"))
+        .where(F.size("homes") > 0)
     )
     home, away = F.col("home"), F.col("away")
     own_cell = F.xxhash64(home["group"], F.pmod(F.xxhash64("node"), home["cells"]))
     visits = (
         placed.join(sets, "node")
-        .join(neighbours, "node", "left")
-        .withColumn("away", F.explode(F.coalesce(F.array_distinct("homes"), F.array(home))))
+        .join(destinations, "node")
+        .withColumn("away", F.explode("homes"))
         .where((away != home) | (home["group"] >= 0))
         .withColumn("place", F.explode(F.sequence(F.lit(0), away["cells"] - 1)))
         .withColumns({"cell": own_cell, "other": F.xxhash64(away["group"], "place")})
@@ -200,7 +208,8 @@ def link_sets(
 
     Args:
         sets: `node`, `copies` and `shingles`.
-        keyed: `node`, `size`, `subsets`, `tokens`, and the `entries` in the lists of its prefix.
+        keyed: `node`, `size`, the `entries` in the lists of its prefix, and `subsets` and `tokens`,
+            which are arrays of `lateness` and `key`.
         count_links: Whether to compare sets that are already known to be connected.
 
     Returns:

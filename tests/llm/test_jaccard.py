@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from haulbook.catalog import statement_of
+from haulbook.limits import BROADCAST_BYTES, TASK_ROWS
 from haulbook.llm import tiles
 from haulbook.llm.jaccard import (
     SizeClass,
@@ -99,19 +100,18 @@ def test_equals_brute_force_wherever_the_boundary_lies(spark, likeness, boundary
     assert sorted(rows_of(result)) == brute_force(contents, likeness)
 
 
-def test_a_crowd_of_near_copies_is_split_into_tiles_without_losing_a_link(cramped_spark):
+def test_a_crowd_of_near_copies_is_split_into_tiles_without_losing_a_link(spark):
     chance, base = random.Random(0), prose(1, 100).split()
     crowd = [
         " ".join(word if chance.random() > 0.015 else f"edit{copy}" for word in base)
         for copy in range(170)
     ]
     contents = [*crowd, *drifting_families(0)]
-    cramped_spark.conf.set(CELL_SHINGLES.key, "20000")
-    try:
-        result = find_similar(texts(cramped_spark, enumerate(contents)), count_links=True)
-        kept = drop_near_duplicates(texts(cramped_spark, enumerate(contents)))
-    finally:
-        cramped_spark.conf.unset(CELL_SHINGLES.key)
+    session = spark.newSession()
+    for limit, value in {CELL_SHINGLES: 20_000, BROADCAST_BYTES: 0, TASK_ROWS: 100}.items():
+        session.conf.set(limit.key, value)
+    result = find_similar(texts(session, enumerate(contents)), count_links=True)
+    kept = drop_near_duplicates(texts(session, enumerate(contents)))
 
     expected = brute_force(contents, Likeness())
     assert sorted(rows_of(result)) == expected
