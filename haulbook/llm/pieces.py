@@ -25,7 +25,7 @@ from haulbook.llm.viterbi import Lattice, merge_arcs, unigram_arcs
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 40
 _DECODED_AT_ONCE = 1 << 20
 
@@ -80,12 +80,7 @@ class Encoder(dict):
         ids = [self._ids.get(piece) or self._spell(piece) for piece in self._lattice.segment(word)]
         if not self._has_bytes:
             ids = [key if key == self._unknown else b"".join(run) for key, run in groupby(ids)]
-        packed = b"".join(ids)
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+        return b"".join(ids)
 
     def _spell(self, character: str) -> bytes:
         if self._has_bytes:
@@ -94,13 +89,15 @@ class Encoder(dict):
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        ids, counts = bytearray(), []
-        for text in texts:
-            words = self._words.findall(self._model.normalize(text.as_py()))
-            packed = b"".join(map(self.__getitem__, words))
-            ids += packed
-            counts.append(len(packed) // 4)
-        return as_lists(np.frombuffer(ids, "<i4"), counts)
+        if len(self) > _REMEMBERED_WORDS:
+            self.clear()
+        split = [self._words.findall(self._model.normalize(text)) for text in texts.to_pylist()]
+        # In sorted order, new words take the same steps in a row, from the processor's cache.
+        for word in sorted(filterfalse(self.__contains__, set().union(*split))):
+            if len(word) <= _LONGEST_REMEMBERED:
+                self[word] = self.__missing__(word)
+        packed = [b"".join(map(self.__getitem__, words)) for words in split]
+        return as_lists(np.frombuffer(b"".join(packed), "<i4"), (len(ids) // 4 for ids in packed))
 
 
 class Decoder:

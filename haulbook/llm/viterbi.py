@@ -2,7 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
+from functools import partial
 from itertools import islice, pairwise
 from math import inf
 
@@ -13,7 +13,7 @@ ArcScore = Callable[[str, str], float]
 _SCORE, _PIECE, _END, _BEFORE = range(4)
 # How much less likely than the rarest piece SentencePiece takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_ARCS = 1 << 18
+_REMEMBERED_STEPS = 1 << 19
 
 
 def unigram_arcs(log_probabilities: Mapping[str, float]) -> ArcScore:
@@ -30,7 +30,6 @@ def merge_arcs(priorities: Mapping[str, float]) -> ArcScore:
     and it is the one that applying the merges to the whole text would give.
     """
 
-    @lru_cache(maxsize=_REMEMBERED_ARCS)
     def score(before: str, piece: str) -> float:
         parts, seam = list(before + piece), len(before)
         while len(parts) > 1:
@@ -47,18 +46,49 @@ def merge_arcs(priorities: Mapping[str, float]) -> ArcScore:
     return score
 
 
+class _Memo(dict):
+    """Computes the value of a key when it is first asked for."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: str) -> object:
+        value = self[key] = self._compute(key)
+        return value
+
+
 class Lattice:
-    """The pieces of a vocabulary, indexed so that text can be read one character at a time."""
+    """The pieces of a vocabulary as an automaton that reads text one character at a time.
+
+    A state stands for the longest end of the text that begins some piece: the open head. States
+    and arc scores are worked out when the text first needs them, and only so many are remembered.
+    """
 
     def __init__(self, pieces: Iterable[str], arc_score: ArcScore) -> None:
-        known = set(pieces)
+        self._pieces = set(pieces)
+        self._heads = {piece[:stop] for piece in self._pieces for stop in range(len(piece) + 1)}
+        self._longest = max(map(len, self._pieces))
         self._arc_score = arc_score
-        self._longest = max(map(len, known))
-        # For each beginning of a piece, the pieces that end with it. One character always can.
-        self._endings = {
-            head: (*(head[cut:] for cut in range(len(head) - 1) if head[cut:] in known), head[-1])
-            for head in {piece[:stop] for piece in known for stop in range(1, len(piece) + 1)}
-        } | {"": ()}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._remembered = 0
+        self._states = _Memo(lambda head: _Memo(partial(self._step, head)))
+        self._arcs = _Memo(lambda piece: (-len(piece), piece, _Memo(partial(self._arc, piece))))
+
+    def _arc(self, piece: str, before: str) -> float:
+        self._remembered += 1
+        return self._arc_score(before, piece)
+
+    def _step(self, head: str, character: str) -> tuple[_Memo, int, list[tuple]]:
+        """The next state, its head's length, and the pieces that end here, the longest first."""
+        self._remembered += 1
+        ends = [(head + character)[cut:] for cut in range(len(head) + 2)]
+        head = next(end for end in ends if end in self._heads)
+        arcs = [self._arcs[end] for end in ends if end in self._pieces or end == character]
+        return self._states[head], len(head), arcs
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield the pieces of the best path. Ties go to the longer last piece.
@@ -68,23 +98,22 @@ class Lattice:
         they are traced back to the boundary where they all meet, and what lies before it is
         yielded and forgotten. Memory thus follows the unsettled stretch, not the text.
         """
-        endings, arc_score = self._endings, self._arc_score
+        if self._remembered > _REMEMBERED_STEPS:
+            self._forget()
         window = deque([[0.0, "", 0, None]], maxlen=self._longest + 1)
-        open_head, next_look = "", self._longest
+        state, next_look = self._states[""], self._longest
         for end, character in enumerate(characters, start=1):
-            open_head += character
-            while open_head not in endings:
-                open_head = open_head[1:]
+            state, open_length, arcs = state[character]
             best = -inf
-            for piece in endings[open_head] or (character,):
-                before = window[-len(piece)]
-                if (score := before[_SCORE] + arc_score(before[_PIECE], piece)) > best:
+            for start, piece, score_after in arcs:
+                before = window[start]
+                if (score := before[_SCORE] + score_after[before[_PIECE]]) > best:
                     best, path = score, [score, piece, end, before]
                     if not score:
                         break
             window.append(path)
             if end == next_look:
-                meeting = _meeting_point(islice(reversed(window), len(open_head) + 1))
+                meeting = _meeting_point(islice(reversed(window), open_length + 1))
                 yield from _commit(meeting)
                 # Paths that stay apart are looked at ever more rarely, which keeps the time linear.
                 next_look = end + max(self._longest, end - meeting[_END])
