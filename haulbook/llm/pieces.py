@@ -5,9 +5,10 @@ and BPE models both get the ids that the library would give, unless they have us
 """
 
 import os
-import re
+import sys
+from codecs import utf_32_le_decode
 from collections.abc import Collection, Iterator
-from itertools import chain, filterfalse, groupby
+from itertools import filterfalse, groupby, islice
 from pathlib import Path
 from string import ascii_letters
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from haulbook.llm.batches import as_lists, spans, text_spans
+from haulbook.llm.batches import Words, as_lists, owners, ranges, spans, text_spans
 from haulbook.llm.tables import read_documents
 from haulbook.llm.viterbi import Lattice, merge_arcs, unigram_arcs
 
@@ -26,7 +27,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 40
+_LONGEST_REMEMBERED_BYTES = 128
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -42,26 +43,43 @@ def _packed(piece_id: int) -> bytes:
     return piece_id.to_bytes(4, "little")
 
 
-def _word_pattern(pieces: Collection[str]) -> re.Pattern:
-    """Cuts text only where no piece could reach across: before spaces, and around Latin letters."""
-    bodies = [piece.lstrip(SPACE) for piece in pieces]
-    if any(SPACE in body for body in bodies):
-        return re.compile("(?s).+")
-    letters = set(ascii_letters)
-    while joined := set("".join(filterfalse(letters.isdisjoint, bodies))) - letters:
-        letters |= joined
-    inside = re.escape("".join(sorted(letters)))
-    return re.compile(f"{SPACE}*(?:[{inside}]+|[^{inside}{SPACE}]+)|{SPACE}+")
-
+def _character_kinds(pieces: Collection[str]) -> np.ndarray:
+    """A kind per code point, 0 for a space, such that a piece is spaces and then one kind only.
 
-class Encoder(dict):
-    """Encodes texts. As a dictionary it remembers the packed ids of a bounded number of words.
+    Latin letters and whatever pieces join to them are one kind, and all the rest another.
+    """
+    bodies = [piece.lstrip(SPACE) for piece in pieces]
+    kinds = np.ones(sys.maxunicode + 1, np.int8)
+    if not any(SPACE in body for body in bodies):
+        letters = set(ascii_letters)
+        while joined := set("".join(filterfalse(letters.isdisjoint, bodies))) - letters:
+            letters |= joined
+        kinds[list(map(ord, letters))], kinds[ord(SPACE)] = 2, 0
+    return kinds
+
+
+def _split_between_pieces(texts: list[str], kinds: np.ndarray) -> Words:
+    """Cut texts wherever the kind of character changes, but not after a space. Words are UTF-32."""
+    points = "".join(texts).encode("utf-32-le")
+    kind = kinds.take(np.frombuffer(points, "<u4"))
+    ends = np.cumsum([0, *map(len, texts)])
+    is_cut = np.zeros(len(kind) + 1, bool)
+    is_cut[1:-1] = (kind[1:] != kind[:-1]) & (kind[:-1] != 0)
+    is_cut[ends] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(points)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    return Words(words.indices.to_numpy(), np.diff(cuts.searchsorted(ends)), words.dictionary)
+
+
+class Encoder:
+    """Encodes texts, and remembers the packed ids of a bounded number of words.
 
     Where no piece spans the end of a word, all paths meet there, so a word's ids never change.
     """
 
     def __init__(self, model: bytes) -> None:
-        super().__init__()
+        self._known: dict[bytes, bytes] = {}
         self._model = reader = SentencePieceProcessor(model_proto=model)
         special = (reader.is_control, reader.is_unknown, reader.is_unused, reader.is_byte)
         everything = list(range(len(reader)))
@@ -74,10 +92,11 @@ class Encoder(dict):
         # The scores of a BPE model are merge ranks, and those of a unigram model log-probabilities.
         arcs = merge_arcs if all(map(float.is_integer, scores.values())) else unigram_arcs
         self._lattice = Lattice(scores, arcs(scores))
-        self._words = _word_pattern(scores)
+        self._kinds = _character_kinds(scores)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = [self._ids.get(piece) or self._spell(piece) for piece in self._lattice.segment(word)]
+    def _encode_word(self, word: bytes) -> bytes:
+        pieces = self._lattice.segment(utf_32_le_decode(word)[0])
+        ids = [self._ids.get(piece) or self._spell(piece) for piece in pieces]
         if not self._has_bytes:
             ids = [key if key == self._unknown else b"".join(run) for key, run in groupby(ids)]
         return b"".join(ids)
@@ -89,15 +108,23 @@ class Encoder(dict):
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        if len(self) > _REMEMBERED_WORDS:
-            self.clear()
-        split = [self._words.findall(self._model.normalize(text)) for text in texts.to_pylist()]
+        if len(self._known) > _REMEMBERED_WORDS:
+            # Frequent words tend to be met early, so those are kept.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
+        normalised = list(map(self._model.normalize, texts.to_pylist()))
+        words = _split_between_pieces(normalised, self._kinds)
+        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, distinct))
         # In sorted order, new words take the same steps in a row, from the processor's cache.
-        for word in sorted(filterfalse(self.__contains__, set().union(*split))):
-            if len(word) <= _LONGEST_REMEMBERED:
-                self[word] = self.__missing__(word)
-        packed = [b"".join(map(self.__getitem__, words)) for words in split]
-        return as_lists(np.frombuffer(b"".join(packed), "<i4"), (len(ids) // 4 for ids in packed))
+        in_order = pc.sort_indices(words.distinct).to_numpy().tolist()
+        for at in filterfalse(packed.__getitem__, in_order):
+            packed[at] = self._encode_word(distinct[at])
+            if len(distinct[at]) <= _LONGEST_REMEMBERED_BYTES:
+                self._known[distinct[at]] = packed[at]
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        starts, counts = (np.cumsum(lengths) - lengths)[words.codes], lengths[words.codes]
+        ids = np.frombuffer(b"".join(packed), "<i4")[ranges(starts, counts)]
+        return as_lists(ids, np.bincount(owners(words.counts), counts, len(texts)).astype(int))
 
 
 class Decoder:
@@ -161,18 +188,21 @@ def encode_pieces(
     the vocabulary is spelled in byte pieces if the model has them. Control strings such as `</s>`
     are ordinary text. Repeated rows get equal ids, and an empty table gives no rows.
     """
+    coders = docs.sparkSession.sparkContext.broadcast({})
+
+    def encode(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast value between tasks, and with it the words already encoded.
+        if not (kept := coders.value):
+            kept.update(encoder=Encoder(model), decoder=verify and Decoder(model))
+        ids = kept["encoder"].encode(texts)
+        restored = pc.equal(kept["decoder"].decode(ids) if verify else texts, texts)
+        return pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
+
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (encode(batch[span].fill_null("")) for span in text_spans(batch))
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if (first := next(batches, None)) is None:
-            return
-        encoder, decoder = Encoder(model), verify and Decoder(model)
-        for batch in chain([first], batches):
-            for texts in (batch[span].fill_null("") for span in text_spans(batch)):
-                ids = encoder.encode(texts)
-                restored = pc.equal(decoder.decode(ids) if verify else texts, texts)
-                yield pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
-
-    encoded = F.arrow_udf(encode, "ids array<int>, restored boolean")(text_column)
+    encoded = F.arrow_udf(in_slices, "ids array<int>, restored boolean")(text_column)
     added = {"token_ids": encoded["ids"], "n_tokens": F.size(encoded["ids"]).cast("bigint")}
     return docs.withColumns(added | ({"round_trips": encoded["restored"]} if verify else {}))
 
