@@ -13,6 +13,8 @@ from haulbook.sources.workspace import measure
 HOT_KEYS = 20_000
 # A key that would fill one task is expected this often in the sample that looks for hot keys.
 SAMPLE_ROWS_PER_TASK = 100
+# Salts are hashed to tasks and may meet there, so each carries only a part of a task's share.
+SALTS_PER_TASK = 4
 
 
 class Lookup:
@@ -68,7 +70,7 @@ class Lookup:
 
         That separates even identical rows, and a task that is run again sends its rows to the same
         place as before. Hot keys are listed by their hash, so the list has a bounded size however
-        long the keys are. All copies of hot lookup rows together number about one per task.
+        long the keys are. All copies of hot lookup rows together number only a few per task.
         """
         total = uses.agg(F.sum("count")).first()[0] or 0
         fair_share = max(1, total / SHUFFLE_TASKS.of(rows))
@@ -79,7 +81,7 @@ class Lookup:
             .orderBy(F.desc("count"))
             .limit(HOT_KEYS)
             .groupBy(F.col("hash").alias(hashed))
-            .agg(F.ceil(F.sum("count") / fair_share).alias(salts))
+            .agg(F.ceil(SALTS_PER_TASK * F.sum("count") / fair_share).alias(salts))
         )
         if not hot_count:
             return rows.join(self.rows, self.key, how)
