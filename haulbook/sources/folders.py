@@ -4,12 +4,18 @@ from collections.abc import Callable, Sequence
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulbook.limits import WRITER_ROWS
 
+SKIP_CHECKSUM_FILES = "spark.haulbook.skipChecksumFiles"
+
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _LONGEST_LABEL_BYTES = 64
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -61,6 +67,15 @@ class OwnFolder(Folder):
         self._files.delete(self._path, True)
 
 
+def writer_of(rows: DataFrame) -> DataFrameWriter:
+    """`rows.write`, without checksum files if the session sets `SKIP_CHECKSUM_FILES` to true.
+
+    On plain disks Hadoop pairs every file with one, which doubles the files to create.
+    """
+    is_skipped = rows.sparkSession.conf.get(SKIP_CHECKSUM_FILES, "false").lower() == "true"
+    return rows.write.options(**_WITHOUT_CHECKSUM_FILES) if is_skipped else rows.write
+
+
 def folder_label(text: Column) -> Column:
     """Text as a partition value, or its digest if a folder name cannot carry it.
 
@@ -101,7 +116,8 @@ def overwrite_partitions(rows: DataFrame, folder: str, columns: Sequence[str]) -
     Spark stages the files out of sight and moves them into place once every task has succeeded.
     """
     (
-        rows.write.mode("overwrite")
+        writer_of(rows)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
         .parquet(folder)

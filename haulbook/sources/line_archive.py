@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.text import is_blank
 from haulbook.limits import SHUFFLE_TASKS
-from haulbook.sources.folders import folder_label
+from haulbook.sources.folders import folder_label, writer_of
 
 LINES_PER_PART = 1_000_000
 
@@ -66,13 +66,11 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         .join(header_lines(archive), "file_name", "left")
         .select("part", "file_name", F.lit(1).alias("line_no"), header.alias("line_text"))
     )
-    (
+    ordered = (
         content.unionByName(headers)
         .withColumn("file_name", folder_label(F.col("file_name")))
         .repartition(SHUFFLE_TASKS.of(archive), "part", "file_name")
         .sortWithinPartitions("part", "file_name", "line_no")
         .drop("line_no")
-        .write.mode("append")
-        .partitionBy("part", "file_name")
-        .text(folder)
     )
+    writer_of(ordered).mode("append").partitionBy("part", "file_name").text(folder)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from haulbook.settings import SettingsError
-from haulbook.sources.folders import OwnFolder
+from haulbook.sources.folders import OwnFolder, writer_of
 
 # Covers any fixed-width value, or the offset and padding of a variable-width one.
 _BYTES_PER_VALUE = 16
@@ -66,7 +66,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as a new Parquet table and return that table. Fails if the folder exists."""
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    writer_of(rows).parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

@@ -13,6 +13,7 @@ from haulbook.plans.job import SPANISH_INPUT
 from haulbook.quality.headers import HeaderError, load_by_header, read_input
 from haulbook.schema import LINE_COLUMNS
 from haulbook.sources.csv_files import read_csv_files
+from haulbook.sources.folders import SKIP_CHECKSUM_FILES
 from haulbook.sources.line_archive import archive_files, restore_files
 from haulbook.sources.workspace import materialize, measure, shared_root, workspace
 from tests.support import archived, assert_same_rows, frame, line, rows_of, write_tables
@@ -108,9 +109,12 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     assert before.exists() and new_file().exists() and not outer.exists()
 
 
-def test_files_keep_the_checksums_of_their_file_system(spark, tmp_path):
-    SliceTable(spark, str(tmp_path)).write(summarize(frame(spark, [line()])))
-    assert len(list(tmp_path.rglob(".*.parquet.crc"))) == 1
+def test_files_keep_their_checksums_unless_the_session_opts_out(spark, tmp_path):
+    opted_out = spark.newSession()
+    opted_out.conf.set(SKIP_CHECKSUM_FILES, "true")
+    for session, checksum_files in ((spark, 1), (opted_out, 0)):
+        SliceTable(session, str(tmp_path)).write(summarize(frame(session, [line()])))
+        assert len(list(tmp_path.rglob(".*.parquet.crc"))) == checksum_files
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
