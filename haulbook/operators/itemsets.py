@@ -82,10 +82,7 @@ class Baskets:
             # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
             if frequent.row_count < len(found) + 2:
                 return reduce(DataFrame.unionByName, found)
-            members = frequent.rows.select(F.explode("items")).distinct()
-            alive = F.array_intersect("rest", F.lit([item for (item,) in members.collect()]))
-            survivors = frequent.join(candidates, "semi")
-            growing = _merge_equal(survivors.withColumn("rest", alive))
+            growing = _merge_equal(_prune(frequent.join(candidates, "semi"), frequent.rows))
 
     def _frequent_items(self, min_baskets: int) -> Lookup:
         counts = self._items.groupBy("item").agg(F.count("*").alias("baskets"))
@@ -134,6 +131,12 @@ def _grow(sets: DataFrame) -> DataFrame:
     )
 
 
+def _prune(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep in `rest` only the items of some frequent set, which the least share keeps few."""
+    alive = [item for (item,) in frequent.select(F.explode("items")).distinct().collect()]
+    return sets.withColumn("rest", F.filter("rest", lambda item: item.isin(alive)))
+
+
 def _merge_equal(sets: DataFrame) -> DataFrame:
     """Store the sets that can still grow, with equal ones as one weighted row."""
     unfinished = sets.where(F.size("rest") > 0)
