@@ -19,12 +19,20 @@ _STEPS = 400
 _STEP_SIZE = 0.3
 # Most weights rest at zero. They are left out of the steps, and only looked at this often.
 _STEPS_PER_RECHECK = 20
+_ENTRIES_AT_ONCE = 1 << 17
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def _occurrences(feature_sets: pa.ListArray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Wherever a set has one of `features`: the set's place, and the feature's."""
+    found = pc.index_in(feature_sets.flatten(), pa.array(features))
+    rows = np.repeat(np.arange(len(feature_sets), dtype=np.int32), feature_sets.value_lengths())
+    return rows[found.is_valid()], found.drop_null().to_numpy()
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
     """The `grades` seen in training, the `thresholds` between them, and the features' `weights`."""
@@ -36,19 +44,25 @@ class OrdinalModel:
 
     def probabilities(self, feature_sets: pa.ListArray) -> np.ndarray:
         """One row per set of features, with the probability of each of the `grades`."""
-        found = pc.index_in(feature_sets.flatten(), pa.array(self.features))
-        rows = pc.list_parent_indices(feature_sets).filter(found.is_valid()).to_numpy()
-        merit = np.bincount(rows, self.weights[found.drop_null().to_numpy()], len(feature_sets))
+        rows, codes = _occurrences(feature_sets, self.features)
+        merit = np.bincount(rows, self.weights[codes], len(feature_sets))
         at_most = _sigmoid(self.thresholds - merit[:, None])
         return np.diff(at_most, prepend=0.0, append=1.0)
 
 
-def _evidence(codes: np.ndarray, is_above: np.ndarray, share_above: float) -> np.ndarray:
-    """Per feature, how far its examples' share above a cut departs from that of all examples."""
-    total = np.bincount(codes)
-    above = np.bincount(codes[is_above], minlength=len(total))
-    cells = ((above, share_above), (total - above, 1 - share_above))
-    return 2 * sum(seen * np.log(np.maximum(seen, 1) / (total * share)) for seen, share in cells)
+def _telling_features(feature_sets: pa.ListArray, levels: np.ndarray) -> np.ndarray:
+    """The features whose examples lie above some cut unusually often, or unusually seldom."""
+    values = feature_sets.flatten().to_numpy()
+    features, total = np.unique(values, return_counts=True)
+    is_telling = np.zeros(len(features), bool)
+    for cut in range(levels.max()):
+        higher = values[np.repeat(levels > cut, feature_sets.value_lengths())]
+        higher.sort()
+        above = np.diff(higher.searchsorted(features, "right"), prepend=0)
+        cells = ((above, np.mean(levels > cut)), (total - above, np.mean(levels <= cut)))
+        ratio = sum(seen * np.log(np.maximum(seen, 1) / (total * share)) for seen, share in cells)
+        is_telling |= 2 * ratio >= LEAST_EVIDENCE
+    return features[is_telling]
 
 
 def _thresholds(free: np.ndarray) -> np.ndarray:
@@ -56,19 +70,28 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
     return np.cumsum([free[0], *np.exp(free[1:])])
 
 
+def _product(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """A vector times the matrix with ones at (target, source), in blocks to save memory."""
+    result = np.zeros(size)
+    for start in range(0, len(targets), _ENTRIES_AT_ONCE):
+        block = slice(start, start + _ENTRIES_AT_ONCE)
+        result += np.bincount(targets[block], values.take(sources[block]), size)
+    return result
+
+
 def loss_gradient(
     free: np.ndarray, weights: np.ndarray, rows: np.ndarray, codes: np.ndarray, levels: np.ndarray
 ) -> np.ndarray:
     """The gradient of the negative log-likelihood, for the free thresholds and then the weights."""
     cuts = np.array([-np.inf, *_thresholds(free), np.inf])
-    merit = np.bincount(rows, weights[codes], len(levels))
+    merit = _product(rows, codes, weights, len(levels))
     upper, lower = cuts[levels + 1], cuts[levels]
     narrowness = 1 / np.expm1(np.minimum(upper - lower, 700))
     too_high, too_low = _sigmoid(merit - upper), _sigmoid(lower - merit)
     by_cut = np.bincount(levels, too_low + narrowness)[1:]
     by_cut -= np.bincount(levels, too_high + narrowness)[:-1]
     by_free = np.cumsum(by_cut[::-1])[::-1] * np.array([1, *np.exp(free[1:])])
-    by_weight = np.bincount(codes, (too_high - too_low)[rows], len(weights))
+    by_weight = _product(codes, rows, too_high - too_low, len(weights))
     return np.concatenate([by_free, by_weight])
 
 
@@ -79,18 +102,12 @@ def fit_ordinal(feature_sets: pa.ListArray, ratings: np.ndarray) -> OrdinalModel
     if not cut_count:
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int32), np.zeros(0))
 
-    encoded = feature_sets.flatten().dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    rows = np.repeat(np.arange(len(levels), dtype=np.int32), feature_sets.value_lengths())
-    is_useful = np.zeros(len(encoded.dictionary), bool)
-    for cut in range(cut_count):
-        is_useful |= _evidence(codes, (levels > cut)[rows], np.mean(levels > cut)) >= LEAST_EVIDENCE
-    is_kept = is_useful[codes]
-    rows, codes = rows[is_kept].astype(np.int64), (np.cumsum(is_useful) - 1)[codes[is_kept]]
+    features = _telling_features(feature_sets, levels)
+    rows, codes = _occurrences(feature_sets, features)
 
     at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     prior = np.log(at_most / (1 - at_most))
-    values = np.concatenate([prior[:1], np.log(np.diff(prior)), np.zeros(is_useful.sum())])
+    values = np.concatenate([prior[:1], np.log(np.diff(prior)), np.zeros(len(features))])
     free, weights = values[:cut_count], values[cut_count:]
     penalty = L1_PENALTY * np.sqrt(np.bincount(codes))
     mean, square = np.zeros_like(values), np.zeros_like(values)
@@ -106,5 +123,4 @@ def fit_ordinal(feature_sets: pa.ListArray, ratings: np.ndarray) -> OrdinalModel
         values -= size * mean
         weights -= np.clip(weights, -penalty * size[cut_count:], penalty * size[cut_count:])
 
-    features = encoded.dictionary.to_numpy()[is_useful]
     return OrdinalModel(grades, _thresholds(free), features[weights != 0], weights[weights != 0])

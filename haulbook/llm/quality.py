@@ -123,7 +123,7 @@ def fit_quality_model(
         return None
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_features, side="right")
     sample = examples.where(F.col("draw") <= sizes[fitting - 1][0]).toArrow().sort_by("draw")
-    return fit_ordinal(sample["features"].combine_chunks(), sample["grade"].to_numpy())
+    return fit_ordinal(sample.combine_chunks()["features"].chunk(0), sample["grade"].to_numpy())
 
 
 def grade_documents(
