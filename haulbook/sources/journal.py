@@ -3,7 +3,7 @@
 Spark replaces a partition by deleting it and moving the new one in. For published totals a rerun
 mends a crash in between, but here the old rows exist nowhere else. So new rows are first written
 in full to a journal folder inside the table, and marked. Whoever uses the table next completes a
-swap that is marked and not yet done. There may be only one writer at a time.
+swap that is marked and not yet done. So only one job may use a table at a time.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from haulbook.sources.folders import (
-    Folder,
     overwrite_partitions,
     read_if_written,
     read_partitions,
