@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 # Working arrays take some twenty times the text's size, so batches are worked on in such slices.
 SLICE_BYTES = 2 << 20
 _ROWS_AT_ONCE = 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -25,6 +26,16 @@ class Words(NamedTuple):
     distinct: pa.Array
 
 
+def prefer_small_batches(rows: DataFrame) -> None:
+    """Have the session send Python two slices at a time, unless it has chosen a size itself.
+
+    Spark's default suits narrow rows. With texts, every task holds several copies of 64 MB outside
+    the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, str(2 * SLICE_BYTES))
+
+
 def spans(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into stretches that weigh less than `limit` without their last item."""
     stretch = (np.cumsum(weights, dtype=np.int64) - weights) // limit

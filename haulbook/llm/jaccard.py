@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulbook.llm.batches import prefer_small_batches
 from haulbook.llm.shingles import Likeness, profile_of, shingles_of
 from haulbook.llm.tables import read_documents
 from haulbook.llm.tiles import link_sets
@@ -168,6 +169,7 @@ def _join_rows(
     texts: DataFrame, likeness: Likeness, count_links: bool = False, boundary: int | None = None
 ) -> DataFrame:
     """For each `row_key`: `size`, `links`, and its component's `first_key` and `members`."""
+    prefer_small_batches(texts)
     members = _group_equal_sets(texts, likeness)
     sets = _sets_that_may_link(texts, members.where("is_first AND size > 0"), likeness)
     prefixes = _rarest_prefixes(sets, likeness)

@@ -20,7 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import Words, as_lists, hash_strings, owners, split_words, text_slices
+from haulbook.llm.batches import (
+    Words,
+    as_lists,
+    hash_strings,
+    owners,
+    prefer_small_batches,
+    split_words,
+    text_slices,
+)
 from haulbook.llm.bilinear import Network
 from haulbook.llm.tables import read_documents
 from haulbook.sources.workspace import materialize
@@ -165,6 +173,7 @@ def fit_language_model(
     little on how the rows are partitioned. A null text is empty, repeated rows count again, and
     without any rows every token is unknown.
     """
+    prefer_small_batches(docs)
     texts = docs.select(F.col(text_column).alias("text"))
     vocabulary = _count_tokens(texts, shape)
     by_ending = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()

@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from haulbook.llm.batches import Words, as_lists, owners, ranges, spans, text_spans
+from haulbook.llm.batches import (
+    Words,
+    as_lists,
+    owners,
+    prefer_small_batches,
+    ranges,
+    spans,
+    text_spans,
+)
 from haulbook.llm.tables import read_documents
 from haulbook.llm.viterbi import Lattice, merge_arcs, unigram_arcs
 
@@ -188,6 +196,7 @@ def encode_pieces(
     the vocabulary is spelled in byte pieces if the model has them. Control strings such as `</s>`
     are ordinary text. Repeated rows get equal ids, and an empty table gives no rows.
     """
+    prefer_small_batches(docs)
     coders = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(texts: pa.Array) -> pa.Array:

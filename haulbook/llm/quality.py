@@ -13,6 +13,7 @@ from haulbook.llm.batches import (
     as_lists,
     hash_strings,
     owners,
+    prefer_small_batches,
     scramble,
     sorted_distinct,
     split_words,
@@ -110,6 +111,7 @@ def fit_quality_model(
         .orderBy("draw")
         .limit(max_examples)
     )
+    prefer_small_batches(docs)
     featurize = F.arrow_udf(_all_features, "array<int>")
     examples = materialize(
         Lookup(drawn, ["id"], uses=F.lit(1))
@@ -149,6 +151,7 @@ def grade_documents(
         figures = [chances @ model.grades, chances[:, model.grades >= min_grade].sum(axis=1)]
         return pa.StructArray.from_arrays(figures, ["expected", "tail"])
 
+    prefer_small_batches(docs)
     kind = "struct<expected: double, tail: double>"
     graded = F.lit(None).cast(kind) if model is None else F.arrow_udf(grade, kind)(text_column)
     return docs.withColumns(

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.batches import scramble, stack_lists
+from haulbook.llm.batches import prefer_small_batches, scramble, stack_lists
 
 _BASE = 0x9E3779B97F4A7C15
 # Texts are hashed in overlapping blocks. A hash is ranked by its upper 48 bits, and the lower 16
@@ -104,6 +104,7 @@ def with_fingerprints(
 
     Repeated rows get equal fingerprints, other columns pass through, and no rows give no rows.
     """
+    prefer_small_batches(docs)
     return docs.withColumn("fingerprint", fingerprint(text_column, winnowing))
 
 
