@@ -43,9 +43,9 @@ def spans(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(weights)]))
 
 
-def text_spans(texts: pa.Array) -> Iterator[slice]:
-    """Stretches of whole texts that hold about `SLICE_BYTES`."""
-    return spans(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+def text_spans(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Stretches of whole texts that hold about `size` bytes."""
+    return spans(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

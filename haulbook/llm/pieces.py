@@ -34,8 +34,9 @@ from haulbook.llm.viterbi import Lattice, merge_arcs, unigram_arcs
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED_BYTES = 128
+_BYTES_ENCODED_AT_ONCE = 1 << 19
 _DECODED_AT_ONCE = 1 << 20
 
 
@@ -209,7 +210,8 @@ def encode_pieces(
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from (encode(batch[span].fill_null("")) for span in text_spans(batch))
+            for span in text_spans(batch, _BYTES_ENCODED_AT_ONCE):
+                yield encode(batch[span].fill_null(""))
 
     encoded = F.arrow_udf(in_slices, "ids array<int>, restored boolean")(text_column)
     added = {"token_ids": encoded["ids"], "n_tokens": F.size(encoded["ids"]).cast("bigint")}
