@@ -29,5 +29,7 @@ TASK_ROWS = Limit("spark.haulbook.maxGroupRows", 1_000_000)
 ROW_VALUES = Limit("spark.haulbook.maxRowValues", 65_536)
 # The rows that one task writes to a partitioned table, and so the size of its largest files.
 WRITER_ROWS = Limit("spark.haulbook.rowsPerWriter", 4_000_000)
+# The Parquet bytes that one task reads. That is about a million delivery lines.
+SCAN_BYTES = Limit("spark.haulbook.maxScanBytes", 8 * 1024 * 1024)
 
 SHUFFLE_TASKS = Limit("spark.sql.shuffle.partitions", 200)

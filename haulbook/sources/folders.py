@@ -45,6 +45,11 @@ class Folder:
             return set()
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path)}
 
+    def byte_count(self) -> int:
+        """The size of the files at or below the location, which may be a pattern as for Spark."""
+        entries = self._files.globStatus(self._path) or ()
+        return sum(self._files.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
     def partition_values(self, level: str) -> set[str]:
         """The values of the `level=value` folders directly inside the folder."""
         prefix = f"{level}="

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.schema import TABLE_SCHEMAS
+from haulbook.sources.sizing import fit_tasks_to
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,8 +12,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table with its declared schema, which saves the job that would infer it.
+
+    A large table makes the session's tasks smaller: see `fit_tasks_to`.
+    """
+    location = table_path(data_dir, name)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
+    fit_tasks_to(rows, location)
+    return rows
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
