@@ -17,6 +17,7 @@ SCAN_BYTES = "spark.haulbook.maxScanBytes"
 LINES, TASKS = 2_400, 12
 JOBS = [
     "clean_deliveries",
+    "dedup_full_row",
 ]
 
 
