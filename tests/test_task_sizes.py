@@ -18,6 +18,7 @@ LINES, TASKS = 2_400, 12
 JOBS = [
     "clean_deliveries",
     "dedup_full_row",
+    "route_scorecard",
 ]
 
 
