@@ -19,6 +19,7 @@ JOBS = [
     "clean_deliveries",
     "dedup_full_row",
     "route_scorecard",
+    "audit_sample",
 ]
 
 
