@@ -130,14 +130,19 @@ def overwrite_partitions(rows: DataFrame, folder: str, columns: Sequence[str]) -
 
 
 def replace_partitions(
-    rows: DataFrame, folder: str, columns: Sequence[str], row_count: int | None = None
+    rows: DataFrame,
+    folder: str,
+    columns: Sequence[str],
+    row_count: int | None = None,
+    min_writers: int = 1,
 ) -> None:
     """Like `overwrite_partitions`, but through `cluster_for_writing`."""
-    overwrite_partitions(cluster_for_writing(rows, columns, row_count), folder, columns)
+    clustered = cluster_for_writing(rows, columns, row_count, min_writers)
+    overwrite_partitions(clustered, folder, columns)
 
 
 def cluster_for_writing(
-    rows: DataFrame, columns: Sequence[str], row_count: int | None
+    rows: DataFrame, columns: Sequence[str], row_count: int | None, min_writers: int = 1
 ) -> DataFrame:
     """Shuffle rows so that each partition by `columns` gets few files.
 
@@ -145,13 +150,15 @@ def cluster_for_writing(
     of equal size, so an oversized partition is shared by as many tasks as it needs, even if all
     its rows are identical. With few rows, creating the files is most of the cost, so the
     partitions are dealt out to all cores. Without a count, adaptive execution splits and packs.
+
+    A writer sorts all its rows, so pass `min_writers` where their size asks for more of them.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     writer_rows = WRITER_ROWS.of(rows)
     if row_count is None:
         return rows.hint("rebalance", *columns)
-    if row_count <= writer_rows:
+    if row_count <= writer_rows and min_writers <= cores:
         return rows.repartition(cores, *columns)
-    writers = max(cores, ceil(row_count / writer_rows))
+    writers = max(cores, min_writers, ceil(row_count / writer_rows))
     with_origin = rows.withColumn("_origin", F.spark_partition_id())
     return with_origin.repartitionByRange(writers, *columns, "_origin").drop("_origin")

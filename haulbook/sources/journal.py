@@ -20,6 +20,7 @@ from haulbook.sources.folders import (
     read_partitions,
     replace_partitions,
 )
+from haulbook.sources.sizing import tasks_for
 
 _LEVELS = ("day", "country_label")
 _READY, _DONE = "_READY", "_DONE"
@@ -74,8 +75,9 @@ class JournaledSlices:
         entry.remove()
 
     def _swap(self, entry: Folder, row_count: int | None = None) -> None:
-        rows = self._spark.read.schema(self._layout).parquet(f"{entry.location()}/rows")
-        replace_partitions(rows, self._folder, _LEVELS, row_count)
+        location = f"{entry.location()}/rows"
+        rows = self._spark.read.schema(self._layout).parquet(location)
+        replace_partitions(rows, self._folder, _LEVELS, row_count, tasks_for(rows, location))
         entry.touch(_DONE)
 
     def _recover(self) -> None:

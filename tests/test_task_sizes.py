@@ -20,6 +20,7 @@ JOBS = [
     "dedup_full_row",
     "route_scorecard",
     "audit_sample",
+    "upsert_resends",
 ]
 
 
