@@ -21,6 +21,7 @@ JOBS = [
     "route_scorecard",
     "audit_sample",
     "upsert_resends",
+    "quarantine_rejects",
 ]
 
 
