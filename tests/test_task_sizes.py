@@ -22,6 +22,7 @@ JOBS = [
     "audit_sample",
     "upsert_resends",
     "quarantine_rejects",
+    "cleaning_funnel",
 ]
 
 
