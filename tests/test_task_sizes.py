@@ -23,6 +23,7 @@ JOBS = [
     "upsert_resends",
     "quarantine_rejects",
     "cleaning_funnel",
+    "mapped_class_totals",
 ]
 
 
