@@ -24,6 +24,7 @@ JOBS = [
     "quarantine_rejects",
     "cleaning_funnel",
     "mapped_class_totals",
+    "bonus_cost",
 ]
 
 
