@@ -9,7 +9,8 @@ scale without assuming a distribution.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from haulbook.functions.lines import is_routine, material_family
+from haulbook.functions.lines import is_routine, material_family, present
+from haulbook.limits import TASK_ROWS
 from haulbook.models.fitting import shrunk_mean
 from haulbook.operators.joins import Lookup, join_lookup
 from haulbook.operators.ordering import exact_percentiles, with_place
@@ -25,23 +26,47 @@ _PRICE_GROUP = ("country", "material_id", "year")
 _ONE_CENT = 0.01
 
 
-def _surprises(lines: DataFrame) -> DataFrame:
-    """How much less likely a material is on a route than the route's average line, in nats.
+def _surprises(rows: DataFrame, line_count: Column) -> DataFrame:
+    """Add how much less likely a material is on a route than the route's average line, in nats.
 
-    A line does not vouch for itself: in its place counts the share of its product family.
+    Each row stands for `line_count` lines. A line does not vouch for itself: in its place counts
+    the share of its product family. The windows nest, so they share one shuffle and one sort.
     """
-    count, route = F.col("count"), Window.partitionBy("route_id")
-    route_lines = F.sum(count).over(route)
-    family_lines = F.sum(count).over(Window.partitionBy("route_id", material_family()))
-    usual = F.sum(count * F.col("nats")).over(route) / route_lines
+
+    def total(amount: Column, *within: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy("route_id", *within))
+
+    nats, route_lines = F.col("nats"), F.col("route_lines")
     return (
-        lines.groupBy("route_id", "material_id")
-        .count()
-        .withColumn("nats", -F.log(count - 1 + family_lines / route_lines))
-        .select("route_id", "material_id", count, (F.col("nats") - usual).alias("surprise"))
+        rows.repartition("route_id")
+        .withColumn("family", material_family())
+        .withColumn("material_lines", total(line_count, "family", "material_id"))
+        .withColumn("family_lines", total(line_count, "family"))
+        .withColumn("route_lines", total(line_count))
+        .withColumn("family_share", F.col("family_lines") / route_lines)
+        .withColumn("nats", -F.log(F.col("material_lines") - 1 + F.col("family_share")))
+        .select(*rows.columns, (nats - total(line_count * nats) / route_lines).alias("surprise"))
     )
 
 
+def _with_surprise(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each line's `surprise`. `stored` has the same routes and materials and is cheap to read.
+
+    The lines of a route meet in one task, where their loads can be summed before they move again.
+    A route too large for that is counted per material, and its lines look their surprise up.
+    """
+    sizes = stored.groupBy("route_id").count()
+    too_large = sizes.where(F.col("count") > TASK_ROWS.of(lines))
+    crowded = Lookup(too_large, ["route_id"], uses=F.col("count"))
+    if not crowded.row_count:
+        return _surprises(lines, F.lit(1))
+    pair = ["route_id", "material_id"]
+    tallies = crowded.join(stored, "semi").groupBy(*pair).count()
+    surprises = Lookup(_surprises(tallies, F.col("count")), pair, uses=F.col("count"))
+    looked_up = surprises.join(crowded.join(lines, "semi")).drop("count")
+    return _surprises(crowded.join(lines, "anti"), F.lit(1)).unionByName(looked_up)
+
+
 def measure_loads(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per load with its size and its three measures, rounded to hundredths."""
     sale_price = F.when(is_routine(settings), F.col("unit_price"))
@@ -54,12 +79,11 @@ def measure_loads(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     usual_prices = exact_percentiles(counted.where(price > 0), _PRICE_GROUP, "price", {"usual": 50})
 
     priced = join_lookup(counted, usual_prices.drop("count"), _PRICE_GROUP, "left")
-    surprises = Lookup(_surprises(counted), ["route_id", "material_id"], uses=F.col("count"))
     # A sale for nothing or less is as far off as one for a cent. A missing price is not judged.
     charged = F.when(price <= 0, _ONE_CENT).otherwise(price.cast("double"))
     deviation = F.abs(F.log(charged / F.col("usual").cast("double")))
     return (
-        surprises.join(priced)
+        _with_surprise(priced.where(present("route_id")), counted)
         .groupBy(*LOAD)
         .agg(
             F.count("*").alias("line_count"),
