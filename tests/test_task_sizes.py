@@ -25,6 +25,7 @@ JOBS = [
     "cleaning_funnel",
     "mapped_class_totals",
     "bonus_cost",
+    "unit_imputation",
 ]
 
 
