@@ -26,6 +26,7 @@ JOBS = [
     "mapped_class_totals",
     "bonus_cost",
     "unit_imputation",
+    "dedup_conflicts",
 ]
 
 
