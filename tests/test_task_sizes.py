@@ -27,6 +27,7 @@ JOBS = [
     "bonus_cost",
     "unit_imputation",
     "dedup_conflicts",
+    "period_growth",
 ]
 
 
