@@ -28,6 +28,7 @@ JOBS = [
     "unit_imputation",
     "dedup_conflicts",
     "period_growth",
+    "period_rollup",
 ]
 
 
