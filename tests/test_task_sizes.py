@@ -29,6 +29,7 @@ JOBS = [
     "dedup_conflicts",
     "period_growth",
     "period_rollup",
+    "top_materials",
 ]
 
 
