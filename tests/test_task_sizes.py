@@ -30,6 +30,7 @@ JOBS = [
     "period_growth",
     "period_rollup",
     "top_materials",
+    "unbacked_bonus",
 ]
 
 
