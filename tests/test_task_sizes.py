@@ -31,6 +31,7 @@ JOBS = [
     "period_rollup",
     "top_materials",
     "unbacked_bonus",
+    "run_requests_preview",
 ]
 
 
