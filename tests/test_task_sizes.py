@@ -32,6 +32,7 @@ JOBS = [
     "top_materials",
     "unbacked_bonus",
     "run_requests_preview",
+    "transport_load_percentiles",
 ]
 
 
