@@ -12,12 +12,15 @@ bounded-influence regression, a visit weighs less the more orders of magnitude i
 The result is causal only as far as nothing outside the delivery data steered the bonuses.
 """
 
+from functools import reduce
 from math import log
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.dates import month_number
+from haulbook.functions.lines import choose, present, sum_if
+from haulbook.limits import TASK_ROWS
 from haulbook.models.fitting import fit_linear, shrunk_mean
 from haulbook.operators.joins import Lookup
 from haulbook.operators.totals import lines_of_run, sums
@@ -30,6 +33,7 @@ FOLDS = 5
 HALF_WEIGHT_RATIO = 1_000
 
 _PAIR = ("route_id", "material_id")
+_PIECE = ("material_id", "piece")
 _PEERS = {
     "route": ["route_id"],
     "material": ["material_id"],
@@ -58,29 +62,80 @@ def _reported_days(days: DataFrame, horizon: int) -> Lookup:
     return Lookup(calendar, ["country", "day"], uses=F.col("count"))
 
 
+def _in_pieces(days: DataFrame) -> DataFrame:
+    """Bring each material to one task. One too large for that has a `piece` for each route."""
+    sizes = days.groupBy("material_id").count()
+    too_large = sizes.where(F.col("count") > TASK_ROWS.of(days))
+    marked = Lookup(too_large, ["material_id"], uses=F.col("count")).join(days, "left")
+    piece = F.when(present("count"), F.zeroifnull("route_id"))
+    return marked.select(*days.columns, piece.alias("piece")).repartition(*_PIECE)
+
+
 def _visits(lines: DataFrame, settings: Settings, horizon: int) -> DataFrame:
-    """Days with a sale and an observed horizon, with ln(1 + units) of that day and around it."""
+    """Days with a sale and an observed horizon, with the units of that day and around it."""
     days = materialize(
         lines_of_run(lines, settings)
-        .groupBy("country", *_PAIR, "process_date")
+        .groupBy("country", *_PAIR, F.unix_date("process_date").alias("day"))
         .agg(*sums("routine_units", "bonus_units"))
-    ).withColumn("day", F.unix_date("process_date"))
-    timeline = Window.partitionBy(*_PAIR).orderBy("day")
+    )
+    timeline = Window.partitionBy(*_PIECE, "route_id").orderBy("day")
 
     def units_between(first: int, last: int) -> Column:
-        units = F.sum("routine_units").over(timeline.rangeBetween(first, last))
-        return F.log1p(F.zeroifnull(units))
+        return F.zeroifnull(F.sum("routine_units").over(timeline.rangeBetween(first, last)))
 
-    visits = days.withColumns(
+    visits = _in_pieces(days).withColumns(
         {
+            "earlier_units": units_between(-3 * horizon, -horizon - 1),
+            "recent_units": units_between(-horizon, -1),
+            "later_units": units_between(1, horizon),
+        }
+    )
+    sales = _reported_days(days, horizon).join(visits.where(F.col("routine_units") > 0))
+    return _with_season_tallies(sales.where("is_observed").select(visits.columns))
+
+
+def _with_derived(visits: DataFrame) -> DataFrame:
+    """Add the fold, the periods, whether there was a `bonus`, and ln(1 + units) of each amount.
+
+    Whole units compress far better than their logarithms, so none of this is stored or shuffled.
+    """
+    date = F.date_from_unix_date("day")
+    return visits.withColumns(
+        {
+            "fold": F.pmod(F.xxhash64(*_PAIR), F.lit(FOLDS)),
+            "month": month_number(date),
+            "week": F.trunc(date, "week"),
             "bonus": (F.col("bonus_units") > 0).cast("int"),
             "units": F.log1p("routine_units"),
-            "earlier": units_between(-3 * horizon, -horizon - 1),
-            "recent": units_between(-horizon, -1),
-            "later": units_between(1, horizon),
+            **{span: F.log1p(f"{span}_units") for span in ("earlier", "recent", "later")},
         }
-    ).where(F.col("routine_units") > 0)
-    return _reported_days(days, horizon).join(visits).where("is_observed").select(visits.columns)
+    )
+
+
+def _with_season_tallies(visits: DataFrame) -> DataFrame:
+    """Tally the other folds of each season while its visits share a task. Null if they do not."""
+    season, own = Window.partitionBy(*_PIECE, "month"), Window.partitionBy(*_PIECE, "month", "fold")
+    amounts = {"seen": F.lit(1), **{name: F.col(name) for name in _OUTCOMES}}
+    in_fold = {f"own_{name}": F.sum(amount).over(own) for name, amount in amounts.items()}
+    is_whole = F.isnull("piece")
+    elsewhere = {
+        f"others_{name}": F.when(is_whole, F.sum(amount).over(season) - F.col(f"own_{name}"))
+        for name, amount in amounts.items()
+    }
+    tallied = _with_derived(visits).withColumns(in_fold).withColumns(elsewhere)
+    return tallied.select(*visits.columns, *elsewhere).drop("piece")
+
+
+def _habits_of(visits: DataFrame, key: list[str], overall: Row) -> Lookup:
+    """One row per key, with the usual outcomes outside each of the folds."""
+    tallies = visits.groupBy(*key, "fold").agg(F.count("*").alias("seen"), *sums(*_OUTCOMES))
+
+    def usual(name: str, fold: int) -> Column:
+        elsewhere = F.col("fold") != fold
+        return shrunk_mean(sum_if(elsewhere, name), sum_if(elsewhere, "seen"), overall[name])
+
+    habits = [usual(name, n).alias(f"{name}_{n}") for name in _OUTCOMES for n in range(FOLDS)]
+    return Lookup(tallies.groupBy(*key).agg(*sums("seen"), *habits), key, uses=F.col("seen"))
 
 
 def _with_habits(visits: DataFrame) -> DataFrame:
@@ -88,31 +143,37 @@ def _with_habits(visits: DataFrame) -> DataFrame:
 
     Pairs are dealt into folds, and each is described by the other folds only. Means that merely
     leave the visit itself out would give its outcome away to the regression.
+
+    Habits too many to broadcast are joined first, while the visits are narrow, and that result is
+    stored. So the returned rows can be read repeatedly without a shuffle.
     """
-    overall = visits.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in _OUTCOMES)).first()
-    fold = F.pmod(F.xxhash64(*_PAIR), F.lit(FOLDS))
-    week = F.trunc("process_date", "week")
-    folded = described = visits.withColumns({"fold": fold, "month": month_number(), "week": week})
-    for peers, key in _PEERS.items():
-        tallies = folded.groupBy(*key, "fold").agg(F.count("*").alias("seen"), *sums(*_OUTCOMES))
-        elsewhere = {
-            name: F.sum(name).over(Window.partitionBy(*key)) - F.col(name)
-            for name in ("seen", *_OUTCOMES)
-        }
-        habits = [
-            shrunk_mean(elsewhere[name], elsewhere["seen"], overall[name]).alias(f"{peers}_{name}")
-            for name in _OUTCOMES
-        ]
-        usual = tallies.select(*key, "fold", "seen", *habits)
-        described = Lookup(usual, [*key, "fold"], F.col("seen")).join(described).drop("seen")
-    return described
+    folded = _with_derived(visits)
+    overall = folded.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in _OUTCOMES)).first()
+    untallied = dict.fromkeys(_PEERS, folded) | {"season": folded.where(F.isnull("others_seen"))}
+    lookups = {peers: _habits_of(untallied[peers], key, overall) for peers, key in _PEERS.items()}
+
+    def look_up(rows: DataFrame, peers: str) -> DataFrame:
+        by_fold = {name: {n: F.col(f"{name}_{n}") for n in range(FOLDS)} for name in _OUTCOMES}
+        habits = [choose("fold", by_fold[name]).alias(f"{peers}_{name}") for name in _OUTCOMES]
+        how = "left" if peers == "season" else "inner"
+        return lookups[peers].join(_with_derived(rows), how).select(*rows.columns, *habits)
+
+    def in_season(name: str) -> Column:
+        tallied = shrunk_mean(F.col(f"others_{name}"), F.col("others_seen"), overall[name])
+        return F.coalesce(f"season_{name}", tallied)
+
+    # Routes come last, which leaves the visits of a pair together for summing.
+    if large := [peers for peers in reversed(_PEERS) if not lookups[peers].is_small]:
+        visits = materialize(reduce(look_up, large, visits))
+    described = reduce(look_up, (peers for peers in _PEERS if peers not in large), visits)
+    return described.withColumns({f"season_{name}": in_season(name) for name in _OUTCOMES})
 
 
 def _pair_evidence(visits: DataFrame) -> DataFrame:
     """Per route and material, the sums whose ratio signal / information is the log effect."""
-    [typical] = visits.agg(F.zeroifnull(F.avg("units"))).first()
+    [typical] = _with_derived(visits).agg(F.zeroifnull(F.avg("units"))).first()
     excess = (F.greatest("units", "earlier", "recent", "later") - typical) / log(HALF_WEIGHT_RATIO)
-    described = _with_habits(visits).withColumn("weight", 1 / (1 + excess**4))
+    described = _with_derived(_with_habits(visits)).withColumn("weight", 1 / (1 + excess**4))
     habits = [f"{peers}_{name}" for peers in _PEERS for name in _OUTCOMES]
     features = ["units", "earlier", "recent", *habits]
     bonus_chance, expected = fit_linear(described, features, *_OUTCOMES, weight="weight")
