@@ -31,5 +31,7 @@ ROW_VALUES = Limit("spark.haulbook.maxRowValues", 65_536)
 WRITER_ROWS = Limit("spark.haulbook.rowsPerWriter", 4_000_000)
 # The Parquet bytes that one task reads. That is about a million delivery lines.
 SCAN_BYTES = Limit("spark.haulbook.maxScanBytes", 8 * 1024 * 1024)
+# The rows that one task keeps of those it reads, however they are grouped and compressed.
+SCAN_ROWS = Limit("spark.haulbook.maxScanRows", 2_000_000)
 
 SHUFFLE_TASKS = Limit("spark.sql.shuffle.partitions", 200)

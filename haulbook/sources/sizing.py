@@ -2,19 +2,24 @@
 
 Spark sizes tasks by compressed bytes. A delivery line takes about 7 of those in Parquet, and about
 200 in the hash table or the sort buffer of a task. Spark's usual 128 MB would thus fill gigabytes.
+So would one large row group, which a single task reads whatever the session says.
 """
 
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulbook.limits import SCAN_BYTES, SHUFFLE_TASKS
+from haulbook.limits import SCAN_BYTES, SCAN_ROWS, SHUFFLE_TASKS
 from haulbook.sources.folders import Folder
 
 # Spark's own ratio of a task's bytes to the cost of opening a file. Small files pack as usual.
 _FILES_PER_TASK = 32
 # Shuffled rows compress less well than columns, so this many times the bytes hold no more lines.
 _SHUFFLE_GROWTH = 2
+# Runs of rows are hashed to tasks, so a task gets many short ones and has room for twice its share.
+_RUNS_PER_TASK = 256
+_HEADROOM = 2
 
 
 def tasks_for(rows: DataFrame, location: str) -> int:
@@ -22,21 +27,46 @@ def tasks_for(rows: DataFrame, location: str) -> int:
     return ceil(Folder(rows.sparkSession, location).byte_count() / SCAN_BYTES.of(rows))
 
 
-def fit_tasks_to(rows: DataFrame, location: str) -> None:
-    """Have the session scan and shuffle `rows`, stored at `location`, in tasks of bounded size.
+def fit_tasks_to(rows: DataFrame, location: str) -> DataFrame:
+    """`rows`, as just read from `location`, to be worked on and shuffled in tasks of bounded size.
 
     Spark takes these sizes from the session when a result is computed, so they stay set. They only
-    ever get finer, and a table that fits one task changes nothing. A row group is never split.
+    ever get finer, and a table that fits one task changes nothing.
     """
     tasks = tasks_for(rows, location)
     if tasks <= 1:
-        return
+        return rows
     spark, limit = rows.sparkSession, SCAN_BYTES.of(rows)
     _lower(spark, "spark.sql.files.maxPartitionBytes", limit)
     _lower(spark, "spark.sql.files.openCostInBytes", limit // _FILES_PER_TASK)
     _lower(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", limit * _SHUFFLE_GROWTH)
+    _widen_shuffles(rows, tasks)
+    return _split_large_scans(rows)
+
+
+def _split_large_scans(rows: DataFrame) -> DataFrame:
+    """Deal the rows out anew if a task reads too many. Counting them reads no column.
+
+    The scan then only streams into a shuffle, and rows are hashed or sorted beyond it. They go by
+    their place in the file, which spreads copies too and is the same for a task that is run again.
+    A plain `repartition` would not do, because it first sorts all the rows of a task.
+    """
+    limit = SCAN_ROWS.of(rows)
+    scans = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    largest, total = scans.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= limit:
+        return rows
+    needed = ceil(_HEADROOM * total / limit)
+    _widen_shuffles(rows, needed)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    run_length = ceil(total / (tasks * _RUNS_PER_TASK))
+    run = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / run_length))
+    return rows.withColumn("_run", run).repartition(tasks, "_run").drop("_run")
+
+
+def _widen_shuffles(rows: DataFrame, tasks: int) -> None:
     if tasks > SHUFFLE_TASKS.of(rows):
-        spark.conf.set(SHUFFLE_TASKS.key, str(tasks))
+        rows.sparkSession.conf.set(SHUFFLE_TASKS.key, str(tasks))
 
 
 def _lower(spark: SparkSession, key: str, byte_count: int) -> None:

@@ -14,12 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would infer it.
 
-    A large table makes the session's tasks smaller: see `fit_tasks_to`.
+    A large table is counted and makes the session's tasks smaller: see `fit_tasks_to`.
     """
     location = table_path(data_dir, name)
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
-    fit_tasks_to(rows, location)
-    return rows
+    return fit_tasks_to(rows, location)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

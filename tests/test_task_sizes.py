@@ -2,19 +2,22 @@
 
 import os
 import random
+import shutil
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.catalog import jobs
 from haulbook.sources.tables import read_deliveries, table_path
-from tests.support import arrow_table, assert_same_rows, line, write_tables
+from tests.support import arrow_table, assert_same_rows, line, plan_of, write_tables
 
 SCAN_BYTES = "spark.haulbook.maxScanBytes"
+SCAN_ROWS = "spark.haulbook.maxScanRows"
 LINES, TASKS = 2_400, 12
+TASK_LINES = LINES // 4
 JOBS = [
     "clean_deliveries",
     "dedup_full_row",
@@ -34,6 +37,9 @@ JOBS = [
     "run_requests_preview",
     "transport_load_percentiles",
 ]
+ROW_GROUP_JOBS = [
+    "dedup_full_row",
+]
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +116,55 @@ def test_task_sizes_stay_for_a_small_table_and_never_get_coarser(spark, narrow_s
         before = session.conf.getAll
         read_deliveries(session, tables)
         assert session.conf.getAll == before
+
+
+@pytest.fixture(scope="module")
+def one_row_group(tmp_path_factory: pytest.TempPathFactory, tables: str) -> str:
+    """The same tables with all deliveries in one row group, which no scan can split."""
+    folder = str(shutil.copytree(tables, tmp_path_factory.mktemp("unsplit"), dirs_exist_ok=True))
+    deliveries = pq.read_table(table_path(tables, "deliveries"))
+    pq.write_table(deliveries, table_path(folder, "deliveries"), row_group_size=LINES)
+    return folder
+
+
+def read_in_small_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries, failing any task that is handed more than `TASK_LINES` of them."""
+    spark.conf.set(SCAN_ROWS, TASK_LINES)
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    fits = F.assert_true(place_in_task < TASK_LINES, "one task got too many lines")
+    return read_deliveries(spark, data_dir).where(fits.isNull())
+
+
+@pytest.mark.parametrize("name", ROW_GROUP_JOBS)
+def test_a_large_row_group_is_shared_by_many_tasks_with_the_same_result(
+    spark, narrow_spark, one_row_group, monkeypatch, name
+):
+    job = jobs()[name]
+    expected = job(spark, one_row_group).toArrow()
+    assert expected.num_rows > 0
+    monkeypatch.setattr(f"{job.__module__}.read_deliveries", read_in_small_tasks)
+    assert_same_rows(job(narrow_spark, one_row_group), expected)
+
+
+def test_a_row_group_of_copies_is_shared_too_and_shuffles_follow_its_rows(narrow_spark, tmp_path):
+    folder = write_tables(tmp_path, deliveries=[line()] * LINES)
+    narrow_spark.conf.set(SCAN_BYTES, os.path.getsize(table_path(folder, "deliveries")) - 1)
+    assert read_in_small_tasks(narrow_spark, folder).count() == LINES
+    assert int(narrow_spark.conf.get("spark.sql.shuffle.partitions")) >= LINES / TASK_LINES
+
+
+def test_only_large_row_groups_cost_a_shuffle_and_it_follows_filters_and_pruning(
+    narrow_spark, tables, one_row_group
+):
+    narrow_spark.conf.set(SCAN_ROWS, TASK_LINES)
+    assert "Exchange" not in plan_of(read_deliveries(narrow_spark, tables))
+    lines = read_deliveries(narrow_spark, one_row_group)
+    plan = plan_of(lines.where(F.col("quantity") > 3).select("route_id"))
+    assert "Exchange" in plan
+    assert "GreaterThan(quantity,3)" in plan
+    assert "material_id" not in plan
+
+
+def test_a_table_of_many_bytes_may_have_no_rows(narrow_spark, empty_dir):
+    narrow_spark.conf.set(SCAN_BYTES, os.path.getsize(table_path(empty_dir, "deliveries")) // 2)
+    assert read_deliveries(narrow_spark, empty_dir).isEmpty()
