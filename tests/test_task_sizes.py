@@ -39,6 +39,7 @@ JOBS = [
 ]
 ROW_GROUP_JOBS = [
     "dedup_full_row",
+    "route_scorecard",
 ]
 
 
