@@ -40,6 +40,7 @@ JOBS = [
 ROW_GROUP_JOBS = [
     "dedup_full_row",
     "route_scorecard",
+    "audit_sample",
 ]
 
 
