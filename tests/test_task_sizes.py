@@ -42,6 +42,7 @@ ROW_GROUP_JOBS = [
     "route_scorecard",
     "audit_sample",
     "quarantine_rejects",
+    "cleaning_funnel",
 ]
 
 
