@@ -44,6 +44,7 @@ ROW_GROUP_JOBS = [
     "quarantine_rejects",
     "cleaning_funnel",
     "mapped_class_totals",
+    "bonus_cost",
 ]
 
 
