@@ -45,6 +45,7 @@ ROW_GROUP_JOBS = [
     "cleaning_funnel",
     "mapped_class_totals",
     "bonus_cost",
+    "unit_imputation",
 ]
 
 
