@@ -46,6 +46,7 @@ ROW_GROUP_JOBS = [
     "mapped_class_totals",
     "bonus_cost",
     "unit_imputation",
+    "dedup_conflicts",
 ]
 
 
