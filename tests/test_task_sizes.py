@@ -47,6 +47,7 @@ ROW_GROUP_JOBS = [
     "bonus_cost",
     "unit_imputation",
     "dedup_conflicts",
+    "period_growth",
 ]
 
 
