@@ -48,6 +48,7 @@ ROW_GROUP_JOBS = [
     "unit_imputation",
     "dedup_conflicts",
     "period_growth",
+    "period_rollup",
     "unbacked_bonus",
 ]
 
