@@ -49,6 +49,7 @@ ROW_GROUP_JOBS = [
     "dedup_conflicts",
     "period_growth",
     "period_rollup",
+    "top_materials",
     "unbacked_bonus",
 ]
 
