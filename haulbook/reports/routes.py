@@ -9,7 +9,8 @@ from haulbook.operators.columns import dated_lines
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.ordering import with_running_total
 from haulbook.operators.rules import in_scope
-from haulbook.operators.totals import counted_lines
+from haulbook.operators.totals import counted_lines, sums
+from haulbook.schema import LOAD
 from haulbook.settings import DEFAULTS, Settings
 from haulbook.sources.tables import read_deliveries
 from haulbook.sources.workspace import materialize
@@ -18,21 +19,33 @@ _ROUTE = ("country", "route_id")
 
 
 def _route_figures(counted: DataFrame) -> DataFrame:
-    """One pass totals each route by load, day, vehicle and material; a second reads those off."""
-    day, vehicle, material = "process_date", "transport_id", "material_id"
-    grains = [[*_ROUTE, *grain] for grain in ([day, vehicle], [day], [vehicle], [material])]
-    subtotals = counted.groupingSets(grains, *_ROUTE, day, vehicle, material).agg(
-        F.sum("total_units").alias("units"), F.sum("bonus_units").alias("bonus")
+    """Lines are summed per load first, and only the loads are totalled by day and by vehicle.
+
+    Materials are counted apart, so that no task holds each of its lines at several grains.
+    """
+    day, vehicle = "process_date", "transport_id"
+    units = sums("total_units", "bonus_units")
+    subtotals = (
+        counted.groupBy(*LOAD)
+        .agg(*units)
+        .groupingSets([[*_ROUTE, day], [*_ROUTE, vehicle]], *LOAD)
+        .agg(F.count("*").alias("loads"), *units)
     )
-    per_day, per_vehicle = present(day) & ~present(vehicle), present(vehicle) & ~present(day)
-    busiest_first = F.when(per_vehicle, F.struct(-F.col("units"), vehicle))
-    return subtotals.groupBy(*_ROUTE).agg(
-        F.count_if(per_day).alias("active_days"),
-        F.count_if(present(day, vehicle)).alias("loads"),
-        F.count(material).alias("materials"),
-        sum_if(per_day, "units").alias("total_units"),
-        (sum_if(per_day, "bonus") / sum_if(per_day, "units")).alias("bonus_share"),
-        F.min(busiest_first)[vehicle].alias("main_transport_id"),
+    taken = counted.select(*_ROUTE, "material_id").distinct()
+    materials = taken.groupBy(*_ROUTE).agg(F.count("*").alias("materials"))
+    per_day, per_vehicle = present(day), present(vehicle)
+    busiest_first = F.when(per_vehicle, F.struct(-F.col("total_units"), vehicle))
+    return (
+        subtotals.unionByName(materials, allowMissingColumns=True)
+        .groupBy(*_ROUTE)
+        .agg(
+            F.count(day).alias("active_days"),
+            sum_if(per_vehicle, "loads").alias("loads"),
+            *sums("materials"),
+            sum_if(per_day, "total_units").alias("total_units"),
+            (sum_if(per_day, "bonus_units") / sum_if(per_day, "total_units")).alias("bonus_share"),
+            F.min(busiest_first)[vehicle].alias("main_transport_id"),
+        )
     )
 
 
