@@ -5,6 +5,8 @@ Spark sizes tasks by compressed bytes. A delivery line takes about 7 of those in
 So would one large row group, which a single task reads whatever the session says.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ _SHUFFLE_GROWTH = 2
 # Runs of rows are hashed to tasks, so a task gets many short ones and has room for twice its share.
 _RUNS_PER_TASK = 256
 _HEADROOM = 2
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def tasks_for(rows: DataFrame, location: str) -> int:
@@ -44,6 +47,21 @@ def fit_tasks_to(rows: DataFrame, location: str) -> DataFrame:
     return _split_large_scans(rows)
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Within the block, a task streams its rows into that many partition folders side by side.
+
+    Otherwise Spark first sorts all of a task's rows by folder, as it still does once its open files
+    reach the limit. So the limit is one more than is needed.
+    """
+    before = spark.conf.get(_OPEN_WRITERS)
+    spark.conf.set(_OPEN_WRITERS, str(max(int(before), folders + 1)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_WRITERS, before)
+
+
 def _split_large_scans(rows: DataFrame) -> DataFrame:
     """Deal the rows out anew if a task reads too many. Counting them reads no column.
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from haulbook.quality.rejects import quarantine
 from haulbook.reports.routes import score_routes
 from tests.support import frame, line
 
@@ -57,3 +58,15 @@ def test_a_scorecard_does_not_hash_each_line_at_every_grain(spark, finished_task
     figures = [(r.active_days, r.loads, r.materials, r.main_transport_id) for r in scored]
     assert figures == [(10, 10, 1, 1)] * routes
     assert len(lines) <= shuffled_rows(finished_tasks()) < 2.5 * len(lines)
+
+
+def test_a_quarantine_streams_its_lines_and_leaves_the_session_as_it_was(
+    spark, finished_tasks, tmp_path
+):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    lines = frame(spark, [line(route_id=number, quantity=number % 4) for number in range(400)])
+    accepted, rejected = quarantine(lines, str(tmp_path / "screened"))
+    assert max(task["Peak Execution Memory"] for task in finished_tasks()) == 0
+    assert (accepted.count(), rejected.count()) == (300, 100)
+    assert spark.conf.get(setting) == before
