@@ -8,15 +8,7 @@ per day.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulbook.functions.lines import (
-    has_quantity,
-    is_bonus,
-    is_counted,
-    is_routine,
-    present,
-    sum_if,
-    value_at,
-)
+from haulbook.functions.lines import has_quantity, is_bonus, is_routine, present, sum_if, value_at
 from haulbook.operators.columns import dated_lines, with_bonus_flag, with_calendar
 from haulbook.operators.totals import counted_lines, sums, total_by_class
 from haulbook.schema import COUNTRY_MONTH, LINE_COLUMNS
@@ -91,15 +83,18 @@ def find_unbacked_bonuses(
     """Days on which a route got a material as a bonus but had not bought it lately."""
     timeline = ("country", "route_id", "material_id")
     day = (*timeline, "process_date")
-    used = dated_lines(lines.where(present(*timeline) & has_quantity() & is_counted(settings)))
+    usable = present(*timeline) & has_quantity()
+    given = dated_lines(lines.where(usable & is_bonus(settings)))
+    sold = dated_lines(lines.where(usable & is_routine(settings)))
 
-    # Only bonus lines are counted, so only they need their other columns to tell copies apart.
-    details = [F.when(is_bonus(settings), F.col(name)) for name in LINE_COLUMNS if name not in day]
-    distinct = used.select(*day, is_bonus(settings).alias("bonus"), *details).distinct()
+    # Only bonus lines are counted, so only their copies have to be removed.
+    bonuses = given.select(*LINE_COLUMNS).distinct().select(*day, F.lit(True).alias("bonus"))
+    sales = sold.select(*day, F.lit(False).alias("bonus"))
     routine_day = F.when(~F.col("bonus"), F.col("process_date"))
     waited = F.datediff("process_date", "last_routine_date")
     return (
-        distinct.groupBy(*day)
+        bonuses.unionByName(sales)
+        .groupBy(*day)
         .agg(F.count_if("bonus").alias("bonus_rows"), F.max(routine_day).alias("last_routine_date"))
         .withColumn("last_routine_date", _latest(F.col("last_routine_date"), *timeline))
         .where((F.col("bonus_rows") > 0) & (waited.isNull() | (waited > days_back)))

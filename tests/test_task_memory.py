@@ -5,6 +5,7 @@ All deliveries and their faults are made up for the tests.
 
 import json
 from collections.abc import Callable, Iterator
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.quality.rejects import find_conflicts, quarantine
+from haulbook.reports.bonuses import find_unbacked_bonuses
 from haulbook.reports.routes import score_routes
 from tests.support import frame, line, rows_of
 
@@ -101,3 +103,13 @@ def test_every_kind_of_conflict_is_found_and_no_other(either_spark, monkeypatch,
     ]
     found = rows_of(find_conflicts(frame(either_spark, lines)), "route_id", "copies", "versions")
     assert found == [(1, 2, 2), (2, 2, 2), (3, 2, 2), (4, 2, 2), (5, 4, 3)]
+
+
+def test_routine_lines_reach_the_bonus_audit_without_a_search_for_copies(spark, finished_tasks):
+    bonus = line(route_id=7, process_date="20250301", delivery_type="Z04")
+    lines = [line(route_id=route) for route in range(1_000)]
+    lines += [bonus, bonus, bonus | {"unit": "CS"}, line(route_id=8, delivery_type="Z04")]
+    unbacked = find_unbacked_bonuses(frame(spark, lines))
+    found = rows_of(unbacked, "route_id", "bonus_rows", "last_routine_date")
+    assert found == [(7, 2, date(2025, 1, 14))]
+    assert 0 < shuffled_rows(finished_tasks()) < 2.1 * len(lines)
