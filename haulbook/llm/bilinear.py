@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from haulbook.llm.batches import owners
+
 NOISE_SAMPLES = 16
 LEARNING_RATE = 0.1
 BATCH_TOKENS = 1024
@@ -23,6 +25,35 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each vector to its row of a C-contiguous matrix. Rows may repeat."""
+    # The plain type: on the copy of a dtype that unpickling makes, add.at is ten times slower.
+    real = matrix.dtype.type
+    # Adding two neighbours as one complex number gives the same sums with half the lookups.
+    cell = real if matrix.shape[1] % 2 else np.result_type(real, np.complex64)
+    sums = matrix.reshape(-1).view(cell)
+    cells = np.arange(len(sums)).reshape(len(matrix), -1).take(rows, axis=0)
+    np.add.at(sums, cells.reshape(-1), vectors.reshape(-1).view(cell))
+
+
+def _equal_runs(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal contexts together, and where in it each run of them starts.
+
+    The order is that of a hash, but neighbours are compared exactly: a collision only splits a run.
+    """
+    keys = np.zeros(len(contexts), np.uint64)
+    for symbols in contexts.T:
+        keys += symbols.astype(np.uint64)
+        keys *= np.uint64(0xBF58476D1CE4E5B9)
+    # Sorting keys whose low bits hold their places is several times faster than argsort.
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    is_first = np.arange(len(order)) == 0
+    for symbols in contexts.take(order, axis=0).T:
+        is_first[1:] |= symbols[1:] != symbols[:-1]
+    return order, np.flatnonzero(is_first)
+
+
 @dataclass
 class Network:
     """All weights as rows of one matrix: class vectors, position matrices, then symbol vectors.
@@ -59,16 +90,28 @@ class Network:
         return vectors.reshape(len(contexts), -1)
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural log of each class's probability in its context, normalised exactly."""
+        """The natural log of each class's probability in its context, normalised exactly.
+
+        Normalising takes an exponential for every class, so tokens with equal contexts share it.
+        """
         outputs = np.ascontiguousarray(self.weights[: len(self.unigram)])
         unigram = self.unigram.astype(np.float32)
-        result = np.log(self.unigram)[classes]
-        for start in range(0, len(classes), _SCORED_AT_ONCE):
-            batch = slice(start, start + _SCORED_AT_ONCE)
-            scores = outputs @ (self._embed(contexts[batch]) @ self.weights[self._positions]).T
+        order, firsts = _equal_runs(contexts)
+        distinct, bounds = contexts.take(order[firsts], axis=0), np.append(firsts, len(order))
+        rows, columns = classes[order], owners(np.diff(bounds))
+        gains = np.empty(len(order), outputs.dtype.type)
+        for start in range(0, len(distinct), _SCORED_AT_ONCE):
+            batch = distinct[start : start + _SCORED_AT_ONCE]
+            tokens = slice(bounds[start], bounds[start + len(batch)])
+            scores = outputs @ (self._embed(batch) @ self.weights[self._positions]).T
             scores -= scores.max(axis=0)
-            observed = scores[classes[batch], np.arange(scores.shape[1])]
-            result[batch] += observed - np.log(unigram @ np.exp(scores, out=scores))
+            places = columns[tokens] - start
+            observed = scores.take(rows[tokens] * len(batch) + places)
+            gains[tokens] = observed - np.log(unigram @ np.exp(scores, out=scores))[places]
+            # Released now, the same cached memory serves the next batch.
+            del scores
+        result = np.log(self.unigram)[classes]
+        result[order] += gains
         return result
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -85,13 +128,13 @@ class Network:
         fooled = -_sigmoid(grouped @ false.mT - odds)
         back = missed * true + (fooled @ false).reshape(predicted.shape)
 
-        rows = np.concatenate([classes, noise, contexts + self._positions.stop], axis=None)
-        parts = [missed * predicted, fooled.mT @ grouped, back @ self.weights[self._positions].T]
-        # Not zeros_like: on the copy of a dtype that unpickling makes, add.at is ten times slower.
-        gradient = np.zeros(self.weights.shape, self.weights.dtype.type)
-        cells = rows[:, None] * dimensions + np.arange(dimensions)
-        np.add.at(gradient.reshape(-1), cells.reshape(-1), np.concatenate(parts, axis=None))
+        gradient = np.zeros_like(self.weights, order="C")
+        outputs, inputs = gradient[: self._positions.start], gradient[self._positions.stop :]
+        _add_to_rows(outputs, classes, missed * predicted)
+        _add_to_rows(outputs, noise, fooled.mT @ grouped)
         gradient[self._positions] = embedded.T @ back
+        by_symbol = np.matmul(back, self.weights[self._positions].T, out=embedded)
+        _add_to_rows(inputs, contexts, by_symbol)
         return gradient
 
     def learn(self, contexts: np.ndarray, classes: np.ndarray, random: np.random.Generator) -> None:
@@ -103,6 +146,8 @@ class Network:
         step = BATCH_TOKENS // _NOISE_GROUP
         for start in range(0, groups, step):
             batch = order[start : start + step].reshape(-1)
-            gradient = self.gradient(contexts[batch], classes[batch], noise[start : start + step])
+            examples = contexts.take(batch, axis=0), classes.take(batch)
+            gradient = self.gradient(*examples, noise[start : start + step])
             self.squares += np.einsum("rd,rd->r", gradient, gradient) / gradient.shape[1]
-            self.weights += gradient * (LEARNING_RATE / np.sqrt(self.squares))[:, None]
+            gradient *= (LEARNING_RATE / np.sqrt(self.squares))[:, None]
+            self.weights += gradient

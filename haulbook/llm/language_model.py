@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.batches import (
-    Words,
+    SLICE_BYTES,
     as_lists,
     hash_strings,
     owners,
     prefer_small_batches,
-    split_words,
     text_slices,
 )
 from haulbook.llm.bilinear import Network
@@ -40,6 +39,9 @@ SMOOTHING = 0.1
 # Early averages make the tasks agree on what the dimensions mean before they do most of the work.
 _AVERAGE_AT = (5, 25, 100)
 _LONGEST_SHORTLISTED_BYTES = 64
+# Per batch, counting emits every distinct token and scoring hashes the shortlist, so they work on
+# several slices at once.
+_JOINED_BYTES = 3 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -74,35 +76,61 @@ class Shape:
         return hashed.astype(np.int32)[endings.indices.to_numpy()]
 
 
-def _tokenize(texts: pa.Array) -> Words:
-    words = split_words(pc.ascii_lower(texts))
-    codes = np.insert(words.codes, np.cumsum(words.counts), len(words.distinct))
-    distinct = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
-    return Words(codes, words.counts + 1, distinct)
+def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts, end to end, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    pieces = split.flatten()
+    words = np.flatnonzero(pc.binary_length(pieces).to_numpy())
+    ends = words.searchsorted(np.cumsum(split.value_lengths().fill_null(0).to_numpy()))
+    with_end = pa.concat_arrays([pieces, pa.array([END], pieces.type)])
+    return with_end.take(np.insert(words, ends, len(pieces))), np.diff(ends, prepend=0) + 1
+
+
+def _joined_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that exceed `_JOINED_BYTES` by one slice at most."""
+    held, size = [], 0
+    for batch in text_slices(batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _JOINED_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 class Shortlist(NamedTuple):
-    """The most frequent tokens, in descending order, with their training counts."""
+    """The most frequent tokens, in descending order, with their training counts and endings."""
 
     tokens: pa.Array
     counts: np.ndarray
+    endings: np.ndarray
     shape: Shape
 
-    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def for_training(self) -> "Shortlist":
+        """Only the tokens with their own class or vector, which are much quicker to look up."""
+        own = max(self.shape.own_classes, self.shape.own_vectors)
+        return Shortlist(self.tokens[:own], self.counts[:own], self.endings[:own], self.shape)
+
+    def examples(
+        self, tokens: pa.Array, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's rank (last if unlisted), the symbols of its context, and its class."""
         shape, listed = self.shape, len(self.tokens)
-        ranks = pc.index_in(words.distinct, self.tokens).fill_null(listed).to_numpy()
-        endings = shape.ending_of(words.distinct)
+        ranks = pc.index_in(tokens, self.tokens).fill_null(listed).to_numpy()
+        unlisted = np.flatnonzero(ranks == listed)
+        endings = np.append(self.endings, np.int32(0)).take(ranks)
+        endings[unlisted] = shape.ending_of(tokens.take(unlisted))
         classes, symbols = (
-            np.where(ranks < min(own, listed), shape.endings + ranks, endings)[words.codes]
+            np.where(ranks < min(own, listed), shape.endings + ranks, endings)
             for own in (shape.own_classes, shape.own_vectors)
         )
         # Every text is preceded by a context full of the start symbol.
-        places = np.arange(len(symbols)) + shape.context * owners(words.counts)
+        places = np.arange(len(symbols)) + shape.context * owners(lengths)
         padded = np.full(places[-1] + shape.context + 1, shape.start_symbol, np.int32)
         padded[places + shape.context] = symbols
         contexts = np.lib.stride_tricks.sliding_window_view(padded, shape.context)[places]
-        return ranks[words.codes], contexts, classes
+        return ranks, contexts, classes
 
 
 @dataclass(frozen=True)
@@ -128,9 +156,10 @@ class LanguageModel:
 
 def _count_tokens(texts: DataFrame, shape: Shape) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = _tokenize(batch["text"])
-            columns = [words.distinct, shape.ending_of(words.distinct), np.bincount(words.codes)]
+        for batch in _joined_slices(batches):
+            encoded = _tokenize(batch["text"])[0].dictionary_encode()
+            tokens, counts = encoded.dictionary, np.bincount(encoded.indices.to_numpy())
+            columns = [tokens, shape.ending_of(tokens), counts]
             yield pa.record_batch(columns, ["token", "ending", "count"])
 
     counts = texts.mapInArrow(count, "token string, ending int, count bigint")
@@ -146,7 +175,7 @@ def _learn(texts: DataFrame, shortlist: Shortlist, network: Network, seed: list[
         own = replace(network, weights=network.weights.copy(), squares=network.squares.copy())
         tokens = 0
         for batch in text_slices(batches):
-            _, contexts, classes = shortlist.examples(_tokenize(batch["text"]))
+            _, contexts, classes = shortlist.examples(*_tokenize(batch["text"]))
             own.learn(contexts, classes, random)
             tokens += len(classes)
         if tokens:
@@ -187,12 +216,13 @@ def fit_language_model(
         .limit(shape.shortlist)
         .toArrow()
     )
-    shortlist = Shortlist(frequent["token"].combine_chunks(), frequent["count"].to_numpy(), shape)
+    numbers = (frequent[name].to_numpy() for name in ("count", "ending"))
+    shortlist = Shortlist(frequent["token"].combine_chunks(), *numbers, shape)
 
     own_mass = shortlist.counts[: shape.own_classes] + SMOOTHING
     ending_mass = np.full(shape.endings, SMOOTHING)
     ending_mass[endings] += tokens + SMOOTHING * distinct
-    np.subtract.at(ending_mass, frequent["ending"].to_numpy()[: shape.own_classes], own_mass)
+    np.subtract.at(ending_mass, shortlist.endings[: shape.own_classes], own_mass)
     mass = np.concatenate([ending_mass, own_mass])
 
     symbols = shape.start_symbol + 1
@@ -200,7 +230,7 @@ def fit_language_model(
     percentile = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(100))
     for start, stop in zip((0, *_AVERAGE_AT), _AVERAGE_AT):
         share = texts.where(percentile.between(start, stop - 1))
-        network = _learn(share, shortlist, network, [seed, start])
+        network = _learn(share, shortlist.for_training(), network, [seed, start])
     return LanguageModel(vocabulary, token_count, int(distinct.sum()), shortlist, mass, network)
 
 
@@ -208,14 +238,14 @@ def _read_texts(
     texts: pa.Array, shortlist: Shortlist, class_mass: np.ndarray, network: Network
 ) -> dict[str, np.ndarray | pa.Array]:
     """All that a task can tell about each text, and the tokens whose counts it does not hold."""
-    words = _tokenize(texts)
-    ranks, contexts, classes = shortlist.examples(words)
-    text_of, is_unlisted = owners(words.counts), ranks == len(shortlist.counts)
+    tokens, lengths = _tokenize(texts)
+    ranks, contexts, classes = shortlist.examples(tokens, lengths)
+    text_of, is_unlisted = owners(lengths), ranks == len(shortlist.counts)
     by_class = network.log_probabilities(contexts, classes) - np.log(class_mass)[classes]
     by_count = np.append(np.log10(shortlist.counts + SMOOTHING), 0.0)[ranks]
-    unlisted = words.distinct.take(words.codes[is_unlisted])
+    unlisted = tokens.take(np.flatnonzero(is_unlisted))
     return {
-        "n_tokens": words.counts,
+        "n_tokens": lengths,
         "class_score": np.bincount(text_of, by_class) / log(10),
         "listed_score": np.bincount(text_of, by_count),
         "unlisted": as_lists(unlisted, np.bincount(text_of[is_unlisted], minlength=len(texts))),
@@ -238,7 +268,7 @@ def score_texts(
     parts = model.shortlist, model.class_mass, model.network
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in _joined_slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], **_read_texts(batch["text"], *parts)})
 
     texts = docs.select(id_column, text_column).toDF("doc_id", "text")

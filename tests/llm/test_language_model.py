@@ -9,11 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from haulbook.llm.batches import SLICE_BYTES
 from haulbook.llm.bilinear import Network
 from haulbook.llm.language_model import (
     END,
     SMOOTHING,
     Shape,
+    _joined_slices,
+    _tokenize,
     fit_language_model,
     language_model_scores,
     score_texts,
@@ -119,3 +122,34 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, tiny_model):
 def test_a_model_without_training_text_knows_nothing(letters):
     scores = score_texts(letters, fit_language_model(letters.where(F.lit(False))))
     assert set(rows_of(scores, "n_known", "train_tokens")) == {(0, 0)}
+
+
+def test_tokens_are_the_lowered_words_and_one_end():
+    contents = [*ODD_TEXTS, None]
+    words = [(text or "").encode().lower().split() for text in contents]
+
+    tokens, lengths = _tokenize(pa.array(["sliced away", *contents])[1:])
+
+    assert lengths.tolist() == [len(own) + 1 for own in words]
+    assert tokens.to_pylist() == [word for own in words for word in (*map(bytes.decode, own), END)]
+
+
+@pytest.mark.parametrize("own_classes, own_vectors", [(5, 7), (7, 5)])
+def test_training_looks_up_fewer_tokens_for_the_same_examples(tiny_model, own_classes, own_vectors):
+    shape = replace(TINY, own_classes=own_classes, own_vectors=own_vectors)
+    whole = tiny_model.shortlist._replace(shape=shape)
+    short = whole.for_training()
+    tokens = _tokenize(pa.array([" ".join("abcdefghijklmn"), "unseen a"]))
+
+    assert (len(whole.tokens), len(short.tokens)) == (9, 7)
+    np.testing.assert_equal(short.examples(*tokens)[1:], whole.examples(*tokens)[1:])
+
+
+def test_joined_slices_are_bounded_and_keep_every_row():
+    rows = pa.table({"doc_id": range(42), "text": ["x" * (SLICE_BYTES // 2), None, "y"] * 14})
+
+    joined = list(_joined_slices(rows.to_batches(5)))
+
+    assert pa.Table.from_batches(joined).equals(rows)
+    assert len(joined) == 3
+    assert max(batch.nbytes for batch in joined) < 4 * SLICE_BYTES
